@@ -1,20 +1,20 @@
 """What each job returns, stated a second time in plain DuckDB SQL.
 
 The statements lie in each package's ``sql`` folder. They favour plainness over speed and share no
-code with the jobs, so the tests can hold one against the other. A first line ``-- uses: a, b``
-names other statements that one reads as tables.
+code with the jobs, so the tests can hold one against the other. Two conventions let them build on
+each other:
+
+* ``-- uses: a, b`` makes the statements ``a`` and ``b`` readable as tables.
+* ``${a}`` stands for the whole of ``a``. Inside a ``WITH`` that redefines a raw table, that gives
+  ``a`` as it would be over the changed table.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-USES = "-- uses:"
-
-
-@cache
-def _statements() -> dict[str, str]:
-    files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
 def has_definition(name: str) -> bool:
@@ -23,13 +23,17 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained query over the raw and inbound tables."""
-    steps = ",\n".join(
-        f"{step} AS (\n{_statements()[step]})" for step in dict.fromkeys(_with_inputs(name))
-    )
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = [f"{step} AS (\n{_statements()[step]})" for step in dict.fromkeys(_with_inputs(name))]
+    query = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return _INCLUDE.sub(lambda included: definition(included[1]), query)
+
+
+@cache
+def _statements() -> dict[str, str]:
+    files = Path(__file__).parent.glob("*/sql/*.sql")
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
 def _with_inputs(name: str) -> list[str]:
-    header = _statements()[name].partition("\n")[0]
-    inputs = header.removeprefix(USES).split(",") if header.startswith(USES) else []
-    return [step for used in inputs for step in _with_inputs(used.strip())] + [name]
+    inputs = [used for line in _USES.findall(_statements()[name]) for used in line.split(", ")]
+    return [step for used in inputs for step in _with_inputs(used)] + [name]

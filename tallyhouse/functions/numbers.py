@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 AMOUNT_TOTAL = "decimal(22,2)"
 FEE_TOTAL = "decimal(22,4)"
 
+# 2^14 registers: a sketch takes 16 kB at most, and its standard error is 0.8%.
+SKETCH_BITS = 14
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
@@ -55,3 +58,11 @@ def rounded_ratio(
 
 def rounded_percent(part: Column, whole: Column, precision: int = 5, places: int = 2) -> Column:
     return rounded_ratio(part * 100, whole, precision, places)
+
+
+def distinct_sketch(column: str) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values.
+
+    Values are hashed first, because the sketch takes few types and would skip empty text.
+    """
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)

@@ -33,6 +33,18 @@ def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> Dat
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
+def flag_occurring(
+    rows: DataFrame, large: DataFrame, key: str, flag: str, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``: whether the row's key occurs in a much larger table, once or often.
+
+    That table is first narrowed to the keys of ``rows``, or of ``wanted`` if it holds the same keys
+    and is cheaper to read. When they are few, it is scanned but never shuffled.
+    """
+    asked = (rows if wanted is None else wanted).select(key).distinct()
+    return flag_listed(rows, large.join(asked, key, "left_semi").select(key).distinct(), key, flag)
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``, which may repeat it. Null is a key like others."""
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
@@ -41,3 +53,23 @@ def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def one_row(*summaries: DataFrame) -> DataFrame:
+    """The columns of several one-row frames, side by side."""
+    stacked = stack(summaries)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose row was added, removed or changed, with the whole row on either side.
+
+    The structs ``before`` and ``after`` are null where there is no row. Null equals null.
+    """
+    row = F.struct(*before.columns)
+    return (
+        stack([before.select(*key, row.alias("before")), after.select(*key, row.alias("after"))])
+        .groupBy(*key)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+    )

@@ -1,10 +1,9 @@
-"""Row numbers, running sums and look-backs that never sort a whole key in one task.
+"""Row numbers, running sums and look-backs that never sort a large key in one task.
 
 A plain window sends all rows of a key to one task, and a window without a key sends the whole
-table. Here the sort order is cut at sampled points into slices of similar size. Windows run within
-each slice, and a key that straddles a cut gets a one-row summary of its earlier slices carried in.
-The sample only balances the work: any cuts give the same result. They are checkpointed, so a row's
-slice is a function of its values and stays the same when a task is run again.
+table. Here the rows of such keys are range-partitioned along their sort order into slices. Windows
+run within each slice, and a one-row summary of the key's earlier slices is carried in. Sampling
+only decides how the work is divided: every division gives the same result.
 """
 
 from __future__ import annotations
@@ -15,14 +14,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_false, or_zero
-from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.session import checkpoint
+from tallyhouse.functions.numbers import or_zero
+from tallyhouse.operators.joins import join_null_safe, stack
+from tallyhouse.session import checkpoint, shuffle_partitions
 
-SLICES_PER_PARTITION = 8
-MAX_SLICES = 32_768
+SLICES_PER_PARTITION = 2
 
-_PLACE, _SLICE, _STRADDLES = "_place", "_slice", "_straddles"
+# A key is hot if it would fill a quarter of an average partition.
+SAMPLED_PER_PARTITION = 64
+HOT_FROM_SAMPLED = 16
+
+_PLACE, _SLICE, _UNSLICED = "_place", "_slice", -1
 
 
 @dataclass(frozen=True)
@@ -35,37 +37,29 @@ class Running:
     add_carried: Callable[[Column, Column], Column]
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _plus(local: Column, carried: Column) -> Column:
-    return or_zero(local) + or_zero(carried)
-
-
-def _last(value: Column | str) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
 def row_number() -> Running:
-    return Running(lambda window: F.row_number().over(window), F.count("*"), F.sum, _plus)
+    return Running(lambda w: F.row_number().over(w).cast("long"), F.count("*"), F.sum, _plus)
 
 
 def running_sum(value: Column) -> Running:
-    """The sum up to and including the row."""
-    return Running(lambda window: F.sum(value).over(_so_far(window)), F.sum(value), F.sum, _plus)
+    """The sum up to and including the row. Nulls add 0."""
+    return Running(lambda w: or_zero(F.sum(value).over(_so_far(w))), F.sum(value), F.sum, _plus)
 
 
 def previous(*columns: Column | str) -> Running:
     """A struct of the columns of the row before; null on the first row of a key."""
     row = F.struct(*columns)
-    return Running(lambda window: F.lag(row).over(window), F.max_by(row, _PLACE), _last, F.coalesce)
+    return Running(lambda w: F.lag(row).over(w), F.max_by(row, _PLACE), _last, F.coalesce)
 
 
-def last_known(value: Column) -> Running:
-    """The latest non-null value up to and including the row."""
-    summary = F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE)))
-    return Running(lambda window: _last(value).over(_so_far(window)), summary, _last, F.coalesce)
+def running_min(value: Column) -> Running:
+    """The least non-null value up to and including the row."""
+    return Running(lambda w: F.min(value).over(_so_far(w)), F.min(value), F.min, F.least)
+
+
+def running_max(value: Column) -> Running:
+    """The greatest non-null value up to and including the row."""
+    return Running(lambda w: F.max(value).over(_so_far(w)), F.max(value), F.max, F.greatest)
 
 
 @dataclass(frozen=True)
@@ -75,14 +69,17 @@ class OrderedRows:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_slices: bool
 
     def with_running(self, **columns: Running) -> OrderedRows:
         """Add one column per running value."""
-        within = Window.partitionBy(*self.keys, _SLICE, _STRADDLES).orderBy(*self.order)
+        within = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         local = self.sliced.withColumns(
             {name: column.within_slice(within) for name, column in columns.items()}
         )
-        # Only a slice's first and last key can straddle a cut: two rows per slice at most.
+        if not self.has_slices:
+            return replace(self, sliced=local)
+        # At most one row per slice plus one per hot key; the partition count bounds both.
         carried = F.broadcast(self._carried_in(columns))
         whole = join_null_safe(local, carried, [_SLICE, *self.keys], "left").withColumns(
             {
@@ -92,27 +89,22 @@ class OrderedRows:
         )
         return replace(self, sliced=whole.drop("_carried"))
 
-    def where(self, condition: Column) -> OrderedRows:
-        return replace(self, sliced=self.sliced.where(condition))
-
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_PLACE, _SLICE, _STRADDLES)
+        return self.sliced.drop(_SLICE)
 
     def pieces(self, *aggregates: Column) -> DataFrame:
         """Aggregate each key slice by slice. The column ``piece`` puts the results in order."""
-        grouped = self.sliced.groupBy(*self.keys, _SLICE, _STRADDLES).agg(*aggregates)
-        return grouped.drop(_STRADDLES).withColumnRenamed(_SLICE, "piece")
+        grouped = self.sliced.groupBy(*self.keys, _SLICE).agg(*aggregates)
+        return grouped.withColumnRenamed(_SLICE, "piece")
 
     def _carried_in(self, columns: dict[str, Running]) -> DataFrame:
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy(_SLICE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         folded = [c.fold_summaries(name).over(earlier).alias(name) for name, c in columns.items()]
         return (
-            self.sliced.where(_STRADDLES)
-            .groupBy(_SLICE, *self.keys)
+            self.sliced.where(F.col(_SLICE) != _UNSLICED)
+            .withColumn(_PLACE, F.struct(*self.order))
+            .groupBy(*self.keys, _SLICE)
             .agg(*[column.slice_summary.alias(name) for name, column in columns.items()])
             .select(_SLICE, *self.keys, F.struct(*folded).alias("_carried"))
         )
@@ -124,24 +116,39 @@ def in_order(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) ->
     ``order`` must tell the rows of a key apart. ``rows`` is read several times, so checkpoint it
     first if it is costly to compute.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    placed = rows.withColumn(_PLACE, F.struct(*keys, *order))
-    sampled = placed.select(_PLACE).sample(slices / max(rows.count(), slices), seed=0)
-    cuts = checkpoint(sampled.agg(F.sort_array(F.collect_list(_PLACE)))).scalar()
+    if not keys:
+        return OrderedRows(_in_slices(rows, order), keys, order, has_slices=True)
+    key_hash, whole_keys = F.xxhash64(*keys), rows.withColumn(_SLICE, F.lit(_UNSLICED))
+    hot_hashes = _hot_values(rows, key_hash)
+    if not hot_hashes:
+        return OrderedRows(whole_keys, keys, order, has_slices=False)
+    is_hot = key_hash.isin(hot_hashes)
+    sliced = stack([whole_keys.where(~is_hot), _in_slices(rows.where(is_hot), [*keys, *order])])
+    return OrderedRows(sliced, keys, order, has_slices=True)
 
-    # A binary search, one bit at a time, for the number of cuts at or before each row.
-    sliced, found = placed.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
-    for bit in reversed(range(slices.bit_length() + 1)):
-        further = found + 2**bit
-        reached = F.get(cuts, further - 1) <= F.col(_PLACE)
-        sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(found))
 
-    straddles = _has_key(F.get(cuts, found - 1), keys) | _has_key(F.get(cuts, found), keys)
-    return OrderedRows(sliced.withColumn(_STRADDLES, straddles), keys, order)
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that a fixed-size sample shows to be hot: about four per partition at most."""
+    size = SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(value.alias("value")).sample(size / max(rows.count(), size), seed=0)
+    hot = sample.groupBy("value").count().where(F.col("count") >= HOT_FROM_SAMPLED)
+    return [row.value for row in hot.collect()]
 
 
-def _has_key(cut: Column, keys: Sequence[str]) -> Column:
-    if not keys:
-        return F.lit(True)
-    return or_false(F.struct(*[cut[key].alias(key) for key in keys]) == F.struct(*keys))
+def _in_slices(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+    """Range bounds differ from one evaluation to the next, so a checkpoint fixes the slices."""
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *sort_key)
+    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _plus(local: Column, carried: Column) -> Column:
+    return local + or_zero(carried)
+
+
+def _last(value: Column | str) -> Column:
+    return F.last(value, ignorenulls=True)

@@ -58,8 +58,8 @@ class Params:
     def __post_init__(self) -> None:
         if self.calendar_start > min(self.calendar_end, self.as_of):
             raise ValueError("calendar_start must not be after calendar_end or as_of")
-        if self.fee_scale_error < 2 or self.max_fee_ratio <= 0:
-            raise ValueError("fee_scale_error must be at least 2 and max_fee_ratio above 0")
+        if self.fee_scale_error < 10 or self.max_fee_ratio <= 0:
+            raise ValueError("fee_scale_error must be at least 10 and max_fee_ratio above 0")
 
     @property
     def ltv_horizon_days(self) -> int:

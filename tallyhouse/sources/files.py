@@ -1,4 +1,8 @@
-"""Reading an input folder, which holds each table as a Parquet file or folder NAME.parquet."""
+"""Reading an input folder.
+
+It holds each table as a Parquet file or folder ``NAME.parquet``. A raw table may instead be a
+stored table ``NAME``, so the output folder of the loads can be the input of every batch job.
+"""
 
 import hashlib
 from collections.abc import Iterable, Mapping
@@ -6,7 +10,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import output_folder
 from tallyhouse.sources.schemas import TableSpec
+from tallyhouse.sources.tables import open_table
 
 RawTables = Mapping[TableSpec, DataFrame]
 
@@ -16,10 +22,15 @@ def table_path(input_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, input_dir: str, table: TableSpec) -> DataFrame:
+    """A raw table with its declared columns and types."""
+    stored = open_table(spark, input_dir, table.name)
+    if stored.exists:
+        return stored.read().select(table.columns)
     return spark.read.schema(table.schema).parquet(table_path(input_dir, table.name))
 
 
 def read_inbound(spark: SparkSession, input_dir: str, table: TableSpec) -> DataFrame:
+    """The deliveries for a raw table, as unchecked text."""
     path = table_path(input_dir, table.inbound_name)
     return spark.read.schema(table.inbound_schema).parquet(path)
 
@@ -36,16 +47,25 @@ class RawFolder(dict[TableSpec, DataFrame]):
         return self.setdefault(table, read_raw(self._spark, self._input_dir, table))
 
 
-def fingerprint(spark: SparkSession, input_dir: str, names: Iterable[str], *settings: object) -> str:
-    """A short name for the present state of some tables' files, and for any settings given.
+def separate_output(spark: SparkSession, input_dir: str, output_dir: str | None) -> str:
+    """The output folder of a job that would apply its changes twice if it read them back."""
+    if output_dir and output_dir.rstrip("/") == input_dir.rstrip("/"):
+        raise ValueError("this job must write to another folder than the one it reads")
+    return output_folder(spark, output_dir)
+
+
+def fingerprint(
+    spark: SparkSession, input_dir: str, tables: Iterable[TableSpec], *settings: object
+) -> str:
+    """A short name for the present state of some raw tables, and for any settings given.
 
     A job that finds its fingerprint in its output knows that it is resuming the same work. Only
-    the files' names, sizes and modification times are read.
+    the names, sizes and modification times of files are read.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load([table_path(input_dir, name) for name in names])
-    )
+    paths = []
+    for table in tables:
+        stored = open_table(spark, input_dir, table.name)
+        paths += stored.folders if stored.exists else [table_path(input_dir, table.name)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(repr((state, *settings)).encode()).hexdigest()[:16]

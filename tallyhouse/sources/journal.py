@@ -16,7 +16,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self.length = self._find_length()
         self.latest = self.entry(self.length) if self.length else None

@@ -6,14 +6,15 @@ stops part-way leaves the previous version as it was. Nothing is ever overwritte
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import join_null_safe, stack
+from tallyhouse.operators.joins import differences, having_keys, join_null_safe
 from tallyhouse.session import output_folder
 from tallyhouse.sources.journal import Journal
 
@@ -52,6 +53,11 @@ class StoredTable:
         """The folder of each part, relative to the table."""
         return self._state["parts"]
 
+    @property
+    def folders(self) -> list[str]:
+        """All folders in use. Others under ``data`` belong to past versions or stopped jobs."""
+        return [f"{self.path}/{f}" for f in (*self.parts.values(), *self._state["changes"])]
+
     @property
     def notes(self) -> dict[str, Any]:
         return self._state["notes"]
@@ -87,35 +93,60 @@ class StoredTable:
                 raise RepeatedKeyError(f"{self.path} not published; keys repeat: {repeats}")
         self._commit(notes, schema=rows.schema.jsonValue(), parts={BASE: folder}, changes=[])
 
-    def put(self, parts: dict[str, DataFrame], drop: Iterable[str] = (), **notes: Any) -> None:
-        """Add or replace named parts and leave the others untouched.
-
-        This is also how to append: a batch that is put twice under one name is there once.
-        """
-        kept = {name: self.parts[name] for name in self.parts.keys() - set(drop)}
-        written = {name: self._write(rows, name) for name, rows in parts.items()}
-        schema = self._state["schema"] or next(iter(parts.values())).schema.jsonValue()
-        self._commit(notes, schema=schema, parts=kept | written)
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None, **notes: Any
-    ) -> None:
-        """Insert or update ``rows`` and remove the keys in ``remove``; each key may come once.
-
-        Only the changed rows are written, however large the table is.
+    def start_with(self, compute: Callable[[], DataFrame]) -> None:
+        """Create the table, unless an earlier run has."""
+        if not self.exists:
+            self.replace(compute())
+
+    def put(self, name: str, rows: DataFrame, **notes: Any) -> None:
+        """Append rows as a named part. A batch that is put twice under one name is there once."""
+        parts = self.parts | {name: self._write(rows, name)}
+        self._commit(notes, schema=self._state["schema"] or rows.schema.jsonValue(), parts=parts)
+
+    def put_by_date(self, rows: DataFrame, column: str, drop: Iterable[date] = ()) -> None:
+        """Replace the part of each date in ``column``, remove those in ``drop``, keep the rest."""
+        folder = self._new_folder(column)
+        dated = rows.withColumn("part", F.col(column))
+        dated.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        dates = self._read_folders([folder], dated.schema).select("part").distinct().collect()
+        kept = {name: self.parts[name] for name in self.parts.keys() - map(str, drop)}
+        written = {str(day): f"{folder}/part={day}" for (day,) in dates}
+        self._commit({}, schema=rows.schema.jsonValue(), parts=kept | written)
+
+    def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what ``derive`` makes of each part of ``source`` that this table lacks."""
+        for name in sorted(source.parts.keys() - self.parts.keys()):
+            self.put(name, derive(source.read_parts([name])))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
+        """Insert or update rows by key. Only they are written, however large the table is.
+
+        Each key may come once. Where ``rows`` has the column ``REMOVED``, true deletes the key.
         """
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
         if not self.exists:
-            self.replace(rows, **notes)
+            self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), **notes)
             return
-        changes = [rows.withColumn(REMOVED, F.lit(False))]
-        if remove is not None:
-            changes.append(remove.select(*key, F.lit(True).alias(REMOVED)))
         version, earlier = self._journal.length, self._state["changes"]
         if len(earlier) >= MAX_CHANGE_SETS:
             earlier = [self._write_changes(self.read_changes(), version)]
-        latest = self._write_changes(stack(changes), version + 1)
+        latest = self._write_changes(rows, version + 1)
         self._commit(notes, key=list(key), changes=[*earlier, latest])
 
+    def exchange(self, old: DataFrame, new: DataFrame, key: Sequence[str], **notes: Any) -> None:
+        """Turn the stored rows ``old`` into ``new``, writing only those that differ."""
+        changes = differences(old, new, key).select(
+            F.coalesce("after", "before").alias("row"), F.isnull("after").alias(REMOVED)
+        )
+        self.upsert(changes.select("row.*", REMOVED), key, **notes)
+
+    def net_changes(self, key: Sequence[str]) -> DataFrame:
+        """The ``differences`` that upserts have made since the table was replaced or compacted."""
+        changes = self.read_changes()
+        current = changes.where(~F.col(REMOVED)).drop(REMOVED)
+        return differences(having_keys(self.read_parts(), changes, *key), current, key)
+
     def compact(self) -> None:
         """Rewrite the table with its upserts folded in, so that reading it needs no join."""
         if self._state["changes"]:
@@ -134,8 +165,12 @@ class StoredTable:
     def _commit(self, notes: dict[str, Any], **state: Any) -> None:
         self._journal.add({**self._state, **state, "notes": self.notes | notes})
 
+    @staticmethod
+    def _new_folder(label: str) -> str:
+        return f"data/{label}-{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, label: str = BASE) -> str:
-        folder = f"data/{label}-{uuid.uuid4().hex}"
+        folder = self._new_folder(label)
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
@@ -157,3 +192,12 @@ def publish(
     table = open_table(rows.sparkSession, output_dir, name)
     table.replace(rows, unique, **notes)
     return table.read()
+
+
+def publish_once(
+    spark: SparkSession, output_dir: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """A step of a resumable job: the table as an earlier run stored it, or else computed now."""
+    table = open_table(spark, output_dir, name)
+    table.start_with(compute)
+    return table.read()

@@ -27,11 +27,11 @@ def smb_revenue(invoices: DataFrame) -> DataFrame:
     )
 
 
-def channel_cohorts(dim_smb: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Members, cost and unrounded earnings of each channel and enrolment month."""
+def channel_cohorts(dim_smb: DataFrame, earnings: DataFrame) -> DataFrame:
+    """Members, cost and unrounded ``smb_revenue`` of each channel and enrolment month."""
     members = dim_smb.where(F.isnotnull("acquisition_channel"))
     return (
-        lookup(members, smb_revenue(invoices), "smb_id")
+        lookup(members, earnings, "smb_id")
         .groupBy(
             F.col("acquisition_channel").alias("channel"),
             F.col("enrollment_cohort_month").alias("cohort_month"),
@@ -49,9 +49,9 @@ def channel_cohorts(dim_smb: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def mart_channel_unit_economics(
-    dim_smb: DataFrame, invoices: DataFrame, params: Params = DEFAULTS
+    dim_smb: DataFrame, earnings: DataFrame, params: Params = DEFAULTS
 ) -> DataFrame:
-    """Cost, revenue and lifetime value per channel and cohort.
+    """Cost, revenue and lifetime value per channel and cohort, given ``smb_revenue``.
 
     The ratio sets the value of an activated SMB against the mean cost of an acquired one. Each
     figure is formed as one exact fraction and rounded once.
@@ -61,7 +61,7 @@ def mart_channel_unit_economics(
     days = days_between("cohort_month", F.lit(params.as_of))
     times, over = _lifetime_multiple(revenue, days, params)
     value, shared_by = revenue * times, activated * over
-    return channel_cohorts(dim_smb, invoices).select(
+    return channel_cohorts(dim_smb, earnings).select(
         "channel",
         "cohort_month",
         "smbs_acquired",

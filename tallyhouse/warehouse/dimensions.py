@@ -1,5 +1,7 @@
 """The calendar and SMB dimensions, and ways to attach an SMB's attributes to other rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,8 @@ from tallyhouse.params import DEFAULTS, Params
 
 def dim_date(spark: SparkSession, params: Params = DEFAULTS) -> DataFrame:
     """One row per day of the calendar. Weeks are ISO weeks, and Sunday is weekday 0."""
-    length = (params.calendar_end - params.calendar_start).days + 1
-    days = spark.range(length, numPartitions=1).select(
-        F.date_add(F.lit(params.calendar_start), F.col("id").cast("int")).alias("date_key")
-    )
     day = F.col("date_key")
-    return days.select(
+    return _days(spark, params.calendar_start, params.calendar_end).select(
         day,
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
@@ -32,6 +30,16 @@ def dim_date(spark: SparkSession, params: Params = DEFAULTS) -> DataFrame:
     )
 
 
+def reporting_days(spark: SparkSession, params: Params = DEFAULTS) -> DataFrame:
+    """Every ``date_key`` that a daily report covers."""
+    return _days(spark, params.calendar_start, params.as_of)
+
+
+def _days(spark: SparkSession, first: date, last: date) -> DataFrame:
+    offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key"))
+
+
 def dim_smb(smbs: DataFrame, acquisitions: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """One row per SMB with its acquisition, tenure and cohort.
 

@@ -117,9 +117,9 @@ def captured_events(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _expose(spark: SparkSession, input_dir: str, view: str) -> DataFrame:
-    rows = Warehouse.at(spark, input_dir).relation(view)
-    rows.createOrReplaceTempView(view)
-    return rows
+    warehouse = Warehouse.at(spark, input_dir)
+    warehouse.expose(view)
+    return warehouse.relation(view)
 
 
 def _publish(warehouse: Warehouse, model: str, output_dir: str | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,15 @@ class Warehouse:
     def at(cls, spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> Warehouse:
         return cls(spark, RawFolder(spark, input_dir), params)
 
+    def with_raw(self, replacements: RawTables) -> Warehouse:
+        """The warehouse as it would be with some raw tables replaced."""
+        return Warehouse(self.spark, ChainMap(replacements, self.raw), self.params)
+
+    def expose(self, *names: str) -> None:
+        """Make staging views or models available to SQL under their names."""
+        for name in names:
+            self.relation(name).createOrReplaceTempView(name)
+
     def relation(self, name: str) -> DataFrame:
         """A staging view or a model, by name."""
         if name not in (*STAGING_VIEWS, *MODELS):
@@ -142,9 +152,8 @@ class Warehouse:
 
     @cached_property
     def mart_channel_unit_economics(self) -> DataFrame:
-        return channel_mart.mart_channel_unit_economics(
-            self.dim_smb, self.paid_invoices, self.params
-        )
+        earnings = channel_mart.smb_revenue(self.paid_invoices)
+        return channel_mart.mart_channel_unit_economics(self.dim_smb, earnings, self.params)
 
     @cached_property
     def mart_reconciliation_exceptions(self) -> DataFrame:
