@@ -58,6 +58,11 @@ def orphan_card_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     return checks.orphan_card_sample(read_raw(spark, input_dir, EVENTS))
 
 
+def repair_audit(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """A dry run of the repairs: how many fees and cards they concern, out of how many."""
+    return repairs.repair_audit(read_raw(spark, input_dir, EVENTS), params)
+
+
 def defect_impact(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """How many fees and cards are defective, and by how much revenue is overstated."""
     return repairs.defect_impact(read_raw(spark, input_dir, EVENTS), params)

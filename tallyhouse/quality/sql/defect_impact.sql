@@ -1,23 +1,12 @@
--- uses: repair_fee_scale, orphan_cards
+-- uses: repair_audit
 SELECT
     captures,
     bad_fees,
     round(bad_fees * 100000 // nullif(captures, 0) * 0.001, 2)::DECIMAL(5, 2) AS bad_fee_pct,
     cards,
-    orphans AS orphan_cards,
-    round(orphans * 100000 // nullif(cards, 0) * 0.001, 2)::DECIMAL(5, 2) AS orphan_pct,
+    orphan_cards,
+    round(orphan_cards * 100000 // nullif(cards, 0) * 0.001, 2)::DECIMAL(5, 2) AS orphan_pct,
     fees_before,
     fees_after,
     fees_before::DOUBLE / nullif(fees_after, 0) AS overstatement
-FROM (
-    SELECT
-        count(*) AS captures,
-        count(*) FILTER (was_repaired) AS bad_fees,
-        (SELECT count(*) FROM (SELECT DISTINCT virtual_card_id FROM raw_payment_events)) AS cards,
-        (SELECT count(*) FROM orphan_cards) AS orphans,
-        ifnull(sum(logged.interchange_fee), 0)::DECIMAL(22, 4) AS fees_before,
-        ifnull(sum(repaired.interchange_fee), 0)::DECIMAL(22, 4) AS fees_after
-    FROM raw_payment_events AS logged
-    JOIN repair_fee_scale AS repaired USING (event_id)
-    WHERE logged.event_type = 'captured'
-)
+FROM repair_audit

@@ -86,6 +86,12 @@ def check_retention_start(
     return stack(retention.check_retention_start(curve, name) for name, curve in curves.items())
 
 
+def exception_counts(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The exceptions of every type and SMB size, including those that the matrix leaves out."""
+    queue = Warehouse.at(spark, input_dir, params).mart_reconciliation_exceptions
+    return exceptions.exception_counts(queue)
+
+
 def exception_risk_by_tier(
     spark: SparkSession, input_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:

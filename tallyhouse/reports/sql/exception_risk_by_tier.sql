@@ -1,13 +1,8 @@
--- uses: mart_reconciliation_exceptions
+-- uses: exception_counts
 SELECT
-    exception_type,
-    size_tier,
-    count(*) AS exceptions,
-    ifnull(sum(invoice_amount), 0)::DECIMAL(22, 2) AS invoiced_amount,
-    ifnull(sum(abs(reconciliation_delta)), 0)::DECIMAL(22, 2) AS absolute_delta,
+    *,
     100 * invoiced_amount::DOUBLE / nullif(sum(invoiced_amount) OVER of_type, 0)
         AS invoiced_share_pct,
     100 * absolute_delta::DOUBLE / nullif(sum(absolute_delta) OVER of_type, 0) AS delta_share_pct
-FROM mart_reconciliation_exceptions
-GROUP BY exception_type, size_tier
+FROM exception_counts
 WINDOW of_type AS (PARTITION BY exception_type)

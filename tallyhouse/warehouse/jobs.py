@@ -1,4 +1,4 @@
-"""Jobs that expose one staging view, publish one model or extract one feed."""
+"""Jobs that expose a staging view, publish a model, extract a feed or show a model's workings."""
 
 import logging
 
@@ -9,7 +9,7 @@ from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.sources.files import read_raw
 from tallyhouse.sources.schemas import EVENTS, SMBS
 from tallyhouse.sources.tables import RepeatedKeyError, publish
-from tallyhouse.warehouse import extracts
+from tallyhouse.warehouse import card_fact, channel_mart, extracts, invoice_fact, retention_mart
 from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -116,6 +116,59 @@ def captured_events(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracts.captured_events(read_raw(spark, input_dir, EVENTS))
 
 
+def invoice_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the event log says of every invoice id in it, known or not."""
+    return invoice_fact.invoice_outcomes(Warehouse.at(spark, input_dir).stg_payment_events)
+
+
+def invoice_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the books say of every invoice id in them, known or not."""
+    return invoice_fact.invoice_reconciliation(Warehouse.at(spark, input_dir).stg_reconciliations)
+
+
+def card_milestones(spark: SparkSession, input_dir: str) -> DataFrame:
+    """When each card first reached each milestone, with its owner, amounts and reasons."""
+    return card_fact.card_milestones(Warehouse.at(spark, input_dir).stg_payment_events)
+
+
+def reissued_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The invoices for which a replacement card was issued."""
+    return card_fact.reissued_invoices(Warehouse.at(spark, input_dir).stg_payment_events)
+
+
+def cards_with_dims(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cards behind the card mart, each with the month, industry and network it counts in."""
+    return Warehouse.at(spark, input_dir).cards_with_dims
+
+
+def cohort_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The activated SMBs of each enrolment month."""
+    return retention_mart.cohort_sizes(Warehouse.at(spark, input_dir).stg_smbs)
+
+
+def cohort_spine(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Every cohort with its size, once for each tracked month that it has reached."""
+    return retention_mart.cohort_spine(cohort_sizes(spark, input_dir), params)
+
+
+def activity_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The SMBs behind the retention mart, each with its first and last active month."""
+    source = Warehouse.at(spark, input_dir)
+    spans = retention_mart.activity_spans(source.stg_smbs, source.paid_invoices)
+    return spans.select("smb_id", "cohort_month", "first_month", "last_month")
+
+
+def smb_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The captured value and fees of each SMB that has any."""
+    return channel_mart.smb_revenue(Warehouse.at(spark, input_dir).paid_invoices)
+
+
+def channel_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The unrounded totals behind the channel mart: members, cost and revenue of each cohort."""
+    source = Warehouse.at(spark, input_dir)
+    return channel_mart.channel_cohorts(source.dim_smb, smb_revenue(spark, input_dir))
+
+
 def _expose(spark: SparkSession, input_dir: str, view: str) -> DataFrame:
     warehouse = Warehouse.at(spark, input_dir)
     warehouse.expose(view)

@@ -1,11 +1,4 @@
+-- uses: cohort_sizes
 SELECT *, (cohort_month + to_months(months_since_enrollment))::DATE AS activity_month
-FROM (
-    SELECT *, unnest(range(18))::INT AS months_since_enrollment
-    FROM (
-        SELECT date_trunc('month', enrolled_at)::DATE AS cohort_month, count(*) AS smbs_enrolled
-        FROM raw_smbs
-        WHERE activated_at NOTNULL
-        GROUP BY ALL
-    )
-)
+FROM (SELECT *, unnest(range(18))::INT AS months_since_enrollment FROM cohort_sizes)
 WHERE activity_month <= '2026-03-31'
