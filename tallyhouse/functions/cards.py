@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import FEE_TOTAL, or_false, rounded_ratio
+from tallyhouse.functions.numbers import FEE_TOTAL, rounded_ratio
 from tallyhouse.functions.times import instant
 from tallyhouse.params import Params
 
@@ -86,9 +86,9 @@ def exceeds_fee_limit(fee: Column, params: Params) -> Column:
 
 
 def has_mis_scaled_fee(params: Params) -> Column:
-    """Whether an event is a capture whose fee is implausibly large. Never null."""
+    """Whether an event is a capture whose fee is implausibly large."""
     too_large = exceeds_fee_limit(F.col("interchange_fee"), params)
-    return or_false(is_type("captured") & (F.col("amount") > 0) & too_large)
+    return is_type("captured") & (F.col("amount") > 0) & too_large
 
 
 def scaled_down(fee: Column, params: Params) -> Column:

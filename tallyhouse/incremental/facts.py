@@ -5,7 +5,6 @@ the history once rather than ten times. The days are then upserted and recorded
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,15 +38,15 @@ def merge_invoice_fact(
         partial(ledger.take_in, EVENTS, RECONCILIATIONS),
         partial(fact.start_with, lambda: start.fct_invoices),
     )
-    histories = [_history(ledger, table) for table in (INVOICES, EVENTS, RECONCILIATIONS)]
-    _apply_days(fact, INVOICE, histories, partial(invoice_versions, *histories, params=params))
+    tables = (INVOICES, EVENTS, RECONCILIATIONS)
+    versions = partial(invoice_versions, *[_history(ledger, t) for t in tables], params=params)
+    _apply_days(ledger, tables, fact, INVOICE, versions)
 
 
 def merge_card_fact(ledger: DeliveryLedger, fact: StoredTable) -> None:
     """Start the card fact from the raw events if need be, and apply all pending days."""
     start_card_fact(ledger, fact)
-    events = _history(ledger, EVENTS)
-    _apply_days(fact, CARD, [events], partial(card_versions, events))
+    _apply_days(ledger, [EVENTS], fact, CARD, partial(card_versions, _history(ledger, EVENTS)))
 
 
 def start_card_fact(ledger: DeliveryLedger, fact: StoredTable) -> None:
@@ -64,12 +63,11 @@ def invoice_versions(
     invoices: DataFrame,
     events: DataFrame,
     reconciliations: DataFrame,
-    since: date,
+    news: DataFrame,
     params: Params = DEFAULTS,
 ) -> DataFrame:
-    """An invoice's fact row at the end of each day, from ``since`` on, that brought news of it."""
-    news = [rows.select(*INVOICE, ARRIVED_ON) for rows in (invoices, events, reconciliations)]
-    days = _days_with_news(stack(news), INVOICE, since)
+    """An invoice's fact row at the end of each day on which ``news`` of it arrived."""
+    days = _days_with_news(news, INVOICE)
     return fct_invoices(
         staging.stg_invoices(_as_known_on(days, invoices, INVOICE)),
         staging.stg_payment_events(_as_known_on(days, events, INVOICE)),
@@ -79,10 +77,10 @@ def invoice_versions(
     )
 
 
-def card_versions(events: DataFrame, since: date) -> DataFrame:
-    """A card's fact row at the end of each day, from ``since`` on, that brought news of it.
+def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
+    """A card's fact row at the end of each day on which ``news`` of it arrived.
 
-    The first reissue for an invoice is news to all its cards, even those without a new event.
+    A reissue for an invoice is news to all its cards, even those without a new event.
     """
     events = staging.stg_payment_events(events)
     reissues = (
@@ -91,9 +89,11 @@ def card_versions(events: DataFrame, since: date) -> DataFrame:
         .agg(F.min(F.struct(ARRIVED_ON)).alias("first_reissue"))
     )
     reissue_day = F.col("first_reissue")[ARRIVED_ON]
-    siblings = lookup(events.select(*CARD, "invoice_id"), reissues, "invoice_id", how="inner")
-    news = [events.select(*CARD, ARRIVED_ON), siblings.select(*CARD, reissue_day.alias(ARRIVED_ON))]
-    known = _as_known_on(_days_with_news(stack(news), CARD, since), events, CARD)
+    reissue_news = staging.stg_payment_events(news).where(is_type("reissued"))
+    siblings = events.select(*CARD, "invoice_id").join(
+        reissue_news.select("invoice_id", ARRIVED_ON).distinct(), "invoice_id"
+    )
+    known = _as_known_on(_days_with_news(stack([news, siblings]), CARD), events, CARD)
     cards = lookup(card_milestones(known, grain=(*CARD, VERSION_DAY)), reissues, "invoice_id")
     had_reissue = F.isnotnull("first_reissue") & ~or_false(reissue_day > F.col(VERSION_DAY))
     return with_lifecycle(cards, had_reissue).drop("first_reissue")
@@ -110,10 +110,9 @@ def _history(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
     return stack([ledger.raw[table], loaded])
 
 
-def _days_with_news(news: DataFrame, key: Sequence[str], since: date) -> DataFrame:
+def _days_with_news(news: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the set of pending days that concern it."""
-    recent = news.where(F.col(ARRIVED_ON) >= since)
-    return checkpoint(recent.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias("days")))
+    return checkpoint(news.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias("days")))
 
 
 def _as_known_on(days: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -126,26 +125,27 @@ def _as_known_on(days: DataFrame, history: DataFrame, key: Sequence[str]) -> Dat
 
 
 def _apply_days(
+    ledger: DeliveryLedger,
+    tables: Sequence[TableSpec],
     fact: StoredTable,
     key: Sequence[str],
-    histories: Sequence[DataFrame],
-    versions_since: Callable[[date], DataFrame],
+    versions_for: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Upsert the pending days in order.
 
-    The fact notes how many rows each applied day had. If a day has gained rows since, because its
-    deliveries were split over runs, it is pending again and so are the days after it.
+    With each applied day, the fact notes the sum of its deliveries' batch numbers. That sum grows
+    whenever a later run adds or revises one, and then the day and those after it are pending again.
     """
-    arrivals = stack(rows.select(ARRIVED_ON) for rows in histories).where(F.isnotnull(ARRIVED_ON))
-    rows_on = dict(sorted(arrivals.groupBy(ARRIVED_ON).count().collect()))
+    news = stack(map(ledger.news, tables)).withColumn(ARRIVED_ON, day_of("received_at"))
+    revisions = dict(sorted(news.groupBy(ARRIVED_ON).sum("batch").collect()))
     applied = fact.notes.get("applied_days", {})
-    since = next((day for day, rows in rows_on.items() if applied.get(str(day)) != rows), None)
-    if since is None:
+    pending = [day for day, revision in revisions.items() if applied.get(str(day)) != revision]
+    if not pending:
         return
-    versions = checkpoint(versions_since(since))
+    versions = checkpoint(versions_for(news.where(F.col(ARRIVED_ON) >= pending[0])))
     applied = {}
-    for day, rows in rows_on.items():
-        applied = applied | {str(day): rows}
-        if day >= since:
+    for day, revision in revisions.items():
+        applied = applied | {str(day): revision}
+        if day >= pending[0]:
             changes = versions.where(F.col(VERSION_DAY) == day).drop(VERSION_DAY)
             fact.upsert(changes, key, applied_days=applied)

@@ -61,7 +61,7 @@ def extend_history(ledger: DeliveryLedger, history: StoredTable) -> None:
         return
 
     def touched(rows: DataFrame) -> DataFrame:
-        return having_keys(rows, ledger.loaded(SMBS, since), "smb_id")
+        return having_keys(rows, ledger.news(SMBS, since), "smb_id")
 
     versions = smb_versions(touched(smbs), touched(ledger.loaded(SMBS)))
     history.exchange(touched(history.read()), versions, VERSION, ledger=ledger.position())

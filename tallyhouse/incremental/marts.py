@@ -1,5 +1,6 @@
 """Bringing the stored exception queue and card mart up to date."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -34,8 +35,8 @@ def sync_queue(ledger: DeliveryLedger, queue: StoredTable, params: Params = DEFA
         return
 
     tables = (INVOICES, EVENTS, RECONCILIATIONS)
-    redelivered = ledger.loaded(SMBS, since).select("smb_id").distinct()
-    news = [ledger.loaded(table, since) for table in tables]
+    redelivered = ledger.news(SMBS, since).select("smb_id").distinct()
+    news = [ledger.news(table, since) for table in tables]
     news.append(ledger.records(INVOICES).join(redelivered, "smb_id", "left_semi"))
     touched = checkpoint(stack(rows.select("invoice_id") for rows in news).distinct())
 
@@ -87,7 +88,7 @@ def restate_cards(
     def start_mart() -> None:
         first_edition.start_with(lambda: mart_of(cards.read_parts()))
         if not mart.exists:
-            mart.put_by_date(first_edition.read(), "issue_month")
+            _store_months(mart, first_edition.read())
 
     start_card_fact(ledger, cards)
     side_by_side(ledger.spark, start_mart, partial(_catch_up, ledger, cards))
@@ -97,7 +98,7 @@ def restate_cards(
     month = F.col("issue_month")
     fresh = checkpoint(mart_of(cards.read().where(issue_month().isin(suspects))))
     if restated := _months(differences(mart.read().where(month.isin(suspects)), fresh, SEGMENT)):
-        mart.put_by_date(fresh.where(month.isin(restated)), "issue_month", drop=restated)
+        _store_months(mart, fresh.where(month.isin(restated)), drop=restated)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -122,10 +123,15 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _catch_up(ledger: DeliveryLedger, cards: StoredTable) -> None:
     """Upsert all loaded events as if they came on one day; a restatement needs no steps between."""
-    if cards.notes.get("ledger") != ledger.position():
-        loaded = ledger.loaded(EVENTS).select(*EVENTS.columns, F.lit(date.max).alias(ARRIVED_ON))
-        versions = card_versions(stack([ledger.raw[EVENTS], loaded]), since=date.max)
-        cards.upsert(versions.drop(VERSION_DAY), CARD, ledger=ledger.position())
+    since = cards.notes.get("ledger")
+    if since != ledger.position():
+        news = ledger.news(EVENTS, since).withColumn(ARRIVED_ON, F.lit(date.max))
+        events = ledger.records(EVENTS).withColumn(ARRIVED_ON, F.lit(date.max))
+        cards.upsert(card_versions(events, news).drop(VERSION_DAY), CARD, ledger=ledger.position())
+
+
+def _store_months(mart: StoredTable, rows: DataFrame, drop: Sequence[date] = ()) -> None:
+    mart.put_by_date(rows.withColumn("month", F.col("issue_month")), "month", drop)
 
 
 def _months(rows: DataFrame) -> list[date]:

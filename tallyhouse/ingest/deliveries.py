@@ -11,7 +11,7 @@ from tallyhouse.ingest.validation import defect, typed, typed_columns
 from tallyhouse.operators.joins import flag_occurring, lookup, stack
 from tallyhouse.sources.schemas import SMBS, TableSpec
 
-LOADED = "loaded"
+LOADED, NO_PARENT, REPEATED_KEY = "loaded", "no_parent", "repeated_key"
 ARRIVAL = ("received_at", "delivery_id")
 
 
@@ -25,12 +25,12 @@ def judge_records(
 ) -> DataFrame:
     """Each delivery once, as delivered, with its ``outcome``.
 
-    ``stored`` and ``parents`` hold the ids that the table and its parent have so far.
+    ``stored`` and ``parents`` hold the ids that the table had before, and those of its parent.
     """
     key, parent_key = table.key, table.parent.key
     orphaned = F.isnotnull(parent_key) & ~F.col("has_parent")
     screened = flag_occurring(deliveries.distinct(), parents, parent_key, "has_parent").withColumn(
-        "outcome", F.coalesce(defect(table), F.when(orphaned, "no_parent"))
+        "outcome", F.coalesce(defect(table), F.when(orphaned, NO_PARENT))
     )
     first_arrivals = (
         screened.where(F.isnull("outcome"))
@@ -40,7 +40,7 @@ def judge_records(
     )
     standing = (
         F.when(F.isnull("first_delivery"), "already_loaded")
-        .when(F.col("first_delivery") != F.col("delivery_id"), "repeated_key")
+        .when(F.col("first_delivery") != F.col("delivery_id"), REPEATED_KEY)
         .otherwise(LOADED)
     )
     return lookup(screened, first_arrivals, key).select(
@@ -83,8 +83,3 @@ def upsert_smbs(smbs: DataFrame, accepted: DataFrame) -> DataFrame:
         .select("smb_id", F.coalesce("new", "old").alias("record"), change.alias("change"))
         .select("smb_id", "record.*", "change")
     )
-
-
-def with_loaded(raw: DataFrame, loaded: DataFrame) -> DataFrame:
-    """A raw table with loaded deliveries appended."""
-    return stack([raw, loaded.select(raw.columns)])

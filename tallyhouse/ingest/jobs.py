@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.times import day_of
 from tallyhouse.ingest import constraints
-from tallyhouse.ingest.deliveries import load_report, loaded_rows, rejected_rows, upsert_smbs
+from tallyhouse.ingest.deliveries import load_report, rejected_rows, upsert_smbs
 from tallyhouse.ingest.first_load import read_verified, receipt
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import having_keys, stack
@@ -87,7 +88,7 @@ def constraint_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 def _load_and_report(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
     has_earlier_runs = ledger.verdicts[table].exists
     _load(ledger, table)
-    verdicts = ledger.verdicts[table].read()
+    verdicts = ledger.decided(table)
     if has_earlier_runs:
         delivered = read_inbound(ledger.spark, ledger.input_dir, table)
         verdicts = having_keys(verdicts, delivered, "delivery_id")
@@ -120,11 +121,25 @@ def _store_loaded(ledger: DeliveryLedger, appended: list[TableSpec]) -> None:
     """Parents go first, so that no reader finds a row whose parent is yet to come."""
     publish(upsert_smbs(ledger.raw[SMBS], ledger.loaded(SMBS)), ledger.output_dir, SMBS.name)
     for table in appended:
-        open_table(ledger.spark, ledger.output_dir, table.name).follow(
-            ledger.verdicts[table], lambda batch: loaded_rows(batch, table).select(table.columns)
-        )
+        _store_by_day(ledger, table, table.name, ledger.loaded(table), table.columns)
 
 
 def _quarantine(ledger: DeliveryLedger, table: TableSpec) -> None:
-    quarantine = open_table(ledger.spark, ledger.output_dir, f"quarantine/{table.inbound_name}")
-    quarantine.follow(ledger.verdicts[table], rejected_rows)
+    rejected = rejected_rows(ledger.decided(table))
+    columns = [*table.inbound_schema.names, "outcome"]
+    _store_by_day(ledger, table, f"quarantine/{table.inbound_name}", rejected, columns)
+
+
+def _store_by_day(
+    ledger: DeliveryLedger, table: TableSpec, name: str, deliveries: DataFrame, columns: list[str]
+) -> None:
+    """Keep one part per day of arrival, and write only the days that have new verdicts."""
+    stored = open_table(ledger.spark, ledger.output_dir, name)
+    day, days = day_of("received_at").alias("received_on"), []
+    if since := stored.notes.get("ledger"):
+        days = [row.received_on for row in ledger.decided(table, since).select(day).distinct().collect()]
+        if not days:
+            return
+        deliveries = deliveries.where(day.isin(days))
+    rows = deliveries.select(*columns, day)
+    stored.put_by_date(rows, "received_on", drop=days, ledger=ledger.position())

@@ -4,21 +4,35 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.ingest.deliveries import judge_records, judge_smbs, loaded_rows, with_loaded
+from tallyhouse.ingest.deliveries import (
+    LOADED,
+    NO_PARENT,
+    REPEATED_KEY,
+    judge_records,
+    judge_smbs,
+    loaded_rows,
+)
+from tallyhouse.ingest.validation import typed_columns
+from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import RawFolder, read_inbound, separate_output
 from tallyhouse.sources.schemas import DELIVERED_TABLES, SMBS, TableSpec
 from tallyhouse.sources.tables import open_table
 
+Position = Mapping[str, int]
+
 
 class DeliveryLedger:
-    """Judges each delivery once, against the raw tables and all that was loaded before it.
+    """Keeps a verdict on every delivery so far, numbered by the ``batch`` that last decided it.
+
+    Saving a batch is the one step that decides anything. The loaded tables, the quarantine and the
+    incremental models all follow from the ledger, so after a stop they catch up without loading a
+    row twice. The verdicts are always those that one run over all deliveries would give.
 
-    Saving a batch of verdicts is the one step that decides anything. The loaded tables, the
-    quarantine and the incremental models all follow from the ledger, so after a stop they can
-    catch up without loading a row twice. The inbound tables may hold all deliveries so far or
-    only the new ones; the raw tables must stay as they were at the first run.
+    The inbound tables may hold all deliveries or only the new ones. The raw tables must stay as
+    they were at the first run.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> None:
@@ -37,31 +51,49 @@ class DeliveryLedger:
             self.take_in(*parents)
         side_by_side(self.spark, *[partial(self._judge, table) for table in tables])
 
-    def position(self) -> dict[str, int]:
-        """How many batches each table has. A job notes this to ask later for what came since."""
-        return {table.name: len(verdicts.parts) for table, verdicts in self.verdicts.items()}
+    def position(self) -> Position:
+        """The latest batch of each table. A job notes this, to ask later for what came since."""
+        return {table.name: kept.notes.get("batch", 0) for table, kept in self.verdicts.items()}
+
+    def decided(self, table: TableSpec, since: Position | None = None) -> DataFrame:
+        """The deliveries, as delivered, whose verdict is newer than a position."""
+        verdicts = self.verdicts[table].read()
+        return verdicts.where(F.col("batch") > since[table.name]) if since else verdicts
 
-    def loaded(self, table: TableSpec, since: Mapping[str, int] | None = None) -> DataFrame:
-        """The loaded deliveries of a table, typed, with ``delivery_id`` and ``received_at``."""
-        verdicts = self.verdicts[table]
-        batches = sorted(verdicts.parts)[since[table.name] if since else 0 :]
-        return loaded_rows(verdicts.read_parts(batches), table)
+    def loaded(self, table: TableSpec) -> DataFrame:
+        """The loaded deliveries, typed, with ``delivery_id`` and ``received_at``."""
+        return loaded_rows(self.decided(table), table)
+
+    def news(self, table: TableSpec, since: Position | None = None) -> DataFrame:
+        """Typed deliveries that may have entered the table, or lost their place to an earlier one."""
+        sound = self.decided(table, since).where(F.col("outcome").isin(LOADED, REPEATED_KEY))
+        return sound.withColumns(typed_columns(table))
 
     def records(self, table: TableSpec) -> DataFrame:
         """The raw rows and all loaded ones. An SMB comes once for each of its records."""
-        if not self.verdicts[table].exists:
-            return self.raw[table]
-        return with_loaded(self.raw[table], self.loaded(table))
+        return stack([self.raw[table], self.loaded(table).select(table.columns)])
 
     def _judge(self, table: TableSpec) -> None:
-        verdicts = self.verdicts[table]
         deliveries = read_inbound(self.spark, self.input_dir, table)
-        if verdicts.exists:
-            deliveries = deliveries.join(verdicts.read(), "delivery_id", "left_anti")
+        if self.verdicts[table].exists:
+            deliveries = self._open_cases(deliveries, table)
             if deliveries.isEmpty():
                 return
         if table is SMBS:
-            batch = judge_smbs(deliveries)
+            judged = judge_smbs(deliveries)
         else:
-            batch = judge_records(deliveries, table, self.records(table), self.records(table.parent))
-        verdicts.put(f"batch-{len(verdicts.parts) + 1:06d}", batch)
+            judged = judge_records(deliveries, table, self.raw[table], self.records(table.parent))
+        batch = self.position()[table.name] + 1
+        self.verdicts[table].upsert(
+            judged.withColumn("batch", F.lit(batch)), ["delivery_id"], batch=batch
+        )
+
+    def _open_cases(self, deliveries: DataFrame, table: TableSpec) -> DataFrame:
+        """Unseen deliveries, those whose parent has come since, and all that compete with either."""
+        earlier = self.decided(table)
+        cases = deliveries.join(earlier, "delivery_id", "left_anti")
+        if parent := table.parent:
+            waiting = earlier.where(F.col("outcome") == NO_PARENT)
+            cases = stack([cases, having_keys(waiting, self.loaded(parent), parent.key)])
+            cases = stack([cases, having_keys(earlier, cases, table.key)])
+        return cases.select(deliveries.columns)

@@ -28,10 +28,19 @@ FEWEST_PEERS = 30
 # Under a normal law, the 5th and 95th percentiles lie this many standard deviations apart.
 LOW, HIGH, DEVIATIONS_APART = Decimal("0.05"), Decimal("0.95"), 3.29
 
-# The scale is counted in steps of 1%, which leaves a few thousand possible values. Where nearly all
-# peers are equal, the spread is still taken as this many steps.
+# The scale is counted in steps of about 1%, which leaves a few thousand possible values.
 STEPS_PER_UNIT = 100
-LEAST_SPREAD_STEPS = 5
+
+# Each measure's least spread in steps, for when nearly all peers happen to be equal. Rates follow a
+# rule and vary little; amounts, waits and small counts vary widely even when nothing is wrong.
+LEAST_SPREAD = {
+    "fee_bps": 5,
+    "pct_of_invoice": 5,
+    "pct_of_usual_volume": 10,
+    "issued_amount": 25,
+    "hours_after_invoice": 25,
+    "card_events": 25,
+}
 
 # A day is compared with the same weekday in this many weeks on either side.
 NEIGHBOURING_WEEKS = 3
@@ -111,13 +120,14 @@ def rank_departures(observations: DataFrame) -> DataFrame:
     """Learn each peer group's norm and rank all observations that lie far from it."""
     stepped = observations.withColumn("step", F.rint(F.asinh("observed") * STEPS_PER_UNIT).cast("int"))
     spread = (percentile("step", HIGH) - percentile("step", LOW)) / DEVIATIONS_APART
+    least = F.map_from_arrays(F.lit(list(LEAST_SPREAD)), F.lit(list(LEAST_SPREAD.values())))
     norms = checkpoint(
         with_ranks(stepped.groupBy(*PEERS, "step").count(), PEERS, "step", "count")
         .groupBy(*PEERS)
         .agg(
             F.sum("count").alias("peers"),
             percentile("step", MEDIAN).cast("double").alias("centre"),
-            F.greatest(spread, F.lit(LEAST_SPREAD_STEPS)).alias("spread"),
+            F.greatest(spread, least[F.col("measure")]).alias("spread"),
         )
         .where(F.col("peers") >= FEWEST_PEERS)
     )

@@ -29,9 +29,8 @@ SUBSTITUTE_ID_DIGITS = 6
 
 def repair_fee_scale(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Scale each implausible fee down once, and flag it in ``was_repaired``."""
-    return events.withColumns(
-        {"interchange_fee": corrected_fee(params), "was_repaired": has_mis_scaled_fee(params)}
-    )
+    repaired = or_false(has_mis_scaled_fee(params))
+    return events.withColumns({"interchange_fee": corrected_fee(params), "was_repaired": repaired})
 
 
 def repair_fees_until_clean(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:

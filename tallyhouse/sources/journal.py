@@ -15,7 +15,7 @@ class Journal:
     """Entries appear whole or not at all, and the latest one counts. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
+        self.folder = folder
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self.length = self._find_length()
@@ -30,7 +30,7 @@ class Journal:
             stream.close()
 
     def add(self, entry: dict[str, Any]) -> None:
-        draft = self._path(f"{self._folder}/draft-{uuid.uuid4().hex}")
+        draft = self._path(f"{self.folder}/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
@@ -38,12 +38,12 @@ class Journal:
             stream.close()
         final = self._entry_path(self.length + 1)
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"another job is writing {self._folder}")
+            raise ConcurrentWriteError(f"another job is writing {self.folder}")
         self.length += 1
         self.latest = entry
 
     def _entry_path(self, number: int) -> Any:
-        return self._path(f"{self._folder}/{number:012d}.json")
+        return self._path(f"{self.folder}/{number:012d}.json")
 
     def _find_length(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing a long folder."""

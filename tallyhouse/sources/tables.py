@@ -22,6 +22,8 @@ BASE = "base"
 REMOVED = "_removed"
 MAX_CHANGE_SETS = 24
 
+_NO_TABLE = {"schema": None, "key": [], "parts": {}, "changes": [], "notes": {}}
+
 
 class RepeatedKeyError(ValueError):
     """Rows were not published because their key repeats."""
@@ -69,10 +71,9 @@ class StoredTable:
         untouched = join_null_safe(self.read_parts(), changes, self._state["key"], "left_anti")
         return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
 
-    def read_parts(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of some parts or of all, as written, before any upsert."""
-        folders = [self.parts[name] for name in (self.parts if names is None else names)]
-        return self._read_folders(folders, self._schema())
+    def read_parts(self) -> DataFrame:
+        """The rows as they were before any upsert."""
+        return self._read_folders(self.parts.values(), self._schema())
 
     def read_changes(self) -> DataFrame:
         """The latest upsert of each key, with the flag ``REMOVED``."""
@@ -85,13 +86,14 @@ class StoredTable:
         return changes.drop("_version", "_age")
 
     def replace(self, rows: DataFrame, unique: Sequence[str] = (), **notes: Any) -> None:
-        """Replace all rows, unless they repeat the key ``unique``."""
+        """Replace all rows and notes, unless the rows repeat the key ``unique``."""
         folder = self._write(rows)
         if unique:
             repeats = repeated_keys(self._read_folders([folder], rows.schema), *unique).take(5)
             if repeats:
                 raise RepeatedKeyError(f"{self.path} not published; keys repeat: {repeats}")
-        self._commit(notes, schema=rows.schema.jsonValue(), parts={BASE: folder}, changes=[])
+        fresh = {"schema": rows.schema.jsonValue(), "parts": {BASE: folder}, "notes": notes}
+        self._journal.add(_NO_TABLE | fresh)
 
     def start_with(self, compute: Callable[[], DataFrame]) -> None:
         """Create the table, unless an earlier run has."""
@@ -103,20 +105,20 @@ class StoredTable:
         parts = self.parts | {name: self._write(rows, name)}
         self._commit(notes, schema=self._state["schema"] or rows.schema.jsonValue(), parts=parts)
 
-    def put_by_date(self, rows: DataFrame, column: str, drop: Iterable[date] = ()) -> None:
-        """Replace the part of each date in ``column``, remove those in ``drop``, keep the rest."""
-        folder = self._new_folder(column)
-        dated = rows.withColumn("part", F.col(column))
-        dated.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        dates = self._read_folders([folder], dated.schema).select("part").distinct().collect()
-        kept = {name: self.parts[name] for name in self.parts.keys() - map(str, drop)}
-        written = {str(day): f"{folder}/part={day}" for (day,) in dates}
-        self._commit({}, schema=rows.schema.jsonValue(), parts=kept | written)
+    def put_by_date(
+        self, rows: DataFrame, day: str, drop: Iterable[date] = (), **notes: Any
+    ) -> None:
+        """Store one part per date in the column ``day``, which is itself left out.
 
-    def follow(self, source: "StoredTable", derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Append what ``derive`` makes of each part of ``source`` that this table lacks."""
-        for name in sorted(source.parts.keys() - self.parts.keys()):
-            self.put(name, derive(source.read_parts([name])))
+        The parts of those dates are replaced, those in ``drop`` removed, and all others kept.
+        """
+        folder = self._new_folder("dates")
+        rows.write.partitionBy(day).parquet(f"{self.path}/{folder}")
+        files = self._read_folders([folder], rows.schema).inputFiles()
+        subfolders = {file.split("/")[-2] for file in files}
+        written = {name.removeprefix(f"{day}="): f"{folder}/{name}" for name in subfolders}
+        kept = {name: self.parts[name] for name in self.parts.keys() - map(str, drop)}
+        self._commit(notes, schema=rows.drop(day).schema.jsonValue(), parts=kept | written)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
         """Insert or update rows by key. Only they are written, however large the table is.
@@ -150,12 +152,11 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table with its upserts folded in, so that reading it needs no join."""
         if self._state["changes"]:
-            self.replace(self.read())
+            self.replace(self.read(), **self.notes)
 
     @property
     def _state(self) -> dict[str, Any]:
-        empty = {"schema": None, "key": [], "parts": {}, "changes": [], "notes": {}}
-        return self._journal.latest or empty
+        return self._journal.latest or _NO_TABLE
 
     def _schema(self) -> StructType:
         if not self.exists:
@@ -177,7 +178,7 @@ class StoredTable:
     def _write_changes(self, changes: DataFrame, version: int) -> str:
         return self._write(changes.withColumn("_version", F.lit(version).cast("long")), "changes")
 
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
 
