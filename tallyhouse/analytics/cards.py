@@ -23,7 +23,7 @@ RANK_ERROR = 0.001
 
 def failure_reasons(events: DataFrame, smbs: DataFrame) -> DataFrame:
     """Declines and chargebacks by month, industry and reason, with each reason's share."""
-    given = F.coalesce(on_type("declined", "decline_reason"), on_type("chargeback", "chargeback_reason"))
+    given = on_type("declined", "decline_reason").otherwise(F.col("chargeback_reason"))
     reason = F.coalesce(F.nullif(F.trim(F.lower(given)), F.lit("")), F.lit("unknown"))
     kind = ("event_month", "industry", "event_type")
     of_kind = F.sum("events").over(Window.partitionBy(*kind))
@@ -125,7 +125,7 @@ def approx_capture_hours(cards: DataFrame) -> DataFrame:
     hours = F.col("capture_micros") / MICROS_PER_HOUR
     estimates = F.percentile_approx(hours, list(shares.values()), round(1 / RANK_ERROR))
     return (
-        cards.where(F.isnotnull("captured_at"))
+        cards.where(F.isnotnull("capture_micros"))
         .groupBy("issue_month", "industry")
         .agg(
             F.count("*").alias("cards"),

@@ -36,8 +36,8 @@ def rate_periods(rates: DataFrame) -> DataFrame:
     """For each industry and stretch of days without a change, the rate of either network."""
     history = Window.partitionBy("industry").orderBy("effective_from")
     published = [
-        F.max_by("rate_bps", F.when(F.col("card_network") == network, F.col("rate_id"))).alias(network)
-        for network in NETWORKS
+        F.max_by("rate_bps", F.when(F.col("card_network") == name, F.col("rate_id"))).alias(name)
+        for name in NETWORKS
     ]
     return (
         rates.dropna(subset=["industry", "rate_bps", "effective_from"])
@@ -47,7 +47,7 @@ def rate_periods(rates: DataFrame) -> DataFrame:
             F.col("industry").alias("rated_industry"),
             "effective_from",
             F.lead("effective_from").over(history).alias("replaced_on"),
-            *[F.last(network, ignorenulls=True).over(history).alias(network) for network in NETWORKS],
+            *[F.last(name, ignorenulls=True).over(history).alias(name) for name in NETWORKS],
         )
     )
 

@@ -102,13 +102,15 @@ def unreconciled_backlog(
         .agg(F.min("reconciled_at").alias("matched_at"))
     )
     cleared_at = F.when(F.isnotnull("matched_at"), F.greatest("matched_at", "first_captured_at"))
-    day, entered, cleared, invoices = map(F.col, ("date_key", "entered_on", "cleared_on", "invoices"))
+    day, invoices = F.col("date_key"), F.col("invoices")
+    entered, cleared = F.col("entered_on"), F.col("cleared_on")
     reported = days_from_to(
         F.greatest(entered, F.lit(params.calendar_start)), F.least(cleared, F.lit(params.as_of))
     )
     stays = (
         paid_invoices.join(matches, "invoice_id", "left")
-        .groupBy(day_of("first_captured_at").alias("entered_on"), day_of(cleared_at).alias("cleared_on"))
+        .withColumns({"entered_on": day_of("first_captured_at"), "cleared_on": day_of(cleared_at)})
+        .groupBy(entered, cleared)
         .agg(F.count("*").alias("invoices"), F.sum("invoice_amount").alias("amount"))
         .withColumn("date_key", F.explode(reported))
     )

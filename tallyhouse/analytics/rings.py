@@ -26,7 +26,7 @@ def chargeback_rings(invoices: DataFrame, events: DataFrame) -> DataFrame:
     anchors = links.groupBy("payer_id").agg(F.min("smb_id").alias("ring"))
     ties = lookup(links, anchors, "payer_id").selectExpr("smb_id AS a", "ring AS b")
 
-    smbs = links.groupBy("smb_id").agg(F.sum("invoices").alias("invoices"), F.sum("amount").alias("amount"))
+    smbs = links.groupBy("smb_id").agg(*[F.sum(n).alias(n) for n in ("invoices", "amount")])
     members = stack(
         [
             smbs.selectExpr("'smb' AS member_type", "smb_id AS member_id", "smb_id AS ring", "*"),

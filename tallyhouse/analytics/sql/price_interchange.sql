@@ -6,7 +6,8 @@ SELECT
     amount,
     ifnull(r.rate_bps, 250) AS rate_bps,
     r.rate_bps ISNULL AS used_default,
-    round(amount::DECIMAL(20, 2) * ifnull(r.rate_bps, 250) * 0.0001, 4)::DECIMAL(22, 4) AS priced_fee
+    round(amount::DECIMAL(20, 2) * ifnull(r.rate_bps, 250) * 0.0001, 4)::DECIMAL(22, 4)
+        AS priced_fee
 FROM (
     SELECT
         *, if(('0x' || md5(virtual_card_id)[8])::INT & 1 = 0, 'visa', 'mastercard') AS card_network

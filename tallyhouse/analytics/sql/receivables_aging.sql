@@ -1,6 +1,7 @@
 -- uses: fct_invoices
 WITH at_month_ends AS (
-    SELECT *, unnest(range(DATE '2024-11-01', DATE '2026-05-01', to_months(1)))::DATE - 1 AS month_end
+    SELECT
+        *, unnest(range(DATE '2024-11-01', DATE '2026-05-01', to_months(1)))::DATE - 1 AS month_end
     FROM fct_invoices
     WHERE invoice_amount > 0
 )

@@ -1,7 +1,8 @@
 -- uses: stg_payment_events
 WITH dated AS (
     SELECT
-        *, min(event_ts) FILTER (event_type = 'expired') OVER (PARTITION BY invoice_id) AS expired_at
+        *,
+        min(event_ts) FILTER (event_type = 'expired') OVER (PARTITION BY invoice_id) AS expired_at
     FROM stg_payment_events
 ),
 expiries AS (
@@ -19,7 +20,8 @@ SELECT
     replacement_cards,
     count(*) AS invoices,
     count(recovered_at) AS recovered_invoices,
-    ifnull(sum(invoice_amount) FILTER (recovered_at NOTNULL), 0)::DECIMAL(22, 2) AS recovered_amount,
+    ifnull(sum(invoice_amount) FILTER (recovered_at NOTNULL), 0)::DECIMAL(22, 2)
+        AS recovered_amount,
     ifnull(sum(invoice_amount) FILTER (recovered_at ISNULL), 0)::DECIMAL(22, 2)
         AS unrecovered_amount,
     avg(date_diff('microsecond', expired_at, recovered_at)) / 3.6e9 AS avg_hours_to_recover

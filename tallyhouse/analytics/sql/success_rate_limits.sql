@@ -3,7 +3,7 @@ SELECT
     smb_id,
     issue_month,
     count(*) AS original_vcs,
-    count(captured_at) AS successes,
+    count(capture_micros) AS successes,
     100 * successes / original_vcs AS success_rate_pct,
     196 * sqrt(0.78 * 0.22 / original_vcs) AS margin_points,
     CASE

@@ -4,7 +4,7 @@ WITH channels AS (
         channel,
         count(*) AS subjects,
         sum(fees)::DOUBLE / nullif(sum(duration_days), 0) AS revenue_per_day,
-        (SELECT sum(total_cac) FROM attributed_smbs AS s WHERE s.channel IS NOT DISTINCT FROM l.channel)
+        (SELECT sum(total_cac) FROM attributed_smbs WHERE channel IS NOT DISTINCT FROM l.channel)
             AS cost
     FROM lifetimes AS l
     GROUP BY channel

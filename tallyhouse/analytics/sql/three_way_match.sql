@@ -1,6 +1,8 @@
 -- uses: stg_payment_events
 WITH entries AS (
-    SELECT invoice_id, amount, true AS is_capture FROM stg_payment_events WHERE event_type = 'captured'
+    SELECT invoice_id, amount, true AS is_capture
+    FROM stg_payment_events
+    WHERE event_type = 'captured'
     UNION ALL
     SELECT invoice_id, payment_amount_received, false FROM raw_reconciliations
 )

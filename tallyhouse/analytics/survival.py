@@ -64,10 +64,11 @@ def survival_ltv(subjects: DataFrame, smbs: DataFrame, params: Params = DEFAULTS
 
 def churn_hazard_ratios(subjects: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """How channel, size and a later enrolment each multiply the risk of churn, the rest fixed."""
+    days_since_start = days_between(F.lit(params.calendar_start), "enrolled_at")
     covariates = {
         **{name: or_false(F.col("channel") == name).cast("int") for name in COMPARED_CHANNELS},
         **{name: or_false(F.col("size_tier") == name).cast("int") for name in COMPARED_TIERS},
-        "enrollment_years": days_between(F.lit(params.calendar_start), "enrolled_at") / DAYS_PER_YEAR,
+        "enrollment_years": days_since_start / DAYS_PER_YEAR,
     }
     cells = checkpoint(
         subjects.withColumns(covariates)
@@ -99,5 +100,5 @@ def _curves(subjects: DataFrame) -> DataFrame:
             F.sum("fees").alias("fees"),
         )
         .select("channel", "duration_days", at_risk.alias("at_risk"), "churned", "censored", "fees")
-        .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(by_duration))
+        .withColumn("survival", F.product(F.expr("1 - churned / at_risk")).over(by_duration))
     )

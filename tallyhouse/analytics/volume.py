@@ -11,10 +11,10 @@ from tallyhouse.functions.numbers import (
     total_amount,
     total_fee,
 )
-from tallyhouse.functions.times import day_of, days_from_to, month_of
+from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.warehouse.dimensions import of_known_smbs
+from tallyhouse.warehouse.dimensions import industry_days, of_known_smbs
 from tallyhouse.warehouse.invoice_fact import invoice_captures
 
 TRAILING_DAYS = 28
@@ -43,18 +43,17 @@ def daily_payment_volume(
     )
     next_active = F.lead(day).over(Window.partitionBy("smb_id").orderBy(day))
     stays = smb_days.withColumn("exit_day", F.least(next_active, F.date_add(day, TRAILING_DAYS)))
-    is_entry = F.col("pos") == 0
+    entry_and_exit = F.posexplode(F.array(day, "exit_day")).alias("move", "date_key")
     moves = of_known_smbs(stays, smbs, "industry").select(
-        "industry", "captures", "gmv", "fees", F.posexplode(F.array(day, "exit_day"))
+        "industry", "captures", "gmv", "fees", entry_and_exit
     )
-    calendar = days_from_to(F.lit(params.calendar_start), F.lit(params.as_of))
-    every_day = smbs.select("industry").distinct().select("industry", F.explode(calendar))
+    is_entry = F.col("move") == 0
 
     history = Window.partitionBy("industry").orderBy(day)
     trailing_gmv = F.sum("gmv").over(history.rowsBetween(1 - TRAILING_DAYS, 0))
     return (
-        stack([moves, every_day])
-        .groupBy(F.col("col").alias("date_key"), "industry")
+        stack([moves, industry_days(smbs, params.calendar_start, params.as_of)])
+        .groupBy(day, "industry")
         .agg(
             total(F.when(is_entry, F.col("captures"))).alias("captures"),
             total_amount(F.when(is_entry, F.col("gmv"))).alias("gmv"),
@@ -96,7 +95,8 @@ def revenue_cube(invoices: DataFrame, events: DataFrame, smbs: DataFrame) -> Dat
             F.count_if(F.col("sent_month") == F.col("first_month")).alias("new_senders"),
         )
     )
-    senders = F.when(F.grouping("sent_month") == 1, F.sum("new_senders")).otherwise(F.sum("senders"))
+    all_months = F.grouping("sent_month") == 1
+    senders = F.when(all_months, F.sum("new_senders")).otherwise(F.sum("senders"))
     cube = cells.cube("sent_month", *attributes).agg(
         F.sum("invoices").alias("invoices"),
         senders.alias("smbs"),
@@ -121,9 +121,10 @@ def payer_summaries(invoices: DataFrame, smbs: DataFrame) -> DataFrame:
 def payer_reach(summaries: DataFrame) -> DataFrame:
     """Estimated distinct payers in each month and up to it, from the summaries alone."""
     to_date = Window.partitionBy("industry").orderBy("sent_month")
+    so_far = F.hll_union_agg("payer_sketch").over(to_date)
     return summaries.select(
         *PAYER_SUMMARY_KEY,
         "invoices",
         F.hll_sketch_estimate("payer_sketch").alias("payers"),
-        F.hll_sketch_estimate(F.hll_union_agg("payer_sketch").over(to_date)).alias("payers_to_date"),
+        F.hll_sketch_estimate(so_far).alias("payers_to_date"),
     )

@@ -142,10 +142,10 @@ def _apply_days(
     pending = [day for day, revision in revisions.items() if applied.get(str(day)) != revision]
     if not pending:
         return
-    versions = checkpoint(versions_for(news.where(F.col(ARRIVED_ON) >= pending[0])))
-    applied = {}
-    for day, revision in revisions.items():
-        applied = applied | {str(day): revision}
-        if day >= pending[0]:
-            changes = versions.where(F.col(VERSION_DAY) == day).drop(VERSION_DAY)
-            fact.upsert(changes, key, applied_days=applied)
+    progress = {
+        day: {"applied_days": {str(done): n for done, n in revisions.items() if done <= day}}
+        for day in revisions
+        if day >= pending[0]
+    }
+    versions = versions_for(news.where(F.col(ARRIVED_ON) >= pending[0]))
+    fact.upsert_by_date(versions, key, VERSION_DAY, progress)

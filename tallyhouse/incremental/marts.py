@@ -11,15 +11,22 @@ from tallyhouse.functions.numbers import total, total_amount
 from tallyhouse.incremental.facts import ARRIVED_ON, VERSION_DAY, card_versions, start_card_fact
 from tallyhouse.ingest.deliveries import upsert_smbs
 from tallyhouse.ingest.ledger import DeliveryLedger
-from tallyhouse.operators.joins import differences, stack
+from tallyhouse.operators.joins import differences, having_keys, stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, SMBS
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.warehouse.card_fact import CARD
-from tallyhouse.warehouse.card_mart import SEGMENT, issue_month
+from tallyhouse.warehouse.card_mart import (
+    SEGMENT,
+    cards_with_dims,
+    computed_once,
+    issue_month,
+    mart_virtual_card_lifecycle,
+)
 from tallyhouse.warehouse.invoice_fact import INVOICE
 from tallyhouse.warehouse.models import Warehouse
+from tallyhouse.warehouse.staging import stg_smbs
 
 
 def sync_queue(ledger: DeliveryLedger, queue: StoredTable, params: Params = DEFAULTS) -> None:
@@ -35,15 +42,14 @@ def sync_queue(ledger: DeliveryLedger, queue: StoredTable, params: Params = DEFA
         return
 
     tables = (INVOICES, EVENTS, RECONCILIATIONS)
-    redelivered = ledger.news(SMBS, since).select("smb_id").distinct()
     news = [ledger.news(table, since) for table in tables]
-    news.append(ledger.records(INVOICES).join(redelivered, "smb_id", "left_semi"))
-    touched = checkpoint(stack(rows.select("invoice_id") for rows in news).distinct())
+    news.append(having_keys(ledger.records(INVOICES), ledger.news(SMBS, since), "smb_id"))
+    touched = checkpoint(stack(rows.select("invoice_id") for rows in news).dropna().distinct())
 
-    current = {t: ledger.records(t).join(touched, "invoice_id", "left_semi") for t in tables}
+    current = {table: having_keys(ledger.records(table), touched, "invoice_id") for table in tables}
     current[SMBS] = upsert_smbs(ledger.raw[SMBS], ledger.loaded(SMBS))
     queue.exchange(
-        queue.read().join(touched, "invoice_id", "left_semi"),
+        having_keys(queue.read(), touched, "invoice_id"),
         start.with_raw(current).mart_reconciliation_exceptions,
         INVOICE,
         ledger=ledger.position(),
@@ -80,23 +86,23 @@ def restate_cards(
     A late event can move a card to another month, and a median cannot be patched. So the months in
     which a changed card was or now is are computed again from the stored ``cards``.
     """
-
-    def mart_of(some_cards: DataFrame) -> DataFrame:
-        source = Warehouse(ledger.spark, ledger.raw, fct_payment_lifecycle=some_cards)
-        return source.mart_virtual_card_lifecycle
+    smbs, month = stg_smbs(ledger.raw[SMBS]), F.col("issue_month")
 
     def start_mart() -> None:
-        first_edition.start_with(lambda: mart_of(cards.read_parts()))
+        started_cards = cards_with_dims(cards.read_parts(), smbs)
+        first_edition.start_with(partial(mart_virtual_card_lifecycle, started_cards))
         if not mart.exists:
             _store_months(mart, first_edition.read())
 
-    start_card_fact(ledger, cards)
-    side_by_side(ledger.spark, start_mart, partial(_catch_up, ledger, cards))
+    def recompute_suspects() -> tuple[list[date], DataFrame]:
+        _catch_up(ledger, cards)
+        changed = cards.net_changes(CARD).select(F.inline(F.array("before", "after")))
+        months = _months(changed.select(issue_month().alias("issue_month")))
+        their_cards = cards_with_dims(cards.read(), smbs).where(month.isin(months))
+        return months, checkpoint(mart_virtual_card_lifecycle(computed_once(their_cards)))
 
-    changed_cards = cards.net_changes(CARD).select(F.inline(F.array("before", "after")))
-    suspects = _months(changed_cards.select(issue_month().alias("issue_month")))
-    month = F.col("issue_month")
-    fresh = checkpoint(mart_of(cards.read().where(issue_month().isin(suspects))))
+    start_card_fact(ledger, cards)
+    _, (suspects, fresh) = side_by_side(ledger.spark, start_mart, recompute_suspects)
     if restated := _months(differences(mart.read().where(month.isin(suspects)), fresh, SEGMENT)):
         _store_months(mart, fresh.where(month.isin(restated)), drop=restated)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.validation import defect, typed, typed_columns
-from tallyhouse.operators.joins import flag_occurring, lookup, stack
+from tallyhouse.operators.joins import flag_occurring, lookup
 from tallyhouse.sources.schemas import SMBS, TableSpec
 
 LOADED, NO_PARENT, REPEATED_KEY = "loaded", "no_parent", "repeated_key"

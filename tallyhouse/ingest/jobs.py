@@ -16,7 +16,7 @@ from tallyhouse.ingest.first_load import read_verified, receipt
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.session import output_folder, side_by_side
-from tallyhouse.sources.files import RawFolder, read_inbound
+from tallyhouse.sources.files import RawFolder, read_inbound, read_raw
 from tallyhouse.sources.schemas import (
     DELIVERED_TABLES,
     EVENTS,
@@ -42,15 +42,18 @@ def load_raw_tables(
     output_dir = output_folder(spark, output_dir)
     reads = [partial(read_verified, spark, input_dir, table) for table in RAW_TABLES]
     files = dict(zip(RAW_TABLES, side_by_side(spark, *reads)))
-    generation = [None]
-    while generation := [table for table in RAW_TABLES if table.parent in generation]:
-        side_by_side(spark, *[partial(publish, files[t], output_dir, t.name) for t in generation])
-
-    stored = RawFolder(spark, output_dir)
-    broken = publish(constraints.broken_constraints(stored), output_dir, "broken_constraints")
+    writes = [partial(open_table(spark, output_dir, t.name).prepare, files[t]) for t in RAW_TABLES]
+    broken, *commits = side_by_side(
+        spark,
+        lambda: publish(constraints.broken_constraints(files), output_dir, "broken_constraints"),
+        *writes,
+    )
     for table_name, column, rule, rows in broken.collect():
         log.warning("%s.%s breaks %s in %d rows", table_name, column, rule, rows)
-    return stack(receipt(stored[table], table) for table in RAW_TABLES)
+    # The tables are listed parents first, and readers get them in that order.
+    for commit in commits:
+        commit()
+    return stack(receipt(read_raw(spark, output_dir, table), table) for table in RAW_TABLES)
 
 
 def load_smbs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,7 +140,8 @@ def _store_by_day(
     stored = open_table(ledger.spark, ledger.output_dir, name)
     day, days = day_of("received_at").alias("received_on"), []
     if since := stored.notes.get("ledger"):
-        days = [row.received_on for row in ledger.decided(table, since).select(day).distinct().collect()]
+        changed = ledger.decided(table, since).select(day).distinct()
+        days = [row.received_on for row in changed.collect()]
         if not days:
             return
         deliveries = deliveries.where(day.isin(days))

@@ -65,7 +65,7 @@ class DeliveryLedger:
         return loaded_rows(self.decided(table), table)
 
     def news(self, table: TableSpec, since: Position | None = None) -> DataFrame:
-        """Typed deliveries that may have entered the table, or lost their place to an earlier one."""
+        """Typed deliveries that may have entered the table, or lost their place in it."""
         sound = self.decided(table, since).where(F.col("outcome").isin(LOADED, REPEATED_KEY))
         return sound.withColumns(typed_columns(table))
 
@@ -89,7 +89,7 @@ class DeliveryLedger:
         )
 
     def _open_cases(self, deliveries: DataFrame, table: TableSpec) -> DataFrame:
-        """Unseen deliveries, those whose parent has come since, and all that compete with either."""
+        """Unseen deliveries, those whose parent has come since, and the rivals of either."""
         earlier = self.decided(table)
         cases = deliveries.join(earlier, "delivery_id", "left_anti")
         if parent := table.parent:

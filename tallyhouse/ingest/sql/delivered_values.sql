@@ -38,7 +38,9 @@ SELECT
     delivered.*,
     CASE
         WHEN given ISNULL THEN if(
-            column_name IN (key_name, 'enrolled_at', 'invoice_sent_at', 'event_ts'), 'not_null', NULL
+            column_name IN (key_name, 'enrolled_at', 'invoice_sent_at', 'event_ts'),
+            'not_null',
+            NULL
         )
         WHEN kind = 'text' THEN if(length(given) > size, 'too_long', NULL)
         WHEN kind = 'time' THEN if(

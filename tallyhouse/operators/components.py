@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,12 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``; direction, repeats and loops do not matter.
     """
     contractions = []
-    edges = checkpoint(_simple(edges))
+    edges = scratch_table(_simple(edges))
     while not edges.isEmpty():
-        contractions.append(checkpoint(_first_neighbours(edges, seed=len(contractions))))
-        edges = checkpoint(_simple(relabel(relabel(edges, "a", contractions[-1]), "b", contractions[-1])))
+        leaders = _first_neighbours(edges, seed=len(contractions))
+        # Following each leader to its own leader saves about every other pass.
+        contraction = scratch_table(relabel(leaders, "component", leaders))
+        edges = scratch_table(_simple(relabel(relabel(edges, "a", contraction), "b", contraction)))
+        contractions.append(contraction)
 
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    components = contractions.pop() if contractions else edges.toDF("node", "component")
     for contraction in reversed(contractions):
         components = relabel(contraction, "component", components)
     return components
@@ -38,8 +41,7 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -61,12 +61,13 @@ def _evaluate(cells: DataFrame, covariates: Sequence[str], coefficients: np.ndar
     moments[:, rows, columns] = moments[:, columns, rows] = at_risk.cumsum(axis=0)
     events, total_risk = observed[:, 0], moments[:, 0, 0]
     event_covariates = observed[:, 1:].sum(axis=0)
-    # A step that overshoots makes the risks overflow; its value is then not finite and it is halved.
+    penalty = coefficients @ coefficients / 2
+    # A step that overshoots makes the risks overflow. The caller then halves it.
     with np.errstate(all="ignore"):
         mean = moments[:, 0, 1:] / total_risk[:, None]
         spread = moments[:, 1:, 1:] / total_risk[:, None, None] - mean[:, :, None] * mean[:, None]
         return _Likelihood(
-            value=(event_covariates - coefficients / 2) @ coefficients - events @ np.log(total_risk),
+            value=event_covariates @ coefficients - events @ np.log(total_risk) - penalty,
             gradient=event_covariates - events @ mean - coefficients,
             information=np.tensordot(events, spread, axes=1) + np.eye(len(covariates)),
         )

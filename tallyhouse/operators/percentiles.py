@@ -55,7 +55,8 @@ def exact_percentiles(
     wanted = (
         with_ranks(bands, keys, "_band", count)
         .where(sum(_weight(share) for share in shares.values()) > 0)
-        .select(*keys, "_band", F.col(_FIRST_RANK).alias("_below"), F.col(_GROUP_SIZE).alias("_all"))
+        .withColumnsRenamed({_FIRST_RANK: "_below", _GROUP_SIZE: "_all"})
+        .select(*keys, "_band", "_below", "_all")
     )
     in_band = with_ranks(
         join_null_safe(banded, wanted, [*keys, "_band"]), [*keys, "_band"], value, count
@@ -74,6 +75,6 @@ def exact_percentiles(
 
 def _weight(share: Decimal) -> Column:
     """How much of the one rank that starts at the share's position belongs to this row."""
-    position = (F.col(_GROUP_SIZE) - 1) * F.lit(share)
-    overlap = F.least(_END_RANK, position + 1) - F.greatest(_FIRST_RANK, position)
-    return F.greatest(overlap, F.lit(0)).cast("decimal(7,6)")
+    position = f"({_GROUP_SIZE} - 1) * {share:f}"
+    overlap = f"least({_END_RANK}, {position} + 1) - greatest({_FIRST_RANK}, {position})"
+    return F.expr(f"CAST(greatest({overlap}, 0) AS DECIMAL(7, 6))")

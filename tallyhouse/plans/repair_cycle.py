@@ -91,7 +91,7 @@ def _repaired_events(
         orphans = repairs.first_events_of_orphans(table.read())
         substitutes = repairs.substitute_issuances(orphans, table.read(), params)
         table.put("substitutes", substitutes, issuances_added=orphans.count())
-    log.info("%(fees_repaired)d fees were repaired, %(issuances_added)d issuances added", table.notes)
+    log.info("%(fees_repaired)d fees repaired, %(issuances_added)d issuances added", table.notes)
     return table.read()
 
 

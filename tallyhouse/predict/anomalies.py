@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import is_type
 from tallyhouse.functions.numbers import percent
-from tallyhouse.functions.times import day_of, days_from_to, hours_between
+from tallyhouse.functions.times import day_of, hours_between
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import in_order, row_number
 from tallyhouse.operators.percentiles import MEDIAN, percentile, with_ranks
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint
-from tallyhouse.warehouse.dimensions import with_smb
+from tallyhouse.warehouse.dimensions import industry_days, with_smb
 
 PEERS = ("measure", "peer_group")
 
@@ -57,7 +57,7 @@ def detect_payment_anomalies(
             [
                 event_measures(lookup(described, billed, "invoice_id")),
                 card_measures(events),
-                day_measures(described, params),
+                day_measures(events, smbs, params),
             ]
         )
     )
@@ -89,15 +89,15 @@ def card_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def day_measures(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+def day_measures(events: DataFrame, smbs: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Each industry's daily events as a percentage of those on nearby days of the same weekday.
 
     Days without events count, since an outage is what this should find. Where there are usually
     too few events to tell, the day is left out.
     """
-    counts = events.groupBy("industry", day_of("event_ts").alias("day")).count()
-    calendar = days_from_to(F.lit(params.calendar_start), F.lit(params.as_of))
-    every_day = counts.select("industry").distinct().withColumn("day", F.explode(calendar))
+    smb_days = events.groupBy("smb_id", day_of("event_ts").alias("day")).count()
+    counts = with_smb(smb_days, smbs, "industry")
+    every_day = industry_days(smbs, params.calendar_start, params.as_of).toDF("industry", "day")
     nearby = (
         Window.partitionBy("industry", F.weekday("day"))
         .orderBy("day")
@@ -112,13 +112,15 @@ def day_measures(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
         .agg(F.sum("count").alias("events"))
         .withColumn("nearby", F.sort_array(F.collect_list("events").over(nearby)))
         .where(usual >= FEWEST_PEERS)
-        .select(*_subject("day", F.col("day").cast("string"), F.col("day")), F.inline(F.array(volume)))
+        .withColumn("volume", volume)
+        .select(*_subject("day", F.col("day").cast("string"), F.col("day")), "volume.*")
     )
 
 
 def rank_departures(observations: DataFrame) -> DataFrame:
     """Learn each peer group's norm and rank all observations that lie far from it."""
-    stepped = observations.withColumn("step", F.rint(F.asinh("observed") * STEPS_PER_UNIT).cast("int"))
+    step = F.rint(F.asinh("observed") * STEPS_PER_UNIT).cast("int")
+    stepped = observations.withColumn("step", step)
     spread = (percentile("step", HIGH) - percentile("step", LOW)) / DEVIATIONS_APART
     least = F.map_from_arrays(F.lit(list(LEAST_SPREAD)), F.lit(list(LEAST_SPREAD.values())))
     norms = checkpoint(
@@ -147,7 +149,11 @@ def rank_departures(observations: DataFrame) -> DataFrame:
 
 
 def _subject(kind: str, identifier: Column, day: Column) -> list[Column]:
-    return [F.lit(kind).alias("subject_type"), identifier.alias("subject_id"), day.alias("date_key")]
+    return [
+        F.lit(kind).alias("subject_type"),
+        identifier.alias("subject_id"),
+        day.alias("date_key"),
+    ]
 
 
 def _measure(name: str, observed: Column, *alike_in: Column | str) -> Column:

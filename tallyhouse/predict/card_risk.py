@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cards import first_time, is_type
 from tallyhouse.functions.numbers import or_false, or_zero
 from tallyhouse.functions.times import day_of, instant
+from tallyhouse.operators.grouping import aggregate_by_id
 from tallyhouse.operators.joins import lookup
 from tallyhouse.predict.scoring import Backtest, Task
 from tallyhouse.session import checkpoint
@@ -72,7 +73,10 @@ def success_examples(
 
 
 def chargeback_examples(
-    events: DataFrame, invoices: DataFrame, smbs: DataFrame, backtest: Backtest = CHARGEBACK_BACKTEST
+    events: DataFrame,
+    invoices: DataFrame,
+    smbs: DataFrame,
+    backtest: Backtest = CHARGEBACK_BACKTEST,
 ) -> DataFrame:
     """Cards at their first capture, and whether they were charged back."""
     cards = _cards_at("captured", ("chargeback",), events, invoices, smbs)
@@ -103,19 +107,19 @@ def _cards_at(
     invoices: DataFrame,
     smbs: DataFrame,
 ) -> DataFrame:
-    """Cards as their earliest event of a type shows them, with the first time of the other types."""
-    event = F.struct(F.col("event_ts").alias("moment"), "event_id", "invoice_id", "smb_id", "amount")
-    cards = (
-        events.where(is_type(event_type, *other_types) & F.isnotnull("virtual_card_id"))
-        .groupBy("virtual_card_id")
-        .agg(
-            F.min(F.when(is_type(event_type), event)).alias("event"),
-            *[first_time(other).alias(other) for other in other_types],
-        )
-        .where(F.isnotnull("event"))
-        .select("virtual_card_id", "event.*", *other_types)
+    """Cards as their earliest event of a type shows them, with the other types' first times."""
+    moment = F.col("event_ts").alias("moment")
+    event = F.struct(moment, "event_id", "invoice_id", "smb_id", "amount")
+    firsts = aggregate_by_id(
+        events.where(is_type(event_type, *other_types) & F.isnotnull("virtual_card_id")),
+        ["virtual_card_id"],
+        F.min(F.when(is_type(event_type), event)).alias("event"),
+        *[first_time(other).alias(other) for other in other_types],
     )
-    billed = lookup(cards, invoices.select("invoice_id", "payer_id", "invoice_sent_at"), "invoice_id")
+    cards = firsts.where(F.isnotnull("event")).select("virtual_card_id", "event.*", *other_types)
+    payers = invoices.select("invoice_id", "payer_id", "invoice_sent_at")
+    billed = lookup(cards, payers, "invoice_id")
+    sent = F.col("invoice_sent_at") <= F.col("moment")
     enrolled = F.col("enrolled_at") <= F.col("moment")
     return checkpoint(
         with_smb(billed, smbs, "industry", "size_tier", "enrolled_at").select(
@@ -123,7 +127,7 @@ def _cards_at(
             "moment",
             *other_types,
             "smb_id",
-            F.when(F.col("invoice_sent_at") <= F.col("moment"), F.col("payer_id")).alias("payer_id"),
+            F.when(sent, F.col("payer_id")).alias("payer_id"),
             F.when(enrolled, F.trim("industry")).alias("industry"),
             F.when(enrolled, F.lower("size_tier")).alias("size_tier"),
             F.log(F.col("amount") / TYPICAL_AMOUNT).alias("log_amount"),
@@ -143,7 +147,8 @@ def _with_records(
     weeks = F.array(*[_week(time) for time in (F.col("moment"), counted_at, went_bad_at)])
     scored = cards.withColumn("week", _week(F.col("moment")))
     for party in ("smb_id", "payer_id"):
-        earlier = Window.partitionBy(party).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+        history = Window.partitionBy(party).orderBy("week")
+        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
         bad, counted = (or_zero(F.sum(name).over(earlier)) for name in ("bad", "counted"))
         record = F.log1p(bad / prior_bad) - F.log1p(counted / prior_cards)
         weekly = (

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import is_type
 from tallyhouse.functions.numbers import ratio, total_amount
-from tallyhouse.functions.times import day_of, days_from_to
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import stack
-from tallyhouse.warehouse.dimensions import of_known_smbs
+from tallyhouse.warehouse.dimensions import industry_days, of_known_smbs
 
 HORIZON_DAYS = 28
 
@@ -29,17 +29,14 @@ def forecast_daily_gmv(events: DataFrame, smbs: DataFrame, first_day: date) -> D
     Neither forecast uses anything from ``first_day`` on. One industry's days are noisy, so growth
     comes from all industries together, and the weekly pattern is half its own and half theirs.
     """
-    first = F.lit(first_day - timedelta(days=2 * LEVEL_DAYS))
-    last = F.lit(first_day + timedelta(days=HORIZON_DAYS - 1))
+    first = first_day - timedelta(days=2 * LEVEL_DAYS)
+    last = first_day + timedelta(days=HORIZON_DAYS - 1)
     captures = events.where(is_type("captured") & day_of("event_ts").between(first, last))
     values = of_known_smbs(captures, smbs, "industry").select(
         "industry", day_of("event_ts").alias("date_key"), "amount"
     )
-    every_day = (
-        smbs.select("industry").distinct().withColumn("date_key", F.explode(days_from_to(first, last)))
-    )
     daily = (
-        stack([values, every_day])
+        stack([values, industry_days(smbs, first, last)])
         .groupBy("industry", "date_key")
         .agg(total_amount("amount").alias("actual_gmv"))
         .withColumns(

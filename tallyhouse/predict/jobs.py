@@ -54,7 +54,8 @@ def predict_activation(
     backtest: Backtest = smb_risk.ACTIVATION_BACKTEST,
 ) -> DataFrame:
     """Score newly enrolled SMBs with their chance of activating within 14 days."""
-    examples = smb_risk.activation_examples(Warehouse.at(spark, input_dir).attributed_smbs, backtest)
+    smbs = Warehouse.at(spark, input_dir).attributed_smbs
+    examples = smb_risk.activation_examples(smbs, backtest)
     return learn_and_score(examples, smb_risk.ACTIVATION, output_dir)
 
 

@@ -26,8 +26,9 @@ log = logging.getLogger(__name__)
 
 HASHED_FEATURES = 4_096
 
-# The inverse variance of the prior on each coefficient. It fades as examples grow in number.
-PRIOR_PRECISION = 2.0
+# The inverse variance of the prior on each standardised coefficient: a feature's usual spread is
+# expected to move the log-odds by about 0.2. The prior fades as examples grow in number.
+PRIOR_PRECISION = 20.0
 
 # Scores are ranked to this many places, which bounds the rows that the ROC curve needs.
 RANKED_PLACES = 5
@@ -37,7 +38,7 @@ RANKED_PLACES = 5
 class Task:
     """The columns of a task's examples, which also have the flags ``to_learn`` and ``to_score``.
 
-    Text features are categories. Numeric ones should be of about unit size. Any may be null.
+    Text and boolean features are categories. Any feature may be null, which for a number means 0.
     """
 
     name: str
@@ -88,9 +89,7 @@ def fit(examples: DataFrame, task: Task) -> PipelineModel:
     hasher = FeatureHasher(
         inputCols=list(task.features), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / training.count(), standardization=False, tol=1e-4
-    )
+    regression = LogisticRegression(regParam=PRIOR_PRECISION / training.count(), tol=1e-3)
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 

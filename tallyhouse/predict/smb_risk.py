@@ -80,7 +80,7 @@ def churn_examples(
         stack(
             [
                 events.select("smb_id", day_of("event_ts").alias("day"), "event_type"),
-                invoices.select("smb_id", day_of("invoice_sent_at").alias("day"), F.lit(1).alias("sent")),
+                invoices.selectExpr("smb_id", "date(invoice_sent_at) AS day", "1 AS sent"),
             ]
         )
         .where(is_type("captured", "declined", "expired") | F.isnotnull("sent"))

@@ -15,10 +15,10 @@ from tallyhouse.functions.cards import has_mis_scaled_fee
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.quality import checks, event_audits, repairs
-from tallyhouse.quality.profile import profile_table
+from tallyhouse.quality.profile import profile_tables
 from tallyhouse.session import output_folder, side_by_side
 from tallyhouse.sources.files import RawFolder, read_raw, separate_output
-from tallyhouse.sources.schemas import EVENTS, RAW_TABLES, SMBS
+from tallyhouse.sources.schemas import EVENTS, SMBS
 from tallyhouse.sources.tables import publish
 from tallyhouse.warehouse.models import Warehouse
 
@@ -137,5 +137,5 @@ def event_invoice_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_table_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Nulls, distinct values and dominant values of every raw column, to spot drift and hot keys."""
-    return stack(profile_table(read_raw(spark, input_dir, table), table) for table in RAW_TABLES)
+    """Nulls, distinct and dominant values of every raw column, to spot drift and hot keys."""
+    return profile_tables(RawFolder(spark, input_dir))

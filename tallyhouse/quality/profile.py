@@ -1,44 +1,68 @@
-"""A one-pass profile of a table's columns, from sketches whose size does not grow with the rows."""
+"""A one-pass profile of tables' columns, from sketches whose size does not grow with the rows."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import distinct_sketch, percent
-from tallyhouse.sources.schemas import TEXT, Field, TableSpec
+from tallyhouse.functions.numbers import distinct_sketch, percent, total
+from tallyhouse.operators.grouping import aggregate_in_lanes
+from tallyhouse.operators.joins import stack
+from tallyhouse.session import checkpoint
+from tallyhouse.sources.files import RawTables
+from tallyhouse.sources.schemas import RAW_TABLES, TEXT, Field, TableSpec
+
+COLUMN = ("table_name", "column_name")
 
-# Tracking this many values keeps every frequency within 0.2% of the column's rows.
+# Tracking this many values keeps every frequency within 0.2% of the rows. Passing on the most
+# frequent of them loses at most another 0.4%.
 TRACKED_VALUES = 1_500
+PASSED_ON_VALUES = 250
 
 # A value is called dominant from this percentage of the non-null rows.
 DOMINANT_PCT = 4
 
 
-def profile_table(rows: DataFrame, table: TableSpec) -> DataFrame:
+def profile_tables(raw: RawTables, tables: Iterable[TableSpec] = RAW_TABLES) -> DataFrame:
     """Per column: exact rows and nulls, estimated distinct values, and any dominant text."""
-    measured = rows.agg(F.array(*map(_measure, table.fields)).alias("columns"))
-    top = F.get(F.filter("frequent", lambda entry: entry["item"].isNotNull()), 0)
-    share = percent(top["count"], F.col("row_count") - F.col("null_count"))
-    return measured.select(F.inline("columns")).select(
-        F.lit(table.name).alias("table_name"),
-        "column_name",
-        "row_count",
-        "null_count",
-        "distinct_values",
-        F.when(share >= DOMINANT_PCT, top["item"]).alias("dominant_value"),
+    sketches = checkpoint(stack(_sketch_table(raw[table], table) for table in tables))
+    most_frequent = (
+        sketches.select(*COLUMN, F.inline("frequent"))
+        .where(F.isnotnull("item"))
+        .groupBy(*COLUMN, "item")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*COLUMN)
+        .agg(F.max(F.struct("count", "item")).alias("top"))
+    )
+    counts = sketches.groupBy(*COLUMN).agg(
+        total("rows").alias("row_count"),
+        total("nulls").alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_values"),
+    )
+    share = percent(F.col("top.count"), F.col("row_count") - F.col("null_count"))
+    return counts.join(most_frequent, list(COLUMN), "left").select(
+        *counts.columns,
+        F.when(share >= DOMINANT_PCT, F.col("top.item")).alias("dominant_value"),
         F.when(share >= DOMINANT_PCT, share).alias("dominant_share_pct"),
     )
 
 
-def _measure(field: Field) -> Column:
-    if field.type == TEXT:
-        # Null is ranked like a value, so the top two always include the most frequent text.
-        frequent = F.call_function("approx_top_k", field.name, F.lit(2), F.lit(TRACKED_VALUES))
-    else:
-        frequent = F.lit(None)
+def _sketch_table(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """A few sketches per column, and one bare row per column so that an empty table shows too."""
+    lanes = aggregate_in_lanes(rows, F.array(*map(_sketch_column, table.fields)).alias("columns"))
+    names = rows.sparkSession.sql("SELECT 1").select(
+        F.explode(F.lit(table.columns)).alias("column_name")
+    )
+    sketches = stack([lanes.select(F.inline("columns")), names])
+    return sketches.withColumn("table_name", F.lit(table.name))
+
+
+def _sketch_column(field: Field) -> Column:
+    frequent = f"approx_top_k({field.name}, {PASSED_ON_VALUES}, {TRACKED_VALUES})"
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.isnull(field.name)).alias("null_count"),
-        F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_values"),
-        frequent.alias("frequent"),
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull(field.name)).alias("nulls"),
+        distinct_sketch(field.name).alias("distinct"),
+        F.expr(frequent if field.type == TEXT else "NULL").alias("frequent"),
     )

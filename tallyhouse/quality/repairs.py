@@ -18,6 +18,7 @@ from tallyhouse.functions.cards import (
     scaled_down,
 )
 from tallyhouse.functions.numbers import or_false, or_zero, ratio, rounded_percent, total_fee
+from tallyhouse.operators.grouping import aggregate_by_id
 from tallyhouse.operators.joins import one_row, stack
 from tallyhouse.operators.ordering import in_order, row_number
 from tallyhouse.params import DEFAULTS, Params
@@ -66,13 +67,13 @@ def first_events_of_orphans(events: DataFrame) -> DataFrame:
     Events without a card id cannot be told apart, so they get no substitute.
     """
     first = F.min(F.struct("event_ts", "event_id", "invoice_id", "smb_id", "amount"))
-    return checkpoint(
-        events.where(F.isnotnull("virtual_card_id"))
-        .groupBy("virtual_card_id")
-        .agg(first.alias("first"), lacks_issuance().alias("is_orphan"))
-        .where("is_orphan")
-        .select("virtual_card_id", "first.*")
+    cards = aggregate_by_id(
+        events.where(F.isnotnull("virtual_card_id")),
+        ["virtual_card_id"],
+        first.alias("first"),
+        lacks_issuance().alias("is_orphan"),
     )
+    return checkpoint(cards.where("is_orphan").select("virtual_card_id", "first.*"))
 
 
 def substitute_issuances(

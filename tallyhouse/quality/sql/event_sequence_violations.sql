@@ -10,7 +10,7 @@ WINDOW life AS (
     ORDER BY
         event_ts,
         list_position(
-            ['vc_issued', 'reissued', 'authorized', 'declined', 'expired', 'captured', 'chargeback'],
+            split('vc_issued reissued authorized declined expired captured chargeback', ' '),
             event_type
         ) NULLS LAST,
         event_id

@@ -1,5 +1,6 @@
 WITH RECURSIVE attempts AS (
-    SELECT event_id, amount, interchange_fee AS fee_before, interchange_fee AS fee_after, 0 AS rounds
+    SELECT
+        event_id, amount, interchange_fee AS fee_before, interchange_fee AS fee_after, 0 AS rounds
     FROM raw_payment_events
     WHERE event_type = 'captured' AND amount > 0
     UNION ALL

@@ -16,7 +16,10 @@ def success_trend(card_totals: DataFrame, params: Params = DEFAULTS) -> DataFram
     return (
         card_totals.where(F.col("issue_month") <= params.as_of)
         .groupBy("issue_month", "card_network")
-        .agg(F.sum(originals).alias("original_vcs"), F.sum("first_time_successes").alias("successes"))
+        .agg(
+            F.sum(originals).alias("original_vcs"),
+            F.sum("first_time_successes").alias("successes"),
+        )
         .withColumn("success_rate_pct", percent(F.col("successes"), originals))
     )
 
@@ -38,7 +41,8 @@ def headline_kpis(
         F.count("*").alias("enrolled_smbs"), F.count("activated_at").alias("activated_smbs")
     )
     cards = card_totals.agg(
-        total("original_vcs").alias("original_vcs"), total("first_time_successes").alias("successes")
+        total("original_vcs").alias("original_vcs"),
+        total("first_time_successes").alias("successes"),
     )
     by_days_to_cash = (
         flag_listed(invoices.where("was_captured"), smbs, "smb_id", "has_smb")

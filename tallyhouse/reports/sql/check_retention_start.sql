@@ -11,4 +11,5 @@ SELECT
     month_1.retention_pct AS month_1_pct,
     (month_1_pct > month_0_pct) IS TRUE AS flagged
 FROM (FROM curves WHERE months_since_enrollment = 0) AS month_0
-LEFT JOIN (FROM curves WHERE months_since_enrollment = 1) AS month_1 USING (definition, cohort_month)
+LEFT JOIN (FROM curves WHERE months_since_enrollment = 1) AS month_1
+    USING (definition, cohort_month)

@@ -2,7 +2,8 @@
 SELECT
     enrolled AS enrolled_smbs,
     activated_smbs,
-    round(activated_smbs * 10000 // nullif(enrolled, 0) * 0.01, 1)::DECIMAL(12, 1) AS activation_pct,
+    round(activated_smbs * 10000 // nullif(enrolled, 0) * 0.01, 1)::DECIMAL(12, 1)
+        AS activation_pct,
     original_vcs,
     round(successes * 10000 // nullif(original_vcs, 0) * 0.01, 1)::DECIMAL(12, 1)
         AS first_time_success_pct,

@@ -29,7 +29,7 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A raw table. The first field is its key; a child names its parent's key as the parent does."""
+    """A raw table. The first field is its key. A child holds its parent's key by the same name."""
 
     subject: str
     fields: tuple[Field, ...]

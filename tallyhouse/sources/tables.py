@@ -6,8 +6,9 @@ stops part-way leaves the previous version as it was. Nothing is ever overwritte
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from tallyhouse.sources.journal import Journal
 
 BASE = "base"
 REMOVED = "_removed"
+_VERSION = "_version"
 MAX_CHANGE_SETS = 24
 
 _NO_TABLE = {"schema": None, "key": [], "parts": {}, "changes": [], "notes": {}}
@@ -77,23 +79,29 @@ class StoredTable:
 
     def read_changes(self) -> DataFrame:
         """The latest upsert of each key, with the flag ``REMOVED``."""
-        schema = self._schema().add(REMOVED, "boolean").add("_version", "long")
+        schema = self._schema().add(REMOVED, "boolean").add(_VERSION, "long")
         changes = self._read_folders(self._state["changes"], schema)
         if len(self._state["changes"]) > 1:
             # A key has at most one row in each change set, so no group outgrows their number.
-            newest = Window.partitionBy(*self._state["key"]).orderBy(F.desc("_version"))
+            newest = Window.partitionBy(*self._state["key"]).orderBy(F.desc(_VERSION))
             changes = changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return changes.drop("_version", "_age")
+        return changes.drop(_VERSION, "_age")
 
     def replace(self, rows: DataFrame, unique: Sequence[str] = (), **notes: Any) -> None:
         """Replace all rows and notes, unless the rows repeat the key ``unique``."""
+        self.prepare(rows, unique, **notes)()
+
+    def prepare(
+        self, rows: DataFrame, unique: Sequence[str] = (), **notes: Any
+    ) -> Callable[[], None]:
+        """The slow half of ``replace``. Calling the result shows the rows to readers."""
         folder = self._write(rows)
         if unique:
-            repeats = repeated_keys(self._read_folders([folder], rows.schema), *unique).take(5)
-            if repeats:
-                raise RepeatedKeyError(f"{self.path} not published; keys repeat: {repeats}")
+            repeats = repeated_keys(self._read_folders([folder], rows.schema), *unique)
+            if examples := repeats.orderBy(*unique).take(5):
+                raise RepeatedKeyError(f"{self.path} not published; keys repeat: {examples}")
         fresh = {"schema": rows.schema.jsonValue(), "parts": {BASE: folder}, "notes": notes}
-        self._journal.add(_NO_TABLE | fresh)
+        return partial(self._journal.add, _NO_TABLE | fresh)
 
     def start_with(self, compute: Callable[[], DataFrame]) -> None:
         """Create the table, unless an earlier run has."""
@@ -112,11 +120,7 @@ class StoredTable:
 
         The parts of those dates are replaced, those in ``drop`` removed, and all others kept.
         """
-        folder = self._new_folder("dates")
-        rows.write.partitionBy(day).parquet(f"{self.path}/{folder}")
-        files = self._read_folders([folder], rows.schema).inputFiles()
-        subfolders = {file.split("/")[-2] for file in files}
-        written = {name.removeprefix(f"{day}="): f"{folder}/{name}" for name in subfolders}
+        written = self._write_by_date(rows, day)
         kept = {name: self.parts[name] for name in self.parts.keys() - map(str, drop)}
         self._commit(notes, schema=rows.drop(day).schema.jsonValue(), parts=kept | written)
 
@@ -130,11 +134,23 @@ class StoredTable:
         if not self.exists:
             self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), **notes)
             return
-        version, earlier = self._journal.length, self._state["changes"]
-        if len(earlier) >= MAX_CHANGE_SETS:
-            earlier = [self._write_changes(self.read_changes(), version)]
-        latest = self._write_changes(rows, version + 1)
-        self._commit(notes, key=list(key), changes=[*earlier, latest])
+        self._add_changes(self._write_changes(rows, self._journal.length + 1), key, notes)
+
+    def upsert_by_date(
+        self, rows: DataFrame, key: Sequence[str], day: str, notes: Mapping[date, dict[str, Any]]
+    ) -> None:
+        """One upsert per date in ``notes``, in that order, of the rows with that ``day``.
+
+        One job writes them all, and each date is then committed on its own, with its notes.
+        """
+        step = F.array_position(F.lit(list(notes)), F.col(day))
+        changes = rows.withColumns({REMOVED: F.lit(False), _VERSION: step + self._journal.length})
+        folders = self._write_by_date(changes, day)
+        for each, noted in notes.items():
+            if folder := folders.get(str(each)):
+                self._add_changes(folder, key, noted)
+            else:
+                self._commit(noted)
 
     def exchange(self, old: DataFrame, new: DataFrame, key: Sequence[str], **notes: Any) -> None:
         """Turn the stored rows ``old`` into ``new``, writing only those that differ."""
@@ -176,7 +192,20 @@ class StoredTable:
         return folder
 
     def _write_changes(self, changes: DataFrame, version: int) -> str:
-        return self._write(changes.withColumn("_version", F.lit(version).cast("long")), "changes")
+        return self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), "changes")
+
+    def _write_by_date(self, rows: DataFrame, day: str) -> dict[str, str]:
+        folder = self._new_folder("dates")
+        rows.write.partitionBy(day).parquet(f"{self.path}/{folder}")
+        files = self._read_folders([folder], rows.schema).inputFiles()
+        subfolders = {file.split("/")[-2] for file in files}
+        return {name.removeprefix(f"{day}="): f"{folder}/{name}" for name in subfolders}
+
+    def _add_changes(self, folder: str, key: Sequence[str], notes: dict[str, Any]) -> None:
+        earlier = self._state["changes"]
+        if len(earlier) >= MAX_CHANGE_SETS:
+            earlier = [self._write_changes(self.read_changes(), self._journal.length)]
+        self._commit(notes, key=list(key), changes=[*earlier, folder])
 
     def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])

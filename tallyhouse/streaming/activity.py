@@ -79,7 +79,8 @@ def unite_spells(spells: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     Spells cover whole days' captures, so however busy an SMB is, the calendar bounds its rows.
     """
     history = Window.partitionBy("smb_id").orderBy("first_captured_at")
-    active_until = F.max("last_captured_at").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    active_until = F.max("last_captured_at").over(earlier)
     after_gap = F.col("first_captured_at") > active_until + timedelta(days=params.idle_days)
     return (
         spells.withColumn("after_gap", after_gap)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import is_type
 from tallyhouse.functions.times import instant, micros_between
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.operators.ordering import in_order, running_min
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint
@@ -47,13 +47,14 @@ def match_captures(sides: DataFrame, params: Params = DEFAULTS) -> DataFrame:
         F.when(match.isNotNull(), "in_time")
         .when(deadline < instant(params.as_of), "overdue")
         .otherwise("waiting")
+        .alias("timeliness")
     )
     shown = ("reconciliation_id", "reconciled_at", "reconciliation_status")
     return (
         ordered.with_running(next_entry=running_min(F.when(~is_capture, F.struct(*ENTRY))))
         .rows()
         .where(is_capture)
-        .select(*CAPTURE, *[match[name].alias(name) for name in shown], timeliness.alias("timeliness"))
+        .select(*CAPTURE, *[match[name].alias(name) for name in shown], timeliness)
     )
 
 
@@ -68,8 +69,8 @@ def merge_matches(
     new_entries = sides.where(F.isnull("event_id")).select("invoice_id", *ENTRY)
     entries.upsert(new_entries, ["reconciliation_id"])
     if matches.exists:
-        touched = sides.select("invoice_id").distinct()
+        touched = sides.select("invoice_id").dropna()
         stored = stack([matches.read().select(*CAPTURE), entries.read()])
         new_captures = sides.where(F.isnotnull("event_id"))
-        sides = stack([stored.join(touched, "invoice_id", "left_semi"), new_captures])
+        sides = stack([having_keys(stored, touched, "invoice_id"), new_captures])
     matches.upsert(match_captures(sides, params), ["event_id"], batch=batch)

@@ -1,7 +1,7 @@
 -- uses: stg_payment_events, stg_reconciliations
 WITH entries AS (
     FROM stg_reconciliations
-    QUALIFY row_number() OVER (PARTITION BY invoice_id, reconciled_at ORDER BY reconciliation_id) = 1
+    QUALIFY reconciliation_id = min(reconciliation_id) OVER (PARTITION BY invoice_id, reconciled_at)
 ),
 paired AS (
     SELECT *, reconciled_at <= event_ts + to_hours(96) AS in_time

@@ -14,6 +14,7 @@ from tallyhouse.functions.cards import (
     on_type,
 )
 from tallyhouse.functions.times import hours_between
+from tallyhouse.operators.grouping import aggregate_by_id
 from tallyhouse.operators.joins import flag_listed
 
 CARD = ("virtual_card_id",)
@@ -25,7 +26,9 @@ def card_milestones(events: DataFrame, grain: Sequence[str] = CARD) -> DataFrame
     Where events disagree an extreme is taken, so the result does not depend on their order.
     """
     amounts = [_largest(step, "amount") for step in ("captured", "vc_issued", "reissued")]
-    return events.groupBy(*grain).agg(
+    return aggregate_by_id(
+        events,
+        grain,
         F.min("invoice_id").alias("invoice_id"),
         F.min("smb_id").alias("smb_id"),
         *milestone_times(),

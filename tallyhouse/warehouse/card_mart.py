@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cards import card_network, card_start
 from tallyhouse.functions.numbers import rounded_percent, rounded_ratio
 from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between, month_of
-from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.percentiles import MEDIAN, exact_percentiles
+from tallyhouse.session import checkpoint
 from tallyhouse.warehouse.dimensions import of_known_smbs
 
 SEGMENT = ("issue_month", "industry", "card_network")
@@ -23,20 +23,33 @@ def cards_with_dims(cards: DataFrame, smbs: DataFrame, network: Column | None =
 
     Pass ``network`` where the real network is known; otherwise the id's hash stands in for it.
     """
-    return of_known_smbs(cards.where(card_start().isNotNull()), smbs, "industry").withColumns(
-        {
-            "issue_month": issue_month(),
-            "card_network": card_network() if network is None else network,
-            "capture_micros": micros_between(card_start(), "captured_at"),
-        }
+    return of_known_smbs(cards.where(card_start().isNotNull()), smbs, "industry").select(
+        "virtual_card_id",
+        "smb_id",
+        issue_month().alias("issue_month"),
+        "industry",
+        (card_network() if network is None else network).alias("card_network"),
+        "is_reissued_vc",
+        "invoice_had_reissue",
+        "was_first_time_success",
+        "final_status",
+        "amount",
+        "interchange_fee",
+        micros_between(card_start(), "captured_at").alias("capture_micros"),
     )
 
 
+def computed_once(cards: DataFrame) -> DataFrame:
+    """Checkpoint what the mart needs of ``cards_with_dims``, for when they are costly to derive."""
+    return checkpoint(cards.drop("virtual_card_id", "smb_id"))
+
+
 def card_totals(cards: DataFrame) -> DataFrame:
-    """The mart's additive figures, from ``cards_with_dims``. Reports that add them up need no more."""
+    """The mart's additive figures, from ``cards_with_dims``. Most reports need no more."""
     original = ~F.col("is_reissued_vc")
     status = F.col("final_status")
     kept_amount = F.when(status == "captured", F.col("amount"))
+    kept_fee = F.when(status == "captured", F.col("interchange_fee"))
     return cards.groupBy(*SEGMENT).agg(
         F.count("*").alias("total_vcs"),
         F.count_if(original).alias("original_vcs"),
@@ -48,7 +61,7 @@ def card_totals(cards: DataFrame) -> DataFrame:
         F.sum(F.col("capture_micros").cast("decimal(20,0)")).alias("capture_micros"),
         F.count(kept_amount).alias("priced_vcs"),
         F.sum(kept_amount).alias("gmv_captured"),
-        F.sum(F.when(status == "captured", F.col("interchange_fee"))).alias("total_interchange_fees"),
+        F.sum(kept_fee).alias("total_interchange_fees"),
     )
 
 
@@ -56,20 +69,17 @@ def mart_virtual_card_lifecycle(cards: DataFrame) -> DataFrame:
     """Success, reissues, speed and value per segment, from ``cards_with_dims``.
 
     Rates are shares of original cards. A charged-back card counts as a success and towards the
-    hours, but not towards value.
+    hours, but not towards value. The cards are read twice, for the totals and for the median.
     """
-    medians = exact_percentiles(
-        cards.groupBy(*SEGMENT, "capture_micros").count(),
-        SEGMENT,
-        value="capture_micros",
-        count="count",
-        shares={"median_micros": MEDIAN},
-    )
+    # Joining on one struct lets Spark skip the median for any query that does not select it.
+    segment = F.struct(*SEGMENT)
+    waits = cards.groupBy(segment.alias("segment"), "capture_micros").count()
+    medians = exact_percentiles(waits, ["segment"], "capture_micros", "count", {"median": MEDIAN})
     originals, hour = F.col("original_vcs"), F.lit(MICROS_PER_HOUR).cast("decimal(10,0)")
     success_rate = rounded_percent(F.col("first_time_successes"), originals)
     mean_hours = rounded_ratio(F.col("capture_micros"), F.col("timed_vcs") * hour, precision=12)
     mean_amount = rounded_ratio(F.col("gmv_captured"), F.col("priced_vcs"), precision=12)
-    return join_null_safe(card_totals(cards), medians, SEGMENT, "left").select(
+    return card_totals(cards).join(medians, segment == F.col("segment"), "left").select(
         *SEGMENT,
         "total_vcs",
         "original_vcs",
@@ -79,7 +89,7 @@ def mart_virtual_card_lifecycle(cards: DataFrame) -> DataFrame:
         *[f"{failure}_count" for failure in FAILURES],
         rounded_percent(F.col("replaced_vcs"), originals).alias("reissue_rate_pct"),
         mean_hours.alias("avg_hours_to_capture"),
-        rounded_ratio(F.col("median_micros"), hour, precision=12).alias("median_hours_to_capture"),
+        rounded_ratio(F.col("median"), hour, precision=12).alias("median_hours_to_capture"),
         "gmv_captured",
         "total_interchange_fees",
         mean_amount.alias("avg_captured_amount"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total_amount
-from tallyhouse.functions.times import days_between, month_of
+from tallyhouse.functions.times import days_between, days_from_to, month_of
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.params import DEFAULTS, Params
 
@@ -35,6 +35,12 @@ def reporting_days(spark: SparkSession, params: Params = DEFAULTS) -> DataFrame:
     return _days(spark, params.calendar_start, params.as_of)
 
 
+def industry_days(smbs: DataFrame, first: date, last: date) -> DataFrame:
+    """Every ``industry``, null too, with every ``date_key`` of a period, so quiet days show."""
+    days = F.explode(days_from_to(F.lit(first), F.lit(last)))
+    return smbs.select("industry").distinct().withColumn("date_key", days)
+
+
 def _days(spark: SparkSession, first: date, last: date) -> DataFrame:
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key"))

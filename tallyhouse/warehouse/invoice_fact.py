@@ -30,7 +30,7 @@ BOOKED = ("amount_received", "reconciliation_status", "reconciled_at", "source_s
 def invoice_outcomes(events: DataFrame, grain: Sequence[str] = INVOICE) -> DataFrame:
     """What happened to each invoice, over all its cards."""
     return events.groupBy(*grain).agg(
-        *[F.bool_or(is_type(event_type)).alias(flag) for flag, event_type in FLAGS.items()],
+        *[or_false(F.bool_or(is_type(kind))).alias(flag) for flag, kind in FLAGS.items()],
         F.count_distinct("virtual_card_id").alias("vc_count"),
         first_time("vc_issued").alias("first_issued_at"),
         first_time("captured").alias("first_captured_at"),

@@ -9,7 +9,14 @@ from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.sources.files import read_raw
 from tallyhouse.sources.schemas import EVENTS, SMBS
 from tallyhouse.sources.tables import RepeatedKeyError, publish
-from tallyhouse.warehouse import card_fact, channel_mart, extracts, invoice_fact, retention_mart
+from tallyhouse.warehouse import (
+    card_fact,
+    card_mart,
+    channel_mart,
+    extracts,
+    invoice_fact,
+    retention_mart,
+)
 from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,7 +93,9 @@ def mart_virtual_card_lifecycle(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the success, speed and value of cards by month, industry and network."""
-    return _publish(Warehouse.at(spark, input_dir), "mart_virtual_card_lifecycle", output_dir)
+    cards = card_mart.computed_once(Warehouse.at(spark, input_dir).cards_with_dims)
+    mart = card_mart.mart_virtual_card_lifecycle(cards)
+    return publish(mart, output_dir, "mart_virtual_card_lifecycle")
 
 
 def mart_channel_unit_economics(

@@ -23,7 +23,9 @@ SELECT
     round((earned * 72 // (earners * days_projected_from))::BIGINT * 0.001, 2)::DECIMAL(22, 2)
         AS ltv_estimate,
     round(
-        (earned * 720000 * costed_smbs // (earners * days_projected_from * nullif(spent, 0)))::BIGINT
+        (
+            earned * 720000 * costed_smbs // (earners * days_projected_from * nullif(spent, 0))
+        )::BIGINT
         * 0.001,
         2
     )::DECIMAL(22, 2) AS ltv_cac_ratio,

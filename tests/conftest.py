@@ -24,9 +24,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": ZONE,
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         },
     )

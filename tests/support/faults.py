@@ -22,6 +22,6 @@ def stopped_at(table: str, entry: int = 1, after: bool = False) -> Iterator[None
         if stops:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Journal, "add", add_or_stop)
         yield

@@ -6,7 +6,6 @@ invoice, one card and one payer each hold about a third of the rows that can nam
 
 import random
 from datetime import datetime, timedelta
-from decimal import Decimal
 from typing import Any
 
 from tallyhouse.sources.schemas import DELIVERED_TABLES, RAW_TABLES, TEXT, TableSpec

@@ -18,7 +18,8 @@ def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = Path(input_dir, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 

@@ -49,7 +49,7 @@ def event(event_type: str | None, at: str | datetime = "2025-02-02", **values: A
     return {**identity, **defaults, **values}
 
 
-def entry(status: str | None, at: str | None = "2025-02-03", received: Any = 100, **values: Any) -> Row:
+def entry(status: str | None, at: str = "2025-02-03", received: Any = 100, **values: Any) -> Row:
     return {
         "reconciliation_id": f"r{next(_serial):06d}",
         "invoice_id": "i1",
@@ -75,7 +75,8 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Row | tu
 
 def warehouse(spark: SparkSession, **rows: list[Row]) -> Warehouse:
     """A warehouse over rows given by subject, such as ``smbs``. Other tables are empty."""
-    return Warehouse(spark, {t: frame(spark, t.schema, rows.get(t.subject, ())) for t in RAW_TABLES})
+    raw = {table: frame(spark, table.schema, rows.get(table.subject, ())) for table in RAW_TABLES}
+    return Warehouse(spark, raw)
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[Row]]) -> str:

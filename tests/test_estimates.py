@@ -23,8 +23,8 @@ def folder(request, data_root, odd_dir, empty_dir):
 def test_capture_hours_lie_within_one_percent_of_their_rank(spark, folder):
     exact = query(
         folder,
-        f"""SELECT issue_month, industry, list(hours_to_capture ORDER BY hours_to_capture)
-        FROM ({definition("cards_with_dims")}) WHERE captured_at NOTNULL GROUP BY ALL""",
+        f"""SELECT issue_month, industry, list(capture_micros / 3.6e9 ORDER BY capture_micros)
+        FROM ({definition("cards_with_dims")}) WHERE capture_micros NOTNULL GROUP BY ALL""",
     )
     estimates = {row[:2]: row[2:] for row in jobs.approx_capture_hours(spark, folder).collect()}
     assert len(estimates) == len(exact)

@@ -11,6 +11,8 @@ from tallyhouse.functions.times import days_between, floor_time, hours_between
 from tests.support.results import shown
 from tests.support.rows import frame
 
+TWO_TIMES = "a timestamp_ntz, b timestamp_ntz"
+
 
 def test_ratios_round_half_away_from_zero_from_the_exact_quotient(spark):
     draw = random.Random(0)
@@ -30,7 +32,7 @@ def test_a_zero_or_null_divisor_gives_null(spark):
 
 
 def test_times_ignore_the_clock_changes_of_the_session_zone(spark):
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [("2025-03-09 02:40", "2025-03-09 12:10")])
+    rows = frame(spark, TWO_TIMES, [("2025-03-09 02:40", "2025-03-09 12:10")])
     result = rows.select(hours_between("a", "b"), floor_time("a", timedelta(minutes=15))).first()
     assert tuple(map(str, result)) == ("9.5", "2025-03-09 02:30:00")
 
@@ -41,5 +43,5 @@ def test_times_before_1970_round_down_too(spark):
 
 
 def test_days_are_calendar_days(spark):
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [("2025-01-01 23:59", "2025-01-02 00:01")])
+    rows = frame(spark, TWO_TIMES, [("2025-01-01 23:59", "2025-01-02 00:01")])
     assert rows.select(days_between("a", "b"), days_between("b", "a")).first() == (1, -1)

@@ -36,7 +36,9 @@ def two_runs(odd_tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("job", "table", "rebuilt"), MAINTAINED, ids=[m[1] for m in MAINTAINED])
-def test_split_and_repeated_runs_equal_a_rebuild(spark, two_runs, odd_dir, out, job, table, rebuilt):
+def test_split_and_repeated_runs_equal_a_rebuild(
+    spark, two_runs, odd_dir, out, job, table, rebuilt
+):
     for folder in two_runs:
         job(spark, folder, out)
     folders = open_table(spark, out, f"current/{table}").folders
@@ -90,11 +92,13 @@ def test_the_queue_opens_closes_and_retypes(spark, tmp_path):
         "raw_reconciliations": [entry("unmatched", invoice_id="stays")],
         "inbound_smbs": [delivery(smb("s2"), SMBS)],
         "inbound_reconciliations": [
-            delivery(entry(status, invoice_id=name), RECONCILIATIONS) for name, status in booked.items()
+            delivery(entry(status, invoice_id=name), RECONCILIATIONS)
+            for name, status in booked.items()
         ],
     }
     changes = jobs.sync_exception_queue(spark, write_tables(tmp_path, tables))
-    assert shown(changes, "invoice_id", "change") == ["booked closed", "new_smb opened", "short retyped"]
+    expected = ["booked closed", "new_smb opened", "short retyped"]
+    assert shown(changes, "invoice_id", "change") == expected
 
 
 def test_only_restated_months_are_rewritten_and_an_emptied_one_goes(spark, tmp_path, out):

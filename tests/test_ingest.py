@@ -56,7 +56,11 @@ def test_one_wrong_type_keeps_every_table_from_being_stored(spark, tmp_path, out
 def test_first_load_reports_broken_constraints_and_can_be_rerun(spark, tmp_path, out):
     tables = {
         "raw_smbs": [smb(), smb(), smb("s2", state="COL")],
-        "raw_invoices": [invoice("i1", None), invoice("i2", smb_id="?"), invoice("i3", smb_id=None)],
+        "raw_invoices": [
+            invoice("i1", sent=None),
+            invoice("i2", smb_id="unknown"),
+            invoice("i3", smb_id=None),
+        ],
     }
     folder = write_tables(tmp_path, tables)
     with stopped_at("raw_invoices"):
@@ -111,7 +115,7 @@ def test_later_deliveries_are_judged_against_earlier_loads(spark, tmp_path, out)
     assert shown(read_raw(spark, out, SMBS), "size_tier") == ["mid"]
 
 
-def test_a_delivery_leaves_quarantine_when_its_parent_comes_and_takes_its_place(spark, tmp_path, out):
+def test_a_delivery_takes_its_place_once_its_parent_has_come(spark, tmp_path, out):
     waiting = delivery(invoice(smb_id="late"), INVOICES, "2026-04-03")
     rival = delivery(invoice(smb_id=None), INVOICES, "2026-04-04")
     folder = write_tables(tmp_path / "in", {"inbound_invoices": [waiting, rival]})

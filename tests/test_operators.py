@@ -86,11 +86,13 @@ def test_percentiles_interpolate_exactly(spark):
         None: [7],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    counts = frame(spark, "key string, v long", [*rows, ("empty", None)]).groupBy("key", "v").count()
+    rows.append(("empty", None))
+    counts = frame(spark, "key string, v long", rows).groupBy("key", "v").count()
     shares = {f"p{n}": Decimal(n) / 100 for n in (0, 50, 90, 99, 100)}
 
     expected = [
-        (key, *np.percentile(values, [0, 50, 90, 99, 100]).tolist()) for key, values in groups.items()
+        (key, *np.percentile(values, [0, 50, 90, 99, 100]).tolist())
+        for key, values in groups.items()
     ]
     result = exact_percentiles(counts, ["key"], "v", "count", shares)
     assert_same_rows([(key, *map(float, rest)) for key, *rest in result.collect()], expected)
@@ -102,7 +104,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     edges += [("x", "y"), ("y", "x"), ("loop", "loop"), ("half", None)]
 
     found = defaultdict(set)
-    for node, component in connected_components(frame(spark, "a string, b string", edges)).collect():
+    components = connected_components(frame(spark, "a string, b string", edges))
+    for node, component in components.collect():
         found[component].add(node)
 
     assert sorted(found.values(), key=len) == [{"x", "y"}, {"hub", *spokes}, set(chain)]
@@ -127,4 +130,5 @@ def test_differences_treat_null_as_a_value(spark):
     before = frame(spark, schema, [("same", None), ("gone", 1), (None, 1)])
     after = frame(spark, schema, [("same", None), ("new", 2), (None, None)])
     changes = differences(before, after, ["key"])
-    assert shown(changes, "key", "before.v", "after.v") == ["gone 1 None", "new None 2", "None 1 None"]
+    expected = ["gone 1 None", "new None 2", "None 1 None"]
+    assert shown(changes, "key", "before.v", "after.v") == expected

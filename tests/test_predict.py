@@ -123,8 +123,10 @@ def test_card_examples_do_not_change_when_the_future_is_removed(
 
 def test_smb_examples_do_not_change_when_the_future_is_removed(spark, odd_tables):
     # An SMB that activates before it enrols would itself be a fact from the future.
-    smbs = [row | {"enrolled_at": min(filter(None, (row["enrolled_at"], row["activated_at"])))}
-            for row in odd_tables["raw_smbs"]]
+    smbs = [
+        row | {"enrolled_at": min(row["enrolled_at"], row["activated_at"] or datetime.max)}
+        for row in odd_tables["raw_smbs"]
+    ]
     tables = odd_tables | {"raw_smbs": smbs}
 
     def activation(moment):
@@ -156,7 +158,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_root, out):
     for industry, day, actual, predicted in jobs.forecast_daily_gmv(spark, folder, out).collect():
         last_week = date(2026, 2, 22) + timedelta(days=int(f"{day:%w}"))
         assert actual == gmv.get((industry, day), 0)
-        errors += abs(predicted - float(actual)), float(abs(gmv.get((industry, last_week), 0) - actual))
+        repeated = gmv.get((industry, last_week), 0)
+        errors += abs(predicted - float(actual)), float(abs(repeated - actual))
 
     assert 0 < errors[0] < errors[1]
     assert open_table(spark, out, "gmv_forecast_errors").read().first() == pytest.approx(errors)
@@ -164,11 +167,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_root, out):
 
 def test_the_forecast_is_whole_never_negative_and_blind_to_its_own_days(spark):
     smbs = [smb(), smb("refunds", industry="cafés"), smb("quiet", industry=None)]
-    past = [event("captured", "2026-02-28 23:59"), event("captured", "2026-02-20", smb_id="refunds", amount=-5)]
+    past = [
+        event("captured", "2026-02-28 23:59"),
+        event("captured", "2026-02-20", smb_id="refunds", amount=-5),
+    ]
 
     def predicted(events):
         source = warehouse(spark, smbs=smbs, payment_events=events)
-        days = forecast.forecast_daily_gmv(source.stg_payment_events, source.stg_smbs, date(2026, 3, 1))
+        days = forecast.forecast_daily_gmv(
+            source.stg_payment_events, source.stg_smbs, date(2026, 3, 1)
+        )
         return days.select("industry", "date_key", "forecast_gmv").collect()
 
     blind = predicted(past)

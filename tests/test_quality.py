@@ -107,13 +107,18 @@ def test_substitutes_continue_the_numbering_and_are_added_only_once(spark):
 
 
 def test_churn_needs_strictly_more_than_the_idle_period_and_is_never_cleared(spark):
-    smbs = [smb("exactly"), smb("longer", churned_at="2025-12-31"), smb("none", churned_at="2025-02-01")]
+    smbs = [
+        smb("exactly"),
+        smb("longer", churned_at="2025-12-31"),
+        smb("none", churned_at="2025-02-01"),
+    ]
     events = [
         event("captured", "2025-05-01 00:00:00", smb_id=None),
         event("captured", "2025-03-02 00:00:00", smb_id="exactly"),
         event("captured", "2025-03-01 23:59:59", smb_id="longer"),
     ]
-    marked = repairs.backfill_churn(frame(spark, SMBS.schema, smbs), frame(spark, EVENTS.schema, events))
+    raw = warehouse(spark, smbs=smbs, payment_events=events).raw
+    marked = repairs.backfill_churn(raw[SMBS], raw[EVENTS])
     assert shown(marked, "smb_id", "churned_at", "was_marked") == [
         "exactly None False",
         "longer 2025-04-30 23:59:59 True",

@@ -44,7 +44,8 @@ def test_no_model_forces_a_broadcast_or_a_single_task(large, sample_dir, model):
 
 def test_scans_read_only_the_columns_that_a_report_needs(large, sample_dir):
     plan = physical_plan(point_in_time_retention(large, sample_dir))
-    assert {re.sub(r":\w+", "", read) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)} == {
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert {re.sub(r":\w+", "", columns) for columns in scans} == {
         "enrolled_at,activated_at",
         "smb_id,enrolled_at,activated_at",
         "invoice_id,smb_id,invoice_sent_at",
@@ -59,7 +60,8 @@ def test_the_worst_fees_are_filtered_in_the_scan_and_found_without_a_sort(large,
 
 
 def test_the_worklist_is_cut_to_length_before_its_shuffle(large, sample_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(exception_worklist(large, sample_dir)))
+    plan = physical_plan(exception_worklist(large, sample_dir))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

@@ -61,7 +61,7 @@ def test_dates_are_replaced_one_by_one(spark, out):
     assert table.parts["2025-01-01"] == january
 
 
-def test_upserts_insert_update_and_delete_across_folding_and_compaction(spark, rows, out, monkeypatch):
+def test_upserts_and_deletes_outlast_folding_and_compaction(spark, rows, out, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
     table = StoredTable(spark, out)
     table.replace(rows(("kept", 0), ("gone", 0), ("back", 0), (None, 0)))

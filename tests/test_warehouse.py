@@ -70,7 +70,10 @@ def test_invoice_outcomes_know_no_failure(spark):
 
 
 def test_an_invoice_takes_each_maximum_of_its_books_separately(spark):
-    books = [entry("matched", source_system="manual"), entry("partial", None, 90, source_system="erp")]
+    books = [
+        entry("matched", received=100, source_system="manual"),
+        entry("partial", received=90, source_system="erp"),
+    ]
     fact = warehouse(spark, invoices=[invoice()], reconciliations=books).fct_invoices
     columns = ("amount_received", "reconciliation_status", "source_system")
     assert shown(fact, *columns) == ["100.00 partial manual"]
@@ -101,8 +104,9 @@ def test_card_mart_takes_the_exact_median_and_leaves_chargebacks_out_of_value(sp
     ]
     source = warehouse(spark, smbs=[smb()], payment_events=events)
     cards = card_mart.cards_with_dims(source.fct_payment_lifecycle, source.stg_smbs, F.lit("amex"))
-    columns = ("card_network", "median_hours_to_capture", "first_time_success_rate_pct", "gmv_captured")
-    assert shown(card_mart.mart_virtual_card_lifecycle(cards), *columns) == ["amex 1.51 100.00 30.00"]
+    mart = card_mart.mart_virtual_card_lifecycle(cards)
+    figures = ("median_hours_to_capture", "first_time_success_rate_pct", "gmv_captured")
+    assert shown(mart, "card_network", *figures) == ["amex 1.51 100.00 30.00"]
 
 
 def test_retention_counts_idle_months_within_a_span_and_ends_with_it(spark):
