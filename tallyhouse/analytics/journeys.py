@@ -24,21 +24,20 @@ def invoice_paths(events: DataFrame) -> DataFrame:
     """
     starts_step = ~F.col("event_type").eqNullSafe(F.col("before.event_type"))
     step = F.struct("event_ts", "event_id", F.col("event_type").alias("text"))
-    piece = F.struct("piece", "text")
-    return (
-        _in_invoice_order(events)
-        .with_running(before=previous("event_type"))
-        .pieces(
-            _joined(F.when(starts_step, step)).alias("text"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
-        .groupBy("invoice_id")
-        .agg(
-            _joined(F.when(F.isnotnull("text"), piece)).alias("path"),
-            micros_between(F.min("first_ts"), F.max("last_ts")).alias("micros"),
-        )
+    ordered = _in_invoice_order(events).with_running(before=previous("event_type"))
+    journeys = ordered.pieces(
+        _joined(F.when(starts_step, step)).alias("text"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
     )
+    if ordered.has_slices:
+        journeys = journeys.groupBy("invoice_id").agg(
+            _joined(F.when(F.isnotnull("text"), F.struct("piece", "text"))).alias("text"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    micros = micros_between("first_ts", "last_ts").alias("micros")
+    return journeys.select("invoice_id", F.col("text").alias("path"), micros)
 
 
 def payment_paths(invoices: DataFrame, events: DataFrame) -> DataFrame:

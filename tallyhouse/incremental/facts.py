@@ -16,7 +16,7 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import join_null_safe, lookup, stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint, side_by_side
+from tallyhouse.session import scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, TableSpec
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.warehouse import staging
@@ -112,7 +112,7 @@ def _history(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
 
 def _days_with_news(news: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the set of pending days that concern it."""
-    return checkpoint(news.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias("days")))
+    return scratch_table(news.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias("days")))
 
 
 def _as_known_on(days: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.ingest.deliveries import upsert_smbs
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import differences, having_keys, stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint, side_by_side
+from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, SMBS
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.warehouse.card_fact import CARD
@@ -44,7 +44,7 @@ def sync_queue(ledger: DeliveryLedger, queue: StoredTable, params: Params = DEFA
     tables = (INVOICES, EVENTS, RECONCILIATIONS)
     news = [ledger.news(table, since) for table in tables]
     news.append(having_keys(ledger.records(INVOICES), ledger.news(SMBS, since), "smb_id"))
-    touched = checkpoint(stack(rows.select("invoice_id") for rows in news).dropna().distinct())
+    touched = scratch_table(stack(rows.select("invoice_id") for rows in news).dropna().distinct())
 
     current = {table: having_keys(ledger.records(table), touched, "invoice_id") for table in tables}
     current[SMBS] = upsert_smbs(ledger.raw[SMBS], ledger.loaded(SMBS))

@@ -17,9 +17,11 @@ def read_verified(spark: SparkSession, input_dir: str, table: TableSpec) -> Data
     Given a schema, Spark fills a missing column with nulls and says nothing.
     """
     path = table_path(input_dir, table.name)
-    _verify(spark, path, table)
     rows = spark.read.schema(table.schema).parquet(path)
-    if len(rows.inputFiles()) > 1:
+    file_count = len(rows.inputFiles())
+    if file_count > 0:
+        _verify(spark, path, table)
+    if file_count > 1:
         # The merged schema hides a column that only some files lack. There it is null throughout.
         filled = rows.groupBy("_metadata.file_path").agg(
             F.least(*map(F.count, table.columns)).alias("fewest")

@@ -56,9 +56,11 @@ def _evaluate(cells: DataFrame, covariates: Sequence[str], coefficients: np.ndar
     longest_first = np.array(sorted(by_duration.collect(), reverse=True), dtype=float)
     longest_first = longest_first.reshape(-1, 1 + len(sums))
 
-    observed, at_risk = np.split(longest_first[:, 1:], [len(terms)], axis=1)
-    moments = np.zeros((len(longest_first), len(terms), len(terms)))
-    moments[:, rows, columns] = moments[:, columns, rows] = at_risk.cumsum(axis=0)
+    observed, ending = np.split(longest_first[:, 1:], [len(terms)], axis=1)
+    eventful = observed[:, 0] > 0
+    observed, at_risk = observed[eventful], ending.cumsum(axis=0)[eventful]
+    moments = np.zeros((len(at_risk), len(terms), len(terms)))
+    moments[:, rows, columns] = moments[:, columns, rows] = at_risk
     events, total_risk = observed[:, 0], moments[:, 0, 0]
     event_covariates = observed[:, 1:].sum(axis=0)
     penalty = coefficients @ coefficients / 2

@@ -11,20 +11,25 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on columns of the same names, with null equal to null. The left side's keys stay."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return _join(left, right, keys, "{left} <=> {right}", how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key. A null key matches nothing.
+    """Join many rows to a table with one row per key of the same type. Null matches nothing.
 
     Spark broadcasts the table if it measures small enough. Otherwise adaptive execution spreads a
     hot key over many tasks, but only when both sides come straight from a shuffle, and a table
-    that was just grouped by the key does not: its partitioning is reused. A null-safe comparison
-    hashes differently, so both sides are always shuffled afresh and the split always applies.
+    that was just grouped by the key does not: its partitioning is reused. Joining on the key's
+    hash as well makes both sides shuffle afresh, so the split always applies.
     """
-    return join_null_safe(rows, table.dropna(subset=keys), keys, how)
+    return _join(rows, table, keys, "hash({left}) = hash({right}) AND {left} = {right}", how)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], test: str, how: str) -> DataFrame:
+    aliases = {key: f"_right_{key}" for key in keys}
+    tests = [test.format(left=f"`{key}`", right=f"`{alias}`") for key, alias in aliases.items()]
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*aliases.values())
 
 
 def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:

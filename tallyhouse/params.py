@@ -60,6 +60,8 @@ class Params:
             raise ValueError("calendar_start must not be after calendar_end or as_of")
         if self.fee_scale_error < 10 or self.max_fee_ratio <= 0:
             raise ValueError("fee_scale_error must be at least 10 and max_fee_ratio above 0")
+        if self.idle_days < 1:
+            raise ValueError("idle_days must be at least 1")
 
     @property
     def ltv_horizon_days(self) -> int:

@@ -9,15 +9,15 @@ import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import stack
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.journal import Journal
-from tallyhouse.sources.tables import open_table, publish_once
+from tallyhouse.sources.tables import publish_once
 from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, MARTS, MODELS, Warehouse
+from tallyhouse.warehouse.releases import build_folder, release
 
 log = logging.getLogger(__name__)
 
@@ -38,29 +38,19 @@ CONTROL_COLUMNS = {
 
 def build(source: Warehouse, output_dir: str, build_id: str) -> DataFrame:
     """Write every model, publish them unless a key repeats, and return the manifest."""
-    spark, folder = source.spark, _build_folder(output_dir, build_id)
+    spark, folder = source.spark, build_folder(output_dir, build_id)
     star = _write_models(source, DIMENSIONS_AND_FACTS, folder)
     marts = _write_models(Warehouse(spark, source.raw, source.params, **star), MARTS, folder)
     audit = publish_once(spark, folder, "manifest", lambda: manifest(star | marts))
 
     faulty = [row.model for row in audit.where("repeated_keys > 0").collect()]
-    releases = _releases(spark, output_dir)
     if faulty:
         log.warning("build %s is not published; keys repeat in %s", build_id, ", ".join(faulty))
-    elif releases.latest != {"build": build_id}:
-        releases.add({"build": build_id})
+    else:
+        release(spark, output_dir, build_id)
     return audit.withColumn("published", F.lit(not faulty))
 
 
-def published_models(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
-    """The models of the latest published build, by name."""
-    release = _releases(spark, output_dir).latest
-    if release is None:
-        raise FileNotFoundError(f"no build has been published in {output_dir}")
-    folder = _build_folder(output_dir, release["build"])
-    return {name: open_table(spark, folder, name).read() for name in MODELS}
-
-
 def manifest(models: Mapping[str, DataFrame]) -> DataFrame:
     """Per model: its rows, its control total and the number of key values that repeat."""
     return stack(
@@ -93,11 +83,3 @@ def _write_models(source: Warehouse, names: Collection[str], folder: str) -> dic
         partial(publish_once, spark, folder, name, partial(source.relation, name)) for name in names
     ]
     return dict(zip(names, side_by_side(spark, *writes)))
-
-
-def _build_folder(output_dir: str, build_id: str) -> str:
-    return f"{output_dir}/builds/{build_id}"
-
-
-def _releases(spark: SparkSession, output_dir: str) -> Journal:
-    return Journal(spark, f"{output_dir}/releases")

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import in_order, row_number
 from tallyhouse.operators.percentiles import MEDIAN, percentile, with_ranks
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, scratch_table
 from tallyhouse.warehouse.dimensions import industry_days, with_smb
 
 PEERS = ("measure", "peer_group")
@@ -123,7 +123,7 @@ def rank_departures(observations: DataFrame) -> DataFrame:
     stepped = observations.withColumn("step", step)
     spread = (percentile("step", HIGH) - percentile("step", LOW)) / DEVIATIONS_APART
     least = F.map_from_arrays(F.lit(list(LEAST_SPREAD)), F.lit(list(LEAST_SPREAD.values())))
-    norms = checkpoint(
+    norms = scratch_table(
         with_ranks(stepped.groupBy(*PEERS, "step").count(), PEERS, "step", "count")
         .groupBy(*PEERS)
         .agg(

@@ -83,12 +83,18 @@ def check_references(rows: DataFrame, parents: DataFrame, table: TableSpec) -> D
     return run_checks(parentless, table, Check("missing_parent", total("count")))
 
 
-def check_issuance(events: DataFrame) -> DataFrame:
-    return run_checks(orphan_cards(events), EVENTS, Check("card_issuance", F.count("*")))
+def check_issuance(orphans: DataFrame) -> DataFrame:
+    """Counts the ``orphan_cards``."""
+    return run_checks(orphans, EVENTS, Check("card_issuance", F.count("*")))
 
 
-def run_suite(raw: RawTables, params: Params = DEFAULTS) -> DataFrame:
-    """Every check on every raw table. One failing does not stop the others."""
+def run_suite(
+    raw: RawTables, params: Params = DEFAULTS, orphans: DataFrame | None = None
+) -> DataFrame:
+    """Every check on every raw table. One failing does not stop the others.
+
+    A caller that has computed the ``orphan_cards`` already can pass them.
+    """
     row_checks = {
         SMBS: [
             check_row_count(params.min_smbs, params.max_smbs),
@@ -106,7 +112,7 @@ def run_suite(raw: RawTables, params: Params = DEFAULTS) -> DataFrame:
             *[run_checks(raw[t], t, check_non_empty(), *row_checks.get(t, ())) for t in RAW_TABLES],
             *[check_unique(raw[table], table) for table in (SMBS, INVOICES, EVENTS)],
             *[check_references(raw[t], raw[t.parent], t) for t in (INVOICES, EVENTS)],
-            check_issuance(raw[EVENTS]),
+            check_issuance(orphan_cards(raw[EVENTS]) if orphans is None else orphans),
         ]
     )
 
@@ -129,9 +135,9 @@ def orphan_cards(events: DataFrame) -> DataFrame:
     )
 
 
-def orphan_card_sample(events: DataFrame, size: int = OFFENDERS_SHOWN) -> DataFrame:
-    """The orphan cards with the smallest ids, so that the same ones show on every run."""
-    return orphan_cards(events).orderBy(F.asc_nulls_last("virtual_card_id")).limit(size)
+def orphan_card_sample(orphans: DataFrame, size: int = OFFENDERS_SHOWN) -> DataFrame:
+    """The ``orphan_cards`` with the smallest ids, so that the same ones show on every run."""
+    return orphans.orderBy(F.asc_nulls_last("virtual_card_id")).limit(size)
 
 
 def worst_fee_ratios(

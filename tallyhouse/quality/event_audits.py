@@ -1,6 +1,7 @@
 """Audits of the event log for faults that no table constraint prevents. They take staged events."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cards import ISSUANCES, is_type
 from tallyhouse.functions.numbers import or_false
 from tallyhouse.functions.times import MICROS_PER_SECOND, micros_between
+from tallyhouse.operators.grouping import aggregate_by_id
 from tallyhouse.operators.joins import flag_listed, lookup
 from tallyhouse.operators.ordering import in_order, previous, running_max
+from tallyhouse.session import scratch_table, side_by_side
 
 # How events of one instant are ordered. Other types come last.
 TIE_ORDER = ("vc_issued", "reissued", "authorized", "declined", "expired", "captured", "chargeback")
@@ -83,21 +86,25 @@ def repeated_events(events: DataFrame, within: timedelta = REPEAT_WITHIN) -> Dat
 
 
 def event_invoice_mismatches(events: DataFrame, invoices: DataFrame, smbs: DataFrame) -> DataFrame:
-    """One row for each way in which an event contradicts its invoice, its SMB or its card."""
-    shared_cards = (
-        events.select("virtual_card_id", "invoice_id")
-        .groupBy("virtual_card_id")
-        .agg((F.min("invoice_id") != F.max("invoice_id")).alias("is_shared"))
-        .where("is_shared")
+    """One row for each way in which an event contradicts its invoice, its SMB or its card.
+
+    Unknown SMBs and shared cards are listed first. When they are as rare as they should be, Spark
+    broadcasts the lists, and the events are shuffled only to meet their invoices.
+    """
+    unknown_smbs = events.select("smb_id").distinct().join(smbs, "smb_id", "left_anti")
+    has_two_invoices = (F.min("invoice_id") != F.max("invoice_id")).alias("is_shared")
+    shared_cards = aggregate_by_id(events, ["virtual_card_id"], has_two_invoices).where("is_shared")
+    unknown_smbs, shared_cards = side_by_side(
+        events.sparkSession, *[partial(scratch_table, ids) for ids in (unknown_smbs, shared_cards)]
     )
     billed = invoices.select("invoice_id", "invoice_sent_at", F.col("smb_id").alias("sender"))
     checked = lookup(events, billed, "invoice_id")
-    checked = flag_listed(checked, smbs, "smb_id", "has_smb")
+    checked = flag_listed(checked, unknown_smbs, "smb_id", "smb_is_unknown")
     checked = flag_listed(checked, shared_cards, "virtual_card_id", "shares_card")
     problems = {
         "no_card": F.isnull("virtual_card_id"),
         "no_invoice": F.isnull("invoice_sent_at"),
-        "no_smb": ~F.col("has_smb"),
+        "no_smb": F.isnull("smb_id") | F.col("smb_is_unknown"),
         "other_smb": F.col("smb_id") != F.col("sender"),
         "before_invoice": F.col("event_ts") < F.col("invoice_sent_at"),
         "shared_card": F.col("shares_card"),

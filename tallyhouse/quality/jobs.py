@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.quality import checks, event_audits, repairs
 from tallyhouse.quality.profile import profile_tables
-from tallyhouse.session import output_folder, side_by_side
+from tallyhouse.session import checkpoint, output_folder, side_by_side
 from tallyhouse.sources.files import RawFolder, read_raw, separate_output
 from tallyhouse.sources.schemas import EVENTS, SMBS
 from tallyhouse.sources.tables import publish
@@ -34,6 +34,7 @@ def data_quality_suite(
     """
     output_dir = output_folder(spark, output_dir)
     raw = RawFolder(spark, input_dir)
+    orphans = checkpoint(checks.orphan_cards(raw[EVENTS]))
 
     def show(name: str, offenders: DataFrame) -> None:
         for offender in publish(offenders, output_dir, name).take(checks.OFFENDERS_SHOWN):
@@ -41,9 +42,9 @@ def data_quality_suite(
 
     report, *_ = side_by_side(
         spark,
-        lambda: publish(checks.run_suite(raw, params), output_dir, "data_quality_report"),
+        lambda: publish(checks.run_suite(raw, params, orphans), output_dir, "data_quality_report"),
         partial(show, "worst_fee_ratios", checks.worst_fee_ratios(raw[EVENTS], params)),
-        partial(show, "orphan_card_sample", checks.orphan_card_sample(raw[EVENTS])),
+        partial(show, "orphan_card_sample", checks.orphan_card_sample(orphans)),
     )
     return report
 
@@ -55,7 +56,7 @@ def worst_fee_ratios(spark: SparkSession, input_dir: str, params: Params = DEFAU
 
 def orphan_card_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     """Five cards that lack an issuance event, for diagnosis."""
-    return checks.orphan_card_sample(read_raw(spark, input_dir, EVENTS))
+    return checks.orphan_card_sample(checks.orphan_cards(read_raw(spark, input_dir, EVENTS)))
 
 
 def repair_audit(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cards import corrected_fee, is_type
 from tallyhouse.functions.numbers import (
     AMOUNT_TOTAL,
     percent,
     ratio,
     rounded_ratio,
     total_amount,
+    total_fee,
 )
+from tallyhouse.params import DEFAULTS, Params
+from tallyhouse.session import checkpoint
+from tallyhouse.warehouse.staging import stg_payment_events
 
 
 def channel_efficiency(economics: DataFrame) -> DataFrame:
@@ -38,6 +43,24 @@ def channel_efficiency(economics: DataFrame) -> DataFrame:
     )
 
 
+def earnings_around_repair(
+    invoices: DataFrame, raw_events: DataFrame, params: Params = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """``smb_revenue`` from the fees as logged and as repaired, in one pass over the events."""
+    events = stg_payment_events(raw_events.withColumn("repaired_fee", corrected_fee(params)))
+    fees = ("interchange_fee", "repaired_fee")
+    per_smb = checkpoint(
+        events.where(is_type("captured"))
+        .groupBy("invoice_id")
+        .agg(*[F.sum(fee).alias(fee) for fee in fees])
+        .join(invoices, "invoice_id")
+        .groupBy("smb_id")
+        .agg(total_amount("invoice_amount").alias("gmv"), *[total_fee(f).alias(f) for f in fees])
+    )
+    before, after = (per_smb.select("smb_id", "gmv", F.col(fee).alias("revenue")) for fee in fees)
+    return before, after
+
+
 def mean_ltv_cac(economics: DataFrame) -> DataFrame:
     """Per channel, the unweighted mean of its cohorts' ratios of lifetime value to cost."""
     mean = rounded_ratio(F.sum("ltv_cac_ratio"), F.count("ltv_cac_ratio"), precision=22)

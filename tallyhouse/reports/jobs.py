@@ -1,23 +1,27 @@
-"""Jobs that produce the dashboard's datasets. Those behind the four charts are also stored."""
+"""Jobs that produce the dashboard's datasets. Those behind the four charts are also stored.
+
+Given the output folder of a build, they read its published models, which is far cheaper than
+deriving them from raw tables. Only ``ltv_cac_by_channel`` always needs the raw events.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.quality.repairs import repair_fee_scale
 from tallyhouse.reports import channels, exceptions, overview, retention
 from tallyhouse.sources.schemas import EVENTS
 from tallyhouse.sources.tables import publish
 from tallyhouse.warehouse import retention_mart
-from tallyhouse.warehouse.card_mart import card_totals
+from tallyhouse.warehouse.channel_mart import mart_channel_unit_economics
 from tallyhouse.warehouse.models import Warehouse
+from tallyhouse.warehouse.releases import for_reporting
 
 
 def report_retention_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """The cohort by month matrix behind the retention heat map."""
-    mart = Warehouse.at(spark, input_dir, params).mart_smb_cohort_retention
+    mart = for_reporting(spark, input_dir, params).mart_smb_cohort_retention
     return publish(retention.retention_matrix(mart, params), output_dir, "report_retention_matrix")
 
 
@@ -25,7 +29,7 @@ def report_success_trend(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Monthly first-time success per network, with each month's volume of cards."""
-    totals = card_totals(Warehouse.at(spark, input_dir, params).cards_with_dims)
+    totals = for_reporting(spark, input_dir, params).card_totals
     trend = overview.with_monthly_card_volume(overview.success_trend(totals, params))
     return publish(trend, output_dir, "report_success_trend")
 
@@ -34,7 +38,7 @@ def report_channel_efficiency(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Blended and wasted acquisition cost per channel."""
-    mart = Warehouse.at(spark, input_dir, params).mart_channel_unit_economics
+    mart = for_reporting(spark, input_dir, params).mart_channel_unit_economics
     return publish(channels.channel_efficiency(mart), output_dir, "report_channel_efficiency")
 
 
@@ -42,31 +46,29 @@ def report_exception_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Reconciliation exceptions by severity and SMB size."""
-    queue = Warehouse.at(spark, input_dir, params).mart_reconciliation_exceptions
+    queue = for_reporting(spark, input_dir, params).mart_reconciliation_exceptions
     return publish(exceptions.exception_matrix(queue), output_dir, "report_exception_matrix")
 
 
 def headline_kpis(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The dashboard's headline figures in one row."""
-    source = Warehouse.at(spark, input_dir, params)
-    totals = card_totals(source.cards_with_dims)
-    return overview.headline_kpis(source.stg_smbs, totals, source.fct_invoices, params)
+    source = for_reporting(spark, input_dir, params)
+    return overview.headline_kpis(source.stg_smbs, source.card_totals, source.fct_invoices, params)
 
 
 def ltv_cac_by_channel(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Channels ranked by lifetime value over acquisition cost, before and after the fee repair."""
-    logged = Warehouse.at(spark, input_dir, params)
-    repaired = logged.with_raw({EVENTS: repair_fee_scale(logged.raw[EVENTS], params)})
-    return channels.ltv_cac_by_channel(
-        logged.mart_channel_unit_economics, repaired.mart_channel_unit_economics
-    )
+    source = Warehouse.at(spark, input_dir, params)
+    both = channels.earnings_around_repair(source.stg_invoices, source.raw[EVENTS], params)
+    marts = [mart_channel_unit_economics(source.dim_smb, earnings, params) for earnings in both]
+    return channels.ltv_cac_by_channel(*marts)
 
 
 def three_month_retention_trend(
     spark: SparkSession, input_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """Three-month retention of each cohort and its change from the cohort before."""
-    mart = Warehouse.at(spark, input_dir, params).mart_smb_cohort_retention
+    mart = for_reporting(spark, input_dir, params).mart_smb_cohort_retention
     return retention.retention_at(mart, params.retention_trend_month)
 
 
@@ -74,21 +76,21 @@ def point_in_time_retention(
     spark: SparkSession, input_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """Strict cohort retention: an SMB counts only in months in which it transacted."""
-    return _strict_retention(Warehouse.at(spark, input_dir, params))
+    return _strict_retention(for_reporting(spark, input_dir, params))
 
 
 def check_retention_start(
     spark: SparkSession, input_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """Cohorts whose retention rises from month 0 to month 1, under each definition."""
-    source = Warehouse.at(spark, input_dir, params)
+    source = for_reporting(spark, input_dir, params)
     curves = {"span": source.mart_smb_cohort_retention, "point_in_time": _strict_retention(source)}
     return stack(retention.check_retention_start(curve, name) for name, curve in curves.items())
 
 
 def exception_counts(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The exceptions of every type and SMB size, including those that the matrix leaves out."""
-    queue = Warehouse.at(spark, input_dir, params).mart_reconciliation_exceptions
+    queue = for_reporting(spark, input_dir, params).mart_reconciliation_exceptions
     return exceptions.exception_counts(queue)
 
 
@@ -96,19 +98,19 @@ def exception_risk_by_tier(
     spark: SparkSession, input_dir: str, params: Params = DEFAULTS
 ) -> DataFrame:
     """Dollar-weighted reconciliation risk by exception type and SMB size."""
-    queue = Warehouse.at(spark, input_dir, params).mart_reconciliation_exceptions
+    queue = for_reporting(spark, input_dir, params).mart_reconciliation_exceptions
     return exceptions.exception_risk_by_tier(queue)
 
 
 def exception_worklist(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The 100 exceptions with the most money at risk in each SMB size tier."""
-    queue = Warehouse.at(spark, input_dir, params).mart_reconciliation_exceptions
+    queue = for_reporting(spark, input_dir, params).mart_reconciliation_exceptions
     return exceptions.exception_worklist(queue)
 
 
 def slow_threshold_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How large the exception queue would be under each candidate limit for slow books."""
-    source = Warehouse.at(spark, input_dir)
+    source = for_reporting(spark, input_dir)
     return exceptions.slow_threshold_counts(source.booked_invoices, source.stg_smbs)
 
 

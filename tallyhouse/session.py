@@ -70,8 +70,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, whose true size the optimiser then knows.
 
-    A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so in a loop they
-    would grow without bound.
+    A checkpoint keeps the size estimate of its plan, and joins multiply estimates. A few rows can
+    then look too many to broadcast, and in a loop the estimate grows without bound.
     """
     path = output_folder(rows.sparkSession, None)
     rows.write.parquet(path)

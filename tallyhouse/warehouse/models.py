@@ -42,8 +42,8 @@ MODELS = DIMENSIONS_AND_FACTS | MARTS
 class Warehouse:
     """Every view and model as a lazy DataFrame over the raw tables.
 
-    Dimensions and facts that are stored already can be passed by name. Whatever builds on them
-    then reads the stored rows instead of deriving them again.
+    Any of them that is stored already can be passed by name. Whatever builds on it then reads the
+    stored rows instead of deriving them again.
     """
 
     def __init__(
@@ -140,6 +140,10 @@ class Warehouse:
     def cards_with_dims(self) -> DataFrame:
         return card_mart.cards_with_dims(self.fct_payment_lifecycle, self.stg_smbs)
 
+    @cached_property
+    def card_totals(self) -> DataFrame:
+        return card_mart.card_totals(self.cards_with_dims)
+
     @cached_property
     def mart_smb_cohort_retention(self) -> DataFrame:
         return retention_mart.mart_smb_cohort_retention(

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.cli import all_jobs
 from tallyhouse.plans import jobs
-from tallyhouse.plans.build import published_models
+from tallyhouse.reports import jobs as reports
 from tallyhouse.sources.schemas import RAW_TABLES
 from tallyhouse.warehouse.models import MODELS, STAGING_VIEWS
+from tallyhouse.warehouse.releases import published_models
 from tests.support.faults import stopped_at
 from tests.support.results import assert_as_defined, shown
 from tests.support.rows import acquisition, add_file, invoice, smb, write_tables
@@ -47,13 +49,25 @@ def test_readers_keep_the_previous_build_until_a_sound_one_is_complete(spark, tm
     assert published() == (2, 2)
 
 
-def test_published_models_equal_those_built_alone_and_answer_sql(spark, sample_dir, empty_dir, out):
-    jobs.build_warehouse(spark, sample_dir, out)
-    jobs.query_views(spark, empty_dir, "SELECT 1", warehouse_dir=out)
+@pytest.fixture(scope="module")
+def built_dir(spark, sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("built"))
+    jobs.build_warehouse(spark, sample_dir, folder)
+    return folder
+
+
+def test_published_models_answer_sql(spark, sample_dir, empty_dir, built_dir):
+    jobs.query_views(spark, empty_dir, "SELECT 1", warehouse_dir=built_dir)
     for name in MODELS.keys() - {"dim_date"}:
         assert_as_defined(spark.table(name), name, sample_dir)
 
 
+def test_reports_need_only_the_published_build(spark, sample_dir, built_dir):
+    for name, job in all_jobs().items():
+        if job.__module__ == reports.__name__ and job is not reports.ltv_cac_by_channel:
+            assert_as_defined(job(spark, built_dir), name, sample_dir)
+
+
 def test_every_relation_can_be_queried_by_name(spark, sample_dir):
     session = spark.newSession()
     sql = "SELECT count(*) FROM dim_date WHERE is_weekend AND year_month = '2025-03'"

@@ -51,7 +51,8 @@ def test_the_suite_stores_its_report_and_shows_offenders(spark, odd_dir, out, ca
 def test_defect_checks_fail_before_the_repairs_and_pass_after_them(spark, odd_dir):
     def verdicts(events):
         fees = checks.run_checks(events, EVENTS, checks.check_fee_ratio())
-        return checks.all_passed(fees), checks.all_passed(checks.check_issuance(events))
+        issuance = checks.check_issuance(checks.orphan_cards(events))
+        return checks.all_passed(fees), checks.all_passed(issuance)
 
     logged = read_raw(spark, odd_dir, EVENTS).dropna(subset="virtual_card_id")
     repaired = repairs.repair_fees_until_clean(repairs.repair_orphan_cards(logged))
