@@ -1,7 +1,9 @@
 """Merging loaded deliveries into the stored facts, one day of arrival at a time.
 
 What each day changes is worked out for all pending days together, so catching up on ten days reads
-the history once rather than ten times. The days are then upserted and recorded one by one.
+the history once rather than ten times. The history of a touched key is first summed up per day of
+arrival, and each version is combined from those few sums. The days are then upserted and recorded
+one by one.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,16 +18,23 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import join_null_safe, lookup, stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import scratch_table, side_by_side
+from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, TableSpec
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.warehouse import staging
-from tallyhouse.warehouse.card_fact import CARD, card_milestones, with_lifecycle
-from tallyhouse.warehouse.invoice_fact import INVOICE, fct_invoices
+from tallyhouse.warehouse.card_fact import CARD, card_milestones, condensed_events, with_lifecycle
+from tallyhouse.warehouse.invoice_fact import (
+    INVOICE,
+    assemble_fact,
+    combine_outcomes,
+    invoice_outcomes,
+    invoice_reconciliation,
+)
 from tallyhouse.warehouse.models import Warehouse
 
-# The day on which a row was delivered, null for raw rows; and the day whose end a version shows.
-ARRIVED_ON, VERSION_DAY = "arrived_on", "version_day"
+# The day on which a row was delivered, null for raw rows; the pending days that concern its key;
+# and the day whose end a version shows.
+ARRIVED_ON, DAYS, VERSION_DAY = "arrived_on", "days", "version_day"
 
 
 def merge_invoice_fact(
@@ -68,19 +77,32 @@ def invoice_versions(
 ) -> DataFrame:
     """An invoice's fact row at the end of each day on which ``news`` of it arrived."""
     days = _days_with_news(news, INVOICE)
-    return fct_invoices(
-        staging.stg_invoices(_as_known_on(days, invoices, INVOICE)),
-        staging.stg_payment_events(_as_known_on(days, events, INVOICE)),
-        staging.stg_reconciliations(_as_known_on(days, reconciliations, INVOICE)),
+    by_arrival, by_version = (*INVOICE, DAYS, ARRIVED_ON), (*INVOICE, VERSION_DAY)
+    invoices = lookup(invoices, days, *INVOICE, how="inner")
+    events = checkpoint(lookup(events, days, *INVOICE, how="inner"))
+    reconciliations = lookup(reconciliations, days, *INVOICE, how="inner")
+    # A card counts on the day it was first seen. Inside a struct, the raw rows' null comes first.
+    new_cards = (
+        events.groupBy(*INVOICE, DAYS, *CARD)
+        .agg(F.min(F.struct(ARRIVED_ON))[ARRIVED_ON].alias(ARRIVED_ON))
+        .groupBy(*by_arrival)
+        .agg(F.count(*CARD).alias("vc_count"))
+    )
+    outcomes = invoice_outcomes(staging.stg_payment_events(events), by_arrival).drop("vc_count")
+    books = invoice_reconciliation(staging.stg_reconciliations(reconciliations), by_arrival)
+    return assemble_fact(
+        _in_each_version(staging.stg_invoices(invoices)),
+        combine_outcomes(_in_each_version(stack([outcomes, new_cards])), by_version),
+        invoice_reconciliation(_in_each_version(books), by_version),
         params,
-        grain=(*INVOICE, VERSION_DAY),
+        by_version,
     )
 
 
 def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
     """A card's fact row at the end of each day on which ``news`` of it arrived.
 
-    A reissue for an invoice is news to all its cards, even those without a new event.
+    The first reissue for an invoice is news to all its cards, even those without a new event.
     """
     events = staging.stg_payment_events(events)
     reissues = (
@@ -90,10 +112,13 @@ def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
     )
     reissue_day = F.col("first_reissue")[ARRIVED_ON]
     reissue_news = staging.stg_payment_events(news).where(is_type("reissued"))
-    siblings = events.select(*CARD, "invoice_id").join(
-        reissue_news.select("invoice_id", ARRIVED_ON).distinct(), "invoice_id"
+    first_news = lookup(reissue_news, reissues, *INVOICE).where(
+        F.isnull("first_reissue") | (F.col(ARRIVED_ON) <= reissue_day)
     )
-    known = _as_known_on(_days_with_news(stack([news, siblings]), CARD), events, CARD)
+    siblings = lookup(events, _days_with_news(first_news, INVOICE), *INVOICE, how="inner")
+    sibling_news = siblings.select(*CARD, F.explode(DAYS).alias(ARRIVED_ON))
+    touched = join_null_safe(events, _days_with_news(stack([news, sibling_news]), CARD), CARD)
+    known = _in_each_version(condensed_events(touched, grain=(*CARD, DAYS, ARRIVED_ON)))
     cards = lookup(card_milestones(known, grain=(*CARD, VERSION_DAY)), reissues, "invoice_id")
     had_reissue = F.isnotnull("first_reissue") & ~or_false(reissue_day > F.col(VERSION_DAY))
     return with_lifecycle(cards, had_reissue).drop("first_reissue")
@@ -112,16 +137,13 @@ def _history(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
 
 def _days_with_news(news: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the set of pending days that concern it."""
-    return scratch_table(news.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias("days")))
+    return scratch_table(news.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias(DAYS)))
 
 
-def _as_known_on(days: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row once for every day of its key by whose end it had arrived."""
-    return (
-        join_null_safe(history, days, key)
-        .withColumn(VERSION_DAY, F.explode("days"))
-        .where(~or_false(F.col(ARRIVED_ON) > F.col(VERSION_DAY)))
-    )
+def _in_each_version(sums: DataFrame) -> DataFrame:
+    """Each row once for every pending day of its key by whose end it had arrived."""
+    repeated = sums.withColumn(VERSION_DAY, F.explode(DAYS))
+    return repeated.where(~or_false(F.col(ARRIVED_ON) > F.col(VERSION_DAY)))
 
 
 def _apply_days(

@@ -31,7 +31,7 @@ HASHED_FEATURES = 4_096
 PRIOR_PRECISION = 20.0
 
 # Scores are ranked to this many places, which bounds the rows that the ROC curve needs.
-RANKED_PLACES = 5
+RANKED_PLACES = 4
 
 
 @dataclass(frozen=True)

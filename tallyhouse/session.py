@@ -25,6 +25,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine tasks are small. Large memory pages waste time there, and large partitions cores.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,12 +38,15 @@ def build_session(
     """A session with the recommended settings. Under ``spark-submit``, leave ``master`` out."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
-        builder = builder.master(master)
+        builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
+    return _is_local(spark.sparkContext.master)
+
+
+def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 

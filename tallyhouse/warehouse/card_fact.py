@@ -23,8 +23,10 @@ CARD = ("virtual_card_id",)
 def card_milestones(events: DataFrame, grain: Sequence[str] = CARD) -> DataFrame:
     """When each card first reached each milestone, with its owner, amounts and reasons.
 
-    Where events disagree an extreme is taken, so the result does not depend on their order.
+    Where events disagree an extreme is taken, so the result does not depend on their order. If
+    rows stand for several events each, the column ``event_count`` says for how many.
     """
+    count = F.sum("event_count") if "event_count" in events.columns else F.count("*")
     amounts = [_largest(step, "amount") for step in ("captured", "vc_issued", "reissued")]
     return aggregate_by_id(
         events,
@@ -36,6 +38,19 @@ def card_milestones(events: DataFrame, grain: Sequence[str] = CARD) -> DataFrame
         _largest("captured", "interchange_fee").alias("interchange_fee"),
         _largest("declined", "decline_reason").alias("decline_reason"),
         _largest("chargeback", "chargeback_reason").alias("chargeback_reason"),
+        count.alias("event_count"),
+    )
+
+
+def condensed_events(events: DataFrame, grain: Sequence[str] = CARD) -> DataFrame:
+    """One row per card and event type, from which ``card_milestones`` gives the same result."""
+    least = ("invoice_id", "smb_id", "event_ts")
+    greatest = ("amount", "interchange_fee", "decline_reason", "chargeback_reason")
+    return aggregate_by_id(
+        events,
+        [*grain, "event_type"],
+        *[F.min(name).alias(name) for name in least],
+        *[F.max(name).alias(name) for name in greatest],
         F.count("*").alias("event_count"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import first_time, is_type, on_type
-from tallyhouse.functions.numbers import or_false, or_zero
+from tallyhouse.functions.numbers import FEE_TOTAL, or_false, or_zero
 from tallyhouse.functions.times import day_of, days_between, month_of
 from tallyhouse.params import DEFAULTS, Params
 
@@ -38,6 +38,16 @@ def invoice_outcomes(events: DataFrame, grain: Sequence[str] = INVOICE) -> DataF
     )
 
 
+def combine_outcomes(parts: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Add up ``invoice_outcomes`` of parts of the log. Each card must count in only one part."""
+    return parts.groupBy(*grain).agg(
+        *[F.bool_or(flag).alias(flag) for flag in FLAGS],
+        F.sum("vc_count").alias("vc_count"),
+        *[F.min(time).alias(time) for time in ("first_issued_at", "first_captured_at")],
+        F.sum("total_interchange_fee").cast(FEE_TOTAL).alias("total_interchange_fee"),
+    )
+
+
 def invoice_reconciliation(reconciliations: DataFrame, grain: Sequence[str] = INVOICE) -> DataFrame:
     """What the books say of each invoice.
 
@@ -48,16 +58,23 @@ def invoice_reconciliation(reconciliations: DataFrame, grain: Sequence[str] = IN
 
 
 def fct_invoices(
+    invoices: DataFrame, events: DataFrame, reconciliations: DataFrame, params: Params = DEFAULTS
+) -> DataFrame:
+    """Every invoice with its milestones, fees, books and outcome."""
+    outcomes, books = invoice_outcomes(events), invoice_reconciliation(reconciliations)
+    return assemble_fact(invoices, outcomes, books, params)
+
+
+def assemble_fact(
     invoices: DataFrame,
-    events: DataFrame,
-    reconciliations: DataFrame,
+    outcomes: DataFrame,
+    books: DataFrame,
     params: Params = DEFAULTS,
     grain: Sequence[str] = INVOICE,
 ) -> DataFrame:
-    """Every invoice with its milestones, fees, books and outcome.
+    """Join the fact's three sides. A wider ``grain`` builds several versions of an invoice at once.
 
-    No outcome means failure: an invoice whose cards were declined or expired is still
-    'in_flight'. A ``grain`` with further columns builds several versions of an invoice at once.
+    No outcome means failure: an invoice whose cards were declined or expired is 'in_flight'.
     """
     sent = day_of("invoice_sent_at")
     calendar_day = F.when(sent.between(params.calendar_start, params.calendar_end), sent)
@@ -68,8 +85,8 @@ def fct_invoices(
         .otherwise("no_payment_attempt")
     )
     return (
-        invoices.join(invoice_outcomes(events, grain), list(grain), "left")
-        .join(invoice_reconciliation(reconciliations, grain), list(grain), "left")
+        invoices.join(outcomes, list(grain), "left")
+        .join(books, list(grain), "left")
         .select(
             *grain,
             "smb_id",
