@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.params import DEFAULTS, Params
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import RawFolder, RawTables
 from tallyhouse.warehouse import (
@@ -54,6 +55,8 @@ class Warehouse:
         self.params = params
         self._invoice_fact_is_stored = "fct_invoices" in stored
         for name, rows in stored.items():
+            if not isinstance(getattr(Warehouse, name, None), cached_property):
+                raise KeyError(name)
             setattr(self, name, rows)
 
     @classmethod
@@ -66,9 +69,12 @@ class Warehouse:
 
     def expose(self, *names: str) -> None:
         """Make staging views or models available to SQL under their names."""
-        for name in names:
+
+        def register(name: str) -> None:
             self.relation(name).createOrReplaceTempView(name)
 
+        side_by_side(self.spark, *[partial(register, name) for name in names])
+
     def relation(self, name: str) -> DataFrame:
         """A staging view or a model, by name."""
         if name not in (*STAGING_VIEWS, *MODELS):

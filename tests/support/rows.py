@@ -89,7 +89,9 @@ def write_tables(folder: Path, tables: Mapping[str, list[Row]]) -> str:
 def add_file(folder: Path | str, name: str, rows: list[Row]) -> None:
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, SCHEMAS[name]), table / f"part-{next(_serial)}.parquet")
+    # A running stream must not see the file before it is whole; Spark skips names like this one.
+    pq.write_table(_arrow(rows, SCHEMAS[name]), table / "_incoming")
+    (table / "_incoming").rename(table / f"part-{next(_serial)}.parquet")
 
 
 def _arrow(rows: Iterable[Row], schema: StructType) -> pa.Table:

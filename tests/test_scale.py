@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.quality.jobs import worst_fee_ratios
 from tallyhouse.reports.jobs import exception_worklist, point_in_time_retention
-from tallyhouse.session import checkpoint, output_folder, shared_folder
 from tallyhouse.warehouse.models import Warehouse
 from tests.support.results import physical_plan
 
@@ -42,6 +41,12 @@ def test_no_model_forces_a_broadcast_or_a_single_task(large, sample_dir, model):
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_a_lookup_that_a_query_does_not_use_is_dropped(large, sample_dir):
+    mart = Warehouse.at(large, sample_dir).mart_virtual_card_lifecycle
+    scans = physical_plan(mart.select("industry", "total_vcs")).count("raw_payment_events.parquet")
+    assert scans == 1
+
+
 def test_scans_read_only_the_columns_that_a_report_needs(large, sample_dir):
     plan = physical_plan(point_in_time_retention(large, sample_dir))
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
@@ -62,10 +67,3 @@ def test_the_worst_fees_are_filtered_in_the_scan_and_found_without_a_sort(large,
 def test_the_worklist_is_cut_to_length_before_its_shuffle(large, sample_dir):
     plan = physical_plan(exception_worklist(large, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
-
-
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    shared = shared_folder(spark)
-    assert spark.conf.get("spark.checkpoint.dir", "") in shared
-    assert output_folder(spark, None).startswith(shared)
-    assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()

@@ -1,6 +1,8 @@
 """Arrival order, batch borders and restarts must not change any stream's result."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -82,6 +84,28 @@ def test_a_defective_delivery_is_quarantined_once_as_delivered(spark, tmp_path,
     assert shown(quarantine, "amount", "reason") == ["1,50 malformed"]
 
 
+def test_with_an_interval_the_table_follows_new_files_until_stopped(spark, tmp_path, out):
+    def wait_for(status):
+        for _ in range(300):
+            table = open_table(spark, out, "live/cards")
+            if table.exists and shown(table.read(), "final_status") == [status]:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the card never became {status}")
+
+    folder = write_tables(tmp_path / "in", {EVENTS.name: [event("vc_issued")]})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_card_lifecycle, spark, folder, out, Pace(1, "1 second"))
+        try:
+            wait_for("in_flight")
+            add_file(folder, EVENTS.name, [event("captured")])
+            wait_for("captured")
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert shown(running.result(), "event_count") == ["2"]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "raw_payment_events.parquet").mkdir()
     assert jobs.stream_card_lifecycle(spark, str(tmp_path)).isEmpty()
