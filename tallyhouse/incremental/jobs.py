@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.incremental import facts, history, marts
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.sources.tables import open_table, publish
+from tallyhouse.sources.tables import publish
 from tallyhouse.warehouse.card_fact import CARD
 from tallyhouse.warehouse.invoice_fact import INVOICE
 
@@ -18,7 +18,7 @@ def merge_fct_invoices(
 ) -> DataFrame:
     """Upsert each day's deliveries into the invoice fact. Returns new and changed invoices."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
-    fact = open_table(spark, ledger.output_dir, "current/fct_invoices")
+    fact = ledger.output("current/fct_invoices")
     facts.merge_invoice_fact(ledger, fact, params)
     return facts.changed_rows(fact, INVOICE)
 
@@ -28,7 +28,7 @@ def merge_fct_payment_lifecycle(
 ) -> DataFrame:
     """Upsert each day's new and late events into the card fact. Returns new and changed cards."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
-    fact = open_table(spark, ledger.output_dir, "current/fct_payment_lifecycle")
+    fact = ledger.output("current/fct_payment_lifecycle")
     facts.merge_card_fact(ledger, fact)
     return facts.changed_rows(fact, CARD)
 
@@ -38,7 +38,7 @@ def sync_exception_queue(
 ) -> DataFrame:
     """Bring the exception queue up to date, and store what opened, closed or changed type."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
-    queue = open_table(spark, ledger.output_dir, "current/mart_reconciliation_exceptions")
+    queue = ledger.output("current/mart_reconciliation_exceptions")
     marts.sync_queue(ledger, queue, params)
     return publish(marts.queue_changes(queue), ledger.output_dir, "exception_queue_changes")
 
@@ -48,9 +48,9 @@ def restate_card_mart(
 ) -> DataFrame:
     """Rewrite the months of the card mart that new and late events changed, and report them."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
-    cards = open_table(spark, ledger.output_dir, "restatement/cards")
-    first_edition = open_table(spark, ledger.output_dir, "restatement/first_edition")
-    mart = open_table(spark, ledger.output_dir, "current/mart_virtual_card_lifecycle")
+    cards = ledger.output("restatement/cards")
+    first_edition = ledger.output("restatement/first_edition")
+    mart = ledger.output("current/mart_virtual_card_lifecycle")
     marts.restate_cards(ledger, cards, first_edition, mart)
     return marts.restatement(first_edition.read(), mart.read())
 
@@ -60,6 +60,6 @@ def dim_smb_history(
 ) -> DataFrame:
     """Keep each SMB's industry, state, tier and status as dated versions. Returns them all."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
-    versions = open_table(spark, ledger.output_dir, "current/dim_smb_history")
+    versions = ledger.output("current/dim_smb_history")
     history.extend_history(ledger, versions)
     return versions.read()

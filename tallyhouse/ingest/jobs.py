@@ -9,11 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import day_of
 from tallyhouse.ingest import constraints
-from tallyhouse.ingest.deliveries import load_report, rejected_rows, upsert_smbs
+from tallyhouse.ingest.deliveries import load_report
 from tallyhouse.ingest.first_load import read_verified, receipt
 from tallyhouse.ingest.ledger import DeliveryLedger
+from tallyhouse.ingest.loading import load
 from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.session import output_folder, side_by_side
 from tallyhouse.sources.files import RawFolder, read_inbound, read_raw
@@ -59,8 +59,8 @@ def load_raw_tables(
 def load_smbs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the sound SMB deliveries and return the whole table with each row's ``change``."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
-    _load(ledger, SMBS)
-    return open_table(spark, ledger.output_dir, SMBS.name).read()
+    load(ledger, SMBS)
+    return ledger.output(SMBS.name).read()
 
 
 def load_invoices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,60 +90,9 @@ def constraint_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _load_and_report(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
     has_earlier_runs = ledger.verdicts[table].exists
-    _load(ledger, table)
+    load(ledger, table)
     verdicts = ledger.decided(table)
     if has_earlier_runs:
         delivered = read_inbound(ledger.spark, ledger.input_dir, table)
         verdicts = having_keys(verdicts, delivered, "delivery_id")
     return load_report(verdicts, table)
-
-
-def _load(ledger: DeliveryLedger, table: TableSpec) -> None:
-    """Judge the deliveries of a table and its ancestors, and bring what is stored up to date."""
-    line = [table]
-    while line[0].parent:
-        line.insert(0, line[0].parent)
-    appended = line[1:]
-    side_by_side(
-        ledger.spark,
-        partial(ledger.take_in, table),
-        *[partial(_copy_once, ledger, member) for member in appended],
-    )
-    side_by_side(
-        ledger.spark,
-        partial(_store_loaded, ledger, appended),
-        *[partial(_quarantine, ledger, member) for member in line],
-    )
-
-
-def _copy_once(ledger: DeliveryLedger, table: TableSpec) -> None:
-    open_table(ledger.spark, ledger.output_dir, table.name).start_with(lambda: ledger.raw[table])
-
-
-def _store_loaded(ledger: DeliveryLedger, appended: list[TableSpec]) -> None:
-    """Parents go first, so that no reader finds a row whose parent is yet to come."""
-    publish(upsert_smbs(ledger.raw[SMBS], ledger.loaded(SMBS)), ledger.output_dir, SMBS.name)
-    for table in appended:
-        _store_by_day(ledger, table, table.name, ledger.loaded(table), table.columns)
-
-
-def _quarantine(ledger: DeliveryLedger, table: TableSpec) -> None:
-    rejected = rejected_rows(ledger.decided(table))
-    columns = [*table.inbound_schema.names, "outcome"]
-    _store_by_day(ledger, table, f"quarantine/{table.inbound_name}", rejected, columns)
-
-
-def _store_by_day(
-    ledger: DeliveryLedger, table: TableSpec, name: str, deliveries: DataFrame, columns: list[str]
-) -> None:
-    """Keep one part per day of arrival, and write only the days that have new verdicts."""
-    stored = open_table(ledger.spark, ledger.output_dir, name)
-    day, days = day_of("received_at").alias("received_on"), []
-    if since := stored.notes.get("ledger"):
-        changed = ledger.decided(table, since).select(day).distinct()
-        days = [row.received_on for row in changed.collect()]
-        if not days:
-            return
-        deliveries = deliveries.where(day.isin(days))
-    rows = deliveries.select(*columns, day)
-    stored.put_by_date(rows, "received_on", drop=days, ledger=ledger.position())

@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import RawFolder, read_inbound, separate_output
 from tallyhouse.sources.schemas import DELIVERED_TABLES, SMBS, TableSpec
-from tallyhouse.sources.tables import open_table
+from tallyhouse.sources.tables import StoredTable, open_table
 
 Position = Mapping[str, int]
 
@@ -40,10 +40,11 @@ class DeliveryLedger:
         self.input_dir = input_dir
         self.output_dir = separate_output(spark, input_dir, output_dir)
         self.raw = RawFolder(spark, input_dir)
-        self.verdicts = {
-            table: open_table(spark, self.output_dir, f"ledger/{table.inbound_name}")
-            for table in DELIVERED_TABLES
-        }
+        self.verdicts = {t: self.output(f"ledger/{t.inbound_name}") for t in DELIVERED_TABLES}
+
+    def output(self, name: str) -> StoredTable:
+        """A table in the ledger's output folder."""
+        return open_table(self.spark, self.output_dir, name)
 
     def take_in(self, *tables: TableSpec) -> None:
         """Judge the new deliveries of one table or of siblings, after those of their parents."""

@@ -5,6 +5,7 @@ A cycle that was stopped thus goes on where it was, and no repair is applied twi
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,33 +32,17 @@ def run_cycle(logged: Warehouse, output_dir: str, cycle_id: str) -> DataFrame:
     Checks that still fail afterwards are reported, but do not hold up the build.
     """
     spark, folder = logged.spark, f"{output_dir}/repairs/{cycle_id}"
-    step = partial(publish_once, spark, folder)
+
+    def totals_before() -> DataFrame:
+        return publish_once(spark, folder, "before/totals", partial(control_totals, logged))
 
     def before() -> DataFrame:
-        return _figures(
-            logged,
-            *side_by_side(
-                spark,
-                partial(step, "checks_before", partial(run_suite, logged.raw, logged.params)),
-                partial(step, "totals_before", partial(control_totals, logged)),
-            ),
-        )
+        return _assess(logged, f"{folder}/before", totals_before)
 
     def after() -> DataFrame:
-        smbs, events = side_by_side(
-            spark,
-            partial(_repaired_smbs, spark, logged.raw, folder, logged.params),
-            partial(_repaired_events, spark, logged.raw[EVENTS], folder, logged.params),
-        )
-        repaired = logged.with_raw({SMBS: smbs, EVENTS: events})
-        return _figures(
-            repaired,
-            *side_by_side(
-                spark,
-                partial(step, "checks_after", partial(run_suite, repaired.raw, repaired.params)),
-                partial(build, repaired, output_dir, f"{cycle_id}-repaired"),
-            ),
-        )
+        repaired = _repair(logged, folder)
+        rebuild = partial(build, repaired, output_dir, f"{cycle_id}-repaired")
+        return _assess(repaired, f"{folder}/after", rebuild)
 
     old, new = side_by_side(spark, before, after)
     report = old.alias("old").join(new.alias("new"), ["table_name", "measure"]).select(
@@ -71,6 +56,17 @@ def run_cycle(logged: Warehouse, output_dir: str, cycle_id: str) -> DataFrame:
     return publish(report, output_dir, "repair_report")
 
 
+def _repair(logged: Warehouse, folder: str) -> Warehouse:
+    """The backfill reads the events as logged and alters only SMBs, so nothing need wait for it."""
+    spark, raw, params = logged.spark, logged.raw, logged.params
+    smbs, events = side_by_side(
+        spark,
+        partial(_repaired_smbs, spark, raw, folder, params),
+        partial(_repaired_events, spark, raw[EVENTS], folder, params),
+    )
+    return logged.with_raw({SMBS: smbs, EVENTS: events})
+
+
 def _repaired_smbs(spark: SparkSession, raw: RawTables, folder: str, params: Params) -> DataFrame:
     backfill = partial(repairs.backfill_churn, raw[SMBS], raw[EVENTS], params)
     smbs = publish_once(spark, folder, SMBS.name, backfill)
@@ -95,8 +91,12 @@ def _repaired_events(
     return table.read()
 
 
-def _figures(source: Warehouse, checks: DataFrame, totals: DataFrame) -> DataFrame:
+def _assess(source: Warehouse, folder: str, model_totals: Callable[[], DataFrame]) -> DataFrame:
     """Check results, model totals and churned SMBs as ``table_name, measure, value, passed``."""
+    suite = partial(run_suite, source.raw, source.params)
+    checks, totals = side_by_side(
+        source.spark, partial(publish_once, source.spark, folder, "checks", suite), model_totals
+    )
     churned = source.raw[SMBS].agg(
         F.lit(SMBS.name).alias("table_name"),
         F.lit("churned").alias("measure"),

@@ -76,6 +76,36 @@ def churn_examples(
     """
     period = params.idle_days
     snapshots = [scoring_day - timedelta(days=period * back) for back in range(CHURN_SNAPSHOTS + 1)]
+    snapshot = F.col("snapshot")
+    invoice_silence = F.coalesce("days_since_invoice", F.lit(period)) / period
+    return (
+        _activity_around(snapshots, period, invoices, events)
+        .where("captures > 0")
+        .join(smbs, "smb_id")
+        .where(day_of("activated_at") < snapshot)
+        .withColumns(
+            {
+                "channel": F.when(day_of("acquired_at") < snapshot, F.trim("channel")),
+                "size_tier": F.lower("size_tier"),
+                "is_closed": or_false(day_of("churned_at") < snapshot),
+                "log_tenure": F.log(days_between("activated_at", snapshot) / period),
+                "log_captures": F.log("captures"),
+                "capture_silence": F.col("days_since_capture") / period,
+                "invoice_silence": invoice_silence,
+                # The invoices that its usual pace would have brought during the silence.
+                "log_invoices_missed": F.log1p(F.col("invoices") * invoice_silence),
+                "failure_share": F.expr("failures / (failures + captures)"),
+                "to_learn": snapshot < scoring_day,
+                "to_score": snapshot == scoring_day,
+            }
+        )
+    )
+
+
+def _activity_around(
+    snapshots: list[date], period: int, invoices: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Per SMB and snapshot: what it did in the period before, and whether it was idle after."""
     daily = (
         stack(
             [
@@ -93,7 +123,7 @@ def churn_examples(
     )
     days_ago = F.datediff("snapshot", "day")
     past = days_ago > 0
-    activity = (
+    return (
         daily.withColumn("snapshot", F.explode(F.lit(snapshots)))
         .where(days_ago.between(1 - period, period))
         .groupBy("smb_id", "snapshot")
@@ -104,26 +134,3 @@ def churn_examples(
             (total(F.when(~past, F.col("captures"))) == 0).alias("went_idle"),
         )
     )
-    snapshot = F.col("snapshot")
-    invoice_silence = F.coalesce("days_since_invoice", F.lit(period)) / period
-    return (
-        activity.where("captures > 0")
-        .join(smbs, "smb_id")
-        .where(day_of("activated_at") < snapshot)
-        .withColumns(
-            {
-                "channel": F.when(day_of("acquired_at") < snapshot, F.trim("channel")),
-                "size_tier": F.lower("size_tier"),
-                "is_closed": or_false(day_of("churned_at") < snapshot),
-                "log_tenure": F.log(days_between("activated_at", snapshot) / period),
-                "log_captures": F.log("captures"),
-                "capture_silence": F.col("days_since_capture") / period,
-                "invoice_silence": invoice_silence,
-                # The invoices that its usual pace would have brought during the silence.
-                "log_invoices_missed": F.log1p(F.col("invoices") * invoice_silence),
-                "failure_share": F.expr("failures / (failures + captures)"),
-                "to_learn": snapshot < scoring_day,
-                "to_score": snapshot == scoring_day,
-            }
-        )
-    )

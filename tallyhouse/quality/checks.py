@@ -88,13 +88,13 @@ def check_issuance(orphans: DataFrame) -> DataFrame:
     return run_checks(orphans, EVENTS, Check("card_issuance", F.count("*")))
 
 
-def run_suite(
-    raw: RawTables, params: Params = DEFAULTS, orphans: DataFrame | None = None
-) -> DataFrame:
-    """Every check on every raw table. One failing does not stop the others.
+def run_suite(raw: RawTables, params: Params = DEFAULTS) -> DataFrame:
+    """Every check on every raw table. One failing does not stop the others."""
+    return stack([check_tables(raw, params), check_issuance(orphan_cards(raw[EVENTS]))])
+
 
-    A caller that has computed the ``orphan_cards`` already can pass them.
-    """
+def check_tables(raw: RawTables, params: Params = DEFAULTS) -> DataFrame:
+    """The checks of sizes, values, keys and parents: all but the one that looks at whole cards."""
     row_checks = {
         SMBS: [
             check_row_count(params.min_smbs, params.max_smbs),
@@ -112,7 +112,6 @@ def run_suite(
             *[run_checks(raw[t], t, check_non_empty(), *row_checks.get(t, ())) for t in RAW_TABLES],
             *[check_unique(raw[table], table) for table in (SMBS, INVOICES, EVENTS)],
             *[check_references(raw[t], raw[t.parent], t) for t in (INVOICES, EVENTS)],
-            check_issuance(orphan_cards(raw[EVENTS]) if orphans is None else orphans),
         ]
     )
 

@@ -6,7 +6,6 @@ twice.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +33,24 @@ def data_quality_suite(
     """
     output_dir = output_folder(spark, output_dir)
     raw = RawFolder(spark, input_dir)
-    orphans = checkpoint(checks.orphan_cards(raw[EVENTS]))
 
     def show(name: str, offenders: DataFrame) -> None:
         for offender in publish(offenders, output_dir, name).take(checks.OFFENDERS_SHOWN):
             log.warning("%s: %s", name, ", ".join(map(str, offender)))
 
-    report, *_ = side_by_side(
+    def check_cards() -> DataFrame:
+        orphans = checkpoint(checks.orphan_cards(raw[EVENTS]))
+        show("orphan_card_sample", checks.orphan_card_sample(orphans))
+        return checks.check_issuance(orphans)
+
+    *results, _ = side_by_side(
         spark,
-        lambda: publish(checks.run_suite(raw, params, orphans), output_dir, "data_quality_report"),
-        partial(show, "worst_fee_ratios", checks.worst_fee_ratios(raw[EVENTS], params)),
-        partial(show, "orphan_card_sample", checks.orphan_card_sample(orphans)),
+        lambda: checkpoint(checks.check_tables(raw, params)),
+        check_cards,
+        lambda: show("worst_fee_ratios", checks.worst_fee_ratios(raw[EVENTS], params)),
     )
-    return report
+    # One row per check, so one file.
+    return publish(stack(results).coalesce(1), output_dir, "data_quality_report")
 
 
 def worst_fee_ratios(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
