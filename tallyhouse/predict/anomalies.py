@@ -5,6 +5,7 @@ the group's spread. Both come from percentiles, so the defects themselves do not
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import in_order, row_number
 from tallyhouse.operators.percentiles import MEDIAN, percentile, with_ranks
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint, scratch_table
+from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.warehouse.dimensions import industry_days, with_smb
 
 PEERS = ("measure", "peer_group")
@@ -49,18 +50,19 @@ NEIGHBOURING_WEEKS = 3
 def detect_payment_anomalies(
     events: DataFrame, invoices: DataFrame, smbs: DataFrame, params: Params = DEFAULTS
 ) -> DataFrame:
-    """All unusual events, cards and days, ranked from the most unusual."""
+    """All unusual events, cards and days, ranked from the most unusual.
+
+    Learning and ranking each read every measure, so whatever needs a shuffle is computed first.
+    """
     billed = invoices.select("invoice_id", "invoice_amount", "invoice_sent_at")
-    described = with_smb(events, smbs, "industry", "size_tier")
-    return rank_departures(
-        stack(
-            [
-                event_measures(lookup(described, billed, "invoice_id")),
-                card_measures(events),
-                day_measures(events, smbs, params),
-            ]
-        )
+    described = lookup(with_smb(events, smbs, "industry", "size_tier"), billed, "invoice_id").drop(
+        "invoice_id", "smb_id", "virtual_card_id", "decline_reason", "chargeback_reason"
+    )
+    counted = stack([card_measures(events), day_measures(events, smbs, params)])
+    described, counted = side_by_side(
+        events.sparkSession, partial(checkpoint, described), partial(checkpoint, counted)
     )
+    return rank_departures(stack([event_measures(described), counted]))
 
 
 def event_measures(events: DataFrame) -> DataFrame:

@@ -50,9 +50,8 @@ def profile_tables(raw: RawTables, tables: Iterable[TableSpec] = RAW_TABLES) ->
 def _sketch_table(rows: DataFrame, table: TableSpec) -> DataFrame:
     """A few sketches per column, and one bare row per column so that an empty table shows too."""
     lanes = aggregate_in_lanes(rows, F.array(*map(_sketch_column, table.fields)).alias("columns"))
-    names = rows.sparkSession.sql("SELECT 1").select(
-        F.explode(F.lit(table.columns)).alias("column_name")
-    )
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    names = one_row.select(F.explode(F.lit(table.columns)).alias("column_name"))
     sketches = stack([lanes.select(F.inline("columns")), names])
     return sketches.withColumn("table_name", F.lit(table.name))
 
