@@ -16,7 +16,7 @@ from tallyhouse.functions.cards import is_type
 from tallyhouse.functions.numbers import or_false
 from tallyhouse.functions.times import day_of
 from tallyhouse.ingest.ledger import DeliveryLedger
-from tallyhouse.operators.joins import join_null_safe, lookup, stack
+from tallyhouse.operators.joins import join_null_safe, lookup, stack, thinned_to
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, TableSpec
@@ -76,11 +76,11 @@ def invoice_versions(
     params: Params = DEFAULTS,
 ) -> DataFrame:
     """An invoice's fact row at the end of each day on which ``news`` of it arrived."""
-    days = _days_with_news(news, INVOICE)
+    days = _days_with_news(news.dropna(subset=INVOICE), INVOICE)
     by_arrival, by_version = (*INVOICE, DAYS, ARRIVED_ON), (*INVOICE, VERSION_DAY)
-    invoices = lookup(invoices, days, *INVOICE, how="inner")
-    events = checkpoint(lookup(events, days, *INVOICE, how="inner"))
-    reconciliations = lookup(reconciliations, days, *INVOICE, how="inner")
+    invoices = _touched(invoices, days, INVOICE)
+    events = checkpoint(_touched(events, days, INVOICE))
+    reconciliations = _touched(reconciliations, days, INVOICE)
     # A card counts on the day it was first seen. Inside a struct, the raw rows' null comes first.
     new_cards = (
         events.groupBy(*INVOICE, DAYS, *CARD)
@@ -112,12 +112,12 @@ def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
     )
     reissue_day = F.col("first_reissue")[ARRIVED_ON]
     reissue_news = staging.stg_payment_events(news).where(is_type("reissued"))
-    first_news = lookup(reissue_news, reissues, *INVOICE).where(
+    first_news = lookup(reissue_news.dropna(subset=INVOICE), reissues, *INVOICE).where(
         F.isnull("first_reissue") | (F.col(ARRIVED_ON) <= reissue_day)
     )
-    siblings = lookup(events, _days_with_news(first_news, INVOICE), *INVOICE, how="inner")
+    siblings = _touched(events, _days_with_news(first_news, INVOICE), INVOICE)
     sibling_news = siblings.select(*CARD, F.explode(DAYS).alias(ARRIVED_ON))
-    touched = join_null_safe(events, _days_with_news(stack([news, sibling_news]), CARD), CARD)
+    touched = _touched(events, _days_with_news(stack([news, sibling_news]), CARD), CARD)
     known = _in_each_version(condensed_events(touched, grain=(*CARD, DAYS, ARRIVED_ON)))
     cards = lookup(card_milestones(known, grain=(*CARD, VERSION_DAY)), reissues, "invoice_id")
     had_reissue = F.isnotnull("first_reissue") & ~or_false(reissue_day > F.col(VERSION_DAY))
@@ -140,6 +140,11 @@ def _days_with_news(news: DataFrame, key: Sequence[str]) -> DataFrame:
     return scratch_table(news.groupBy(*key).agg(F.collect_set(ARRIVED_ON).alias(DAYS)))
 
 
+def _touched(history: DataFrame, days: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The history of the keys that have news, with their pending days."""
+    return join_null_safe(thinned_to(history, days, *key), days, key)
+
+
 def _in_each_version(sums: DataFrame) -> DataFrame:
     """Each row once for every pending day of its key by whose end it had arrived."""
     repeated = sums.withColumn(VERSION_DAY, F.explode(DAYS))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import ordering
+from tallyhouse.operators import joins, ordering
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import differences, flag_occurring, lookup
 from tallyhouse.operators.percentiles import exact_percentiles
@@ -125,6 +125,17 @@ def test_flagging_never_multiplies_rows(spark):
     assert shown(flagged) == ["a True", "a True", "b False", "None False"]
 
 
+@pytest.mark.parametrize(("bits", "most_left"), [(joins.BITMAP_BITS, 205), (256, 3_001)])
+def test_thinning_loses_no_wanted_row_even_when_its_bitmap_is_crowded(
+    spark, monkeypatch, bits, most_left
+):
+    monkeypatch.setattr(joins, "BITMAP_BITS", bits)
+    keys = [(None,), *[(f"k{n}",) for n in range(3_000)]]
+    rows, wanted = frame(spark, "key string", keys), frame(spark, "key string", keys[:200] * 2)
+    assert joins.thinned_to(rows, wanted, "key").count() <= most_left
+    assert_same_rows(joins.having_keys(rows, wanted, "key").collect(), keys[:200])
+
+
 def test_differences_treat_null_as_a_value(spark):
     schema = "key string, v int"
     before = frame(spark, schema, [("same", None), ("gone", 1), (None, 1)])
