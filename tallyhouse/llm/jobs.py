@@ -4,11 +4,35 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), and for th
 them ``embeddings`` (vec_id, embedding) and ``labels`` (doc_id, toxic).
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import pii, quality_rules, sharding
-from tallyhouse.llm.corpus import read_table, text_or_empty
+from tallyhouse.llm import (
+    chosen_path,
+    chunked_bpe,
+    hyperplanes,
+    lm_scoring,
+    pii,
+    quality_rules,
+    raking,
+    sentence_spans,
+    sharding,
+    toxicity,
+)
+from tallyhouse.llm.corpus import is_held_out, read_table, text_or_empty
+
+
+def context_tree_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How predictable each document is, by models of the nine tenths that are not held out."""
+    return lm_scoring.score_documents(read_table(spark, input_dir, "documents"))
+
+
+def repeated_span_removal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document without the runs of sentences that the corpus has had before."""
+    return sentence_spans.remove_repeated_spans(read_table(spark, input_dir, "documents"))
 
 
 def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,6 +73,22 @@ def quality_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one to keep."""
+    search = chosen_path.Search(shingle_words=3, threshold=0.85)
+    return chosen_path.near_duplicate_components(read_table(spark, input_dir, "documents"), search)
+
+
+def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.9 or more, and the one to keep."""
+    return hyperplanes.near_duplicate_vectors(read_table(spark, input_dir, "embeddings"))
+
+
+def raked_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which documents make up half the tokens, with flatter shares of source, language and topic."""
+    return raking.mixture_plan(read_table(spark, input_dir, "documents"))
+
+
 def rendezvous_shards(spark: SparkSession, input_dir: str, shards: int = 40) -> DataFrame:
     """Each document's shard and slot among equal shards, and its ``grown_shard`` with one more.
 
@@ -64,3 +104,32 @@ def rendezvous_shards(spark: SparkSession, input_dir: str, shards: int = 40) ->
     )
     grown = sharding.rendezvous_shard(F.col("doc_id"), [1.0] * (shards + 1))
     return sharding.assign_shards(records, [1.0] * shards).withColumn("grown_shard", grown)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth of the labels are held out from training."""
+    docs, held_out = read_table(spark, input_dir, "documents"), is_held_out(5)
+    labels = read_table(spark, input_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+
+    @F.arrow_udf("string")
+    def ids_digest(column: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in column)
+        return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
+
+    vocabulary, ids = chunked_bpe.load_vocabulary(spark), F.col("token_ids")
+    encoded = chunked_bpe.encode_documents(read_table(spark, input_dir, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        ids_digest(ids).alias("ids_sha256"),
+        F.sha2(chunked_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        "n_chunks",
+        "n_reused_chunks",
+    )
