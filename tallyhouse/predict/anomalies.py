@@ -2,6 +2,7 @@
 
 Each measure is compared on a logarithm-like scale with the median of its peer group, in units of
 the group's spread. Both come from percentiles, so the defects themselves do not shift them.
+Every observation is scored: a small group's norm is drawn towards that of the whole measure.
 """
 
 from decimal import Decimal
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import is_type
-from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.numbers import or_zero, percent
 from tallyhouse.functions.times import day_of, hours_between
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import in_order, row_number
@@ -22,9 +23,12 @@ from tallyhouse.warehouse.dimensions import industry_days, with_smb
 
 PEERS = ("measure", "peer_group")
 
-# A departure is reported from this many spreads, and only among at least this many peers.
+# A departure is reported from this many spreads.
 ALARM_SCORE = 5.0
-FEWEST_PEERS = 30
+
+# The whole measure counts as so many peers of each group. A median needs few to be trusted. The
+# spread needs many, since in a small group one defect is itself the 95th percentile.
+CENTRE_PRIOR, SPREAD_PRIOR = 3, 30
 
 # Under a normal law, the 5th and 95th percentiles lie this many standard deviations apart.
 LOW, HIGH, DEVIATIONS_APART = Decimal("0.05"), Decimal("0.95"), 3.29
@@ -46,6 +50,9 @@ LEAST_SPREAD = {
 # A day is compared with the same weekday in this many weeks on either side.
 NEIGHBOURING_WEEKS = 3
 
+# Events come in bunches of about this many, which widens the chance variation of their counts.
+EVENTS_PER_PAYMENT = 3
+
 
 def detect_payment_anomalies(
     events: DataFrame, invoices: DataFrame, smbs: DataFrame, params: Params = DEFAULTS
@@ -94,8 +101,8 @@ def card_measures(events: DataFrame) -> DataFrame:
 def day_measures(events: DataFrame, smbs: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Each industry's daily events as a percentage of those on nearby days of the same weekday.
 
-    Days without events count, since an outage is what this should find. Where there are usually
-    too few events to tell, the day is left out.
+    Days without events count, since an outage is what this should find. One is added to both counts
+    so that every day has a percentage. ``noise`` allows for the chance variation of small counts.
     """
     smb_days = events.groupBy("smb_id", day_of("event_ts").alias("day")).count()
     counts = with_smb(smb_days, smbs, "industry")
@@ -105,17 +112,19 @@ def day_measures(events: DataFrame, smbs: DataFrame, params: Params = DEFAULTS)
         .orderBy("day")
         .rowsBetween(-NEIGHBOURING_WEEKS, NEIGHBOURING_WEEKS)
     )
-    usual = F.col("nearby")[F.floor(F.size("nearby") / 2)]
-    volume = _measure("pct_of_usual_volume", percent(F.col("events"), usual), "industry")
+    median = F.col("nearby")[F.floor(F.size("nearby") / 2)]
+    # A rise counts only beyond the next busiest day, or a day beside a long lull would be a spike.
+    usual = F.greatest(median, F.least("events", F.try_element_at("nearby", F.lit(-2))))
+    volume = _measure("pct_of_usual_volume", percent(F.col("events") + 1, usual + 1), "industry")
+    noise = STEPS_PER_UNIT * F.sqrt(EVENTS_PER_PAYMENT / ((F.col("events") + usual) / 2 + 1))
     return (
         stack([counts, every_day.withColumn("count", F.lit(0))])
         .where(F.col("day").between(params.calendar_start, params.as_of))
         .groupBy("industry", "day")
         .agg(F.sum("count").alias("events"))
         .withColumn("nearby", F.sort_array(F.collect_list("events").over(nearby)))
-        .where(usual >= FEWEST_PEERS)
-        .withColumn("volume", volume)
-        .select(*_subject("day", F.col("day").cast("string"), F.col("day")), "volume.*")
+        .withColumns({"volume": volume, "noise": noise})
+        .select(*_subject("day", F.col("day").cast("string"), F.col("day")), "volume.*", "noise")
     )
 
 
@@ -123,25 +132,15 @@ def rank_departures(observations: DataFrame) -> DataFrame:
     """Learn each peer group's norm and rank all observations that lie far from it."""
     step = F.rint(F.asinh("observed") * STEPS_PER_UNIT).cast("int")
     stepped = observations.withColumn("step", step)
-    spread = (percentile("step", HIGH) - percentile("step", LOW)) / DEVIATIONS_APART
-    least = F.map_from_arrays(F.lit(list(LEAST_SPREAD)), F.lit(list(LEAST_SPREAD.values())))
-    norms = scratch_table(
-        with_ranks(stepped.groupBy(*PEERS, "step").count(), PEERS, "step", "count")
-        .groupBy(*PEERS)
-        .agg(
-            F.sum("count").alias("peers"),
-            percentile("step", MEDIAN).cast("double").alias("centre"),
-            F.greatest(spread, least[F.col("measure")]).alias("spread"),
-        )
-        .where(F.col("peers") >= FEWEST_PEERS)
-    )
+    norms = _norms(scratch_table(stepped.groupBy(*PEERS, "step").count()))
+    noise = or_zero("noise") if "noise" in observations.columns else F.lit(0)
     departures = checkpoint(
-        lookup(stepped, norms, *PEERS, how="inner")
+        lookup(stepped, scratch_table(norms), *PEERS)
         .select(
-            *observations.columns,
+            *observations.drop("noise").columns,
             F.sinh(F.col("centre") / STEPS_PER_UNIT).alias("typical"),
             "peers",
-            F.expr("(step - centre) / spread AS score"),
+            ((F.col("step") - F.col("centre")) / F.greatest("spread", noise)).alias("score"),
         )
         .where(F.abs("score") >= ALARM_SCORE)
         .withColumn("worst_first", -F.abs("score"))
@@ -150,6 +149,35 @@ def rank_departures(observations: DataFrame) -> DataFrame:
     return ranked.with_running(anomaly_rank=row_number()).rows().drop("worst_first")
 
 
+def _norms(counts: DataFrame) -> DataFrame:
+    """Each peer group's ``centre`` and ``spread``, as a blend of its own and its measure's."""
+
+    def summary(*keys: str) -> DataFrame:
+        spread = (percentile("step", HIGH) - percentile("step", LOW)) / DEVIATIONS_APART
+        least = F.map_from_arrays(F.lit(list(LEAST_SPREAD)), F.lit(list(LEAST_SPREAD.values())))
+        return (
+            with_ranks(counts.groupBy(*keys, "step").agg(size.alias("n")), keys, "step", "n")
+            .groupBy(*keys)
+            .agg(
+                F.sum("n").alias("peers"),
+                percentile("step", MEDIAN).cast("double").alias("centre"),
+                F.log(F.greatest(spread, least[F.col("measure")])).alias("log_spread"),
+            )
+        )
+
+    def blended(name: str, prior: int) -> Column:
+        return F.expr(f"(peers * {name} + {prior} * whole.{name}) / (peers + {prior})")
+
+    size = F.sum("count")
+    whole = summary("measure").select("measure", F.struct("centre", "log_spread").alias("whole"))
+    return lookup(summary(*PEERS), whole, "measure").select(
+        *PEERS,
+        "peers",
+        blended("centre", CENTRE_PRIOR).alias("centre"),
+        F.exp(blended("log_spread", SPREAD_PRIOR)).alias("spread"),
+    )
+
+
 def _subject(kind: str, identifier: Column, day: Column) -> list[Column]:
     return [
         F.lit(kind).alias("subject_type"),

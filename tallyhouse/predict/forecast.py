@@ -1,4 +1,4 @@
-"""A forecast of daily captured value per industry: recent level, weekly pattern and growth.
+"""A forecast of daily captured value per industry: recent level, weekly pattern and damped trend.
 
 Events are reduced to one row per industry and day first; the model works on those rows alone.
 """
@@ -12,26 +12,29 @@ from tallyhouse.functions.cards import is_type
 from tallyhouse.functions.numbers import ratio, total_amount
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import stack
+from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.warehouse.dimensions import industry_days, of_known_smbs
 
 HORIZON_DAYS = 28
 
-# The level is the mean of this many days; growth compares it with as many days before them.
-LEVEL_DAYS = 56
+# Every past day counts, with a weight that fades so that the mean age is this many days.
+LEVEL_AGE, PATTERN_AGE = 21, 63
 
-# Growth from one such period to the next is believed only up to this share, either way.
-MAX_GROWTH = 0.3
+# Each day, the trend adds this share of what it added the day before.
+DAMPING = 0.99
 
 
-def forecast_daily_gmv(events: DataFrame, smbs: DataFrame, first_day: date) -> DataFrame:
+def forecast_daily_gmv(
+    events: DataFrame, smbs: DataFrame, first_day: date, params: Params = DEFAULTS
+) -> DataFrame:
     """Four weeks from ``first_day``: the actual value, the forecast, and the last week repeated.
 
     Neither forecast uses anything from ``first_day`` on. One industry's days are noisy, so growth
     comes from all industries together, and the weekly pattern is half its own and half theirs.
     """
-    first = first_day - timedelta(days=2 * LEVEL_DAYS)
+    first = min(params.calendar_start, first_day - timedelta(weeks=1))
     last = first_day + timedelta(days=HORIZON_DAYS - 1)
-    captures = events.where(is_type("captured") & day_of("event_ts").between(first, last))
+    captures = events.where(is_type("captured") & (day_of("event_ts") <= last))
     values = of_known_smbs(captures, smbs, "industry").select(
         "industry", day_of("event_ts").alias("date_key"), "amount"
     )
@@ -46,20 +49,20 @@ def forecast_daily_gmv(events: DataFrame, smbs: DataFrame, first_day: date) -> D
 
     overall, industry = Window.partitionBy(), Window.partitionBy("industry")
     weekday, own_weekday = Window.partitionBy("weekday"), Window.partitionBy("industry", "weekday")
-    recent, earlier, both = (1, LEVEL_DAYS), (LEVEL_DAYS + 1, 2 * LEVEL_DAYS), (1, 2 * LEVEL_DAYS)
-    own_pattern = _factor(_mean(own_weekday, *both), _mean(industry, *both))
-    shared_pattern = _factor(_mean(weekday, *both), _mean(overall, *both))
-    growth = _factor(_mean(overall, *recent), _mean(overall, *earlier)) - 1
-    growth = F.greatest(F.least(growth, F.lit(MAX_GROWTH)), F.lit(-MAX_GROWTH))
-    # The level describes the middle of its period, so growth is counted from there.
-    trend = 1 + growth * (F.col("ahead") / LEVEL_DAYS + 0.5)
-    forecast = _mean(industry, *recent) * trend * (own_pattern + shared_pattern) / 2
+    own_pattern = _factor(_faded_mean(own_weekday), _faded_mean(industry))
+    shared_pattern = _factor(_faded_mean(weekday), _faded_mean(overall))
+    # On a straight line, two faded means differ by its slope times the difference of their ages.
+    lag = 1 - _factor(_faded_mean(overall), _faded_mean(overall, LEVEL_AGE))
+    damped_days = (1 - F.pow(F.lit(DAMPING), F.col("ahead") + LEVEL_AGE)) / (1 - DAMPING)
+    trend = 1 + lag / (PATTERN_AGE - LEVEL_AGE) * damped_days
+    forecast = _faded_mean(industry, LEVEL_AGE) * trend * (own_pattern + shared_pattern) / 2
+    last_week = F.when(F.col("ahead").between(-7, -1), F.col("actual_gmv").cast("double"))
     return daily.select(
         "industry",
         "date_key",
         "actual_gmv",
         F.greatest(forecast, F.lit(0.0)).alias("forecast_gmv"),
-        _mean(own_weekday, 1, 7).alias("repeated_week_gmv"),
+        F.max(last_week).over(own_weekday).alias("repeated_week_gmv"),
     ).where(F.col("date_key") >= first_day)
 
 
@@ -73,9 +76,11 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _mean(over: WindowSpec, from_days_ago: int, to_days_ago: int) -> Column:
-    in_period = (-F.col("ahead")).between(from_days_ago, to_days_ago)
-    return F.avg(F.when(in_period, F.col("actual_gmv"))).over(over).cast("double")
+def _faded_mean(over: WindowSpec, mean_age: int = PATTERN_AGE) -> Column:
+    """Weights fade week by week, so that no weekday counts more than another."""
+    weeks_ago = F.floor((-1 - F.col("ahead")) / 7)
+    weight = F.when(weeks_ago >= 0, F.exp(-7 * weeks_ago / mean_age))
+    return F.try_divide(F.sum(weight * F.col("actual_gmv")).over(over), F.sum(weight).over(over))
 
 
 def _factor(part: Column, usual: Column) -> Column:

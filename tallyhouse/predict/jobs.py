@@ -91,9 +91,9 @@ def forecast_daily_gmv(
     """
     source = Warehouse.at(spark, input_dir, params)
     output_dir = output_folder(spark, output_dir)
-    days = forecast.forecast_daily_gmv(
-        source.stg_payment_events, source.stg_smbs, first_day or params.as_of.replace(day=1)
-    )
+    first_day = first_day or params.as_of.replace(day=1)
+    events = source.stg_payment_events
+    days = forecast.forecast_daily_gmv(events, source.stg_smbs, first_day, params)
     stored = publish(days, output_dir, "gmv_forecast")
     errors = publish(forecast.forecast_errors(stored), output_dir, "gmv_forecast_errors")
     log.info("absolute error of the forecast: %s, of the repeated week: %s", *errors.first())

@@ -40,9 +40,6 @@ CHURN = Task(
 ACTIVATION_BACKTEST = Backtest(date(2025, 11, 1), date(2026, 3, 14))
 ACTIVATE_WITHIN = timedelta(days=14)
 
-# Churn is learned from this many earlier snapshots, one idle period apart.
-CHURN_SNAPSHOTS = 5
-
 
 def activation_examples(smbs: DataFrame, backtest: Backtest = ACTIVATION_BACKTEST) -> DataFrame:
     """``attributed_smbs`` as they were at enrolment, and whether they activated in time."""
@@ -71,11 +68,13 @@ def churn_examples(
 ) -> DataFrame:
     """Transacting ``attributed_smbs`` at the start of a day, and whether they then went idle.
 
-    The earlier snapshots are spaced so that their outcomes are all known by ``scoring_day``. As in
-    the churn backfill, events are raw and their types match exactly.
+    Earlier snapshots, one idle period apart, cover all history back to the calendar's start. Their
+    outcomes are all known by ``scoring_day``. As in the churn backfill, events are raw and their
+    types match exactly.
     """
     period = params.idle_days
-    snapshots = [scoring_day - timedelta(days=period * back) for back in range(CHURN_SNAPSHOTS + 1)]
+    history = max((scoring_day - params.calendar_start).days, 1)
+    snapshots = [scoring_day - timedelta(days=back) for back in range(0, history, period)]
     snapshot = F.col("snapshot")
     invoice_silence = F.coalesce("days_since_invoice", F.lit(period)) / period
     return (

@@ -224,3 +224,36 @@ def test_anomalies_include_the_fees_that_the_written_check_finds(spark, data_roo
     found = jobs.detect_payment_anomalies(spark, folder).where("measure = 'fee_bps'")
     assert bad_fees and bad_fees <= set(shown(found, "subject_id"))
     assert jobs.detect_payment_anomalies(spark, empty_dir).isEmpty()
+
+
+def test_a_bad_fee_among_five_and_an_outage_at_twenty_events_a_day_are_found(spark):
+    fees = {"a": 2.4, "b": 2.5, "c": 2.5, "d": 2.6, "bad": 250}
+    events = [
+        event("captured", f"2025-02-1{n}", event_id=name, smb_id="few", interchange_fee=str(fee))
+        for n, (name, fee) in enumerate(fees.items())
+    ]
+    for day in set(range(56)) - {30}:
+        at = datetime(2025, 6, 2) + timedelta(days=day)
+        events += [event("captured", at, interchange_fee=2) for _ in range(20)]
+    source = warehouse(spark, smbs=[smb(), smb("few", industry="rare")], payment_events=events)
+
+    found = anomalies.detect_payment_anomalies(
+        source.stg_payment_events, source.stg_invoices, source.stg_smbs
+    )
+
+    expected = ["fee_bps bad", "pct_of_usual_volume 2025-07-02"]
+    assert shown(found, "measure", "subject_id") == expected
+
+
+def test_the_forecast_follows_steep_growth_and_weighs_old_days(spark):
+    def forecast_sum(amounts):
+        days = [datetime(2026, 2, 28) - timedelta(days=back) for back in range(len(amounts))]
+        events = [event("captured", day, amount=amount) for day, amount in zip(days, amounts)]
+        source = warehouse(spark, smbs=[smb()], payment_events=events)
+        tables = source.stg_payment_events, source.stg_smbs
+        weeks = forecast.forecast_daily_gmv(*tables, date(2026, 3, 1))
+        return sum(row.forecast_gmv for row in weeks.collect())
+
+    rising = [3 * age for age in range(120, 0, -1)]
+    assert forecast_sum(rising) > 28 * rising[0]
+    assert forecast_sum([*rising, *[0] * 100, 1000]) != forecast_sum(rising)
