@@ -10,7 +10,7 @@ from tallyhouse.operators.absorption import absorption_probabilities
 from tallyhouse.operators.ordering import OrderedRows, in_order, previous, running_sum
 from tallyhouse.operators.percentiles import MEDIAN, exact_percentiles
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint
+from tallyhouse.session import scratch_table
 from tallyhouse.warehouse.dimensions import of_known_smbs
 
 STEP_SEPARATOR = ">"
@@ -41,18 +41,28 @@ def invoice_paths(events: DataFrame) -> DataFrame:
 
 
 def payment_paths(invoices: DataFrame, events: DataFrame) -> DataFrame:
-    """How many invoices follow each path, what they are worth and how long they usually take."""
-    cells = checkpoint(
-        invoices.join(invoice_paths(events), "invoice_id", "left")
-        .groupBy(F.coalesce("path", F.lit("")).alias("path"), "micros")
-        .agg(F.count("*").alias("invoices"), F.sum("invoice_amount").alias("amount"))
+    """How many invoices follow each path, what they are worth and how long they usually take.
+
+    A path can be very long, so its digest is the key and its text is attached last.
+    """
+    path = F.coalesce("path", F.lit(""))
+    digest = F.unhex(F.sha2(path, 256)).alias("digest")
+    journeys = scratch_table(
+        invoices.join(invoice_paths(events), "invoice_id", "left").select(
+            digest, path.alias("path"), "micros", "invoice_amount"
+        )
     )
-    medians = exact_percentiles(cells, ["path"], "micros", "invoices", {"median": MEDIAN})
-    all_invoices = cells.agg(F.sum("invoices")).scalar()
+    cells = journeys.groupBy("digest", "micros").count()
+    medians = exact_percentiles(cells, ["digest"], "micros", "count", {"median": MEDIAN})
+    all_invoices = journeys.agg(F.count("*")).scalar()
     return (
-        cells.groupBy("path")
-        .agg(F.sum("invoices").alias("invoices"), total_amount("amount").alias("invoiced_amount"))
-        .join(medians, "path", "left")
+        journeys.groupBy("digest")
+        .agg(
+            F.first("path").alias("path"),
+            F.count("*").alias("invoices"),
+            total_amount("invoice_amount").alias("invoiced_amount"),
+        )
+        .join(medians, "digest", "left")
         .select(
             "path",
             "invoices",

@@ -15,8 +15,9 @@ from tallyhouse.operators.joins import join_null_safe
 
 MEDIAN = Decimal("0.5")
 
-# Bands are 1/128 wide on a log scale, so all 64-bit integers fall in about 11,000 of them.
-BANDS_PER_LOG_UNIT = 128
+# Integers near v fall into slices, and slices into bands, of about sqrt(v) / 11 each: 26,000 for a
+# day in microseconds. All 64-bit integers make about 13,000 bands.
+SLICES_PER_ROOT, BANDS_PER_LOG_UNIT = 23, 256
 
 _FIRST_RANK, _END_RANK, _GROUP_SIZE = "_first_rank", "_end_rank", "_group_size"
 
@@ -45,31 +46,35 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group that has values, with one column per named share.
 
-    However many distinct values a group has, only its totals per narrow band meet in one task.
-    They show which bands hold the wanted ranks, and only those bands are sorted.
+    ``counts`` has one row for each group and integer value. Totals per band show which bands hold
+    the wanted ranks, totals per slice which of their slices do, and only those slices are sorted.
+    However the values cluster, the width of a slice bounds the rows that meet in a task.
     """
-    magnitude = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * BANDS_PER_LOG_UNIT)
-    band = F.when(F.col(value) < 0, -magnitude).otherwise(magnitude)
-    banded = counts.where(F.isnotnull(value)).select(*keys, band.alias("_band"), value, count)
-    bands = banded.groupBy(*keys, "_band").agg(F.sum(count).alias(count))
-    wanted = (
-        with_ranks(bands, keys, "_band", count)
-        .where(sum(_weight(share) for share in shares.values()) > 0)
-        .withColumnsRenamed({_FIRST_RANK: "_below", _GROUP_SIZE: "_all"})
-        .select(*keys, "_band", "_below", "_all")
+    root = F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double")))
+    band = F.floor(F.signum("_slice") * F.log1p(F.abs("_slice")) * BANDS_PER_LOG_UNIT)
+    values = counts.where(F.isnotnull(value)).select(
+        *keys, F.floor(root * SLICES_PER_ROOT).alias("_slice"), value, count
     )
-    in_band = with_ranks(
-        join_null_safe(banded, wanted, [*keys, "_band"]), [*keys, "_band"], value, count
-    )
-    in_group = in_band.withColumns(
-        {
-            _FIRST_RANK: F.col(_FIRST_RANK) + F.col("_below"),
-            _END_RANK: F.col(_END_RANK) + F.col("_below"),
-            _GROUP_SIZE: F.col("_all"),
-        }
-    )
-    return in_group.groupBy(*keys).agg(
-        *[percentile(value, share).alias(name) for name, share in shares.items()]
+    size = F.sum(count).alias(count)
+    slices = values.groupBy(*keys, "_slice").agg(size).withColumn("_band", band)
+    bands = slices.groupBy(*keys, "_band").agg(size)
+
+    def refine(ranked: DataFrame, piece: str, finer: DataFrame, order: str) -> DataFrame:
+        """Rank the finer rows of the pieces that hold a wanted rank."""
+        wanted = ranked.where(sum(_weight(share) for share in shares.values()) > 0).select(
+            *keys, piece, F.col(_FIRST_RANK).alias("_below"), F.col(_GROUP_SIZE).alias("_all")
+        )
+        within = join_null_safe(finer, wanted, [*keys, piece])
+        in_group = {rank: F.col(rank) + F.col("_below") for rank in (_FIRST_RANK, _END_RANK)}
+        return with_ranks(within, [*keys, piece], order, count).withColumns(
+            in_group | {_GROUP_SIZE: F.col("_all")}
+        )
+
+    ranked_slices = refine(with_ranks(bands, keys, "_band", count), "_band", slices, "_slice")
+    return (
+        refine(ranked_slices, "_slice", values, value)
+        .groupBy(*keys)
+        .agg(*[percentile(value, share).alias(name) for name, share in shares.items()])
     )
 
 
