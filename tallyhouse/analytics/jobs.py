@@ -8,12 +8,15 @@ from tallyhouse.analytics import (
     cards,
     fees,
     journeys,
+    receipts,
     receivables,
     rings,
     survival,
+    tie_out,
     volume,
 )
 from tallyhouse.params import DEFAULTS, Params
+from tallyhouse.session import output_folder
 from tallyhouse.sources.schemas import EVENTS
 from tallyhouse.sources.tables import open_table, publish
 from tallyhouse.warehouse.models import Warehouse
@@ -57,13 +60,12 @@ def approx_payer_reach(
 ) -> DataFrame:
     """Estimate distinct payers per industry, monthly and to date, from stored summaries.
 
-    Summaries of months that the input lacks are kept, so later runs need only whole new months.
+    A later run may bring any invoices, new, late or seen before. Each is counted once.
     """
-    source = Warehouse.at(spark, input_dir)
+    source, output_dir = Warehouse.at(spark, input_dir), output_folder(spark, output_dir)
+    counted = open_table(spark, output_dir, "payer_summaries_counted")
     summaries = open_table(spark, output_dir, "payer_summaries")
-    summaries.upsert(
-        volume.payer_summaries(source.stg_invoices, source.stg_smbs), volume.PAYER_SUMMARY_KEY
-    )
+    volume.extend_payer_summaries(summaries, counted, source.stg_invoices, source.stg_smbs)
     return volume.payer_reach(summaries.read())
 
 
@@ -220,3 +222,21 @@ def chargeback_rings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _lifetimes(source: Warehouse) -> DataFrame:
     return survival.lifetimes(source.attributed_smbs, source.raw[EVENTS], source.params)
+
+
+def revenue_tie_out(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Account for every captured fee in the card and channel marts, and show why they differ."""
+    source = Warehouse.at(spark, input_dir)
+    return tie_out.revenue_tie_out(
+        source.stg_payment_events, source.stg_invoices, source.stg_smbs, source.stg_acquisitions
+    )
+
+
+def match_unlinked_receipts(
+    spark: SparkSession, input_dir: str, params: Params = DEFAULTS
+) -> DataFrame:
+    """Propose the invoice behind each book entry that names none, by amount and time."""
+    source = Warehouse.at(spark, input_dir, params)
+    return receipts.match_unlinked_receipts(
+        source.stg_reconciliations, source.stg_invoices, source.stg_payment_events, params
+    )

@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import (
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
+from tallyhouse.sources.tables import StoredTable, placed
 from tallyhouse.warehouse.dimensions import industry_days, of_known_smbs
 from tallyhouse.warehouse.invoice_fact import invoice_captures
 
@@ -108,14 +109,23 @@ def revenue_cube(invoices: DataFrame, events: DataFrame, smbs: DataFrame) -> Dat
     return cube.select("totalled", *cube.columns[:-1])
 
 
-def payer_summaries(invoices: DataFrame, smbs: DataFrame) -> DataFrame:
-    """Per industry and month, its invoices and a sketch of their payers of 16 kB at most."""
-    return (
-        of_known_smbs(invoices.where(F.isnotnull("payer_id")), smbs, "industry")
-        .withColumn("sent_month", month_of("invoice_sent_at"))
-        .groupBy(*PAYER_SUMMARY_KEY)
-        .agg(F.count("*").alias("invoices"), distinct_sketch("payer_id").alias("payer_sketch"))
+def extend_payer_summaries(
+    summaries: StoredTable, counted: StoredTable, invoices: DataFrame, smbs: DataFrame
+) -> None:
+    """Keep, per industry and month, its invoices and a sketch of their payers of 16 kB at most.
+
+    A sketch can take a payer twice, but the exact count cannot take an invoice twice. So the
+    invoices are upserted into ``counted``, and the months that changed there are summed up again.
+    """
+    month = F.col("sent_month")
+    billed = of_known_smbs(invoices.where(F.isnotnull("payer_id")), smbs, "industry").select(
+        "invoice_id", "payer_id", "industry", month_of("invoice_sent_at").alias("sent_month")
     )
+    counted.upsert(placed(billed, month), ["invoice_id"])
+    changed = counted.changed_parts(summaries.notes.get("counted", {}))
+    sums = F.count("*").alias("invoices"), distinct_sketch("payer_id").alias("payer_sketch")
+    fresh = counted.read(changed).groupBy(*PAYER_SUMMARY_KEY).agg(*sums)
+    summaries.put_parts(placed(fresh, month), drop=changed, counted=counted.parts)
 
 
 def payer_reach(summaries: DataFrame) -> DataFrame:

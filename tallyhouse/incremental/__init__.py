@@ -1,6 +1,6 @@
 """Keeping stored models current from deliveries, without rebuilding them.
 
 Every job here finds the keys that new rows touch, derives those keys again with the functions that
-build the whole model, and writes only them. The result thus equals a full rebuild, however late or
-out of order rows arrive.
+build the whole model, and writes only the months that hold them. The result thus equals a full
+rebuild, however late or out of order rows arrive.
 """

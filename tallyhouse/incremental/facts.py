@@ -3,26 +3,27 @@
 What each day changes is worked out for all pending days together, so catching up on ten days reads
 the history once rather than ten times. The history of a touched key is first summed up per day of
 arrival, and each version is combined from those few sums. The days are then upserted and recorded
-one by one.
+one by one. A fact has one part for each month, and a day rewrites only the months that it touches.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cards import is_type
+from tallyhouse.functions.cards import ISSUANCES, is_type
 from tallyhouse.functions.numbers import or_false
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.ingest.ledger import DeliveryLedger
-from tallyhouse.operators.joins import join_null_safe, lookup, stack, thinned_to
+from tallyhouse.operators.joins import join_null_safe, lookup, stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, TableSpec
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import PART, StoredTable, placed, removals
 from tallyhouse.warehouse import staging
 from tallyhouse.warehouse.card_fact import CARD, card_milestones, condensed_events, with_lifecycle
+from tallyhouse.warehouse.card_mart import issue_month
 from tallyhouse.warehouse.invoice_fact import (
     INVOICE,
     assemble_fact,
@@ -45,7 +46,7 @@ def merge_invoice_fact(
     side_by_side(
         ledger.spark,
         partial(ledger.take_in, EVENTS, RECONCILIATIONS),
-        partial(fact.start_with, lambda: start.fct_invoices),
+        partial(fact.start_with, lambda: placed(start.fct_invoices, _sent_month())),
     )
     tables = (INVOICES, EVENTS, RECONCILIATIONS)
     versions = partial(invoice_versions, *[_history(ledger, t) for t in tables], params=params)
@@ -64,7 +65,7 @@ def start_card_fact(ledger: DeliveryLedger, fact: StoredTable) -> None:
     side_by_side(
         ledger.spark,
         partial(ledger.take_in, EVENTS),
-        partial(fact.start_with, lambda: start.fct_payment_lifecycle),
+        partial(fact.start_with, lambda: placed(start.fct_payment_lifecycle, issue_month())),
     )
 
 
@@ -75,7 +76,11 @@ def invoice_versions(
     news: DataFrame,
     params: Params = DEFAULTS,
 ) -> DataFrame:
-    """An invoice's fact row at the end of each day on which ``news`` of it arrived."""
+    """The changes that give an invoice's row at the end of each day with ``news`` of it.
+
+    A delivery of an invoice may have lost its place to an earlier one with another date, so the
+    invoice is also removed from the month of each of its deliveries.
+    """
     days = _days_with_news(news.dropna(subset=INVOICE), INVOICE)
     by_arrival, by_version = (*INVOICE, DAYS, ARRIVED_ON), (*INVOICE, VERSION_DAY)
     invoices = _touched(invoices, days, INVOICE)
@@ -90,38 +95,50 @@ def invoice_versions(
     )
     outcomes = invoice_outcomes(staging.stg_payment_events(events), by_arrival).drop("vc_count")
     books = invoice_reconciliation(staging.stg_reconciliations(reconciliations), by_arrival)
-    return assemble_fact(
+    versions = assemble_fact(
         _in_each_version(staging.stg_invoices(invoices)),
         combine_outcomes(_in_each_version(stack([outcomes, new_cards])), by_version),
         invoice_reconciliation(_in_each_version(books), by_version),
         params,
         by_version,
     )
+    delivered = _touched(news.dropna(subset="invoice_sent_at"), days, INVOICE)
+    return stack([placed(versions, _sent_month()), _leaving(delivered, INVOICE, _sent_month())])
 
 
 def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
-    """A card's fact row at the end of each day on which ``news`` of it arrived.
+    """The changes that give a card's row at the end of each day with ``news`` of it.
 
-    The first reissue for an invoice is news to all its cards, even those without a new event.
+    The first reissue for an invoice is news to all its cards, even those without a new event. A
+    card may move to another month or lose all its events, so it is also removed from wherever it
+    can have been: the months of its issuances, past and present, and the part without a month.
     """
+    news = staging.stg_payment_events(news)
     events = staging.stg_payment_events(events)
-    reissues = (
-        events.where(is_type("reissued"))
-        .groupBy("invoice_id")
-        .agg(F.min(F.struct(ARRIVED_ON)).alias("first_reissue"))
-    )
+
+    def with_first_reissue(rows: DataFrame, invoices: DataFrame) -> DataFrame:
+        reissues = lookup(events.where(is_type("reissued")), invoices, *INVOICE, how="semi")
+        first = F.min(F.struct(ARRIVED_ON)).alias("first_reissue")
+        return lookup(rows, reissues.groupBy(*INVOICE).agg(first), *INVOICE)
+
     reissue_day = F.col("first_reissue")[ARRIVED_ON]
-    reissue_news = staging.stg_payment_events(news).where(is_type("reissued"))
-    first_news = lookup(reissue_news.dropna(subset=INVOICE), reissues, *INVOICE).where(
+    reissue_news = news.where(is_type("reissued")).dropna(subset=INVOICE)
+    first_news = with_first_reissue(reissue_news, reissue_news.select(*INVOICE).distinct()).where(
         F.isnull("first_reissue") | (F.col(ARRIVED_ON) <= reissue_day)
     )
     siblings = _touched(events, _days_with_news(first_news, INVOICE), INVOICE)
     sibling_news = siblings.select(*CARD, F.explode(DAYS).alias(ARRIVED_ON))
-    touched = _touched(events, _days_with_news(stack([news, sibling_news]), CARD), CARD)
-    known = _in_each_version(condensed_events(touched, grain=(*CARD, DAYS, ARRIVED_ON)))
-    cards = lookup(card_milestones(known, grain=(*CARD, VERSION_DAY)), reissues, "invoice_id")
+    days = _days_with_news(stack([news, sibling_news]), CARD)
+    touched = _touched(events, days, CARD).withColumn("month", month_of("event_ts"))
+    sums = scratch_table(condensed_events(touched, grain=(*CARD, DAYS, ARRIVED_ON, "month")))
+    milestones = card_milestones(_in_each_version(sums), grain=(*CARD, VERSION_DAY))
+    cards = with_first_reissue(milestones, sums.select(*INVOICE).distinct())
     had_reissue = F.isnotnull("first_reissue") & ~or_false(reissue_day > F.col(VERSION_DAY))
-    return with_lifecycle(cards, had_reissue).drop("first_reissue")
+    versions = with_lifecycle(cards, had_reissue).drop("first_reissue")
+
+    issuances = stack([sums, _touched(news, days, CARD)]).where(is_type(*ISSUANCES))
+    leaving = _leaving(stack([issuances, days]), CARD, month_of("event_ts"))
+    return stack([placed(versions, issue_month()), leaving])
 
 
 def changed_rows(fact: StoredTable, key: Sequence[str]) -> DataFrame:
@@ -130,6 +147,16 @@ def changed_rows(fact: StoredTable, key: Sequence[str]) -> DataFrame:
     return fact.net_changes(key).select("after.*", change.alias("change"))
 
 
+def _sent_month() -> Column:
+    return month_of("invoice_sent_at")
+
+
+def _leaving(rows: DataFrame, key: Sequence[str], month: Column) -> DataFrame:
+    """Removals of touched keys from a month, on the first day on which each is written anew."""
+    dated = rows.withColumn(VERSION_DAY, F.array_min(DAYS))
+    return removals(dated, [*key, VERSION_DAY], F.array(month))
+
+
 def _history(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
     loaded = ledger.loaded(table).select(*table.columns, day_of("received_at").alias(ARRIVED_ON))
     return stack([ledger.raw[table], loaded])
@@ -142,7 +169,7 @@ def _days_with_news(news: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _touched(history: DataFrame, days: DataFrame, key: Sequence[str]) -> DataFrame:
     """The history of the keys that have news, with their pending days."""
-    return join_null_safe(thinned_to(history, days, *key), days, key)
+    return join_null_safe(history, days, key)
 
 
 def _in_each_version(sums: DataFrame) -> DataFrame:
@@ -169,10 +196,9 @@ def _apply_days(
     pending = [day for day, revision in revisions.items() if applied.get(str(day)) != revision]
     if not pending:
         return
-    progress = {
-        day: {"applied_days": {str(done): n for done, n in revisions.items() if done <= day}}
-        for day in revisions
-        if day >= pending[0]
-    }
-    versions = versions_for(news.where(F.col(ARRIVED_ON) >= pending[0]))
-    fact.upsert_by_date(versions, key, VERSION_DAY, progress)
+    changes = scratch_table(versions_for(news.where(F.col(ARRIVED_ON) >= pending[0])))
+    months = dict(changes.groupBy(VERSION_DAY).agg(F.collect_set(PART)).collect())
+    for day in (day for day in revisions if day >= pending[0]):
+        progress = {str(done): revision for done, revision in revisions.items() if done <= day}
+        of_day = changes.where(F.col(VERSION_DAY) == day).drop(VERSION_DAY)
+        fact.upsert(of_day, key, months.get(day, []), applied_days=progress)

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import month_of
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.operators.ordering import in_order, previous, running_sum
 from tallyhouse.session import checkpoint, side_by_side
 from tallyhouse.sources.schemas import SMBS
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import StoredTable, placed
 from tallyhouse.warehouse.staging import stg_smbs
 
 TRACKED = ("industry", "state_code", "size_tier", "smb_status")
@@ -50,11 +51,11 @@ def smb_versions(smbs: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def extend_history(ledger: DeliveryLedger, history: StoredTable) -> None:
     """Close and add the versions of every SMB that has new deliveries."""
-    smbs = ledger.raw[SMBS]
+    smbs, month = ledger.raw[SMBS], month_of("valid_from")
     side_by_side(
         ledger.spark,
         partial(ledger.take_in, SMBS),
-        partial(history.start_with, partial(first_versions, smbs)),
+        partial(history.start_with, lambda: placed(first_versions(smbs), month)),
     )
     since = history.notes.get("ledger")
     if since == ledger.position():
@@ -64,7 +65,7 @@ def extend_history(ledger: DeliveryLedger, history: StoredTable) -> None:
         return having_keys(rows, ledger.news(SMBS, since), "smb_id")
 
     versions = smb_versions(touched(smbs), touched(ledger.loaded(SMBS)))
-    history.exchange(touched(history.read()), versions, VERSION, ledger=ledger.position())
+    history.exchange(touched(history.read()), versions, VERSION, month, ledger=ledger.position())
 
 
 def _as_history(versions: DataFrame) -> DataFrame:

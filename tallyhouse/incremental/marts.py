@@ -1,6 +1,5 @@
 """Bringing the stored exception queue and card mart up to date."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total, total_amount
+from tallyhouse.functions.times import month_of
 from tallyhouse.incremental.facts import ARRIVED_ON, VERSION_DAY, card_versions, start_card_fact
 from tallyhouse.ingest.deliveries import upsert_smbs
 from tallyhouse.ingest.ledger import DeliveryLedger
@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import differences, having_keys, stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, SMBS
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import StoredTable, part_names, placed
 from tallyhouse.warehouse.card_fact import CARD
 from tallyhouse.warehouse.card_mart import (
     SEGMENT,
@@ -31,11 +31,11 @@ from tallyhouse.warehouse.staging import stg_smbs
 
 def sync_queue(ledger: DeliveryLedger, queue: StoredTable, params: Params = DEFAULTS) -> None:
     """Judge again every invoice with new rows or a redelivered SMB, and store what differs."""
-    start = Warehouse(ledger.spark, ledger.raw, params)
+    start, month = Warehouse(ledger.spark, ledger.raw, params), month_of("captured_at")
     side_by_side(
         ledger.spark,
         partial(ledger.take_in, EVENTS, RECONCILIATIONS),
-        partial(queue.start_with, lambda: start.mart_reconciliation_exceptions),
+        partial(queue.start_with, lambda: placed(start.mart_reconciliation_exceptions, month)),
     )
     since = queue.notes.get("ledger")
     if since == ledger.position():
@@ -52,6 +52,7 @@ def sync_queue(ledger: DeliveryLedger, queue: StoredTable, params: Params = DEFA
         having_keys(queue.read(), touched, "invoice_id"),
         start.with_raw(current).mart_reconciliation_exceptions,
         INVOICE,
+        month,
         ledger=ledger.position(),
     )
 
@@ -83,28 +84,26 @@ def restate_cards(
 ) -> None:
     """Replace those months of the card mart that loaded events have changed.
 
-    A late event can move a card to another month, and a median cannot be patched. So the months in
-    which a changed card was or now is are computed again from the stored ``cards``.
+    A late event can move a card to another month, and a median cannot be patched. So the stored
+    ``cards`` have a part for each month, and the mart notes which state of them it shows. Months
+    whose part has been written since are computed again, also after a stop between the two tables.
     """
     smbs, month = stg_smbs(ledger.raw[SMBS]), F.col("issue_month")
 
+    def mart_of(some_cards: DataFrame) -> DataFrame:
+        return mart_virtual_card_lifecycle(computed_once(cards_with_dims(some_cards, smbs)))
+
     def start_mart() -> None:
-        started_cards = cards_with_dims(cards.read_parts(), smbs)
-        first_edition.start_with(partial(mart_virtual_card_lifecycle, started_cards))
-        if not mart.exists:
-            _store_months(mart, first_edition.read())
-
-    def recompute_suspects() -> tuple[list[date], DataFrame]:
-        _catch_up(ledger, cards)
-        changed = cards.net_changes(CARD).select(F.inline(F.array("before", "after")))
-        months = _months(changed.select(issue_month().alias("issue_month")))
-        their_cards = cards_with_dims(cards.read(), smbs).where(month.isin(months))
-        return months, checkpoint(mart_virtual_card_lifecycle(computed_once(their_cards)))
+        first_edition.start_with(lambda: mart_of(cards.read_first()))
+        mart.start_with(lambda: placed(first_edition.read(), month))
 
     start_card_fact(ledger, cards)
-    _, (suspects, fresh) = side_by_side(ledger.spark, start_mart, recompute_suspects)
-    if restated := _months(differences(mart.read().where(month.isin(suspects)), fresh, SEGMENT)):
-        _store_months(mart, fresh.where(month.isin(restated)), drop=restated)
+    side_by_side(ledger.spark, start_mart, partial(_catch_up, ledger, cards))
+    if suspects := cards.changed_parts(mart.notes.get("cards")):
+        fresh = checkpoint(mart_of(cards.read(suspects)))
+        restated = part_names(placed(differences(mart.read(suspects), fresh, SEGMENT), month))
+        rows = placed(fresh.where(month.cast("string").isin(restated)), month)
+        mart.put_parts(rows, drop=restated, cards=cards.parts)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -134,11 +133,3 @@ def _catch_up(ledger: DeliveryLedger, cards: StoredTable) -> None:
         news = ledger.news(EVENTS, since).withColumn(ARRIVED_ON, F.lit(date.max))
         events = ledger.records(EVENTS).withColumn(ARRIVED_ON, F.lit(date.max))
         cards.upsert(card_versions(events, news).drop(VERSION_DAY), CARD, ledger=ledger.position())
-
-
-def _store_months(mart: StoredTable, rows: DataFrame, drop: Sequence[date] = ()) -> None:
-    mart.put_by_date(rows.withColumn("month", F.col("issue_month")), "month", drop)
-
-
-def _months(rows: DataFrame) -> list[date]:
-    return [row.issue_month for row in rows.select("issue_month").dropna().distinct().collect()]

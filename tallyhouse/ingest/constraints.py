@@ -5,11 +5,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import total
 from tallyhouse.ingest.validation import broken_rules
 from tallyhouse.operators.joins import flag_listed, flag_occurring, stack
 from tallyhouse.sources.files import RawTables
 from tallyhouse.sources.schemas import DELIVERED_TABLES, RAW_TABLES, TableSpec
-from tallyhouse.sources.tables import repeated_keys
 
 # A column, a rule, and whether a row breaks it.
 Breach = tuple[str, str, Column]
@@ -51,31 +51,46 @@ def _delivery_violations(
 
 
 def broken_constraints(raw: RawTables) -> DataFrame:
-    """How often each constraint of the raw tables is broken. Those that hold do not appear."""
-    return (
-        stack(part for table in RAW_TABLES for part in _table_violations(table, raw))
-        .where(F.isnotnull("rule"))
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.sum("count").alias("violating_rows"))
-    )
+    """Every constraint of the raw tables: the rows checked, those that break it, and the first."""
+    return stack(part for table in RAW_TABLES for part in _table_violations(table, raw))
 
 
 def _table_violations(table: TableSpec, raw: RawTables) -> Iterable[DataFrame]:
-    def report(rows: DataFrame, *breaches: Breach) -> DataFrame:
-        return rows.select(F.lit(table.name).alias("table_name"), _each_breach(breaches), "count")
-
-    rows, fields = raw[table], table.fields
+    """Keys and references are counted per value first, so a hot one is a single row."""
+
+    def rows_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("rows")))
+
+    def report(groups: DataFrame, *breaches: Breach) -> DataFrame:
+        findings = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.lit(rule).alias("rule"),
+                rows_where(F.isnotnull(column) | (rule == "not_null")).alias("rows_checked"),
+                rows_where(broken).alias("violations"),
+                F.min(F.when(broken, F.col("first_key"))).alias("first_offender"),
+            )
+            for column, rule, broken in breaches
+        ]
+        summed = groups.agg(F.array(*findings).alias("findings"))
+        return summed.select(F.lit(table.name).alias("table_name"), F.inline("findings"))
+
+    rows, fields, key = raw[table], table.fields, table.key
     yield report(
-        rows.withColumn("count", F.lit(1)),
+        rows.withColumns({"rows": F.lit(1), "first_key": F.col(key)}),
         *[(f.name, "not_null", F.isnull(f.name)) for f in fields if f.required],
         *[(f.name, "too_long", F.length(f.name) > f.max_length) for f in fields if f.max_length],
     )
-    keyed = rows.where(F.isnotnull(table.key))
-    yield report(repeated_keys(keyed, table.key), (table.key, "primary_key", F.lit(True)))
+    keys = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("rows"))
+    yield report(keys.withColumn("first_key", F.col(key)), (key, "primary_key", F.col("rows") > 1))
     if parent := table.parent:
-        named = rows.where(F.isnotnull(parent.key)).groupBy(parent.key).count()
-        missing = named.join(raw[parent], parent.key, "left_anti")
-        yield report(missing, (parent.key, "foreign_key", F.lit(True)))
+        named = (
+            rows.dropna(subset=parent.key)
+            .groupBy(parent.key)
+            .agg(F.count("*").alias("rows"), F.min(key).alias("first_key"))
+        )
+        known = flag_listed(named, raw[parent].select(parent.key).distinct(), parent.key, "found")
+        yield report(known, (parent.key, "foreign_key", ~F.col("found")))
 
 
 def _each_breach(breaches: Iterable[Breach]) -> Column:

@@ -65,21 +65,25 @@ def load_report(verdicts: DataFrame, table: TableSpec) -> DataFrame:
     return verdicts.select("delivery_id", "outcome", table.key, *values)
 
 
+def latest_smbs(accepted: DataFrame) -> DataFrame:
+    """Each SMB's latest accepted delivery."""
+    latest = F.max_by(F.struct(*accepted.columns), F.struct(*ARRIVAL)).alias("latest")
+    return accepted.groupBy("smb_id").agg(latest).select("latest.*")
+
+
 def upsert_smbs(smbs: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The SMB table after each SMB's latest accepted delivery has replaced its whole record.
+    """The SMB table after each SMB's latest accepted delivery has replaced its whole record."""
+    latest = latest_smbs(accepted).select(SMBS.columns)
+    return smbs.join(latest, "smb_id", "left_anti").unionByName(latest)
 
-    ``change`` tells whether a row was 'inserted', 'updated' or left 'unchanged'.
-    """
+
+def with_change(smbs: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``change``: whether an SMB was 'inserted', 'updated' or left 'unchanged'."""
     record = F.struct(*SMBS.columns[1:])
-    latest = accepted.groupBy("smb_id").agg(F.max_by(record, F.struct(*ARRIVAL)).alias("new"))
     change = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.col("new") != F.col("old"), "updated")
+        .when(record != F.col("old"), "updated")
         .otherwise("unchanged")
     )
-    return (
-        smbs.select("smb_id", record.alias("old"))
-        .join(latest, "smb_id", "full")
-        .select("smb_id", F.coalesce("new", "old").alias("record"), change.alias("change"))
-        .select("smb_id", "record.*", "change")
-    )
+    compared = smbs.join(before.select("smb_id", record.alias("old")), "smb_id", "left")
+    return compared.select(*SMBS.columns, change.alias("change"))

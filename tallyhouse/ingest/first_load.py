@@ -1,10 +1,12 @@
 """Admitting the files of a raw table, and the receipt for what was stored."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.sources.files import table_path
-from tallyhouse.sources.schemas import TEXT, TableSpec
+from tallyhouse.sources.schemas import DATE, TEXT, TIME, TableSpec
 
 
 class SchemaMismatchError(ValueError):
@@ -14,21 +16,25 @@ class SchemaMismatchError(ValueError):
 def read_verified(spark: SparkSession, input_dir: str, table: TableSpec) -> DataFrame:
     """Read a table's files, after making sure that each has the declared columns and types.
 
-    Given a schema, Spark fills a missing column with nulls and says nothing.
+    Given a schema, Spark fills a missing column with nulls and says nothing, and a merged schema
+    hides a column that only some files lack. Read again with a default for every column, such a
+    file has more values than before.
     """
     path = table_path(input_dir, table.name)
     rows = spark.read.schema(table.schema).parquet(path)
-    file_count = len(rows.inputFiles())
-    if file_count > 0:
+    try:
         _verify(spark, path, table)
-    if file_count > 1:
-        # The merged schema hides a column that only some files lack. There it is null throughout.
-        filled = rows.groupBy("_metadata.file_path").agg(
-            F.least(*map(F.count, table.columns)).alias("fewest")
-        )
-        suspects = filled.where("fewest = 0").select(_decoded("file_path"))
-        for (suspect,) in suspects.toLocalIterator():
-            _verify(spark, suspect, table)
+    except AnalysisException as fault:
+        if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return rows
+    filled = spark.read.schema(_with_defaults(table)).parquet(path)
+    values = [
+        each.groupBy("_metadata.file_path").agg(*map(F.count, table.columns))
+        for each in (filled, rows)
+    ]
+    for (incomplete,) in values[0].subtract(values[1]).select(_decoded("file_path")).take(1):
+        _verify(spark, incomplete, table)
     return rows
 
 
@@ -58,6 +64,15 @@ def _verify(spark: SparkSession, path: str, table: TableSpec) -> None:
         raise SchemaMismatchError(f"{path}: {'; '.join(faults)}")
 
 
+def _with_defaults(table: TableSpec) -> StructType:
+    def with_default(field: StructField) -> StructField:
+        value = "'2000-01-01'" if field.dataType in (DATE, TIME) else "0"
+        default = {"EXISTS_DEFAULT": f"CAST({value} AS {field.dataType.simpleString()})"}
+        return StructField(field.name, field.dataType, metadata=default)
+
+    return StructType(list(map(with_default, table.schema)))
+
+
 def _decoded(uri: str) -> Column:
     """A file's URI as a path. Only in query strings does a plus sign stand for a space."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

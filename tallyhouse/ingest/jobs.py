@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.ingest import constraints
-from tallyhouse.ingest.deliveries import load_report
+from tallyhouse.ingest import constraints, lateness
+from tallyhouse.ingest.deliveries import load_report, with_change
 from tallyhouse.ingest.first_load import read_verified, receipt
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.ingest.loading import load
@@ -48,7 +48,7 @@ def load_raw_tables(
         lambda: publish(constraints.broken_constraints(files), output_dir, "broken_constraints"),
         *writes,
     )
-    for table_name, column, rule, rows in broken.collect():
+    for table_name, column, rule, _, rows, _ in broken.where("violations > 0").collect():
         log.warning("%s.%s breaks %s in %d rows", table_name, column, rule, rows)
     # The tables are listed parents first, and readers get them in that order.
     for commit in commits:
@@ -60,7 +60,7 @@ def load_smbs(spark: SparkSession, input_dir: str, output_dir: str | None = None
     """Upsert the sound SMB deliveries and return the whole table with each row's ``change``."""
     ledger = DeliveryLedger(spark, input_dir, output_dir)
     load(ledger, SMBS)
-    return ledger.output(SMBS.name).read()
+    return with_change(ledger.output(SMBS.name).read(), ledger.raw[SMBS])
 
 
 def load_invoices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,6 +88,20 @@ def constraint_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     return constraints.constraint_violations(inbound, RawFolder(spark, input_dir))
 
 
+def broken_constraints(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store how often each key, not-null, length and parent rule of the raw tables is broken."""
+    report = constraints.broken_constraints(RawFolder(spark, input_dir))
+    return publish(report, output_dir, "broken_constraints")
+
+
+def delivery_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How late and how far out of order new records arrive, to decide when a day is final."""
+    inbound = {table: read_inbound(spark, input_dir, table) for table in lateness.RECORD_TIMES}
+    return lateness.delivery_lateness(inbound, RawFolder(spark, input_dir))
+
+
 def _load_and_report(ledger: DeliveryLedger, table: TableSpec) -> DataFrame:
     has_earlier_runs = ledger.verdicts[table].exists
     load(ledger, table)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import day_of
 from tallyhouse.ingest.deliveries import (
     LOADED,
     NO_PARENT,
@@ -17,13 +18,23 @@ from tallyhouse.ingest.deliveries import (
 from tallyhouse.ingest.validation import typed_columns
 from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.files import RawFolder, read_inbound, separate_output
+from tallyhouse.sources.files import (
+    RawFolder,
+    content_digest,
+    fingerprint,
+    read_inbound,
+    separate_output,
+)
 from tallyhouse.sources.schemas import DELIVERED_TABLES, SMBS, TableSpec
-from tallyhouse.sources.tables import StoredTable, open_table
+from tallyhouse.sources.tables import StoredTable, open_table, placed
 
 Position = Mapping[str, int]
 
 
+class ChangedInputError(ValueError):
+    """A raw table is not the one that the deliveries so far were judged against."""
+
+
 class DeliveryLedger:
     """Keeps a verdict on every delivery so far, numbered by the ``batch`` that last decided it.
 
@@ -32,7 +43,7 @@ class DeliveryLedger:
     row twice. The verdicts are always those that one run over all deliveries would give.
 
     The inbound tables may hold all deliveries or only the new ones. The raw tables must stay as
-    they were at the first run.
+    they were at the first run, and a run that finds them changed is refused.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> None:
@@ -75,8 +86,9 @@ class DeliveryLedger:
         return stack([self.raw[table], self.loaded(table).select(table.columns)])
 
     def _judge(self, table: TableSpec) -> None:
-        deliveries = read_inbound(self.spark, self.input_dir, table)
-        if self.verdicts[table].exists:
+        verdicts, deliveries = self.verdicts[table], read_inbound(self.spark, self.input_dir, table)
+        raw_state = self._checked_raw_state(table)
+        if verdicts.exists:
             deliveries = self._open_cases(deliveries, table)
             if deliveries.isEmpty():
                 return
@@ -85,9 +97,22 @@ class DeliveryLedger:
         else:
             judged = judge_records(deliveries, table, self.raw[table], self.records(table.parent))
         batch = self.position()[table.name] + 1
-        self.verdicts[table].upsert(
-            judged.withColumn("batch", F.lit(batch)), ["delivery_id"], batch=batch
-        )
+        rows = placed(judged.withColumn("batch", F.lit(batch)), day_of("received_at"))
+        verdicts.upsert(rows, ["delivery_id"], batch=batch, raw=raw_state)
+
+    def _checked_raw_state(self, table: TableSpec) -> dict[str, str]:
+        """The rows are compared only if the files differ, as after a move or a rewrite."""
+        noted = self.verdicts[table].notes.get("raw")
+        files = fingerprint(self.spark, self.input_dir, [table])
+        if noted and noted["files"] == files:
+            return noted
+        content = content_digest(self.raw[table])
+        if noted and noted["content"] != content:
+            raise ChangedInputError(
+                f"{table.name} has changed since the first run on {self.output_dir}; "
+                f"send new rows through {table.inbound_name}, or start a new output folder"
+            )
+        return {"files": files, "content": content}
 
     def _open_cases(self, deliveries: DataFrame, table: TableSpec) -> DataFrame:
         """Unseen deliveries, those whose parent has come since, and the rivals of either."""

@@ -4,30 +4,33 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
-from tallyhouse.ingest.deliveries import rejected_rows, upsert_smbs
+from tallyhouse.ingest.deliveries import latest_smbs, loaded_rows, rejected_rows
 from tallyhouse.ingest.ledger import DeliveryLedger
+from tallyhouse.operators.joins import stack
+from tallyhouse.quality.stored_repairs import FEES_CHECKED
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.schemas import SMBS, TableSpec
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.schemas import DELIVERED_TABLES, SMBS, TableSpec
+from tallyhouse.sources.tables import StoredTable, part_names, placed
 
 
-def load(ledger: DeliveryLedger, table: TableSpec) -> None:
-    """Take in the deliveries of a table and of its ancestors, and store or quarantine each."""
-    tables = [table]
-    while tables[0].parent:
-        tables.insert(0, tables[0].parent)
-    appended = [member for member in tables if member is not SMBS]
+def load(ledger: DeliveryLedger, *siblings: TableSpec) -> None:
+    """Take in the deliveries of some tables and their ancestors, and store or quarantine each."""
+    wanted = set(siblings)
+    for table in reversed(DELIVERED_TABLES):
+        wanted |= {table.parent} if table in wanted else set()
+    tables = [table for table in DELIVERED_TABLES if table in wanted]
     side_by_side(
         ledger.spark,
-        partial(ledger.take_in, table),
-        *[partial(_copy_once, ledger, member) for member in appended],
+        partial(ledger.take_in, *siblings),
+        *[partial(_copy_once, ledger, table) for table in tables],
     )
     side_by_side(
         ledger.spark,
-        partial(_store_loaded, ledger, appended),
-        *[partial(_quarantine, ledger, member) for member in tables],
+        partial(_store_loaded, ledger, tables),
+        *[partial(_quarantine, ledger, table) for table in tables],
     )
 
 
@@ -35,33 +38,51 @@ def _copy_once(ledger: DeliveryLedger, table: TableSpec) -> None:
     ledger.output(table.name).start_with(lambda: ledger.raw[table])
 
 
-def _store_loaded(ledger: DeliveryLedger, appended: Sequence[TableSpec]) -> None:
+def _store_loaded(ledger: DeliveryLedger, tables: Sequence[TableSpec]) -> None:
     """Parents go first, so that no reader finds a row whose parent is yet to come."""
-    ledger.output(SMBS.name).replace(upsert_smbs(ledger.raw[SMBS], ledger.loaded(SMBS)))
-    for table in appended:
-        _store_by_day(ledger, table, ledger.output(table.name), ledger.loaded(table), table.columns)
+    _store_smbs(ledger)
+    for table in tables[1:]:
+        stored = ledger.output(table.name)
+        if days := _days_with_new_verdicts(ledger, table, stored):
+            loaded = loaded_rows(ledger.verdicts[table].read(days), table)
+            _store_days(ledger, stored, loaded, table.columns, days)
+
+
+def _store_smbs(ledger: DeliveryLedger) -> None:
+    """Only an SMB with a new latest delivery changes, so a repair of the others lasts."""
+    stored = ledger.output(SMBS.name)
+    since = stored.notes.get("ledger", {}).get(SMBS.name, 0)
+    newer = latest_smbs(ledger.loaded(SMBS)).where(F.col("batch") > since)
+    if since < ledger.position()[SMBS.name] and not newer.isEmpty():
+        rows = stack([stored.read().join(newer, "smb_id", "left_anti"), newer])
+        stored.replace(rows.select(SMBS.columns), **stored.notes | {"ledger": ledger.position()})
 
 
 def _quarantine(ledger: DeliveryLedger, table: TableSpec) -> None:
     quarantine = ledger.output(f"quarantine/{table.inbound_name}")
-    rejected = rejected_rows(ledger.decided(table))
-    _store_by_day(ledger, table, quarantine, rejected, [*table.inbound_schema.names, "outcome"])
+    days = _days_with_new_verdicts(ledger, table, quarantine)
+    if days or not quarantine.exists:
+        rejected = rejected_rows(ledger.verdicts[table].read(days))
+        _store_days(ledger, quarantine, rejected, [*table.inbound_schema.names, "outcome"], days)
+
+
+def _days_with_new_verdicts(
+    ledger: DeliveryLedger, table: TableSpec, stored: StoredTable
+) -> list[str]:
+    if since := stored.notes.get("ledger"):
+        return part_names(placed(ledger.decided(table, since), day_of("received_at")))
+    return list(ledger.verdicts[table].parts)
 
 
-def _store_by_day(
+def _store_days(
     ledger: DeliveryLedger,
-    table: TableSpec,
     stored: StoredTable,
     deliveries: DataFrame,
     columns: Sequence[str],
+    days: Sequence[str],
 ) -> None:
-    """Keep one part per day of arrival, and write only the days that have new verdicts."""
-    day, days = day_of("received_at").alias("received_on"), []
-    if since := stored.notes.get("ledger"):
-        changed = ledger.decided(table, since).select(day).distinct()
-        days = [row.received_on for row in changed.collect()]
-        if not days:
-            return
-        deliveries = deliveries.where(day.isin(days))
-    rows = deliveries.select(*columns, day)
-    stored.put_by_date(rows, "received_on", drop=days, ledger=ledger.position())
+    """Keep one part per day of arrival, and write only these days."""
+    rows = placed(deliveries, day_of("received_at")).drop(*set(deliveries.columns) - set(columns))
+    checked = [name for name in stored.notes.get(FEES_CHECKED, []) if name not in days]
+    notes = {"ledger": ledger.position(), FEES_CHECKED: checked}
+    stored.put_parts(rows, drop=days, regroup=False, **notes)

@@ -12,19 +12,25 @@ WITH columns AS (
 ),
 cells AS (
     FROM (
-        SELECT 'raw_smbs' AS table_name, COLUMNS(*)::TEXT FROM raw_smbs
+        SELECT 'raw_smbs' AS table_name, #1 AS record, COLUMNS(*)::TEXT
+        FROM raw_smbs
         UNION ALL BY NAME
-        SELECT 'raw_acquisitions' AS table_name, COLUMNS(*)::TEXT FROM raw_acquisitions
+        SELECT 'raw_acquisitions' AS table_name, #1 AS record, COLUMNS(*)::TEXT
+        FROM raw_acquisitions
         UNION ALL BY NAME
-        SELECT 'raw_interchange_rates' AS table_name, COLUMNS(*)::TEXT FROM raw_interchange_rates
+        SELECT 'raw_interchange_rates' AS table_name, #1 AS record, COLUMNS(*)::TEXT
+        FROM raw_interchange_rates
         UNION ALL BY NAME
-        SELECT 'raw_invoices' AS table_name, COLUMNS(*)::TEXT FROM raw_invoices
+        SELECT 'raw_invoices' AS table_name, #1 AS record, COLUMNS(*)::TEXT
+        FROM raw_invoices
         UNION ALL BY NAME
-        SELECT 'raw_payment_events' AS table_name, COLUMNS(*)::TEXT FROM raw_payment_events
+        SELECT 'raw_payment_events' AS table_name, #1 AS record, COLUMNS(*)::TEXT
+        FROM raw_payment_events
         UNION ALL BY NAME
-        SELECT 'raw_reconciliations' AS table_name, COLUMNS(*)::TEXT FROM raw_reconciliations
-    ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (table_name))))
+        SELECT 'raw_reconciliations' AS table_name, #1 AS record, COLUMNS(*)::TEXT
+        FROM raw_reconciliations
+    ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (table_name, record))))
 )
-SELECT columns.*, cell, cells.table_name NOTNULL AS counted
+SELECT columns.*, record, cell, cells.table_name NOTNULL AS counted
 FROM columns
 LEFT JOIN cells USING (table_name, column_name)

@@ -6,10 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap that thins out a table has at most 2^22 words of 64 bits, whatever the data. It drops
-# nine in ten unwanted rows for up to 28 million keys, and fewer beyond that.
-BITMAP_BITS = 2**28
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -54,23 +50,13 @@ def flag_occurring(
     return flag_listed(rows, large.join(asked, key, "left_semi").select(key).distinct(), key, flag)
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, which may repeat it. Null is a key like others."""
-    likely = thinned_to(rows, wanted, *keys)
-    return join_null_safe(likely, wanted.select(*keys).distinct(), keys, "left_semi")
-
-
-def thinned_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """All rows whose key occurs in ``wanted`` and a few others, found without shuffling them.
+def having_keys(rows: DataFrame, wanted: DataFrame, *keys: str, how: str = "semi") -> DataFrame:
+    """The rows whose key occurs in ``wanted``, or with ``anti`` does not. Null is a key too.
 
-    An exact join after this moves little, even when the keys are too many to broadcast.
+    Pass a stored table as ``wanted``: Spark then knows its size, and if it is small, ``rows`` are
+    not shuffled.
     """
-    bit = F.xxhash64(*keys).bitwiseAND(BITMAP_BITS - 1)
-    word, place = F.shiftright(bit, 6), bit.bitwiseAND(63).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return join_null_safe(rows, wanted.select(*keys).distinct(), keys, how)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

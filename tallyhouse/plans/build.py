@@ -9,15 +9,16 @@ import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import stack
-from tallyhouse.session import side_by_side
+from tallyhouse.params import Params
+from tallyhouse.session import scratch_table, side_by_side
 from tallyhouse.sources.tables import publish_once
 from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, MARTS, MODELS, Warehouse
-from tallyhouse.warehouse.releases import build_folder, release
+from tallyhouse.warehouse.releases import release
 
 log = logging.getLogger(__name__)
 
@@ -36,18 +37,21 @@ CONTROL_COLUMNS = {
 }
 
 
-def build(source: Warehouse, output_dir: str, build_id: str) -> DataFrame:
-    """Write every model, publish them unless a key repeats, and return the manifest."""
-    spark, folder = source.spark, build_folder(output_dir, build_id)
+def build(spark: SparkSession, folder: str, params: Params) -> DataFrame:
+    """Write every model beside the raw tables of a build's folder, and return the manifest."""
+    source = Warehouse.at(spark, folder, params)
     star = _write_models(source, DIMENSIONS_AND_FACTS, folder)
-    marts = _write_models(Warehouse(spark, source.raw, source.params, **star), MARTS, folder)
-    audit = publish_once(spark, folder, "manifest", lambda: manifest(star | marts))
+    marts = _write_models(Warehouse(spark, source.raw, params, **star), MARTS, folder)
+    return publish_once(spark, folder, "manifest", lambda: manifest(star | marts))
 
+
+def release_if_sound(audit: DataFrame, output_dir: str, build_id: str, params: Params) -> DataFrame:
+    """Publish a build unless its manifest shows a repeated key, and add ``published`` to that."""
     faulty = [row.model for row in audit.where("repeated_keys > 0").collect()]
     if faulty:
         log.warning("build %s is not published; keys repeat in %s", build_id, ", ".join(faulty))
     else:
-        release(spark, output_dir, build_id)
+        release(audit.sparkSession, output_dir, build_id, params)
     return audit.withColumn("published", F.lit(not faulty))
 
 
@@ -65,13 +69,29 @@ def manifest(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def control_totals(source: Warehouse) -> DataFrame:
-    """The rows and control total that each model would have. Other columns are never computed."""
+    """The rows and control total that each model would have.
+
+    Each fact is derived once, in only the columns that the totals need, and the marts from those.
+    """
+    narrow = [source.relation(name).withColumns(blanks) for name, blanks in _unneeded().items()]
+    facts = side_by_side(source.spark, *[partial(scratch_table, fact) for fact in narrow])
+    source = Warehouse(source.spark, source.raw, source.params, **dict(zip(_unneeded(), facts)))
     return stack(
         _totals(source.relation(name).groupBy(), name).withColumn("model", F.lit(name))
         for name in MODELS
     )
 
 
+def _unneeded() -> dict[str, dict[str, Column]]:
+    """The facts' costly columns that no total depends on. Without them, a scan and shuffles go."""
+    no_text = F.lit(None).cast("string")
+    return {
+        "fct_invoices": {"vc_count": F.lit(0)},
+        "fct_payment_lifecycle": {"invoice_had_reissue": F.lit(False)}
+        | dict.fromkeys(("invoice_id", "decline_reason", "chargeback_reason"), no_text),
+    }
+
+
 def _totals(groups: GroupedData, model: str) -> DataFrame:
     control_total = total(CONTROL_COLUMNS[model]).cast(CONTROL_TOTAL)
     return groups.agg(F.count("*").alias("row_count"), control_total.alias("control_total"))

@@ -4,45 +4,44 @@ Each step stores its result in the cycle's own folder and is skipped if it finds
 A cycle that was stopped thus goes on where it was, and no repair is applied twice.
 """
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cards import has_mis_scaled_fee
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import Params
-from tallyhouse.plans.build import CONTROL_TOTAL, build, control_totals
-from tallyhouse.quality import repairs
+from tallyhouse.plans.build import CONTROL_TOTAL, build, control_totals, release_if_sound
+from tallyhouse.quality import stored_repairs
 from tallyhouse.quality.checks import run_suite
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.files import RawTables
-from tallyhouse.sources.schemas import EVENTS, SMBS
-from tallyhouse.sources.tables import open_table, publish, publish_once
+from tallyhouse.sources.files import fingerprint, link_raw_tables
+from tallyhouse.sources.schemas import RAW_TABLES, SMBS
+from tallyhouse.sources.tables import publish, publish_once
 from tallyhouse.warehouse.models import Warehouse
+from tallyhouse.warehouse.releases import build_folder
 
-log = logging.getLogger(__name__)
 
-
-def run_cycle(logged: Warehouse, output_dir: str, cycle_id: str) -> DataFrame:
+def run_cycle(spark: SparkSession, input_dir: str, output_dir: str, params: Params) -> DataFrame:
     """Publish a build from the repaired tables, and report every figure before and after.
 
     Checks that still fail afterwards are reported, but do not hold up the build.
     """
-    spark, folder = logged.spark, f"{output_dir}/repairs/{cycle_id}"
+    build_id = repaired_build_id(spark, input_dir, params)
+    folder, logged = build_folder(output_dir, build_id), Warehouse.at(spark, input_dir, params)
 
     def totals_before() -> DataFrame:
         return publish_once(spark, folder, "before/totals", partial(control_totals, logged))
 
+    def rebuild() -> DataFrame:
+        return release_if_sound(build(spark, folder, params), output_dir, build_id, params)
+
     def before() -> DataFrame:
         return _assess(logged, f"{folder}/before", totals_before)
 
     def after() -> DataFrame:
-        repaired = _repair(logged, folder)
-        rebuild = partial(build, repaired, output_dir, f"{cycle_id}-repaired")
-        return _assess(repaired, f"{folder}/after", rebuild)
+        return _assess(repair_into(spark, input_dir, folder, params), f"{folder}/after", rebuild)
 
     old, new = side_by_side(spark, before, after)
     report = old.alias("old").join(new.alias("new"), ["table_name", "measure"]).select(
@@ -56,47 +55,35 @@ def run_cycle(logged: Warehouse, output_dir: str, cycle_id: str) -> DataFrame:
     return publish(report, output_dir, "repair_report")
 
 
-def _repair(logged: Warehouse, folder: str) -> Warehouse:
-    """The backfill reads the events as logged and alters only SMBs, so nothing need wait for it."""
-    spark, raw, params = logged.spark, logged.raw, logged.params
-    smbs, events = side_by_side(
-        spark,
-        partial(_repaired_smbs, spark, raw, folder, params),
-        partial(_repaired_events, spark, raw[EVENTS], folder, params),
-    )
-    return logged.with_raw({SMBS: smbs, EVENTS: events})
+def repaired_build_id(spark: SparkSession, input_dir: str, params: Params) -> str:
+    return f"{fingerprint(spark, input_dir, RAW_TABLES, params)}-repaired"
+
+
+def repair_into(spark: SparkSession, input_dir: str, folder: str, params: Params) -> Warehouse:
+    """Leave the raw tables in ``folder`` with all three repairs applied.
 
+    The backfill reads only the times of captures, which no repair changes, so it need not wait.
+    """
+
+    def repair_events() -> None:
+        stored_repairs.repair_fee_scale(spark, folder, params)
+        stored_repairs.repair_orphan_cards(spark, folder, params)
 
-def _repaired_smbs(spark: SparkSession, raw: RawTables, folder: str, params: Params) -> DataFrame:
-    backfill = partial(repairs.backfill_churn, raw[SMBS], raw[EVENTS], params)
-    smbs = publish_once(spark, folder, SMBS.name, backfill)
-    log.info("%d SMBs were marked as churned", smbs.where("was_marked").count())
-    return smbs.select(SMBS.columns)
+    link_raw_tables(spark, input_dir, folder)
+    backfill = partial(stored_repairs.backfill_churn, spark, folder, params)
+    side_by_side(spark, backfill, repair_events)
+    return Warehouse.at(spark, folder, params)
 
 
-def _repaired_events(
-    spark: SparkSession, events: DataFrame, folder: str, params: Params
-) -> DataFrame:
-    """The fee repair writes the new table; the substitutes are then appended without a rewrite."""
-    table = open_table(spark, folder, EVENTS.name)
-    if not table.exists:
-        bad_fees = events.where(has_mis_scaled_fee(params)).count()
-        rescaled = repairs.repair_fee_scale(events, params).select(EVENTS.columns)
-        table.replace(rescaled, fees_repaired=bad_fees)
-    if "substitutes" not in table.parts:
-        orphans = repairs.first_events_of_orphans(table.read())
-        substitutes = repairs.substitute_issuances(orphans, table.read(), params)
-        table.put("substitutes", substitutes, issuances_added=orphans.count())
-    log.info("%(fees_repaired)d fees repaired, %(issuances_added)d issuances added", table.notes)
-    return table.read()
+def stored_checks(source: Warehouse, folder: str) -> DataFrame:
+    suite = partial(run_suite, source.raw, source.params)
+    return publish_once(source.spark, folder, "checks", suite)
 
 
 def _assess(source: Warehouse, folder: str, model_totals: Callable[[], DataFrame]) -> DataFrame:
     """Check results, model totals and churned SMBs as ``table_name, measure, value, passed``."""
-    suite = partial(run_suite, source.raw, source.params)
-    checks, totals = side_by_side(
-        source.spark, partial(publish_once, source.spark, folder, "checks", suite), model_totals
-    )
+    suite = partial(stored_checks, source, folder)
+    checks, totals = side_by_side(source.spark, suite, model_totals)
     churned = source.raw[SMBS].agg(
         F.lit(SMBS.name).alias("table_name"),
         F.lit("churned").alias("measure"),

@@ -4,19 +4,20 @@ Checks read the raw tables, so event types match exactly. A null violates nothin
 says so. Checks on single rows are ``Check`` values, and all those of a table share one scan.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import has_mis_scaled_fee, lacks_issuance, outside_time_window
-from tallyhouse.functions.numbers import rounded_percent, total
+from tallyhouse.functions.numbers import or_false, rounded_percent, total
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.sources.files import RawTables
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RAW_TABLES, SMBS, TableSpec
 from tallyhouse.sources.tables import repeated_keys
 
+CARD_ID = "virtual_card_id"
 OFFENDERS_SHOWN = 5
 
 
@@ -90,53 +91,66 @@ def check_issuance(orphans: DataFrame) -> DataFrame:
 
 def run_suite(raw: RawTables, params: Params = DEFAULTS) -> DataFrame:
     """Every check on every raw table. One failing does not stop the others."""
-    return stack([check_tables(raw, params), check_issuance(orphan_cards(raw[EVENTS]))])
+    cards = card_findings(raw[EVENTS], params)
+    return stack([check_tables(raw, params), check_events(cards, params)])
 
 
 def check_tables(raw: RawTables, params: Params = DEFAULTS) -> DataFrame:
-    """The checks of sizes, values, keys and parents: all but the one that looks at whole cards."""
-    row_checks = {
+    """The checks of sizes, values, keys and parents, but for those in ``check_events``."""
+    row_checks = {table: [] for table in RAW_TABLES if table is not EVENTS} | {
         SMBS: [
             check_row_count(params.min_smbs, params.max_smbs),
             check_order("activation_order", "enrolled_at", "activated_at"),
         ],
         INVOICES: [check_positive("positive_amount", "invoice_amount")],
-        EVENTS: [
-            check_row_count(params.min_events),
-            check_time_window(params),
-            check_fee_ratio(params),
-        ],
     }
     return stack(
         [
-            *[run_checks(raw[t], t, check_non_empty(), *row_checks.get(t, ())) for t in RAW_TABLES],
+            *[run_checks(raw[t], t, check_non_empty(), *more) for t, more in row_checks.items()],
             *[check_unique(raw[table], table) for table in (SMBS, INVOICES, EVENTS)],
             *[check_references(raw[t], raw[t.parent], t) for t in (INVOICES, EVENTS)],
         ]
     )
 
 
+def card_findings(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """One pass for all checks of events and cards: a row per orphan card, and one for the rest."""
+    faults = check_time_window(params), check_fee_ratio(params)
+    counts = ["event_count", *[check.name for check in faults]]
+    is_orphan = or_false("is_orphan")
+    return (
+        _per_card(events, *[check.observed.alias(check.name) for check in faults])
+        .groupBy(is_orphan.alias("is_orphan"), F.when(is_orphan, F.col(CARD_ID)).alias(CARD_ID))
+        .agg(F.min("first_event_ts").alias("first_event_ts"), *[F.sum(n).alias(n) for n in counts])
+    )
+
+
+def check_events(findings: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """The checks of the events' number, times, fees and issuances, from ``card_findings``."""
+    sizes = check_non_empty(), check_row_count(params.min_events)
+    faults = check_time_window(params), check_fee_ratio(params)
+    return run_checks(
+        findings,
+        EVENTS,
+        *[replace(check, observed=total("event_count")) for check in sizes],
+        *[replace(check, observed=total(check.name)) for check in faults],
+        Check("card_issuance", F.count_if("is_orphan")),
+    )
+
+
 def all_passed(report: DataFrame) -> bool:
     return report.where(~F.col("passed")).isEmpty()
 
 
 def orphan_cards(events: DataFrame) -> DataFrame:
     """Cards whose issuance was never logged. Events without a card id count as one card."""
-    return (
-        events.groupBy("virtual_card_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("event_ts").alias("first_event_ts"),
-            lacks_issuance().alias("is_orphan"),
-        )
-        .where("is_orphan")
-        .drop("is_orphan")
-    )
+    return _per_card(events).where("is_orphan").drop("is_orphan")
 
 
 def orphan_card_sample(orphans: DataFrame, size: int = OFFENDERS_SHOWN) -> DataFrame:
     """The ``orphan_cards`` with the smallest ids, so that the same ones show on every run."""
-    return orphans.orderBy(F.asc_nulls_last("virtual_card_id")).limit(size)
+    shown = orphans.select(CARD_ID, "event_count", "first_event_ts")
+    return shown.orderBy(F.asc_nulls_last(CARD_ID)).limit(size)
 
 
 def worst_fee_ratios(
@@ -150,3 +164,12 @@ def worst_fee_ratios(
         .orderBy(F.desc("fee_pct"), "event_id")
         .limit(size)
     )
+
+
+def _per_card(events: DataFrame, *more: Column) -> DataFrame:
+    return events.groupBy(CARD_ID).agg(
+        F.count("*").alias("event_count"),
+        F.min("event_ts").alias("first_event_ts"),
+        lacks_issuance().alias("is_orphan"),
+        *more,
+    )

@@ -1,8 +1,8 @@
 """Jobs that check, audit and repair the raw tables.
 
-A repair stores the whole repaired table under its raw name in the output folder, with the flag of
-what it changed. It always starts from the untouched input, so running it again repairs nothing
-twice.
+A repair leaves all raw tables in its output folder, which may be its input folder if a load made
+that. Tables and parts that it does not change are pointed at, not copied, so the input must stay.
+Repairs sent to one folder build on each other, and none is ever applied twice.
 """
 
 import logging
@@ -10,14 +10,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cards import has_mis_scaled_fee
+from tallyhouse.functions.numbers import or_false
 from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.quality import checks, event_audits, repairs
+from tallyhouse.quality import checks, event_audits, repairs, stored_repairs
 from tallyhouse.quality.profile import profile_tables
 from tallyhouse.session import checkpoint, output_folder, side_by_side
-from tallyhouse.sources.files import RawFolder, read_raw, separate_output
-from tallyhouse.sources.schemas import EVENTS, SMBS
+from tallyhouse.sources.files import RawFolder, link_raw_tables, read_raw
+from tallyhouse.sources.schemas import EVENTS
 from tallyhouse.sources.tables import publish
 from tallyhouse.warehouse.models import Warehouse
 
@@ -39,9 +39,9 @@ def data_quality_suite(
             log.warning("%s: %s", name, ", ".join(map(str, offender)))
 
     def check_cards() -> DataFrame:
-        orphans = checkpoint(checks.orphan_cards(raw[EVENTS]))
-        show("orphan_card_sample", checks.orphan_card_sample(orphans))
-        return checks.check_issuance(orphans)
+        cards = checkpoint(checks.card_findings(raw[EVENTS], params))
+        show("orphan_card_sample", checks.orphan_card_sample(cards.where("is_orphan")))
+        return checks.check_events(cards, params)
 
     *results, _ = side_by_side(
         spark,
@@ -77,21 +77,17 @@ def repair_fee_scale(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Store the events with every fee that was written 100 times too large corrected once."""
-    output_dir = separate_output(spark, input_dir, output_dir)
-    events = read_raw(spark, input_dir, EVENTS)
-    bad_fees = events.where(has_mis_scaled_fee(params)).count()
-    log.info("%d fees will be scaled down", bad_fees)
-    repaired = repairs.repair_fee_scale(events, params)
-    return publish(repaired, output_dir, EVENTS.name, fees_repaired=bad_fees)
+    folder = link_raw_tables(spark, input_dir, output_dir)
+    events = stored_repairs.repair_fee_scale(spark, folder, params).read()
+    return events.select(*EVENTS.columns, or_false("was_repaired").alias("was_repaired"))
 
 
 def repair_fees_until_clean(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Store the events with fees corrected until the fee check passes. Returns the corrections."""
-    output_dir = separate_output(spark, input_dir, output_dir)
-    repaired = repairs.repair_fees_until_clean(read_raw(spark, input_dir, EVENTS), params)
-    stored = publish(repaired, output_dir, EVENTS.name)
+    folder = link_raw_tables(spark, input_dir, output_dir)
+    stored = stored_repairs.repair_fees_until_clean(spark, folder, params).read()
     if not checks.all_passed(checks.run_checks(stored, EVENTS, checks.check_fee_ratio(params))):
         raise RuntimeError("the fee check still fails on the repaired events")
     return stored.where("rounds > 0").select(
@@ -103,24 +99,16 @@ def repair_orphan_cards(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Store the events together with a traceable substitute for every lost issuance."""
-    output_dir = separate_output(spark, input_dir, output_dir)
-    events = read_raw(spark, input_dir, EVENTS)
-    orphans = repairs.first_events_of_orphans(events)
-    orphan_count = orphans.count()
-    log.info("%d cards will get a substitute issuance", orphan_count)
-    extended = stack([events, repairs.substitute_issuances(orphans, events, params)])
-    return publish(extended, output_dir, EVENTS.name, issuances_added=orphan_count)
+    folder = link_raw_tables(spark, input_dir, output_dir)
+    return stored_repairs.repair_orphan_cards(spark, folder, params).read().select(EVENTS.columns)
 
 
 def backfill_churn(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, params: Params = DEFAULTS
 ) -> DataFrame:
     """Store the SMBs with a churn date on those whose last capture is more than 60 days old."""
-    output_dir = separate_output(spark, input_dir, output_dir)
-    raw = RawFolder(spark, input_dir)
-    stored = publish(repairs.backfill_churn(raw[SMBS], raw[EVENTS], params), output_dir, SMBS.name)
-    log.info("%d SMBs were marked as churned", stored.where("was_marked").count())
-    return stored
+    folder = link_raw_tables(spark, input_dir, output_dir)
+    return stored_repairs.backfill_churn(spark, folder, params).read()
 
 
 def event_sequence_violations(spark: SparkSession, input_dir: str) -> DataFrame:

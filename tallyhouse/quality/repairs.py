@@ -18,11 +18,11 @@ from tallyhouse.functions.cards import (
     scaled_down,
 )
 from tallyhouse.functions.numbers import or_false, or_zero, ratio, rounded_percent, total_fee
-from tallyhouse.operators.grouping import aggregate_by_id
-from tallyhouse.operators.joins import one_row, stack
+from tallyhouse.operators.joins import lookup, one_row, stack
 from tallyhouse.operators.ordering import in_order, row_number
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint
+from tallyhouse.quality.checks import CARD_ID, orphan_cards
+from tallyhouse.session import checkpoint, scratch_table
 from tallyhouse.sources.schemas import EVENTS
 
 SUBSTITUTE_ID_DIGITS = 6
@@ -64,16 +64,13 @@ def _fee_attempt(fee: Column, divisions: int) -> Column:
 def first_events_of_orphans(events: DataFrame) -> DataFrame:
     """The earliest event of each card that lacks an issuance, checkpointed.
 
+    A hash aggregation of two columns finds those few cards, and only their events are sorted.
     Events without a card id cannot be told apart, so they get no substitute.
     """
-    first = F.min(F.struct("event_ts", "event_id", "invoice_id", "smb_id", "amount"))
-    cards = aggregate_by_id(
-        events.where(F.isnotnull("virtual_card_id")),
-        ["virtual_card_id"],
-        first.alias("first"),
-        lacks_issuance().alias("is_orphan"),
-    )
-    return checkpoint(cards.where("is_orphan").select("virtual_card_id", "first.*"))
+    orphans = scratch_table(orphan_cards(events).select(CARD_ID))
+    first = F.min(F.struct("event_ts", "event_id", "invoice_id", "smb_id", "amount")).alias("first")
+    theirs = lookup(events, orphans, CARD_ID, how="semi")
+    return checkpoint(theirs.groupBy(CARD_ID).agg(first).select(CARD_ID, "first.*"))
 
 
 def substitute_issuances(

@@ -1,7 +1,8 @@
 """Jobs that produce the dashboard's datasets. Those behind the four charts are also stored.
 
 Given the output folder of a build, they read its published models, which is far cheaper than
-deriving them from raw tables. Only ``ltv_cac_by_channel`` always needs the raw events.
+deriving them from raw tables. Under other settings than the build's, they derive the marts again
+from its facts. Only ``ltv_cac_by_channel`` always needs the raw events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tallyhouse.sources.tables import publish
 from tallyhouse.warehouse import retention_mart
 from tallyhouse.warehouse.channel_mart import mart_channel_unit_economics
 from tallyhouse.warehouse.models import Warehouse
+from tallyhouse.warehouse.reading_order import in_reading_order
 from tallyhouse.warehouse.releases import for_reporting
 
 
@@ -22,7 +24,8 @@ def report_retention_matrix(
 ) -> DataFrame:
     """The cohort by month matrix behind the retention heat map."""
     mart = for_reporting(spark, input_dir, params).mart_smb_cohort_retention
-    return publish(retention.retention_matrix(mart, params), output_dir, "report_retention_matrix")
+    matrix = retention.retention_matrix(mart, params)
+    return publish(matrix, output_dir, "report_retention_matrix").orderBy("cohort_month")
 
 
 def report_success_trend(
@@ -31,7 +34,8 @@ def report_success_trend(
     """Monthly first-time success per network, with each month's volume of cards."""
     totals = for_reporting(spark, input_dir, params).card_totals
     trend = overview.with_monthly_card_volume(overview.success_trend(totals, params))
-    return publish(trend, output_dir, "report_success_trend")
+    name = "report_success_trend"
+    return in_reading_order(publish(trend, output_dir, name), name)
 
 
 def report_channel_efficiency(
@@ -53,7 +57,8 @@ def report_exception_matrix(
 def headline_kpis(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """The dashboard's headline figures in one row."""
     source = for_reporting(spark, input_dir, params)
-    return overview.headline_kpis(source.stg_smbs, source.card_totals, source.fct_invoices, params)
+    invoices = source.settled_invoices
+    return overview.headline_kpis(source.stg_smbs, source.card_totals, invoices, params)
 
 
 def ltv_cac_by_channel(spark: SparkSession, input_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -69,7 +74,7 @@ def three_month_retention_trend(
 ) -> DataFrame:
     """Three-month retention of each cohort and its change from the cohort before."""
     mart = for_reporting(spark, input_dir, params).mart_smb_cohort_retention
-    return retention.retention_at(mart, params.retention_trend_month)
+    return retention.retention_at(mart, params.retention_trend_month).orderBy("cohort_month")
 
 
 def point_in_time_retention(

@@ -1,17 +1,19 @@
 """Reading an input folder.
 
 It holds each table as a Parquet file or folder ``NAME.parquet``. A raw table may instead be a
-stored table ``NAME``, so the output folder of the loads can be the input of every batch job.
+stored table ``NAME``, so the output folder of a load or repair can be the input of every job.
 """
 
 import hashlib
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import output_folder
-from tallyhouse.sources.schemas import TableSpec
+from tallyhouse.sources.folders import absolute, exists
+from tallyhouse.sources.schemas import RAW_TABLES, TableSpec
 from tallyhouse.sources.tables import open_table
 
 RawTables = Mapping[TableSpec, DataFrame]
@@ -21,6 +23,15 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
+def table_folders(spark: SparkSession, input_dir: str, name: str) -> list[str]:
+    """Where a table's files are. It is an error if the folder has no such table."""
+    if (stored := open_table(spark, input_dir, name)).exists:
+        return stored.folders
+    if not exists(spark, table_path(input_dir, name)):
+        raise FileNotFoundError(f"{input_dir} holds no table {name}")
+    return [table_path(input_dir, name)]
+
+
 def read_raw(spark: SparkSession, input_dir: str, table: TableSpec) -> DataFrame:
     """A raw table with its declared columns and types."""
     stored = open_table(spark, input_dir, table.name)
@@ -49,11 +60,36 @@ class RawFolder(dict[TableSpec, DataFrame]):
 
 def separate_output(spark: SparkSession, input_dir: str, output_dir: str | None) -> str:
     """The output folder of a job that would apply its changes twice if it read them back."""
-    if output_dir and output_dir.rstrip("/") == input_dir.rstrip("/"):
+    if output_dir and absolute(spark, output_dir) == absolute(spark, input_dir):
         raise ValueError("this job must write to another folder than the one it reads")
     return output_folder(spark, output_dir)
 
 
+def link_raw_tables(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    tables: Iterable[TableSpec] = RAW_TABLES,
+) -> str:
+    """Make the output folder a complete input, by pointing at the raw tables instead of copying.
+
+    A table that the output already has stays, with all that was done to it since. Only if it was
+    linked and the input has changed does it start afresh. Returns the output folder.
+    """
+    output_dir, found = output_folder(spark, output_dir), {}
+    if absolute(spark, output_dir) == absolute(spark, input_dir):
+        return output_dir
+    for table in tables:
+        with suppress(FileNotFoundError):
+            found[table] = table_folders(spark, input_dir, table.name)
+    origin = _files_state(spark, [path for paths in found.values() for path in paths])
+    for table, paths in found.items():
+        stored = open_table(spark, output_dir, table.name)
+        if not stored.exists or stored.notes.get("origin", origin) != origin:
+            stored.point_at(paths, table.schema, origin=origin)
+    return output_dir
+
+
 def fingerprint(
     spark: SparkSession, input_dir: str, tables: Iterable[TableSpec], *settings: object
 ) -> str:
@@ -62,10 +98,18 @@ def fingerprint(
     A job that finds its fingerprint in its output knows that it is resuming the same work. Only
     the names, sizes and modification times of files are read.
     """
-    paths = []
-    for table in tables:
-        stored = open_table(spark, input_dir, table.name)
-        paths += stored.folders if stored.exists else [table_path(input_dir, table.name)]
+    paths = [path for table in tables for path in table_folders(spark, input_dir, table.name)]
+    return hashlib.sha256(repr((_files_state(spark, paths), *settings)).encode()).hexdigest()[:16]
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A sum of row hashes, which is the same for the same rows in any files and any order."""
+    fields = [part for name in rows.columns for part in (F.isnull(name), name)]
+    return str(rows.agg(F.sum(F.xxhash64(*fields).cast("decimal(20,0)"))).first()[0])
+
+
+def _files_state(spark: SparkSession, paths: list[str]) -> int | None:
+    if not paths:
+        return None
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((state, *settings)).encode()).hexdigest()[:16]
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -1,30 +1,30 @@
-"""Parquet tables that change all or nothing.
+"""Partitioned Parquet tables that change all or nothing.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. So every write here
-goes to a new folder, and a journal entry then names the folders that make up the table. A job that
-stops part-way leaves the previous version as it was. Nothing is ever overwritten or deleted.
+goes to a new folder, and a journal entry then names the folder of each partition. A job that stops
+part-way leaves the previous version as it was. Reading is a plain scan of those folders.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import differences, having_keys, join_null_safe
-from tallyhouse.session import output_folder
+from tallyhouse.operators.joins import differences, having_keys, stack
+from tallyhouse.session import output_folder, scratch_table
+from tallyhouse.sources.folders import absolute, names_in
 from tallyhouse.sources.journal import Journal
 
-BASE = "base"
-REMOVED = "_removed"
-_VERSION = "_version"
-MAX_CHANGE_SETS = 24
+# The part of a table without partitions, and that of rows without a date.
+BASE, UNDATED = "base", "undated"
+# The columns that tell a write where a row belongs, and whether its key is only to leave there.
+PART, REMOVED = "part", "removed"
 
-_NO_TABLE = {"schema": None, "key": [], "parts": {}, "changes": [], "notes": {}}
+_NO_TABLE = {"schema": None, "parts": {}, "notes": {}}
 
 
 class RepeatedKeyError(ValueError):
@@ -36,8 +36,24 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where(F.col("count") > 1)
 
 
+def placed(rows: DataFrame, date: Column) -> DataFrame:
+    """The rows, each in the part named for a day or month."""
+    return rows.withColumn(PART, F.coalesce(date.cast("string"), F.lit(UNDATED)))
+
+
+def removals(rows: DataFrame, key: Sequence[str], dates: Column) -> DataFrame:
+    """Changes that take each key out of the parts of an array of dates, if it is there."""
+    places = rows.select(*key, F.explode(dates).alias(PART), F.lit(True).alias(REMOVED))
+    return placed(places, F.col(PART))
+
+
+def part_names(rows: DataFrame) -> list[str]:
+    """The parts that ``placed`` rows lie in. The calendar bounds their number."""
+    return [name for (name,) in rows.select(PART).distinct().collect()]
+
+
 class StoredTable:
-    """A table of named parts, overlaid by the upserts made since it was last replaced.
+    """A table of named parts, usually days or months. A change writes only the parts it touches.
 
     Every change takes ``notes``, which are saved in the same step as the rows. Jobs note there how
     far they have come, so that they neither lose nor repeat work after a stop.
@@ -54,38 +70,35 @@ class StoredTable:
 
     @property
     def parts(self) -> dict[str, str]:
-        """The folder of each part, relative to the table."""
+        """The folder of each part. It differs whenever the part has been written again."""
         return self._state["parts"]
 
     @property
     def folders(self) -> list[str]:
         """All folders in use. Others under ``data`` belong to past versions or stopped jobs."""
-        return [f"{self.path}/{f}" for f in (*self.parts.values(), *self._state["changes"])]
+        return [self._resolved(folder) for folder in self.parts.values()]
 
     @property
     def notes(self) -> dict[str, Any]:
         return self._state["notes"]
 
-    def read(self) -> DataFrame:
-        if not self._state["changes"]:
-            return self.read_parts()
-        changes = self.read_changes()
-        untouched = join_null_safe(self.read_parts(), changes, self._state["key"], "left_anti")
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
-
-    def read_parts(self) -> DataFrame:
-        """The rows as they were before any upsert."""
-        return self._read_folders(self.parts.values(), self._schema())
-
-    def read_changes(self) -> DataFrame:
-        """The latest upsert of each key, with the flag ``REMOVED``."""
-        schema = self._schema().add(REMOVED, "boolean").add(_VERSION, "long")
-        changes = self._read_folders(self._state["changes"], schema)
-        if len(self._state["changes"]) > 1:
-            # A key has at most one row in each change set, so no group outgrows their number.
-            newest = Window.partitionBy(*self._state["key"]).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return changes.drop(_VERSION, "_age")
+    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or only those of the named parts."""
+        return self._read_version(self._state, names)
+
+    def read_first(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows as they were first stored."""
+        return self._read_version(self._journal.entry(1), names)
+
+    def changed_parts(self, since: Mapping[str, str] | None = None) -> list[str]:
+        """The parts written or dropped since ``parts`` was ``since``, or since the start."""
+        since = self._journal.entry(1)["parts"] if since is None else since
+        return sorted({name for name, _ in since.items() ^ self.parts.items()})
+
+    def net_changes(self, key: Sequence[str]) -> DataFrame:
+        """The ``differences`` from the first version. Untouched parts are not read."""
+        names = self.changed_parts()
+        return differences(self.read_first(names), self.read(names), key)
 
     def replace(self, rows: DataFrame, unique: Sequence[str] = (), **notes: Any) -> None:
         """Replace all rows and notes, unless the rows repeat the key ``unique``."""
@@ -95,120 +108,109 @@ class StoredTable:
         self, rows: DataFrame, unique: Sequence[str] = (), **notes: Any
     ) -> Callable[[], None]:
         """The slow half of ``replace``. Calling the result shows the rows to readers."""
-        folder = self._write(rows)
+        parts = self._write_parts(rows) if PART in rows.columns else {BASE: self._write(rows, BASE)}
+        fresh = {"schema": rows.drop(PART).schema.jsonValue(), "parts": parts, "notes": notes}
         if unique:
-            repeats = repeated_keys(self._read_folders([folder], rows.schema), *unique)
+            repeats = repeated_keys(self._read_version(fresh), *unique)
             if examples := repeats.orderBy(*unique).take(5):
                 raise RepeatedKeyError(f"{self.path} not published; keys repeat: {examples}")
-        fresh = {"schema": rows.schema.jsonValue(), "parts": {BASE: folder}, "notes": notes}
-        return partial(self._journal.add, _NO_TABLE | fresh)
+        return partial(self._journal.add, fresh)
 
     def start_with(self, compute: Callable[[], DataFrame]) -> None:
         """Create the table, unless an earlier run has."""
         if not self.exists:
             self.replace(compute())
 
+    def point_at(self, paths: Sequence[str], schema: StructType, **notes: Any) -> None:
+        """Replace the table by Parquet files that lie elsewhere, without copying them."""
+        parts = {f"linked-{n}": absolute(self.spark, path) for n, path in enumerate(paths)}
+        self._journal.add({"schema": schema.jsonValue(), "parts": parts, "notes": notes})
+
     def put(self, name: str, rows: DataFrame, **notes: Any) -> None:
         """Append rows as a named part. A batch that is put twice under one name is there once."""
-        parts = self.parts | {name: self._write(rows, name)}
-        self._commit(notes, schema=self._state["schema"] or rows.schema.jsonValue(), parts=parts)
+        self._commit(rows, self.parts | {name: self._write(rows, name)}, notes)
 
-    def put_by_date(
-        self, rows: DataFrame, day: str, drop: Iterable[date] = (), **notes: Any
+    def put_parts(
+        self, rows: DataFrame, drop: Iterable[str] = (), regroup: bool = True, **notes: Any
     ) -> None:
-        """Store one part per date in the column ``day``, which is itself left out.
+        """Replace the parts that ``placed`` rows lie in, remove those in ``drop``, keep the rest.
 
-        The parts of those dates are replaced, those in ``drop`` removed, and all others kept.
+        Rows that come straight from stored parts need not ``regroup``.
         """
-        written = self._write_by_date(rows, day)
-        kept = {name: self.parts[name] for name in self.parts.keys() - map(str, drop)}
-        self._commit(notes, schema=rows.drop(day).schema.jsonValue(), parts=kept | written)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Insert or update rows by key. Only they are written, however large the table is.
+        kept = {name: self.parts[name] for name in sorted(self.parts.keys() - drop)}
+        self._commit(rows, kept | self._write_parts(rows, regroup), notes)
 
-        Each key may come once. Where ``rows`` has the column ``REMOVED``, true deletes the key.
-        """
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        if not self.exists:
-            self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), **notes)
-            return
-        self._add_changes(self._write_changes(rows, self._journal.length + 1), key, notes)
-
-    def upsert_by_date(
-        self, rows: DataFrame, key: Sequence[str], day: str, notes: Mapping[date, dict[str, Any]]
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], names: list[str] | None = None, **notes: Any
     ) -> None:
-        """One upsert per date in ``notes``, in that order, of the rows with that ``day``.
+        """Insert, update and delete by key, reading and writing only the parts that changes name.
 
-        One job writes them all, and each date is then committed on its own, with its notes.
+        ``changes`` holds at most one ``placed`` row for a key, and ``removals`` for each other part
+        in which the key may be. A caller that has stored them may pass their parts' ``names``.
         """
-        step = F.array_position(F.lit(list(notes)), F.col(day))
-        changes = rows.withColumns({REMOVED: F.lit(False), _VERSION: step + self._journal.length})
-        folders = self._write_by_date(changes, day)
-        for each, noted in notes.items():
-            if folder := folders.get(str(each)):
-                self._add_changes(folder, key, noted)
-            else:
-                self._commit(noted)
-
-    def exchange(self, old: DataFrame, new: DataFrame, key: Sequence[str], **notes: Any) -> None:
-        """Turn the stored rows ``old`` into ``new``, writing only those that differ."""
-        changes = differences(old, new, key).select(
-            F.coalesce("after", "before").alias("row"), F.isnull("after").alias(REMOVED)
-        )
-        self.upsert(changes.select("row.*", REMOVED), key, **notes)
-
-    def net_changes(self, key: Sequence[str]) -> DataFrame:
-        """The ``differences`` that upserts have made since the table was replaced or compacted."""
-        changes = self.read_changes()
-        current = changes.where(~F.col(REMOVED)).drop(REMOVED)
-        return differences(having_keys(self.read_parts(), changes, *key), current, key)
-
-    def compact(self) -> None:
-        """Rewrite the table with its upserts folded in, so that reading it needs no join."""
-        if self._state["changes"]:
-            self.replace(self.read(), **self.notes)
+        if not self.parts:
+            names = []
+        elif names is None:
+            changes = scratch_table(changes)
+            names = part_names(changes)
+        rows = changes.where(F.isnull(REMOVED)) if REMOVED in changes.columns else changes
+        rows = rows.drop(REMOVED)
+        if stored := [name for name in names if name in self.parts]:
+            untouched = having_keys(self.read_placed(stored), changes, *key, how="anti")
+            rows = untouched.unionByName(rows)
+        self.put_parts(rows, drop=names, **notes)
+
+    def exchange(
+        self, old: DataFrame, new: DataFrame, key: Sequence[str], date: Column, **notes: Any
+    ) -> None:
+        """Turn the stored rows ``old`` into ``new``, writing only the parts that differ."""
+        changed = scratch_table(differences(old, new, key))
+        before, after = (changed.dropna(subset=c).select(f"{c}.*") for c in ("before", "after"))
+        changes = stack([placed(after, date), removals(before, key, F.array(date))])
+        self.upsert(changes, key, part_names(changes), **notes)
+
+    def read_placed(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some parts, each with the name of its part."""
+        dated = [name for name in names if self.parts[name].endswith(f"/{PART}={name}")]
+        from_path = F.regexp_extract("_metadata.file_path", f"/{PART}=([^/]+)/[^/]+$", 1)
+        others = [placed(self.read([name]), F.lit(name)) for name in names if name not in dated]
+        return stack([placed(self.read(dated), from_path), *others])
 
     @property
     def _state(self) -> dict[str, Any]:
         return self._journal.latest or _NO_TABLE
 
-    def _schema(self) -> StructType:
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return StructType.fromJson(self._state["schema"])
-
-    def _commit(self, notes: dict[str, Any], **state: Any) -> None:
-        self._journal.add({**self._state, **state, "notes": self.notes | notes})
+    def _commit(self, rows: DataFrame, parts: dict[str, str], notes: dict[str, Any]) -> None:
+        """Columns that only some parts have are null in the others."""
+        schema = rows.drop(PART).schema.jsonValue()
+        known = self._state["schema"]["fields"] if self.exists else []
+        schema["fields"] = list({f["name"]: f for f in known + schema["fields"]}.values())
+        self._journal.add({"schema": schema, "parts": parts, "notes": self.notes | notes})
 
-    @staticmethod
-    def _new_folder(label: str) -> str:
-        return f"data/{label}-{uuid.uuid4().hex}"
-
-    def _write(self, rows: DataFrame, label: str = BASE) -> str:
-        folder = self._new_folder(label)
-        rows.write.parquet(f"{self.path}/{folder}")
+    def _write(self, rows: DataFrame, label: str) -> str:
+        folder = f"data/{label}-{uuid.uuid4().hex}"
+        rows.write.parquet(self._resolved(folder))
         return folder
 
-    def _write_changes(self, changes: DataFrame, version: int) -> str:
-        return self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), "changes")
-
-    def _write_by_date(self, rows: DataFrame, day: str) -> dict[str, str]:
-        folder = self._new_folder("dates")
-        rows.write.partitionBy(day).parquet(f"{self.path}/{folder}")
-        files = self._read_folders([folder], rows.schema).inputFiles()
-        subfolders = {file.split("/")[-2] for file in files}
-        return {name.removeprefix(f"{day}="): f"{folder}/{name}" for name in subfolders}
+    def _write_parts(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
+        """Regrouping gives each part files of even size, sorted by the first column."""
+        folder = f"data/parts-{uuid.uuid4().hex}"
+        if regroup:
+            rows = rows.hint("rebalance", PART).sortWithinPartitions(PART, rows.columns[0])
+        rows.write.partitionBy(PART).parquet(self._resolved(folder))
+        written = [name.partition("=") for name in names_in(self.spark, self._resolved(folder))]
+        return {name: f"{folder}/{PART}={name}" for column, _, name in written if column == PART}
 
-    def _add_changes(self, folder: str, key: Sequence[str], notes: dict[str, Any]) -> None:
-        earlier = self._state["changes"]
-        if len(earlier) >= MAX_CHANGE_SETS:
-            earlier = [self._write_changes(self.read_changes(), self._journal.length)]
-        self._commit(notes, key=list(key), changes=[*earlier, folder])
+    def _resolved(self, folder: str) -> str:
+        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+    def _read_version(self, state: dict[str, Any], names: Iterable[str] | None = None) -> DataFrame:
+        if state["schema"] is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        parts = state["parts"]
+        chosen = parts if names is None else sorted(parts.keys() & names)
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
+        return reader.parquet(*[self._resolved(parts[name]) for name in chosen])
 
 
 def open_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:

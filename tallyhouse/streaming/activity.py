@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import ISSUANCES, is_type, on_type
 from tallyhouse.functions.numbers import total_amount, total_fee
-from tallyhouse.functions.times import day_of, floor_time
+from tallyhouse.functions.times import day_of, floor_time, month_of
 from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.session import scratch_table
+from tallyhouse.sources.tables import StoredTable, part_names, placed
 from tallyhouse.warehouse.dimensions import with_smb
 
 HOUR = ("hour_start", "industry")
@@ -28,34 +28,36 @@ HOURLY_COUNTS = {
 
 
 def hourly_volume(events: DataFrame, smbs: DataFrame) -> DataFrame:
-    """Counts and value of staged events per clock hour and industry."""
-    return (
-        with_smb(events, smbs, "industry")
-        .groupBy(floor_time("event_ts", timedelta(hours=1)).alias("hour_start"), "industry")
-        .agg(
-            F.count("*").alias("events"),
-            *[F.count_if(is_type(*types)).alias(name) for name, types in HOURLY_COUNTS.items()],
-            total_amount(on_type("captured", "amount")).alias("gmv"),
-            total_fee(on_type("captured", "interchange_fee")).alias("fees"),
-        )
+    """Counts and value of staged events per clock hour and industry.
+
+    They are summed per SMB and hour first, so a busy SMB brings few rows to the join.
+    """
+    hour = floor_time("event_ts", timedelta(hours=1)).alias("hour_start")
+    by_smb = events.groupBy("smb_id", hour).agg(
+        F.count("*").alias("events"),
+        *[F.count_if(is_type(*types)).alias(name) for name, types in HOURLY_COUNTS.items()],
+        total_amount(on_type("captured", "amount")).alias("gmv"),
+        total_fee(on_type("captured", "interchange_fee")).alias("fees"),
     )
+    return _add_up_hours(with_smb(by_smb, smbs, "industry"))
 
 
 def merge_hours(hours: StoredTable, smbs: DataFrame, events: DataFrame, batch: int) -> None:
-    """Add a batch's figures to the stored ones of the same hours."""
-    volume = hourly_volume(events, smbs)
+    """Add a batch's figures to the stored ones, in the months that it touches."""
+    month = month_of("hour_start")
+    volume = placed(hourly_volume(events, smbs), month)
     if hours.exists:
-        added = checkpoint(volume)
-        volume = (
-            stack([added, having_keys(hours.read(), added, *HOUR)])
-            .groupBy(*HOUR)
-            .agg(
-                *[F.sum(name).alias(name) for name in ("events", *HOURLY_COUNTS)],
-                total_amount("gmv").alias("gmv"),
-                total_fee("fees").alias("fees"),
-            )
-        )
-    hours.upsert(volume, HOUR, batch=batch)
+        added = scratch_table(volume)
+        volume = placed(_add_up_hours(stack([added, hours.read(part_names(added))])), month)
+    hours.put_parts(volume, batch=batch)
+
+
+def _add_up_hours(volumes: DataFrame) -> DataFrame:
+    return volumes.groupBy(*HOUR).agg(
+        *[F.sum(name).alias(name) for name in ("events", *HOURLY_COUNTS)],
+        total_amount("gmv").alias("gmv"),
+        total_fee("fees").alias("fees"),
+    )
 
 
 def capture_days(events: DataFrame) -> DataFrame:
@@ -97,11 +99,17 @@ def unite_spells(spells: DataFrame, params: Params = DEFAULTS) -> DataFrame:
 
 
 def merge_spells(spells: StoredTable, params: Params, events: DataFrame, batch: int) -> None:
-    """Unite a batch's captures with their SMBs' stored spells. A late one may join two into one."""
-    days = capture_days(events)
+    """Unite a batch's captures with their SMBs' stored spells. A late one may join two into one.
+
+    A spell is stored in the month in which it ends, so those that ended long ago are not read.
+    """
+    days, month = capture_days(events), month_of("last_captured_at")
     if not spells.exists:
-        spells.replace(unite_spells(days, params), batch=batch)
+        spells.replace(placed(unite_spells(days, params), month), batch=batch)
         return
-    days = checkpoint(days)
-    stored = having_keys(spells.read(), days, "smb_id")
-    spells.exchange(stored, unite_spells(stack([stored, days]), params), SPELL, batch=batch)
+    days = scratch_table(days)
+    reach = month_of(F.col("first_captured_at") - timedelta(days=params.idle_days))
+    earliest = min(part_names(placed(days, reach)), default=None)
+    recent = spells.read(name for name in spells.parts if earliest and name >= earliest)
+    stored = having_keys(recent, days, "smb_id")
+    spells.exchange(stored, unite_spells(stack([stored, days]), params), SPELL, month, batch=batch)

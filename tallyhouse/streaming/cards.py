@@ -1,12 +1,13 @@
 """Streaming aggregations over card events. In update mode, each emits the rows that changed.
 
 Spark combines a batch's events per key before the shuffle, so a busy card or SMB adds one row of
-state like any other. The functions work on batch DataFrames too.
+state like any other. A row is stored in the month of its card's first event. A late event can move
+it, so the state also has the ``months`` of all the card's events, where the row may have been.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import (
@@ -20,13 +21,16 @@ from tallyhouse.functions.cards import (
     outside_time_window,
 )
 from tallyhouse.functions.numbers import or_false
-from tallyhouse.functions.times import floor_time, hours_between
-from tallyhouse.operators.joins import join_null_safe, stack
+from tallyhouse.functions.times import floor_time, hours_between, month_of
+from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.sources.tables import REMOVED, StoredTable
+from tallyhouse.session import checkpoint, scratch_table
+from tallyhouse.sources.tables import StoredTable, part_names, placed, removals
+from tallyhouse.warehouse.card_fact import CARD
 
 ALERT = ("alert_type", "subject_id")
 BURST = ("smb_id", "period_start")
+DECLINES = ("smb_id", "virtual_card_id", "step_start")
 
 # A burst is this many declines in one period. A new period begins at every step.
 BURST_DECLINES = 5
@@ -43,6 +47,7 @@ def card_lifecycle(events: DataFrame) -> DataFrame:
             *milestone_times(),
             F.max("event_ts").alias("last_event_at"),
             F.count("*").alias("event_count"),
+            _months(),
         )
         .select(
             "virtual_card_id",
@@ -54,10 +59,17 @@ def card_lifecycle(events: DataFrame) -> DataFrame:
             hours_between(card_start(), "captured_at").alias("hours_to_capture"),
             card_status().alias("final_status"),
             first_time_success().alias("was_first_time_success"),
+            "months",
         )
     )
 
 
+def merge_cards(cards: StoredTable, updates: DataFrame, batch: int) -> None:
+    updates = checkpoint(updates)
+    moved = removals(updates.where(F.size("months") > 1), CARD, F.col("months"))
+    cards.upsert(stack([_in_first_month(updates), moved]), CARD, batch=batch)
+
+
 def defect_alerts(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
     """Every defective raw event and every card, with whether its alert ``is_open``."""
     subjects = {
@@ -75,38 +87,68 @@ def defect_alerts(events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
             F.min("event_ts").alias("first_event_ts"),
             F.count("*").alias("events"),
             is_open.alias("is_open"),
+            _months(),
         )
     )
 
 
 def merge_alerts(alerts: StoredTable, updates: DataFrame, batch: int) -> None:
     """Store the open alerts and withdraw the resolved. Cards that never had one leave no trace."""
+    updates = checkpoint(updates)
+    changes = _in_first_month(updates.where("is_open").drop("is_open"))
     if alerts.exists:
-        raised = alerts.read().select(*ALERT, F.lit(True).alias("was_open"))
-        updates = join_null_safe(updates, raised, ALERT, "left").where("is_open OR was_open")
-    changes = updates.withColumn(REMOVED, ~F.col("is_open")).drop("is_open", "was_open")
+        leaving = removals(updates, ALERT, F.col("months"))
+        changes = stack([changes, having_keys(leaving, alerts.read(part_names(leaving)), *ALERT)])
     alerts.upsert(changes, ALERT, batch=batch)
 
 
-def decline_bursts(events: DataFrame) -> DataFrame:
-    """The periods in which an SMB has many declines, from staged events.
-
-    A stream cannot count distinct values directly. Each card's first decline in a period is
-    therefore picked out and counted beside the declines, which needs no set of cards per period.
-    """
-    latest_start = floor_time("event_ts", BURST_STEP)
-    starts = [latest_start - back * BURST_STEP for back in range(BURST_PERIOD // BURST_STEP)]
-    declines = events.where(is_type("declined") & F.isnotnull("smb_id")).withColumn(
-        "period_start", F.explode(F.array(*starts))
+def card_declines(events: DataFrame) -> DataFrame:
+    """Staged declines per SMB, card and step. However often a card retries, a step has one row."""
+    return (
+        events.where(is_type("declined") & F.isnotnull("smb_id"))
+        .withColumn("step_start", floor_time("event_ts", BURST_STEP))
+        .groupBy(*DECLINES)
+        .agg(F.count("*").alias("declines"), F.max("event_ts").alias("last_declined_at"))
     )
-    first_of_card = declines.select(*BURST, "virtual_card_id").dropDuplicates()
+
+
+def decline_bursts(in_periods: DataFrame) -> DataFrame:
+    """The periods in which an SMB has many declines, from ``card_declines`` in each period."""
     return (
-        stack([declines.select(*BURST, "event_ts"), first_of_card])
-        .groupBy(*BURST)
+        in_periods.groupBy(*BURST)
         .agg(
-            F.count("event_ts").alias("declines"),
-            F.count("virtual_card_id").alias("cards"),
-            F.max("event_ts").alias("last_declined_at"),
+            F.sum("declines").alias("declines"),
+            F.count_distinct("virtual_card_id").alias("cards"),
+            F.max("last_declined_at").alias("last_declined_at"),
         )
         .where(F.col("declines") >= BURST_DECLINES)
     )
+
+
+def merge_bursts(
+    bursts: StoredTable, declines: StoredTable, updates: DataFrame, batch: int
+) -> None:
+    """Store the changed ``card_declines``, then count again the periods that they lie in.
+
+    If the job stops between the two, the same rows are upserted again, which changes nothing.
+    """
+    updates = scratch_table(placed(updates, month_of("step_start")))
+    declines.upsert(updates, DECLINES, part_names(updates))
+    touched, start = _in_each_period(updates), F.col("period_start")
+    edges = touched.select(F.explode(F.array(start, start + BURST_PERIOD)).alias("edge"))
+    nearby = _in_each_period(declines.read(part_names(placed(edges, month_of("edge")))))
+    counted = decline_bursts(having_keys(nearby, touched, *BURST))
+    bursts.upsert(placed(counted, month_of(start)), BURST, batch=batch)
+
+
+def _in_each_period(declines: DataFrame) -> DataFrame:
+    starts = [F.col("step_start") - back * BURST_STEP for back in range(BURST_PERIOD // BURST_STEP)]
+    return declines.withColumn("period_start", F.explode(F.array(*starts)))
+
+
+def _months() -> Column:
+    return F.collect_set(month_of("event_ts")).alias("months")
+
+
+def _in_first_month(updates: DataFrame) -> DataFrame:
+    return placed(updates, F.array_min("months")).drop("months")

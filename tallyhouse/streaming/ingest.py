@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import day_of
 from tallyhouse.ingest.deliveries import ARRIVAL
 from tallyhouse.ingest.validation import defect, typed_columns
+from tallyhouse.operators.joins import stack
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.quality.repairs import repair_fee_scale
-from tallyhouse.session import checkpoint
+from tallyhouse.session import scratch_table
 from tallyhouse.sources.schemas import EVENTS
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import StoredTable, placed, removals
 
 
 def new_events(sound: DataFrame, raw_events: DataFrame, params: Params = DEFAULTS) -> DataFrame:
@@ -41,14 +43,20 @@ def merge_deliveries(
 ) -> None:
     """Quarantine a batch's defective deliveries and store its new events.
 
-    A stored event gives way to a delivery that was received earlier but reached the stream later.
+    Both are stored by day of arrival. A stored event gives way to a delivery that was received
+    earlier but reached the stream later. An id may repeat on any day, so the id columns of the
+    stored and the raw events are scanned; only the days that change are written.
     """
-    checked = checkpoint(deliveries.withColumn("reason", defect(EVENTS)))
-    quarantine.upsert(checked.where(F.isnotnull("reason")).distinct(), ["delivery_id"])
-    candidates = new_events(checked.where(F.isnull("reason")), raw_events, params)
+    checked = scratch_table(deliveries.withColumn("reason", defect(EVENTS)))
+    day = day_of("received_at")
+    quarantine.upsert(placed(checked.dropna(subset="reason").distinct(), day), ["delivery_id"])
+    changes = placed(new_events(checked.where(F.isnull("reason")), raw_events, params), day)
     if events.exists:
         rivals = events.read().join(checked.select("event_id").distinct(), "event_id", "left_semi")
         held = rivals.select("event_id", F.struct(*ARRIVAL).alias("held"))
         earlier = F.isnull("held") | (F.struct(*ARRIVAL) < F.col("held"))
-        candidates = candidates.join(held, "event_id", "left").where(earlier).drop("held")
-    events.upsert(candidates, ["event_id"], batch=batch)
+        winners = scratch_table(changes.join(held, "event_id", "left").where(earlier))
+        held_on = F.array(day_of("held.received_at"))
+        displaced = removals(winners.dropna(subset="held"), ["event_id"], held_on)
+        changes = stack([winners.drop("held"), displaced])
+    events.upsert(changes, ["event_id"], batch=batch)

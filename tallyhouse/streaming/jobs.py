@@ -11,10 +11,9 @@ from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import output_folder
 from tallyhouse.sources.files import read_raw
 from tallyhouse.sources.schemas import EVENTS, RECONCILIATIONS, SMBS, TableSpec
-from tallyhouse.sources.tables import open_table
+from tallyhouse.sources.tables import StoredTable, open_table
 from tallyhouse.streaming import activity, cards, ingest, matching
 from tallyhouse.streaming.runner import CATCH_UP, Pace, keep_current, read_stream
-from tallyhouse.warehouse.card_fact import CARD
 from tallyhouse.warehouse.staging import stg_payment_events, stg_reconciliations, stg_smbs
 
 
@@ -30,7 +29,7 @@ def stream_event_ingest(
     events = open_table(spark, output_dir, "live/new_events")
     quarantine = open_table(spark, output_dir, "live/rejected_events")
     raw_events = read_raw(spark, input_dir, EVENTS)
-    deliveries = read_stream(spark, input_dir, EVENTS.inbound_name, EVENTS.inbound_schema, pace)
+    deliveries = read_stream(events, input_dir, EVENTS.inbound_name, EVENTS.inbound_schema, pace)
     merge = partial(ingest.merge_deliveries, events, quarantine, raw_events, params)
     return keep_current(events, deliveries, merge, pace).drop("received_at")
 
@@ -40,8 +39,8 @@ def stream_card_lifecycle(
 ) -> DataFrame:
     """Keep every card's milestones and status current from the event stream."""
     table = open_table(spark, output_dir, "live/cards")
-    updates = cards.card_lifecycle(stg_payment_events(_raw(spark, input_dir, EVENTS, pace)))
-    return keep_current(table, updates, partial(table.upsert, key=CARD), pace)
+    updates = cards.card_lifecycle(stg_payment_events(_raw(table, input_dir, EVENTS, pace)))
+    return keep_current(table, updates, partial(cards.merge_cards, table), pace)
 
 
 def stream_hourly_volume(
@@ -50,7 +49,7 @@ def stream_hourly_volume(
     """Keep hourly counts and value of card activity per industry."""
     hours = open_table(spark, output_dir, "live/hourly_volume")
     merge = partial(activity.merge_hours, hours, stg_smbs(read_raw(spark, input_dir, SMBS)))
-    events = stg_payment_events(_raw(spark, input_dir, EVENTS, pace))
+    events = stg_payment_events(_raw(hours, input_dir, EVENTS, pace))
     return keep_current(hours, events, merge, pace)
 
 
@@ -63,7 +62,7 @@ def stream_defect_alerts(
 ) -> DataFrame:
     """Raise fee, issuance and time alerts as events arrive, and withdraw those they resolve."""
     alerts = open_table(spark, output_dir, "live/defect_alerts")
-    updates = cards.defect_alerts(_raw(spark, input_dir, EVENTS, pace), params)
+    updates = cards.defect_alerts(_raw(alerts, input_dir, EVENTS, pace), params)
     return keep_current(alerts, updates, partial(cards.merge_alerts, alerts), pace)
 
 
@@ -79,8 +78,8 @@ def stream_reconciliation_match(
     matches = open_table(spark, output_dir, "live/capture_matches")
     entries = open_table(spark, output_dir, "live/book_entries")
     sides = matching.both_sides(
-        stg_payment_events(_raw(spark, input_dir, EVENTS, pace)),
-        stg_reconciliations(_raw(spark, input_dir, RECONCILIATIONS, pace)),
+        stg_payment_events(_raw(matches, input_dir, EVENTS, pace)),
+        stg_reconciliations(_raw(matches, input_dir, RECONCILIATIONS, pace)),
     )
     merge = partial(matching.merge_matches, matches, entries, params)
     return keep_current(matches, sides, merge, pace)
@@ -95,7 +94,7 @@ def stream_activity_spells(
 ) -> DataFrame:
     """Track each SMB's unbroken spells of captures, so that churn and comebacks show."""
     spells = open_table(spark, output_dir, "live/activity_spells")
-    events = _raw(spark, input_dir, EVENTS, pace)
+    events = _raw(spells, input_dir, EVENTS, pace)
     return keep_current(spells, events, partial(activity.merge_spells, spells, params), pace)
 
 
@@ -103,10 +102,12 @@ def stream_decline_bursts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Alert on SMBs whose cards are declined many times within an hour."""
+    output_dir = output_folder(spark, output_dir)
     bursts = open_table(spark, output_dir, "live/decline_bursts")
-    updates = cards.decline_bursts(stg_payment_events(_raw(spark, input_dir, EVENTS, pace)))
-    return keep_current(bursts, updates, partial(bursts.upsert, key=cards.BURST), pace)
+    declines = open_table(spark, output_dir, "live/card_declines")
+    updates = cards.card_declines(stg_payment_events(_raw(bursts, input_dir, EVENTS, pace)))
+    return keep_current(bursts, updates, partial(cards.merge_bursts, bursts, declines), pace)
 
 
-def _raw(spark: SparkSession, input_dir: str, table: TableSpec, pace: Pace) -> DataFrame:
-    return read_stream(spark, input_dir, table.name, table.schema, pace)
+def _raw(follower: StoredTable, input_dir: str, table: TableSpec, pace: Pace) -> DataFrame:
+    return read_stream(follower, input_dir, table.name, table.schema, pace)

@@ -7,16 +7,16 @@ invoices again in one ordered pass.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cards import is_type
-from tallyhouse.functions.times import instant, micros_between
+from tallyhouse.functions.times import instant, micros_between, month_of, months_from_to
 from tallyhouse.operators.joins import having_keys, stack
 from tallyhouse.operators.ordering import in_order, running_min
 from tallyhouse.params import DEFAULTS, Params
-from tallyhouse.session import checkpoint
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.session import scratch_table
+from tallyhouse.sources.tables import StoredTable, part_names, placed
 
 CAPTURE = ("event_id", "invoice_id", "captured_at")
 ENTRY = ("reconciled_at", "reconciliation_id", "reconciliation_status")
@@ -61,16 +61,26 @@ def match_captures(sides: DataFrame, params: Params = DEFAULTS) -> DataFrame:
 def merge_matches(
     matches: StoredTable, entries: StoredTable, params: Params, sides: DataFrame, batch: int
 ) -> None:
-    """Store a batch's entries, then match all captures of the invoices that it touches.
+    """Store a batch's entries, then match its captures and the stored ones that they may concern.
 
-    If the job stops between the two, the entries are upserted again, which changes nothing.
+    Only the months within the time limit of the batch's rows are read. If the job stops between
+    the two steps, the entries are upserted again, which changes nothing.
     """
-    sides = checkpoint(sides)
+    sides, limit = scratch_table(sides), timedelta(hours=params.slow_hours)
+    booked, captured = F.col("reconciled_at"), F.col("captured_at")
     new_entries = sides.where(F.isnull("event_id")).select("invoice_id", *ENTRY)
-    entries.upsert(new_entries, ["reconciliation_id"])
+    entries.upsert(placed(new_entries, month_of(booked)), ["reconciliation_id"])
     if matches.exists:
-        touched = sides.select("invoice_id").dropna()
-        stored = stack([matches.read().select(*CAPTURE), entries.read()])
-        new_captures = sides.where(F.isnotnull("event_id"))
-        sides = stack([having_keys(stored, touched, "invoice_id"), new_captures])
-    matches.upsert(match_captures(sides, params), ["event_id"], batch=batch)
+        stored = matches.read(_months_between(new_entries, booked - limit, booked))
+        concerned = having_keys(stored, new_entries, "invoice_id")
+        captures = stack([concerned, sides.dropna(subset="event_id")]).select(*CAPTURE)
+        captures = scratch_table(captures)
+        nearby = entries.read(_months_between(captures, captured, captured + limit))
+        sides = stack([captures, having_keys(nearby, captures, "invoice_id")])
+    matched = placed(match_captures(sides, params), month_of(captured))
+    matches.upsert(matched, ["event_id"], batch=batch)
+
+
+def _months_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
+    months = rows.select(F.explode(months_from_to(month_of(start), month_of(end))).alias("month"))
+    return part_names(placed(months, F.col("month")))

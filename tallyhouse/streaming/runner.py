@@ -3,11 +3,15 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.files import table_folders, table_path
+from tallyhouse.sources.folders import absolute
+from tallyhouse.sources.journal import Journal
+from tallyhouse.sources.tables import StoredTable, open_table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,18 +32,37 @@ CATCH_UP = Pace()
 
 
 def read_stream(
-    spark: SparkSession, input_dir: str, name: str, schema: StructType, pace: Pace = CATCH_UP
+    follower: StoredTable, input_dir: str, name: str, schema: StructType, pace: Pace = CATCH_UP
 ) -> DataFrame:
+    """The files of a table as a stream into ``follower``. It is an error if there is no such table.
+
+    A stored table gains parts only between runs. If a repair or load has rewritten a part that was
+    streamed before, its rows would count twice, so that is refused.
+    """
+    spark = follower.spark
+    folders = sorted(absolute(spark, path) for path in table_folders(spark, input_dir, name))
+    if pace.interval and open_table(spark, input_dir, name).exists:
+        raise ValueError(f"a running stream cannot see new parts of {name}; run it after each load")
+    followed = Journal(spark, f"{follower.path}/follows/{name}")
+    if followed.latest and not set(followed.latest["folders"]) <= set(folders):
+        raise ValueError(f"{name} was moved or rewritten since it was streamed; use a new output")
+    if followed.latest != {"folders": folders}:
+        followed.add({"folders": folders})
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)
         # By default, a file dated a week before the newest one seen would be passed over.
         .option("maxFileAge", "36500d")
-        # A stream's path must be a folder or a pattern. This pattern also admits a single file.
-        .parquet(f"{input_dir}/{{{name}.parquet}}")
+        .parquet(_pattern(folders or [absolute(spark, table_path(input_dir, name))]))
     )
 
 
+def _pattern(paths: list[str]) -> str:
+    """A stream's path must be one folder or a pattern. This admits several, and single files."""
+    parent = commonprefix(paths).rpartition("/")[0] + "/"
+    return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"
+
+
 def keep_current(
     table: StoredTable, stream: DataFrame, merge: Merge, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.sources.files import read_raw
@@ -11,13 +10,13 @@ from tallyhouse.sources.schemas import EVENTS, SMBS
 from tallyhouse.sources.tables import RepeatedKeyError, publish
 from tallyhouse.warehouse import (
     card_fact,
-    card_mart,
     channel_mart,
     extracts,
     invoice_fact,
     retention_mart,
 )
-from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, Warehouse
+from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, MARTS, Warehouse
+from tallyhouse.warehouse.reading_order import in_reading_order
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +92,8 @@ def mart_virtual_card_lifecycle(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the success, speed and value of cards by month, industry and network."""
-    cards = card_mart.computed_once(Warehouse.at(spark, input_dir).cards_with_dims)
-    mart = card_mart.mart_virtual_card_lifecycle(cards)
-    return publish(mart, output_dir, "mart_virtual_card_lifecycle")
+    warehouse = Warehouse.at(spark, input_dir).with_cards_computed()
+    return _publish(warehouse, "mart_virtual_card_lifecycle", output_dir)
 
 
 def mart_channel_unit_economics(
@@ -111,8 +109,7 @@ def mart_reconciliation_exceptions(
 ) -> DataFrame:
     """Publish the queue of reconciliation exceptions and return it, oldest first."""
     warehouse = Warehouse.at(spark, input_dir, params)
-    queue = _publish(warehouse, "mart_reconciliation_exceptions", output_dir)
-    return queue.orderBy(F.desc("hours_since_capture"), "invoice_id")
+    return _publish(warehouse, "mart_reconciliation_exceptions", output_dir)
 
 
 def activated_smbs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -186,4 +183,5 @@ def _expose(spark: SparkSession, input_dir: str, view: str) -> DataFrame:
 
 def _publish(warehouse: Warehouse, model: str, output_dir: str | None) -> DataFrame:
     key = DIMENSIONS_AND_FACTS.get(model, ())
-    return publish(warehouse.relation(model), output_dir, model, unique=key)
+    stored = publish(warehouse.relation(model), output_dir, model, unique=key)
+    return in_reading_order(stored, model) if model in MARTS else stored

@@ -7,6 +7,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.cards import is_type
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import schemas
@@ -53,7 +54,7 @@ class Warehouse:
         self.spark = spark
         self.raw = raw
         self.params = params
-        self._invoice_fact_is_stored = "fct_invoices" in stored
+        self.stored = stored
         for name, rows in stored.items():
             if not isinstance(getattr(Warehouse, name, None), cached_property):
                 raise KeyError(name)
@@ -67,6 +68,13 @@ class Warehouse:
         """The warehouse as it would be with some raw tables replaced."""
         return Warehouse(self.spark, ChainMap(replacements, self.raw), self.params)
 
+    def with_cards_computed(self) -> Warehouse:
+        """The card mart reads the cards three times. This derives them once, and right now."""
+        if self.stored.keys() & {"fct_payment_lifecycle", "cards_with_dims"}:
+            return self
+        cards = card_mart.computed_once(self.cards_with_dims)
+        return Warehouse(self.spark, self.raw, self.params, cards_with_dims=cards, **self.stored)
+
     def expose(self, *names: str) -> None:
         """Make staging views or models available to SQL under their names."""
 
@@ -126,18 +134,27 @@ class Warehouse:
     @cached_property
     def paid_invoices(self) -> DataFrame:
         """The captured invoices."""
-        if self._invoice_fact_is_stored:
+        if "fct_invoices" in self.stored:
             return self.fct_invoices.where("was_captured")
         return invoice_fact.paid_invoices(self.stg_invoices, self.stg_payment_events)
 
     @cached_property
     def booked_invoices(self) -> DataFrame:
         """The captured invoices with what their books say, if anything."""
-        if self._invoice_fact_is_stored:
+        if "fct_invoices" in self.stored:
             return self.paid_invoices
         books = invoice_fact.invoice_reconciliation(self.stg_reconciliations)
         return self.paid_invoices.join(books, "invoice_id", "left")
 
+    @cached_property
+    def settled_invoices(self) -> DataFrame:
+        """The fact's captured rows, right in the columns that captures and chargebacks decide."""
+        if "fct_invoices" in self.stored:
+            return self.paid_invoices
+        events = self.stg_payment_events.where(is_type("captured", "chargeback"))
+        sides = self.stg_invoices, events, self.stg_reconciliations
+        return invoice_fact.fct_invoices(*sides, self.params).where("was_captured")
+
     @cached_property
     def fct_payment_lifecycle(self) -> DataFrame:
         return card_fact.fct_payment_lifecycle(self.stg_payment_events)

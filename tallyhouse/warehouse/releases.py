@@ -1,4 +1,10 @@
-"""Published builds. One journal entry points readers at a folder that holds all eight models."""
+"""Published builds. One journal entry points readers at a folder and says how it was built.
+
+The folder holds all eight models, and the raw tables that they were built from or pointers to them.
+"""
+
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,39 +12,67 @@ from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.sources.files import RawFolder
 from tallyhouse.sources.journal import Journal
 from tallyhouse.sources.tables import open_table
-from tallyhouse.warehouse.models import MODELS, Warehouse
+from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, MODELS, Warehouse
+
+# The settings that dimensions and facts depend on. Marts may depend on any.
+STAR_SETTINGS = {"today", "calendar_start", "calendar_end"}
 
 
 def build_folder(output_dir: str, build_id: str) -> str:
     return f"{output_dir}/builds/{build_id}"
 
 
-def release(spark: SparkSession, output_dir: str, build_id: str) -> None:
+def release(spark: SparkSession, output_dir: str, build_id: str, params: Params) -> None:
     """Make a finished build the one that readers see."""
-    releases = _releases(spark, output_dir)
-    if releases.latest != {"build": build_id}:
-        releases.add({"build": build_id})
+    entry = {"build": build_id, "settings": _as_text(params)}
+    if (releases := Journal(spark, f"{output_dir}/releases")).latest != entry:
+        releases.add(entry)
+
+
+def latest_release(spark: SparkSession, output_dir: str) -> dict[str, Any] | None:
+    return Journal(spark, f"{output_dir}/releases").latest
+
+
+def stored_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: open_table(spark, folder, name).read() for name in MODELS}
 
 
 def published_models(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """The models of the latest published build, by name."""
-    latest = _releases(spark, output_dir).latest
-    if latest is None:
-        raise FileNotFoundError(f"no build has been published in {output_dir}")
-    folder = build_folder(output_dir, latest["build"])
-    return {name: open_table(spark, folder, name).read() for name in MODELS}
+    return stored_models(spark, _published(spark, output_dir)[0])
+
+
+def published_warehouse(
+    spark: SparkSession, output_dir: str, params: Params = DEFAULTS
+) -> Warehouse:
+    """The latest published build with its raw tables, as it would be under these settings.
+
+    If it was built with others, the models that may depend on them are derived again.
+    """
+    folder, settings = _published(spark, output_dir)
+    differing = {name for name, _ in _as_text(params).items() ^ settings.items()}
+    valid = () if differing & STAR_SETTINGS else DIMENSIONS_AND_FACTS if differing else MODELS
+    models = {name: open_table(spark, folder, name).read() for name in valid}
+    return Warehouse(spark, RawFolder(spark, folder), params, **models)
 
 
 def for_reporting(spark: SparkSession, folder: str, params: Params = DEFAULTS) -> Warehouse:
     """The build published in a folder, or else the models as derived from its raw tables."""
-    if _releases(spark, folder).latest is None:
+    if latest_release(spark, folder) is None:
         return Warehouse.at(spark, folder, params)
-    models = published_models(spark, folder)
+    published = published_warehouse(spark, folder, params)
     # A published dimension has each SMB once, and the card mart has the totals that reports use.
-    models["stg_smbs"] = models["dim_smb"]
-    models["card_totals"] = models["mart_virtual_card_lifecycle"]
-    return Warehouse(spark, RawFolder(spark, folder), params, **models)
+    stand_ins = {"stg_smbs": "dim_smb", "card_totals": "mart_virtual_card_lifecycle"}
+    models = published.stored
+    models |= {name: models[model] for name, model in stand_ins.items() if model in models}
+    return Warehouse(spark, published.raw, params, **models)
+
+
+def _published(spark: SparkSession, output_dir: str) -> tuple[str, dict[str, str]]:
+    if (latest := latest_release(spark, output_dir)) is None:
+        raise FileNotFoundError(f"no build has been published in {output_dir}")
+    return build_folder(output_dir, latest["build"]), latest["settings"]
 
 
-def _releases(spark: SparkSession, output_dir: str) -> Journal:
-    return Journal(spark, f"{output_dir}/releases")
+def _as_text(params: Params) -> dict[str, str]:
+    return {name: str(value) for name, value in asdict(params).items()}

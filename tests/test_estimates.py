@@ -62,6 +62,14 @@ def test_later_months_extend_the_stored_payer_summaries(spark, tmp_path, out):
     assert shown(reach) == ["retail 2025-01-01 2 2 2", "retail 2025-02-01 2 2 3"]
 
 
+def test_a_late_invoice_adds_to_its_month_and_a_repeated_one_counts_once(spark, tmp_path, out):
+    for payers in ("abc", "cd"):
+        invoices = [invoice(payer, "2025-01-05", payer_id=payer) for payer in payers]
+        folder = write_tables(tmp_path / payers, {"raw_smbs": [smb()], "raw_invoices": invoices})
+        reach = jobs.approx_payer_reach(spark, folder, out)
+    assert shown(reach) == ["retail 2025-01-01 4 4 4"]
+
+
 def test_the_profile_is_close_to_exact_counts(spark, folder):
     exact = query(
         folder,

@@ -1,13 +1,16 @@
 """Stored models must end equal to a full rebuild, however runs are split or stopped."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from tallyhouse.incremental import jobs
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, SMBS
 from tallyhouse.sources.tables import open_table
 from tests.support.faults import stopped_at
+from tests.support.plans import table_traffic
 from tests.support.results import assert_as_defined, shown
 from tests.support.rows import add_file, delivery, entry, event, invoice, smb, write_tables
 
@@ -120,3 +123,70 @@ def test_only_restated_months_are_rewritten_and_an_emptied_one_goes(spark, tmp_p
     assert shown(report.where("restated"), "issue_month") == ["2025-02-01", "2025-03-01"]
     assert sorted(after) == ["2025-01-01", "2025-02-01", "2025-04-01"]
     assert all(after[month] == before[month] for month in ("2025-01-01", "2025-04-01"))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_day_by_day_in_either_order_equals_one_run(spark, odd_tables, odd_dir, tmp_path, backwards):
+    def of_day(day):
+        return {
+            name: [r for r in rows if "received_at" not in r or r["received_at"].date() == day]
+            for name, rows in odd_tables.items()
+        }
+
+    def check(job, table, rebuilt):
+        out = str(tmp_path / table)
+        for folder in folders:
+            result = job(spark, folder, out)
+        assert_as_defined(result, job.__name__, odd_dir)
+        assert_as_defined(open_table(spark, out, f"current/{table}").read(), rebuilt, odd_dir)
+
+    days = {r["received_at"].date() for t in odd_tables.values() for r in t if "received_at" in r}
+    folders = [write_tables(tmp_path / str(d), of_day(d)) for d in sorted(days, reverse=backwards)]
+    side_by_side(spark, *[partial(check, *maintained) for maintained in MAINTAINED])
+
+
+def test_a_card_leaves_a_month_that_it_entered_in_an_earlier_run(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", {"raw_smbs": [smb()], "raw_invoices": [invoice()]})
+    add_file(folder, EVENTS.inbound_name, [delivery(event("vc_issued", "2025-03-05"), EVENTS)])
+    jobs.restate_card_mart(spark, folder, out)
+    add_file(folder, EVENTS.inbound_name, [delivery(event("vc_issued", "2025-02-05"), EVENTS)])
+
+    with stopped_at("restatement/cards", entry=3, after=True):
+        jobs.restate_card_mart(spark, folder, out)
+    jobs.restate_card_mart(spark, folder, out)
+
+    mart = open_table(spark, out, "current/mart_virtual_card_lifecycle").read()
+    assert shown(mart, "issue_month", "total_vcs") == ["2025-02-01 1"]
+
+
+@pytest.mark.parametrize(("job", "table", "rebuilt"), MAINTAINED[1:4:2], ids=["fact", "mart"])
+def test_a_card_goes_when_its_only_event_loses_its_place(spark, tmp_path, out, job, table, rebuilt):
+    waiting = event("vc_issued", event_id="e", virtual_card_id="A", invoice_id="late")
+    rival = event("vc_issued", "2025-06-01", event_id="e", virtual_card_id="B")
+    sent = [delivery(waiting, EVENTS, "2026-04-03"), delivery(rival, EVENTS, "2026-04-04")]
+    tables = {"raw_smbs": [smb()], "raw_invoices": [invoice()], EVENTS.inbound_name: sent}
+    folder = write_tables(tmp_path / "in", tables)
+    job(spark, folder, out)
+    add_file(folder, INVOICES.inbound_name, [delivery(invoice("late"), INVOICES, "2026-04-05")])
+
+    job(spark, folder, out)
+
+    stored = open_table(spark, out, f"current/{table}").read()
+    assert stored.count() == 1
+    assert_as_defined(stored, rebuilt, folder)
+
+
+def test_a_merge_reads_and_writes_no_more_of_a_fact_with_ten_times_the_history(spark, tmp_path):
+    def traffic(months):
+        sent = [datetime(2025 - back // 12, 12 - back % 12, 1) for back in range(months)]
+        invoices = [invoice(f"{m}-{n}", day) for m, day in enumerate(sent) for n in range(20)]
+        folder = write_tables(tmp_path / str(months), {"raw_invoices": invoices})
+        jobs.merge_fct_invoices(spark, folder, f"{folder}-out")
+        news = delivery(event("captured", invoice_id="0-0"), EVENTS)
+        add_file(folder, EVENTS.inbound_name, [news])
+        with table_traffic(f"{folder}-out/current/fct_invoices") as counted:
+            assert jobs.merge_fct_invoices(spark, folder, f"{folder}-out").count() == 1
+        return counted
+
+    short = traffic(3)
+    assert short == traffic(30) and short["rows_written"] == 20

@@ -4,7 +4,9 @@ import pytest
 
 from tallyhouse.ingest import jobs
 from tallyhouse.ingest.first_load import SchemaMismatchError, read_verified
+from tallyhouse.ingest.ledger import ChangedInputError
 from tallyhouse.ingest.validation import defect
+from tallyhouse.quality.jobs import backfill_churn, repair_fee_scale
 from tallyhouse.sources.files import read_raw
 from tallyhouse.sources.schemas import EVENTS, INVOICES, SMBS
 from tallyhouse.sources.tables import open_table
@@ -69,12 +71,14 @@ def test_first_load_reports_broken_constraints_and_can_be_rerun(spark, tmp_path,
     receipt = jobs.load_raw_tables(spark, folder, out).where("column_name = 'state'")
 
     assert shown(receipt) == ["raw_smbs state 3 2 3"]
-    assert shown(open_table(spark, out, "broken_constraints").read()) == [
-        "raw_invoices invoice_sent_at not_null 1",
-        "raw_invoices smb_id foreign_key 1",
-        "raw_smbs smb_id primary_key 2",
-        "raw_smbs state too_long 1",
+    report = open_table(spark, out, "broken_constraints").read()
+    assert shown(report.where("violations > 0")) == [
+        "raw_invoices invoice_sent_at not_null 3 1 i1",
+        "raw_invoices smb_id foreign_key 2 1 i2",
+        "raw_smbs smb_id primary_key 3 2 s1",
+        "raw_smbs state too_long 1 1 s2",
     ]
+    assert report.count() == 46 and shown(report) == shown(jobs.broken_constraints(spark, folder))
 
 
 def test_stopped_and_repeated_loads_store_each_row_once(spark, odd_dir, odd_tables, out):
@@ -132,3 +136,37 @@ def test_a_delivery_takes_its_place_once_its_parent_has_come(spark, tmp_path, ou
 def test_a_load_will_not_write_into_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="another folder"):
         jobs.load_smbs(spark, str(tmp_path), f"{tmp_path}/")
+
+
+def test_loads_and_repairs_of_one_folder_do_not_undo_each_other(spark, tmp_path, out):
+    def versions():
+        return [open_table(spark, out, table.name).folders for table in (SMBS, INVOICES, EVENTS)]
+
+    captures = [event("captured", interchange_fee=5000)]
+    captures += [event("captured", "2025-09-01", smb_id=None)]
+    tables = {"raw_smbs": [smb()], "raw_invoices": [invoice()], EVENTS.name: captures}
+    folder = write_tables(tmp_path / "in", tables)
+    jobs.load_raw_tables(spark, folder, out)
+    backfill_churn(spark, out, out)
+    repair_fee_scale(spark, out, out)
+    repaired = versions()
+
+    jobs.load_payment_events(spark, folder, out)
+    assert versions() == repaired
+
+    add_file(folder, SMBS.inbound_name, [delivery(smb("s2"), SMBS)])
+    news = delivery(event("captured", interchange_fee=300), EVENTS)
+    add_file(folder, EVENTS.inbound_name, [news])
+    jobs.load_payment_events(spark, folder, out)
+    repair_fee_scale(spark, out, out)
+    jobs.load_payment_events(spark, folder, out)
+    assert shown(read_raw(spark, out, SMBS), "churned_at") == ["2025-04-03 00:00:00", "None"]
+    assert shown(read_raw(spark, out, EVENTS), "interchange_fee") == ["3.0000", "50.0000", "None"]
+
+
+def test_a_raw_table_that_changed_since_the_first_load_is_refused(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", {"raw_invoices": [invoice()]})
+    jobs.load_invoices(spark, folder, out)
+    add_file(folder, INVOICES.name, [invoice("i2")])
+    with pytest.raises(ChangedInputError, match="raw_invoices"):
+        jobs.load_invoices(spark, folder, out)

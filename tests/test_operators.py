@@ -125,14 +125,9 @@ def test_flagging_never_multiplies_rows(spark):
     assert shown(flagged) == ["a True", "a True", "b False", "None False"]
 
 
-@pytest.mark.parametrize(("bits", "most_left"), [(joins.BITMAP_BITS, 205), (256, 3_001)])
-def test_thinning_loses_no_wanted_row_even_when_its_bitmap_is_crowded(
-    spark, monkeypatch, bits, most_left
-):
-    monkeypatch.setattr(joins, "BITMAP_BITS", bits)
+def test_picking_keys_takes_null_for_one_and_never_multiplies_rows(spark):
     keys = [(None,), *[(f"k{n}",) for n in range(3_000)]]
     rows, wanted = frame(spark, "key string", keys), frame(spark, "key string", keys[:200] * 2)
-    assert joins.thinned_to(rows, wanted, "key").count() <= most_left
     assert_same_rows(joins.having_keys(rows, wanted, "key").collect(), keys[:200])
 
 

@@ -1,18 +1,43 @@
-"""The build, the repair cycle and ad-hoc SQL."""
+"""The build, the repair cycle, the daily run, exports and ad-hoc SQL."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import all_jobs
+from tallyhouse.ingest.jobs import load_raw_tables
+from tallyhouse.params import DEFAULTS
 from tallyhouse.plans import jobs
+from tallyhouse.quality import jobs as quality
 from tallyhouse.reports import jobs as reports
-from tallyhouse.sources.schemas import RAW_TABLES
+from tallyhouse.sources.exports import read_export, write_export
+from tallyhouse.sources.schemas import EVENTS, RAW_TABLES, SMBS
 from tallyhouse.warehouse.models import MODELS, STAGING_VIEWS
-from tallyhouse.warehouse.releases import published_models
+from tallyhouse.warehouse.releases import published_models, published_warehouse
 from tests.support.faults import stopped_at
 from tests.support.results import assert_as_defined, shown
-from tests.support.rows import acquisition, add_file, invoice, smb, write_tables
+from tests.support.rows import (
+    acquisition,
+    add_file,
+    delivery,
+    event,
+    frame,
+    invoice,
+    smb,
+    write_tables,
+)
+
+# One card without its issuance, whose fee is 10,000 times too large and whose SMB has gone idle.
+DEFECTIVE = {
+    "raw_smbs": [smb()],
+    "raw_invoices": [invoice()],
+    "raw_payment_events": [
+        event("captured", event_id="fee", interchange_fee=20_000),
+        event("reissued", "2025-09-01", smb_id=None, virtual_card_id="c2"),
+        event("captured", "2025-09-01", smb_id=None, virtual_card_id="c2"),
+    ],
+}
 
 
 def test_a_stopped_build_goes_on_without_rebuilding_finished_models(spark, odd_dir, out):
@@ -78,12 +103,92 @@ def test_every_relation_can_be_queried_by_name(spark, sample_dir):
 
 
 def test_a_stopped_cycle_applies_no_repair_twice(spark, sample_dir, out):
-    with stopped_at("raw_payment_events", entry=2):
+    with stopped_at("raw_payment_events", entry=3):
         jobs.repair_and_rebuild(spark, sample_dir, out)
 
     report = jobs.repair_and_rebuild(spark, sample_dir, out)
 
     assert_as_defined(report, "repair_and_rebuild", sample_dir)
-    assert len(list(Path(out).glob("repairs/*/raw_payment_events/data/base-*"))) == 1
+    assert len(list(Path(out).glob("builds/*/raw_payment_events/data/parts-*"))) == 1
     cards = published_models(spark, out)["fct_payment_lifecycle"]
     assert cards.where("is_orphan_vc AND virtual_card_id IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize("changed", [{"slow_hours": 48}, {"calendar_end": DEFAULTS.as_of}])
+def test_reports_on_a_published_build_follow_their_own_settings(
+    spark, sample_dir, built_dir, changed
+):
+    params = replace(DEFAULTS, **changed)
+    from_raw = shown(reports.exception_counts(spark, sample_dir, params))
+    assert shown(reports.exception_counts(spark, built_dir, params)) == from_raw
+
+
+@pytest.mark.parametrize("route", ["in place", "to one folder", "onwards"])
+def test_repairs_chain_as_separate_jobs_until_the_checks_pass(spark, tmp_path, out, route):
+    def failing(folder):
+        report = quality.data_quality_suite(spark, folder).where("NOT passed")
+        return {"fee_ratio", "card_issuance"}.intersection(shown(report, "check_name"))
+
+    events = [event("captured", interchange_fee=200)]
+    loaded, between = str(tmp_path / "loaded"), str(tmp_path / "between")
+    load_raw_tables(spark, write_tables(tmp_path / "in", DEFECTIVE | {EVENTS.name: events}), loaded)
+    assert failing(loaded) == {"fee_ratio", "card_issuance"}
+
+    first, second = {
+        "in place": [(loaded, loaded), (loaded, loaded)],
+        "to one folder": [(loaded, out), (loaded, out)],
+        "onwards": [(loaded, between), (between, out)],
+    }[route]
+    quality.repair_fee_scale(spark, *first)
+    quality.repair_orphan_cards(spark, *second)
+    assert failing(second[1]) == set()
+
+    jobs.build_warehouse(spark, second[1], out)
+    sql = """SELECT count(*), sum(interchange_fee),
+        (SELECT sum(total_vcs) FROM mart_virtual_card_lifecycle) FROM raw_payment_events"""
+    assert jobs.query_views(spark, loaded, sql, warehouse_dir=out).first() == (2, 2, 1)
+
+
+def test_a_stop_between_steps_applies_no_repair_twice(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", DEFECTIVE)
+    with stopped_at("3-repair_fee_scale/done"):
+        jobs.repair_step_by_step(spark, folder, out)
+    steps = jobs.repair_step_by_step(spark, folder, out)
+    assert shown(steps.drop("job", "failed_checks", "mart_revenue")) == [
+        "1 5 3 0 1 1 20000.0000 None",
+        "2 1 3 1 1 1 20000.0000 None",
+        "3 1 3 1 1 1 200.0000 None",
+        "4 1 4 1 1 0 200.0000 None",
+        "5 0 4 1 1 0 200.0000 1",
+    ]
+
+
+def test_the_daily_run_repairs_afresh_and_does_nothing_without_news(spark, tmp_path, out):
+    def published():
+        raw = published_warehouse(spark, out).raw
+        repaired = raw[EVENTS].where("event_id LIKE 'f%'")
+        return shown(repaired, "event_id", "interchange_fee") + shown(raw[SMBS], "churned_at")
+
+    folder = write_tables(tmp_path / "in", DEFECTIVE)
+    late = [event("vc_issued", "2025-02-01"), event("captured", "2025-08-01")]
+    add_file(folder, EVENTS.inbound_name, [delivery(row, EVENTS) for row in late])
+    with stopped_at("releases", entry=2):
+        jobs.refresh_warehouse(spark, folder, out)
+    assert published() == ["fee 200.0000", "fixevt_000001 None", "2025-04-03 00:00:00"]
+
+    report, files = shown(jobs.refresh_warehouse(spark, folder, out)), set(Path(out).rglob("*"))
+    assert published() == ["fee 200.0000", "None"]
+
+    assert shown(jobs.refresh_warehouse(spark, folder, out)) == report
+    assert set(Path(out).rglob("*")) == files
+
+
+def test_exported_text_reads_back_unchanged_and_outlasts_a_stopped_export(spark, out):
+    texts = [None, "", " a ", '"', '""', 'a,"b"\\', "a\nb", "a\r\nb", "\r", "#", "null", "é😀\t"]
+    rows = frame(spark, "text string, n int", [(text, n) for n, text in enumerate(texts)])
+    write_export(spark, {"names": rows.repartitionByRange(3, "n").sortWithinPartitions("n")}, out)
+    with stopped_at("exports", entry=2):
+        write_export(spark, {"names": rows.limit(1)}, out)
+
+    exported = read_export(spark, out)["names"].orderBy("file", "line")
+    assert [row.text for row in exported.collect()] == texts

@@ -82,7 +82,7 @@ def test_a_fee_is_scaled_once_or_until_it_passes(spark):
 
 
 def test_a_restarted_repair_divides_no_fee_twice(spark, odd_dir, out):
-    with stopped_at(EVENTS.name, after=True):
+    with stopped_at(EVENTS.name, entry=2, after=True):
         jobs.repair_fee_scale(spark, odd_dir, out)
     repaired = jobs.repair_fee_scale(spark, odd_dir, out)
     assert_as_defined(repaired, "repair_fee_scale", odd_dir)

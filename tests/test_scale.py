@@ -1,14 +1,21 @@
 """Plans as they would be on large tables: nothing small enough to broadcast, and a hot key."""
 
 import re
+from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import all_jobs
+from tallyhouse.operators import percentiles
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.build import control_totals
+from tallyhouse.plans.jobs import query_views
 from tallyhouse.quality.jobs import worst_fee_ratios
 from tallyhouse.reports.jobs import exception_worklist, point_in_time_retention
 from tallyhouse.warehouse.models import Warehouse
+from tests.support.plans import stored_plans
 from tests.support.results import physical_plan
 
 
@@ -67,3 +74,42 @@ def test_the_worst_fees_are_filtered_in_the_scan_and_found_without_a_sort(large,
 def test_the_worklist_is_cut_to_length_before_its_shuffle(large, sample_dir):
     plan = physical_plan(exception_worklist(large, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_a_million_clustered_values_are_ranked_in_small_pieces(spark, monkeypatch):
+    def with_ranks(counts, keys, *columns):
+        sizes = counts.groupBy(*keys).agg(F.count("*").alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0])
+        return rank(counts, keys, *columns)
+
+    largest, rank, day = [], percentiles.with_ranks, 86_400_000_000
+    monkeypatch.setattr(percentiles, "with_ranks", with_ranks)
+    counts = spark.range(day, day + 10**6).selectExpr("id", "1 + id % 3 AS count")
+    shares = {"p50": Decimal("0.5"), "p99": Decimal("0.99")}
+    found = percentiles.exact_percentiles(counts, [], "id", "count", shares).first()
+
+    values = np.arange(day, day + 10**6)
+    expected = np.percentile(np.repeat(values - day, 1 + values % 3), [50, 99])
+    assert [float(value - day) for value in found] == pytest.approx(expected, abs=1e-6)
+    assert max(largest) <= 10**5
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("data_quality_suite", 4), ("headline_kpis", 2), ("control_totals", 2), ("card_mart_view", 2)],
+)
+def test_the_event_log_is_scanned_no_more_often_than_needed(large, sample_dir, name, scans):
+    jobs = all_jobs() | {
+        "control_totals": lambda *source: control_totals(Warehouse.at(*source)),
+        "card_mart_view": lambda *source: query_views(*source, "FROM mart_virtual_card_lifecycle"),
+    }
+    with stored_plans(large) as plans:
+        plans.append(physical_plan(jobs[name](large, sample_dir)))
+    assert "".join(plans).count("raw_payment_events.parquet") == scans
+
+
+def test_only_the_events_of_orphan_cards_are_sorted(large, sample_dir):
+    with stored_plans(large) as plans:
+        all_jobs()["repair_orphan_cards"](large, sample_dir)
+    sorting = [plan for plan in plans if "SortAggregate" in plan]
+    assert sorting and all("LeftSemi" in plan for plan in sorting)

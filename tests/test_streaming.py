@@ -7,13 +7,16 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.ingest.jobs import load_payment_events, load_raw_tables
+from tallyhouse.quality.jobs import repair_fee_scale
 from tallyhouse.sources.schemas import EVENTS
 from tallyhouse.sources.tables import open_table
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.runner import Pace
 from tests.support.faults import stopped_at
+from tests.support.plans import table_traffic
 from tests.support.results import assert_as_defined, shown
-from tests.support.rows import add_file, delivery, event, write_tables
+from tests.support.rows import add_file, delivery, event, invoice, write_tables
 
 STREAMED = ("raw_payment_events", "raw_reconciliations", "inbound_payment_events")
 ONE_FILE = Pace(files_per_batch=1)
@@ -109,3 +112,41 @@ def test_with_an_interval_the_table_follows_new_files_until_stopped(spark, tmp_p
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "raw_payment_events.parquet").mkdir()
     assert jobs.stream_card_lifecycle(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stream_without_its_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_payment_events"):
+        jobs.stream_defect_alerts(spark, str(tmp_path / "nowhere"))
+
+
+def test_a_stream_follows_the_loads_of_a_stored_table_but_not_a_rewrite(spark, tmp_path, out):
+    tables = {
+        "raw_invoices": [invoice()],
+        EVENTS.name: [event("vc_issued")],
+        EVENTS.inbound_name: [delivery(event("captured"), EVENTS)],
+    }
+    folder, stored = write_tables(tmp_path / "in", tables), str(tmp_path / "stored")
+    for load, expected in [(load_raw_tables, "in_flight 1"), (load_payment_events, "captured 2")]:
+        load(spark, folder, stored)
+        cards = jobs.stream_card_lifecycle(spark, stored, out)
+        assert shown(cards, "final_status", "event_count") == [expected]
+
+    repair_fee_scale(spark, stored, stored)
+    with pytest.raises(ValueError, match="rewritten"):
+        jobs.stream_card_lifecycle(spark, stored, out)
+
+
+def test_the_sixtieth_batch_costs_no_more_than_the_sixth(spark, tmp_path, out):
+    def traffic(batches):
+        for batch in batches:
+            day = f"{2020 + batch // 24}-{batch // 2 % 12 + 1:02d}-0{batch % 2 + 1}"
+            add_file(folder, EVENTS.name, [event("captured", f"{day} 0{h}:00") for h in range(10)])
+        with table_traffic(f"{out}/live/hourly_volume") as counted:
+            result = jobs.stream_hourly_volume(spark, folder, out, ONE_FILE)
+        # The job ends by returning the whole table.
+        counted["files_read"] -= len(result.inputFiles())
+        return counted
+
+    folder = str(tmp_path / "in")
+    _, sixth, _, sixtieth = map(traffic, [range(5), [5], range(6, 59), [59]])
+    assert sixth == sixtieth == {"files_read": 1, "rows_written": 20}

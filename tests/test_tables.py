@@ -3,11 +3,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import tables
+from tallyhouse.operators.joins import stack
 from tallyhouse.sources.journal import ConcurrentWriteError, Journal
-from tallyhouse.sources.tables import REMOVED, RepeatedKeyError, StoredTable
+from tallyhouse.sources.tables import RepeatedKeyError, StoredTable, placed, removals
 from tests.support.faults import stopped_at
-from tests.support.results import shown
+from tests.support.results import physical_plan, shown
 from tests.support.rows import frame
 
 
@@ -51,31 +51,38 @@ def test_a_part_put_twice_is_there_once_and_an_empty_one_adds_nothing(spark, row
 
 
 def test_dates_are_replaced_one_by_one(spark, out):
-    schema, table = "day date, v int", StoredTable(spark, out)
-    table.put_by_date(frame(spark, schema, [(date(2025, m, 1), m) for m in (1, 2, 3)]), "day")
+    def months(*values):
+        dated = frame(spark, "day date, v int", [(date(2025, m, 1), v) for m, v in values])
+        return placed(dated, F.col("day")).drop("day")
+
+    table = StoredTable(spark, out)
+    table.put_parts(months((1, 1), (2, 2), (3, 3)))
     january = table.parts["2025-01-01"]
 
-    table.put_by_date(frame(spark, schema, [(date(2025, 2, 1), 9)]), "day", drop=[date(2025, 3, 1)])
+    table.put_parts(months((2, 9)), drop=["2025-03-01"])
 
     assert shown(table.read()) == ["1", "9"]
     assert table.parts["2025-01-01"] == january
 
 
-def test_upserts_and_deletes_outlast_folding_and_compaction(spark, rows, out, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
-    table = StoredTable(spark, out)
-    table.replace(rows(("kept", 0), ("gone", 0), ("back", 0), (None, 0)))
-    table.upsert(rows(("gone", 0), ("back", 0)).withColumn(REMOVED, F.lit(True)), ["key"])
-    for version in (1, 2, 3):
-        table.upsert(rows((None, version), ("new", version)), ["key"], step=version)
-    table.upsert(rows(("back", 0)), ["key"])
+def test_upserts_move_and_delete_keys_and_leave_other_parts_alone(spark, rows, out):
+    def in_part(name, *pairs):
+        return placed(rows(*pairs), F.lit(name))
 
-    expected = ["back 0", "kept 0", "new 3", "None 3"]
+    table = StoredTable(spark, out)
+    first = in_part("a", ("kept", 0), ("gone", 0), ("moved", 0), (None, 0))
+    table.replace(stack([first, in_part(None, ("apart", 0))]))
+    leaving = removals(rows(("gone", 0), ("moved", 0)), ["key"], F.lit(["a", "never"]))
+    table.upsert(stack([in_part("b", ("moved", 0)), leaving]), ["key"])
+    for version in (1, 2):
+        table.upsert(in_part("a", (None, version), ("new", version)), ["key"], step=version)
+
+    expected = ["apart 0", "kept 0", "moved 0", "new 2", "None 2"]
     assert shown(StoredTable(spark, out).read()) == expected
+    assert shown(table.read(["b"])) == ["moved 0"]
     assert shown(table.net_changes(["key"]), "key") == ["gone", "new", "None"]
-    assert len(table.folders) <= 3
-    table.compact()
-    assert (shown(table.read()), len(table.folders), table.notes) == (expected, 1, {"step": 3})
+    assert (table.changed_parts(), table.notes) == (["a", "b"], {"step": 2})
+    assert "Exchange" not in physical_plan(table.read())
 
 
 def test_reading_a_table_that_was_never_published_says_so(spark, out):
