@@ -161,7 +161,8 @@ def _with_tags(text: Column, spans: Column) -> Column:
 
         def up_to_tag(span: Column, i: Column) -> Column:
             tag = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(span["start"] >= reach[i], F.concat(between(reach[i], span["start"]), tag))
+            tagged = F.concat(between(reach[i], span["start"]), tag)
+            return F.when(span["start"] >= reach[i], tagged)
 
         rest = between(F.element_at(reach, -1), F.length(text))
         return F.concat_ws("", F.transform(ordered, up_to_tag), rest)

@@ -201,10 +201,11 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{16,}+",
-        _has_form(r"^(?:[0-9a-f]{32,}+\z|(?=.*[0-9])(?=.*[a-z])(?=.+[A-Z]).{24})"),
+        r"(?<![\w-])(?=[A-Z]{16}|[A-Za-z_-]*+[0-9])[\w-]{16,}+",
+        _has_form(r"^(?=.*[0-9])(?=.*[a-z])(?:[0-9a-f]{32,}+\z|(?=.+[A-Z]).{24})"),
         _SECRET_CUES,
         telltale=r"^(?:A[KS]IA[A-Z0-9]{16}\z|AIza|gh[ops]_|glpat-|[ps]k_live_|sk-|xox[abp]-)",
+        needs="[0-9A-Z](?:(?<=[0-9])|[A-Z]{15})",
     ),
     Kind(
         "password",
