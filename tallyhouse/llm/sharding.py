@@ -5,6 +5,7 @@ depends only on the record's key and on the shard's number and weight. So a new
 only into itself, a removed one gives up only its own, and shares follow the weights.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,14 +44,15 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     Rows with the same key, or with none, share a shard and take adjacent slots in no set order.
     Other columns are carried whatever they hold, and an empty table stays empty.
     """
-    slices = -(-SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession) // len(weights))
+    shard = rendezvous_shard(F.col(key), weights)
+    slices = math.ceil(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / len(weights))
     place = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 1)
     placed = packed(
         rows,
         F.col(key).alias("key"),
         place.alias("place"),
         F.floor(place / 2.0**63 * slices).alias("slice"),
-        once(rendezvous_shard(F.col(key), weights), "shard"),
+        once(shard, "shard"),
     )
     earlier = Window.partitionBy("shard").orderBy("slice")
     # One row for each shard and slice: the settings bound them, not the data.
