@@ -48,7 +48,7 @@ def encode_documents(
 
     No special token is added, and one that a text spells out gets its id. Chunks have about
     ``chunk_bytes``, which changes the work but never the ids. While the texts with a shared chunk
-    are no more than ``broadcast_keys``, only they are shuffled; beyond that all are, once.
+    are no more than ``broadcast_keys``, only they are shuffled; beyond that all are.
 
     A null or empty text has no ids, and texts of any length are encoded whole. Bytes that are not
     UTF-8 become U+FFFD. Repeated rows and null ids pass through. Other columns are ignored, and an

@@ -45,7 +45,7 @@ class Level:
 
 
 def weigh(nodes: np.ndarray, counts: np.ndarray, log_children: np.ndarray | None = None) -> Level:
-    """Merge the entries of each node: counts of zeros and ones, and children unless it is a leaf."""
+    """Merge each node's entries: counts of zeros and ones, and children unless it is a leaf."""
     nodes, place = np.unique(nodes, return_inverse=True)
     counts = np.stack([np.bincount(place, row, len(nodes)) for row in counts])
     log_gamma = np.vectorize(math.lgamma, otypes=[float])

@@ -85,7 +85,7 @@ def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def raked_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which documents make up half the tokens, with flatter shares of source, language and topic."""
+    """A sample of half the tokens, with flatter shares of source, language and topic."""
     return raking.mixture_plan(read_table(spark, input_dir, "documents"))
 
 

@@ -52,7 +52,7 @@ class Mixture:
 
 
 def mixture_plan(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """One row per input row: its cell, ``n_tokens``, its ``probability`` and whether it is ``kept``.
+    """One row per input row: its cell, ``n_tokens``, ``probability`` and whether it is ``kept``.
 
     No document is repeated, so a value with too few tokens for its target is kept whole and the
     sample is that much smaller. The draw depends only on the seed, the id and the text; repeated

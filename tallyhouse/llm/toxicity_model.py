@@ -8,7 +8,7 @@ window. Labels are given for whole texts, so training alternates between finding
 window and learning from those.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -79,16 +79,17 @@ class ToxicityModel:
     words: Embedding
     grams: Embedding
     weights: Weights
+    length_penalty: float = 0.5
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Each text's chance of being toxic.
 
-        More windows are more chances of a false alarm, so the worst one's odds are divided by the
-        square root of their number.
+        More windows are more chances of a false alarm, so the worst one's odds are divided by their
+        number to the power ``length_penalty``.
         """
         inputs = Inputs(texts)
         worst = np.maximum.reduceat(self.window_logits(inputs), inputs.first_window[:-1])
-        return sigmoid(worst - np.log(np.diff(inputs.first_window)) / 2)
+        return sigmoid(worst - self.length_penalty * np.log(np.diff(inputs.first_window)))
 
     def vectors(self, inputs: Inputs) -> np.ndarray:
         words = np.append(self.words.keys.get_indexer(inputs.word_keys), -1)
@@ -113,7 +114,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     if labels.all() or not labels.any():
         weights["output"][:] = 0
         weights["output_bias"][:] = np.log((labels.sum() + 0.5) / ((~labels).sum() + 1))
-        return model
+        return replace(model, length_penalty=0)
 
     optimiser = Adam(NETWORK_RATE)
     word_rows = np.append(model.words.keys.get_indexer(inputs.word_keys), -1)

@@ -27,7 +27,7 @@ _BACK_TO_WORD_END = re.compile(f"[^{_BLANK}]*+[{_BLANK}]*+")
 
 
 class Vocabulary:
-    """Built from the content of a ``tokenizers`` file; other kinds than byte-level BPE are refused."""
+    """Built from the content of a ``tokenizers`` file, which must be byte-level BPE."""
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)

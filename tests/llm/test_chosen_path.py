@@ -22,11 +22,13 @@ from tests.support.results import assert_same_rows
 def brute_force(rows, width, percent):
     def shingles(text):
         words = lowered_words(text)
-        return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[i : i + width]) for i in starts}
 
     sets, groups = [shingles(row[1]) for row in rows], [{i} for i in range(len(rows))]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and j not in groups[i] and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b)):
+        shared = len(a & b)
+        if a and 100 * shared >= percent * (len(a) + len(b) - shared):
             for member in (merged := groups[i] | groups[j]):
                 groups[member] = merged
     for row, each, group in zip(rows, sets, groups):
@@ -74,13 +76,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_signatures_agree_as_often_as_the_sets_overlap():
     texts = [edited(prose(n, 300), k, 8 * k).encode() for n in range(300) for k in (0, 1)]
     sets = shingle_sets(texts, 3)
-    exact = [len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in zip(sets[::2], sets[1::2])]
+    pairs = zip(sets[::2], sets[1::2])
+    exact = [len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in pairs]
     errors = (signatures(sets)[::2] == signatures(sets)[1::2]).mean(axis=1) - exact
     assert abs(errors.mean()) < 0.006 and errors.std() < 0.036
 
 
 def test_blocks_bring_each_open_pair_together_once_and_settled_ones_never(spark):
-    members = spark.range(60).selectExpr("0 AS group", "id AS vertex", "1 weight", "id > 19 settled")
+    members = spark.range(60).selectExpr("0 group", "id vertex", "1 weight", "id > 19 settled")
     met = [
         tuple(sorted((a.vertex, b.vertex)))
         for a, b in combinations(meetings(members, 8).collect(), 2)

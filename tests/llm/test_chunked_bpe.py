@@ -19,7 +19,8 @@ from tallyhouse.llm.vocabulary import Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support.results import assert_same_rows
 
-PIECES = [*" \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}.'!7é你😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}.'!7é你😀"]
+PIECES += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
