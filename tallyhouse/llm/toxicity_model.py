@@ -24,7 +24,7 @@ EMBEDDING_SIZE, HIDDEN_SIZE = 8, 12
 GRAM_BYTES, STEM_BYTES = 4, 8
 
 ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_STEP = 3, 60, 96
-NETWORK_RATE, EMBEDDING_RATE, WORD_DROPOUT = 0.02, 0.5, 0.3
+NETWORK_RATE, RATE_DECAY, EMBEDDING_RATE, WORD_DROPOUT = 0.02, 0.4, 0.15, 0.3
 WINDOWS_PER_PASS = 1024
 
 _BLANKING = bytes(byte if ALPHANUMERIC[byte] else ord("\n") for byte in range(256))
@@ -63,10 +63,20 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Embedding:
-    """A vector for each known key. The last row, which stays zero, is for all others."""
+    """A vector for each known key. The last row, which stays zero, is for all others.
+
+    A training text's own label has gone into the starting vectors of its keys. ``own_part`` says by
+    how much, for either label, so that training can see each text as if it were a new one.
+    """
 
     keys: pd.Index
     table: np.ndarray
+    own_part: np.ndarray
+
+    def as_if_new(self, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        vectors = self.table[rows]
+        vectors[:, 0] -= self.own_part[labels, rows]
+        return vectors
 
     def descend(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         np.subtract.at(self.table, rows[rows >= 0], EMBEDDING_RATE * slopes[rows >= 0])
@@ -121,12 +131,14 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     gram_rows = model.grams.keys.get_indexer(inputs.gram_keys)
 
     def learn_from(chosen: np.ndarray, is_toxic: np.ndarray) -> None:
-        windows, used = _renumbered(chosen)
+        windows, used = _renumbered(2 * chosen + is_toxic[:, None])
+        used, label = np.divmod(used, 2)
         owner, grams = inputs.grams_of(used)
         # Hiding some words' own embeddings makes the characters carry their share.
         words = np.where(random.random(len(used)) < WORD_DROPOUT, -1, word_rows[used])
-        by_chars = sum_rows(model.grams.table[gram_rows[grams]], owner, len(used))
-        run = Pass(weights, np.hstack([model.words.table[words], by_chars]), windows, True)
+        by_chars = sum_rows(model.grams.as_if_new(gram_rows[grams], label[owner]), owner, len(used))
+        vectors = np.hstack([model.words.as_if_new(words, label), by_chars])
+        run = Pass(weights, vectors, windows, keep_gates=True)
         gradient, d_vectors = run.backward((sigmoid(run.logits) - is_toxic) / len(windows))
         optimiser.step(weights, gradient)
         model.words.descend(words, d_vectors[:, :EMBEDDING_SIZE])
@@ -136,6 +148,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     logits = model.vectors(inputs).sum(axis=1)[inputs.windows].max(axis=1)
     for number in range(ROUNDS):
         worst = inputs.worst_windows(model.window_logits(inputs) if number else logits)
+        optimiser.rate = NETWORK_RATE * RATE_DECAY**number
         pools = worst[labels], worst[~labels], any_clean
         for _ in range(STEPS_PER_ROUND):
             drawn = np.concatenate([random.choice(pool, WINDOWS_PER_STEP // 3) for pool in pools])
@@ -183,10 +196,15 @@ def _initial_embedding(keys: np.ndarray, holders: np.ndarray) -> Embedding:
     The hint is a lower confidence bound of the log-count ratio between toxic and clean texts (Wang
     and Manning, 2012). It points training to the few words of a long text that earned its label.
     """
-    is_known = holders.sum(axis=0) >= 2
-    clean, toxic = holders[:, is_known] + 0.5
-    all_clean, all_toxic = holders.sum(axis=1) + 1
-    hint = np.log(toxic / all_toxic * all_clean / clean) - 2 * np.sqrt(1 / toxic + 1 / clean)
-    table = np.zeros((len(hint) + 1, EMBEDDING_SIZE), np.float32)
-    table[:-1, 0] = np.maximum(hint, 0)
-    return Embedding(pd.Index(keys[is_known]), table)
+
+    def hint(counts: np.ndarray) -> np.ndarray:
+        clean, toxic = np.maximum(counts, 0) + 0.5
+        ratio = np.log(toxic / all_toxic * all_clean / clean)
+        return np.append(np.maximum(ratio - 2 * np.sqrt(1 / toxic + 1 / clean), 0), 0)
+
+    is_known, (all_clean, all_toxic) = holders.sum(axis=0) >= 2, holders.sum(axis=1) + 1
+    known = holders[:, is_known]
+    table = np.zeros((is_known.sum() + 1, EMBEDDING_SIZE), np.float32)
+    table[:, 0] = hint(known)
+    own_part = np.float32([hint(known) - hint(known - one[:, None]) for one in np.eye(2)])
+    return Embedding(pd.Index(keys[is_known]), table, own_part)
