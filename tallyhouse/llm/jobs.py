@@ -103,7 +103,8 @@ def rendezvous_shards(spark: SparkSession, input_dir: str, shards: int = 40) ->
         F.lit("key").alias("law"),
     )
     grown = sharding.rendezvous_shard(F.col("doc_id"), [1.0] * (shards + 1))
-    return sharding.assign_shards(records, [1.0] * shards).withColumn("grown_shard", grown)
+    assigned = sharding.assign_shards(records, [1.0] * shards)
+    return assigned.withColumn("grown_shard", grown)
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:

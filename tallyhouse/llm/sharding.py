@@ -34,19 +34,21 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, weights: Sequence[float], key: str = "doc_id", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Add, or replace, each row's ``shard`` and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of the key, which shuffles the records the same way in every run. No shard
-    is sorted in one task: its hash range is cut into slices, and a first pass over the key column
-    counts the rows before each.
+    Slots follow a hash of the key and of ``spread_by``, which shuffles the records the same way in
+    every run. No shard is sorted in one task: its hash range is cut into slices, and a first pass
+    over those columns counts the rows before each. Spread a hot key by further columns.
 
-    Rows with the same key, or with none, share a shard and take adjacent slots in no set order.
-    Other columns are carried whatever they hold, and an empty table stays empty.
+    Rows with the same key, or with none, share a shard; repeated rows take adjacent slots. Other
+    columns are carried whatever they hold, and an empty table stays empty.
     """
     shard = rendezvous_shard(F.col(key), weights)
     slices = math.ceil(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / len(weights))
-    place = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 1)
+    place = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string"), *spread_by), 1)
     placed = packed(
         rows,
         F.col(key).alias("key"),

@@ -56,6 +56,15 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
     assert_same_rows(assigned.drop("shard", "slot").collect(), docs.collect())
 
 
+def test_a_hot_key_stays_in_one_shard_but_is_numbered_in_many_slices(ids):
+    rows = ids.selectExpr("doc_id", "if(doc_id % 3 = 0, 0, doc_id) AS site")
+    assigned = assign_shards(rows, [1, 1], "site", spread_by=["doc_id"]).collect()
+    hot = [row for row in assigned if row.site == 0]
+    assert_gapless(assigned)
+    assert len({row.shard for row in hot}) == 1
+    assert max(row.slot for row in hot) - min(row.slot for row in hot) > 1.5 * len(hot)
+
+
 def test_written_shards_read_back(spark, ids, out):
     write_shards(ids, out, [1, 1])
     stored = spark.read.parquet(out).select("doc_id", "shard", "slot")
