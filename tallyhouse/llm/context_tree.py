@@ -2,103 +2,93 @@
 
 A byte is coded as eight binary decisions. Each of the 255 possible decisions has its own tree of
 the preceding bytes, nearest first. A node's Krichevsky-Trofimov estimate is mixed half and half
-with the product of its children, which averages over every pruning of the tree. The estimates
-depend only on counts, not on order, so the trees can be built from an aggregation.
+with the product of its children, which averages over every pruning of the tree.
+
+The estimates depend only on counts, not on order. So the trees are weighed from the leaves up by
+one aggregation for each depth, and predictions are mixed from the roots down by one join for each.
+A node has at most 256 children, so no key is hot, however large or uneven the corpus is.
 
 A gram is a byte with its context as one integer: the byte highest, the oldest context byte lowest.
 A node is a decision with a context, laid out likewise, so that its parent is ``node >> 8``.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, map_whole_groups, share
+from tallyhouse.session import scratch_table
 
-# Subtrees below the two nearest bytes are weighed by executors. Above them are 255 * 257 nodes.
-SPLIT_DEPTH = 2
 MAX_DEPTH = 6
 
 
-@dataclass(frozen=True)
-class Level:
-    """The nodes of one depth. ``own_share`` is the posterior weight of ending the tree at each."""
-
-    nodes: np.ndarray
-    counts: np.ndarray
-    log_weighted: np.ndarray
-    own_share: np.ndarray
-
-    def parents(self) -> "Level":
-        return weigh(self.nodes >> 8, self.counts, self.log_weighted)
-
-    def predict(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray) -> np.ndarray:
-        """The chance of each bit at its node, given the chance that the deeper levels give it."""
-        at = np.searchsorted(self.nodes, nodes)
-        estimate = (self.counts[bits, at] + 0.5) / (self.counts[:, at].sum(axis=0) + 1)
-        return deeper + self.own_share[at] * (estimate - deeper)
-
-
-def weigh(nodes: np.ndarray, counts: np.ndarray, log_children: np.ndarray | None = None) -> Level:
-    """Merge each node's entries: counts of zeros and ones, and children unless it is a leaf."""
-    nodes, place = np.unique(nodes, return_inverse=True)
-    counts = np.stack([np.bincount(place, row, len(nodes)) for row in counts])
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    log_own = log_gamma(counts + 0.5).sum(0) - log_gamma(counts.sum(0) + 1) - math.log(math.pi)
-    if log_children is None:
-        return Level(nodes, counts, log_own, np.ones(len(nodes)))
-    log_both = np.logaddexp(log_own, np.bincount(place, log_children, len(nodes)))
-    return Level(nodes, counts, log_both - math.log(2), np.exp(log_own - log_both))
-
-
 def gram_log_chances(grams: DataFrame, depth: int) -> DataFrame:
     """Add to each gram ``key`` the ``log10`` of the chance of its byte after its context.
 
-    ``learned`` is the gram's count in the training texts, and 0 if it only has to be scored. One
-    task holds one subtree at a time: at most 256 ** (depth - 1) grams, however large the corpus.
+    ``learned`` is the gram's count in the training texts, and 0 if it only has to be scored.
+    """
+    marked_byte = f"(256 | shiftright(key, {8 * depth}))"
+    decisions = grams.withColumn("later_bits", F.expr("explode(sequence(0, 7))")).selectExpr(
+        "key",
+        "learned",
+        f"shiftright({marked_byte}, later_bits) & 1 AS bit",
+        f"shiftleft(shiftright({marked_byte}, later_bits + 1), {8 * depth}) | key % {256**depth}"
+        " AS node",
+    )
+    leaves = decisions.groupBy("node").agg(
+        F.expr("sum(learned * (1 - bit)) AS zeros"), F.expr("sum(learned * bit) AS ones")
+    )
+    levels = [scratch_table(leaves).withColumns({"weighted": _log_estimate(), "share": F.lit(1.0)})]
+    for _ in range(depth):
+        levels.append(scratch_table(_parents(levels[-1])))
+
+    chance = F.when(F.col("bit") == 1, F.col("of_one")).otherwise(F.col("of_zero"))
+    priced = decisions.join(_predictions(levels[::-1]), "node").groupBy("key")
+    return grams.join(priced.agg(F.sum(F.log10(chance)).alias("log10")), "key")
+
+
+def _parents(level: DataFrame) -> DataFrame:
+    """The nodes one level up, with their log ``weighted`` probability.
+
+    ``share`` is the posterior weight of ending the tree at a node rather than asking its children.
     """
-    nearest = F.shiftright("key", 8 * (depth - SPLIT_DEPTH)).bitwiseAND(256**SPLIT_DEPTH - 1)
-    subtrees = grams.withColumn("subtree", nearest)
-
-    def summarise(batch: pa.RecordBatch) -> Columns:
-        tops = [levels[-1] for _, _, levels in _decisions(batch, depth)]
-        parts = [(top.nodes >> 8, *top.counts, top.log_weighted) for top in tops]
-        return [np.concatenate(column) for column in zip(*parts)]
-
-    schema = "node long, zeros double, ones double, log_children double"
-    summed = map_whole_groups(subtrees, "subtree", summarise, schema).groupBy("node")
-    table = summed.sum("zeros", "ones", "log_children").toArrow()
-    nodes, zeros, ones, log_children = (column.to_numpy() for column in table.columns)
-    below_roots = weigh(nodes, np.stack([zeros, ones]), log_children)
-    crown = share(grams.sparkSession, [below_roots, below_roots.parents()])
-
-    def price(batch: pa.RecordBatch) -> Columns:
-        log10 = np.zeros(batch.num_rows)
-        for leaves, bits, levels in _decisions(batch, depth):
-            chance = np.zeros(batch.num_rows)
-            for height, level in enumerate(levels + crown.value):
-                chance = level.predict(leaves >> 8 * height, bits, chance)
-            log10 += np.log10(chance)
-        return *batch.drop_columns("subtree").columns, log10
-
-    return map_whole_groups(subtrees, "subtree", price, f"{grams.schema.toDDL()}, log10 double")
-
-
-def _decisions(
-    batch: pa.RecordBatch, depth: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level]]]:
-    """For each of a byte's bits: every gram's leaf and bit, and the subtrees from the leaves up."""
-    grams, learned = batch["key"].to_numpy(), batch["learned"].to_numpy()
-    marked_bytes, contexts = 256 | grams >> 8 * depth, grams & 256**depth - 1
-    for still_to_come in range(7, -1, -1):
-        bits = marked_bytes >> still_to_come & 1
-        leaves = (marked_bytes >> still_to_come + 1) << 8 * depth | contexts
-        levels = [weigh(leaves, np.stack([learned * (1 - bits), learned * bits]))]
-        for _ in range(depth - SPLIT_DEPTH):
-            levels.append(levels[-1].parents())
-        yield leaves, bits, levels
+    summed = level.groupBy(F.shiftright("node", 8).alias("node")).agg(
+        *[F.sum(name).alias(name) for name in ("zeros", "ones", "weighted")]
+    )
+    own, children = F.col("own"), F.col("weighted")
+    both = F.greatest(own, children) + F.log1p(F.exp(-F.abs(own - children)))
+    mixed = {"weighted": both - math.log(2), "share": F.exp(own - both)}
+    return summed.withColumn("own", _log_estimate()).withColumns(mixed).drop("own")
+
+
+def _predictions(levels: list[DataFrame]) -> DataFrame:
+    """Each leaf's chance ``of_zero`` and ``of_one``. A node leaves the ``rest`` to deeper ones."""
+
+    def mixed_in(nodes: DataFrame) -> DataFrame:
+        return nodes.selectExpr(
+            "node",
+            "of_zero + rest * share * (zeros + 0.5D) / (zeros + ones + 1) AS of_zero",
+            "of_one + rest * share * (ones + 0.5D) / (zeros + ones + 1) AS of_one",
+            "rest * (1 - share) AS rest",
+        )
+
+    above = mixed_in(levels[0].selectExpr("*", "0D AS of_zero", "0D AS of_one", "1D AS rest"))
+    for level in levels[1:]:
+        parents = above.withColumnRenamed("node", "parent")
+        above = mixed_in(level.join(parents, F.shiftright("node", 8) == F.col("parent")))
+    return above
+
+
+def _log_estimate() -> Column:
+    """The log of the Krichevsky-Trofimov probability of a node's ``zeros`` and ``ones``."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    orderings = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
+    return orderings - math.log(math.pi)
+
+
+def _log_gamma(x: Column) -> Column:
+    """For positive multiples of a half: a table below 64, and from there Stirling's series."""
+    table = ", ".join(f"{math.lgamma(halves / 2)}D" for halves in range(1, 128))
+    small = F.expr(f"array({table})")
+    series = (x - 0.5) * F.log(x) - x + math.log(math.tau) / 2 + (1 - 1 / (30 * x * x)) / (12 * x)
+    return F.when(x < 64, F.element_at(small, (2 * x).cast("int"))).otherwise(series)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_batches, map_partitions, share
-from tallyhouse.llm.context_tree import MAX_DEPTH, SPLIT_DEPTH, gram_log_chances
+from tallyhouse.llm.context_tree import MAX_DEPTH, gram_log_chances
 from tallyhouse.llm.corpus import is_held_out
 from tallyhouse.llm.texts import Texts, as_bytes, list_column, offsets
 from tallyhouse.session import scratch_table
@@ -40,8 +40,8 @@ def score_documents(
     row is learned from and scored each time, and a null id is not held out. Without training texts
     a byte costs 8 bits. Other columns are ignored, and an empty table gives no rows.
     """
-    if not SPLIT_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {SPLIT_DEPTH} to {MAX_DEPTH}")
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
     texts = docs.select(
         F.col("doc_id").cast("long"), is_held_out(hold_out_one_in).alias("held_out"), "text"
     )
