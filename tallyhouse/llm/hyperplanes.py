@@ -71,13 +71,12 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: Hashing = Hashing())
     distinct = scratch_table(copies.withColumn("vertex", F.monotonically_increasing_id()))
     points = scratch_table(_with_buckets(distinct, hashing))
 
-    members = points.select("vertex", F.posexplode("buckets").alias("table", "group"))
-    cliques = scratch_table(_cliques(members, points, hashing))
+    cliques = scratch_table(_cliques(points, hashing))
     sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
     within_cliques = lookup(cliques, sizes, "clique").selectExpr(
         "vertex AS a", "clique AS b", "size - copies AS links"
     )
-    found = scratch_table(_compare(members, points, cliques, hashing).union(within_cliques))
+    found = scratch_table(_compare(points, cliques, hashing).union(within_cliques))
     components = connected_components(found.select("a", "b").where("a != b").distinct())
 
     links = found.groupBy(F.col("a").alias("vertex")).agg(F.sum("links").alias("links"))
@@ -110,8 +109,9 @@ def _with_buckets(distinct: DataFrame, hashing: Hashing) -> DataFrame:
     return map_batches(distinct, hash_signs, f"{distinct.schema.toDDL()}, buckets array<long>")
 
 
-def _cliques(members: DataFrame, points: DataFrame, hashing: Hashing) -> DataFrame:
+def _cliques(points: DataFrame, hashing: Hashing) -> DataFrame:
     """The vertices near the pivot of a crowded bucket, each with one such pivot as ``clique``."""
+    members = points.select("vertex", F.explode("buckets").alias("group"))
     pivots = (
         members.groupBy("group")
         .agg(F.count("*").alias("n"), F.min_by("vertex", F.xxhash64("vertex")).alias("pivot"))
@@ -129,9 +129,7 @@ def _cliques(members: DataFrame, points: DataFrame, hashing: Hashing) -> DataFra
     )
 
 
-def _compare(
-    members: DataFrame, points: DataFrame, cliques: DataFrame, hashing: Hashing
-) -> DataFrame:
+def _compare(points: DataFrame, cliques: DataFrame, hashing: Hashing) -> DataFrame:
     """Per meeting: each vertex ``a`` with new ``links`` beyond its clique, which lead to ``b``."""
     threshold = hashing.threshold
 
@@ -155,9 +153,10 @@ def _compare(
         return names[links > 0], leaders[links > 0], links[links > 0]
 
     labels = cliques.select("vertex", "clique")
-    labelled = members.join(labels, "vertex", "left")
-    main = commonest(labelled.dropna(subset="clique"), "group", "clique", "main")
-    marked = lookup(labelled, main, "group").selectExpr(
+    in_each_table = "vertex", "clique", F.posexplode("buckets").alias("table", "group")
+    members = points.join(labels, "vertex", "left").select(*in_each_table)
+    main = scratch_table(commonest(members.dropna(subset="clique"), "group", "clique", "main"))
+    marked = lookup(members, main, "group").selectExpr(
         "group",
         "table",
         "vertex",
@@ -165,7 +164,7 @@ def _compare(
         "coalesce(clique = main, false) AS settled",
         "1 AS weight",
     )
-    met = meetings(marked, hashing.block_rows).drop("group", "settled", "weight")
+    met = meetings(scratch_table(marked), hashing.block_rows).drop("group", "settled", "weight")
     schema = "a long, b long, links long"
     return map_whole_groups(met.join(points, "vertex"), "meeting", compare, schema, ["vertex"])
 
