@@ -41,12 +41,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and a digest of their decoded text."""
-    vocabulary, ids = chunked_bpe.load_vocabulary(spark), F.col("token_ids")
-    return chunked_bpe.encode_documents(docs, vocabulary).select(
+    vocabulary = chunked_bpe.load_vocabulary(spark)
+    return chunked_bpe.encode_documents(docs, vocabulary, round_trip=True).select(
         "doc_id",
-        ids,
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(chunked_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -43,6 +43,7 @@ def encode_documents(
     vocabulary: Broadcast,
     chunk_bytes: int = 512,
     broadcast_keys: int = BROADCAST_KEYS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``token_ids``, ``n_chunks`` and ``n_reused_chunks``.
 
@@ -50,6 +51,9 @@ def encode_documents(
     ``chunk_bytes``, which changes the work but never the ids. While the texts with a shared chunk
     are no more than ``broadcast_keys``, only they are shuffled; beyond that all are.
 
+    ``round_trip`` adds the ids as ``packed_ids``, little-endian in 32 bits each, and the text
+    ``decoded`` from them. That is what ``decode`` gives, without a second Python worker per task.
+
     A null or empty text has no ids, and texts of any length are encoded whole. Bytes that are not
     UTF-8 become U+FFFD. Repeated rows and null ids pass through. Other columns are ignored, and an
     empty table gives no rows.
@@ -65,7 +69,10 @@ def encode_documents(
         ids = [codec.join(chunks, [encoded[chunk] for chunk in chunks]) for chunks in texts]
         column = list_column(np.concatenate(ids).astype(np.int32), offsets(list(map(len, ids))))
         n_reused = [sum(chunk in reused for chunk in chunks) for chunks in texts]
-        return batch["doc_id"], column, list(map(len, texts)), n_reused
+        columns = [batch["doc_id"], column, list(map(len, texts)), n_reused]
+        if round_trip:
+            columns += [each.astype("<u4").tobytes() for each in ids], codec.decode_all(column)
+        return columns
 
     text = F.make_valid_utf8(text_or_empty())
     texts = docs.select(
@@ -85,6 +92,8 @@ def encode_documents(
     else:
         served = lookup(texts, parcels, "content")
     schema = "doc_id long, token_ids array<int>, n_chunks long, n_reused_chunks long"
+    if round_trip:
+        schema += ", packed_ids binary, decoded string"
     return map_batches(served, assemble, schema)
 
 

@@ -4,9 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), and for th
 them ``embeddings`` (vec_id, embedding) and ``labels`` (doc_id, toxic).
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,19 +115,12 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(column: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in column)
-        return pa.array([hashlib.sha256(each).hexdigest() for each in packed], pa.string())
-
-    vocabulary, ids = chunked_bpe.load_vocabulary(spark), F.col("token_ids")
-    encoded = chunked_bpe.encode_documents(read_table(spark, input_dir, "documents"), vocabulary)
-    return encoded.select(
+    docs, vocabulary = read_table(spark, input_dir, "documents"), chunked_bpe.load_vocabulary(spark)
+    return chunked_bpe.encode_documents(docs, vocabulary, round_trip=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        ids_digest(ids).alias("ids_sha256"),
-        F.sha2(chunked_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_chunks",
         "n_reused_chunks",
     )
