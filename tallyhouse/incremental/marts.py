@@ -21,7 +21,6 @@ from tallyhouse.warehouse.card_mart import (
     SEGMENT,
     cards_with_dims,
     computed_once,
-    issue_month,
     mart_virtual_card_lifecycle,
 )
 from tallyhouse.warehouse.invoice_fact import INVOICE

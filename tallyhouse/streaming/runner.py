@@ -41,10 +41,11 @@ def read_stream(
     """
     spark = follower.spark
     folders = sorted(absolute(spark, path) for path in table_folders(spark, input_dir, name))
-    if pace.interval and open_table(spark, input_dir, name).exists:
+    is_stored = open_table(spark, input_dir, name).exists
+    if is_stored and pace.interval:
         raise ValueError(f"a running stream cannot see new parts of {name}; run it after each load")
     followed = Journal(spark, f"{follower.path}/follows/{name}")
-    if followed.latest and not set(followed.latest["folders"]) <= set(folders):
+    if is_stored and followed.latest and not set(followed.latest["folders"]) <= set(folders):
         raise ValueError(f"{name} was moved or rewritten since it was streamed; use a new output")
     if followed.latest != {"folders": folders}:
         followed.add({"folders": folders})

@@ -147,6 +147,6 @@ def test_the_sixtieth_batch_costs_no_more_than_the_sixth(spark, tmp_path, out):
         counted["files_read"] -= len(result.inputFiles())
         return counted
 
-    folder = str(tmp_path / "in")
+    folder = write_tables(tmp_path / "in", {})
     _, sixth, _, sixtieth = map(traffic, [range(5), [5], range(6, 59), [59]])
     assert sixth == sixtieth == {"files_read": 1, "rows_written": 20}
