@@ -9,14 +9,16 @@ import json
 import re
 from bisect import bisect_right
 from functools import cached_property
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 400_000
+from tallyhouse.llm.texts import NOT_BLANK, list_column, offsets
+
+REMEMBERED_WORDS = 600_000
 REMEMBERED_BYTES = 16 * 2**20
 
 # Unicode's white space. Python's own notion adds the four separators U+001C to U+001F.
@@ -50,9 +52,11 @@ class Vocabulary:
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text. All new words go to the tokenizer in one call."""
         self._forget_surplus()
-        words = [_WORD.findall(text.decode()) for text in texts]
-        self._learn(list(set(chain.from_iterable(words)).difference(self._ids_of_word)))
-        return [b"".join(map(self._ids_of_word.__getitem__, each)) for each in words]
+        words, first = _split_words(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in distinct if word not in self._ids_of_word])
+        ids = pa.array(list(map(self._ids_of_word.get, distinct)), pa.binary()).take(words.indices)
+        return pc.binary_join(list_column(ids, first), b"").to_pylist()
 
     def join(self, chunks: list[bytes], encoded: list[bytes]) -> np.ndarray:
         """The ids of the whole text, from the packed ids of its chunks."""
@@ -90,8 +94,8 @@ class Vocabulary:
     def decode_all(self, ids: pa.Array) -> list[str]:
         flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
         spelled = self._spelling_column.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        first = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
-        texts = pc.binary_join(pa.ListArray.from_arrays(first.astype(np.int32), spelled), b"")
+        first = offsets(ids.value_lengths().fill_null(0).to_numpy())
+        texts = pc.binary_join(list_column(spelled, first), b"")
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
     def _encode(self, text: str) -> bytes:
@@ -147,3 +151,20 @@ class Vocabulary:
     @cached_property
     def _id_type(self) -> np.dtype:
         return np.dtype("<u2" if len(self._spellings) <= 2**16 else "<u4")
+
+
+def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and where each text's begin.
+
+    Leaving two words together is always safe. So there is no cut after a character whose first byte
+    is also that of a blank beyond ASCII: C2 of two bytes, or E1 to E3 of three.
+    """
+    joined, bounds = b"".join(texts), offsets(list(map(len, texts)))
+    data, inside = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(NOT_BLANK), bool)
+    may_be_blank = (data[1:-2] == 0xC2) | (data[:-3] >= 0xE1) & (data[:-3] <= 0xE3)
+    is_edge = np.zeros(len(joined) + 1, bool)
+    is_edge[3:-1] = inside[2:-1] & ~inside[3:] & ~may_be_blank
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    words = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, joined)))
+    return words.dictionary_encode(), np.searchsorted(edges, bounds)
