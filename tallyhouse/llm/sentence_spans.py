@@ -6,6 +6,7 @@ The texts are shuffled once, to meet the list of their spans that came earlier e
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,24 @@ class SpanRule:
     """A span is the shortest run with so many ``sentences`` and so many ``words``.
 
     The words keep a few short sentences from matching by chance. A sentence ends at a line break
-    or at a word that ends in ``.``, ``!`` or ``?``. Where no end is within ``break_reach`` words
-    on either side, the pair of words with the least hash there ends one. So run-on text has spans
-    too, and a passage pasted into the middle of a sentence is found nearly up to its edges.
+    or at a word that ends in ``.``, ``!`` or ``?``. Among any ``longest_sentence`` words without
+    an end, the pair of words with the least hash ends one (winnowing; Schleimer and others, 2003).
+    So run-on text has spans too, and a passage is cut alike wherever it is pasted.
     """
 
     sentences: int = 3
-    words: int = 25
-    break_reach: int = 4
+    words: int = 30
+    longest_sentence: int = 10
+
+    def __post_init__(self) -> None:
+        if min(self.sentences, self.words, self.longest_sentence) < 1:
+            raise ValueError("spans and sentences must have at least one word")
+
+    @property
+    def always_found(self) -> int:
+        """A repeat of so many words holds a whole span. At most a sentence stays at either edge."""
+        span = max(self.words, (self.sentences - 1) * self.longest_sentence + 1)
+        return span + 2 * self.longest_sentence + 1
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -93,7 +104,7 @@ class _Layout:
     def __init__(self, texts: list[bytes], rule: SpanRule) -> None:
         self.texts = Texts(texts)
         self.words = self.texts.words()
-        ends = _sentence_ends(self.texts, self.words, rule.break_reach)
+        ends = _sentence_ends(self.texts, self.words, rule.longest_sentence)
         self.bounds = np.append(0, np.flatnonzero(ends) + 1)
         self.first = np.searchsorted(self.bounds, self.words.first)
         self.owner, self.place = expand(np.diff(self.first))
@@ -127,7 +138,7 @@ class _Layout:
         return [b"".join([*parts, joined[a:b]]) for parts, a, b in zip(kept, resume, text_ends)]
 
 
-def _sentence_ends(texts: Texts, words: Words, reach: int) -> np.ndarray:
+def _sentence_ends(texts: Texts, words: Words, longest: int) -> np.ndarray:
     """Whether each word ends a sentence. The mark may stand before a closing quote or bracket."""
     last, before_last = texts.data[words.ends - 1], texts.data[words.ends - 2]
     ends = np.isin(np.where(np.isin(last, list(b"\"')]")), before_last, last), list(b".!?"))
@@ -135,8 +146,11 @@ def _sentence_ends(texts: Texts, words: Words, reach: int) -> np.ndarray:
     ends[words_before[words_before > 0] - 1] = True
 
     pairs = scramble(words.hashes + 3 * np.roll(np.where(ends, 0, words.hashes), 1))
-    ranks = np.pad(np.where(ends, 0, pairs), reach)
-    is_least = np.ones(len(ends), bool)
-    for shift in (*range(reach), *range(reach + 1, 2 * reach + 1)):
-        is_least &= pairs < ranks[shift : shift + len(ends)]
-    return ends | is_least
+    ranks = np.where(ends, 0, pairs)
+    least_of_window = _sliding(np.minimum, np.pad(ranks, longest - 1), longest)
+    return ranks == _sliding(np.maximum, least_of_window, longest)
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    windows = len(values) - width + 1
+    return reduce(extreme, (values[shift : shift + windows] for shift in range(width)))

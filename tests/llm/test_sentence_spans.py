@@ -1,5 +1,7 @@
 from random import Random
 
+import pytest
+
 from tallyhouse.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support.results import assert_same_rows
@@ -53,6 +55,42 @@ def test_a_passage_without_punctuation_is_found_too(spark):
     assert passage in texts[1] and len(texts[2].split()) < 50
 
 
+def pasted_twice(length, end_chance, passages=400):
+    """Pairs of texts that have one passage in common, in the middle of their own sentences."""
+    chance = Random(length)
+
+    def words(label, count):
+        return [f"{label}w{n}" + "." * (chance.random() < end_chance) for n in range(count)]
+
+    for number in range(passages):
+        passage = words(f"shared{number}", length)
+        for doc_id in (2 * number, 2 * number + 1):
+            before, after = (words(f"own{doc_id}{side}", chance.randint(0, 30)) for side in "ab")
+            gap = chance.choice(" \n")
+            yield doc_id, gap.join(map(" ".join, (before, passage, after)))
+
+
+@pytest.mark.parametrize("end_chance", [0, 0.04, 0.1, 0.5])
+def test_every_passage_of_over_fifty_words_is_cut_and_nothing_around_it(spark, end_chance):
+    rule, rows = SpanRule(), list(pasted_twice(51, end_chance))
+    assert rule.always_found == 51
+    texts = cleaned(spark, rows)
+    assert all(texts[doc_id] == text for doc_id, text in rows[::2])
+    for doc_id, text in rows[1::2]:
+        removed = set(text.split()) - set(texts[doc_id].split())
+        assert len(removed) >= rule.words and all(word.startswith("shared") for word in removed)
+
+
+def test_a_shared_phrase_shorter_than_a_span_stays(spark):
+    rows = list(pasted_twice(SpanRule().words - 1, 0.2))
+    assert cleaned(spark, rows) == dict(rows)
+
+
+def test_a_rule_without_words_is_refused():
+    with pytest.raises(ValueError, match="at least one word"):
+        SpanRule(longest_sentence=0)
+
+
 def test_odd_rows_come_back_unchanged(spark):
     rows = odd_rows(long_words=400_000)
     result = remove_repeated_spans(with_clashing_columns(documents(spark, rows)))
