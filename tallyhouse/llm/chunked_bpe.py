@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, keep_batches_small, map_batches, share
-from tallyhouse.llm.corpus import BROADCAST_KEYS, listed, text_or_empty
+from tallyhouse.llm.corpus import BROADCAST_KEYS, text_or_empty
 from tallyhouse.llm.texts import Texts, as_bytes, list_column, offsets
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.operators.joins import lookup
@@ -49,7 +49,7 @@ def encode_documents(
 
     No special token is added, and one that a text spells out gets its id. Chunks have about
     ``chunk_bytes``, which changes the work but never the ids. While the texts with a shared chunk
-    are no more than ``broadcast_keys``, only they are shuffled; beyond that all are.
+    are no more than ``broadcast_keys``, only they are shuffled; beyond that all are, once.
 
     ``round_trip`` adds the ids as ``packed_ids``, little-endian in 32 bits each, and the text
     ``decoded`` from them. That is what ``decode`` gives, without a second Python worker per task.
@@ -74,27 +74,24 @@ def encode_documents(
             columns += [each.astype("<u4").tobytes() for each in ids], codec.decode_all(column)
         return columns
 
-    text = F.make_valid_utf8(text_or_empty())
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64(text).alias("content"), text.alias("text")
-    )
-    uses = scratch_table(_shared_uses(texts, chunk_bytes))
-    encodings = _encode_once(texts, uses, vocabulary, chunk_bytes, broadcast_keys)
+    text, long_id = F.make_valid_utf8(text_or_empty()), F.col("doc_id").cast("long")
+    texts = docs.select("doc_id", F.xxhash64(text).alias("content"), text.alias("text"))
+    uses = scratch_table(_shared_uses(texts.withColumn("doc_id", long_id), chunk_bytes))
+    sharing = scratch_table(uses.select("content").distinct())
+    moved, others = texts, texts.limit(0)
+    if sharing.count() <= broadcast_keys:
+        moved, others = (texts.join(F.broadcast(sharing), "content", h) for h in ("semi", "anti"))
+    encodings = _encode_once(moved, uses, vocabulary, chunk_bytes)
     parcels = (
         lookup(uses.select("content", "chunk"), encodings, "chunk")
         .groupBy("content")
         .agg(F.collect_list("ids").alias("encoded"))
     )
-    sharing = scratch_table(uses.select("content").distinct())
-    if sharing.count() <= broadcast_keys:
-        some, others = (texts.join(F.broadcast(sharing), "content", h) for h in ("semi", "anti"))
-        served = lookup(some, parcels, "content").unionByName(others, allowMissingColumns=True)
-    else:
-        served = lookup(texts, parcels, "content")
+    served = lookup(moved, parcels, "content").unionByName(others, allowMissingColumns=True)
     schema = "doc_id long, token_ids array<int>, n_chunks long, n_reused_chunks long"
     if round_trip:
         schema += ", packed_ids binary, decoded string"
-    return map_batches(served, assemble, schema)
+    return map_batches(served.withColumn("doc_id", long_id), assemble, schema)
 
 
 def decode(token_ids: Column, vocabulary: Broadcast) -> Column:
@@ -138,23 +135,34 @@ def _by_key(chunks: Iterable[bytes]) -> dict[int, bytes]:
 
 
 def _shared_uses(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Each distinct text's chunks that another row has too. One of the texts ``is_owner``."""
+    """Each distinct text's chunks that another row has too, and the ``first_id`` of its copies.
+
+    Of the texts with a chunk, one ``is_owner``.
+    """
 
     def list_chunks(batch: pa.RecordBatch) -> Columns:
         keys = [_by_key(chunks) for chunks in split_chunks(as_bytes(batch["text"]), chunk_bytes)]
-        contents = np.repeat(batch["content"].to_numpy(), list(map(len, keys)))
-        return contents, [key for each in keys for key in each]
+        rows = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+        holders = batch.select(["doc_id", "content"]).take(rows)
+        return *holders.columns, [key for each in keys for key in each]
 
-    uses = scratch_table(map_batches(texts, list_chunks, "content long, chunk long"))
+    uses = scratch_table(map_batches(texts, list_chunks, "doc_id long, content long, chunk long"))
     holders = uses.groupBy("chunk").agg(F.count("*").alias("n"), F.min("content").alias("owner"))
-    shared = lookup(uses, holders.where("n > 1"), "chunk", how="inner")
-    return shared.selectExpr("content", "chunk", "content = owner AS is_owner").distinct()
+    return (
+        lookup(uses, holders.where("n > 1"), "chunk", how="inner")
+        .groupBy("content", "chunk", F.expr("content = owner").alias("is_owner"))
+        .agg(F.min("doc_id").alias("first_id"))
+    )
 
 
 def _encode_once(
-    texts: DataFrame, uses: DataFrame, vocabulary: Broadcast, chunk_bytes: int, broadcast_keys: int
+    texts: DataFrame, uses: DataFrame, vocabulary: Broadcast, chunk_bytes: int
 ) -> DataFrame:
-    """The packed ``ids`` of each shared ``chunk``, taken from the text that owns it."""
+    """The packed ``ids`` of each shared ``chunk``, from the first copy of the text that owns it.
+
+    This join takes the same columns of ``texts``, by the same key, as the one that hands the ids
+    out. Spark therefore serves both from one shuffle. An equality of ids would add to the key.
+    """
 
     def encode(batch: pa.RecordBatch) -> Columns:
         held = map(_by_key, split_chunks(as_bytes(batch["text"]), chunk_bytes))
@@ -162,8 +170,11 @@ def _encode_once(
         chunks = {key: own[key] for own, keys in wanted for key in keys if key in own}
         return list(chunks), vocabulary.value.encode_all(list(chunks.values()))
 
-    owned = uses.where("is_owner").groupBy("content").agg(F.collect_list("chunk").alias("chunks"))
-    owned = scratch_table(owned)
-    owners = listed(texts.drop("doc_id"), owned, "content", broadcast_keys=broadcast_keys)
-    with_texts = owners.dropDuplicates(["content"]).join(owned, "content")
-    return map_batches(with_texts, encode, "chunk long, ids binary")
+    owned = (
+        uses.where("is_owner")
+        .groupBy("content")
+        .agg(F.collect_list("chunk").alias("chunks"), F.min("first_id").alias("first_id"))
+    )
+    is_first_copy = "coalesce(doc_id <= first_id, first_id IS NULL)"
+    owners = lookup(texts, owned, "content", how="inner").where(is_first_copy)
+    return map_batches(owners, encode, "chunk long, ids binary").distinct()

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 from random import Random
 
@@ -17,7 +18,7 @@ from tallyhouse.llm.chunked_bpe import (
 )
 from tallyhouse.llm.vocabulary import Vocabulary
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, physical_plan
 
 PIECES = [*" \n\t\r\x1c\x85\xa0\N{IDEOGRAPHIC SPACE}.'!7é你😀"]
 PIECES += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
@@ -76,6 +77,20 @@ def test_ids_equal_those_of_whole_texts_and_decode_back(spark, whole, chunk_byte
     assert all(2 * row.n_reused_chunks > row.n_chunks for row in result if row.doc_id in range(20))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_one_shuffle_of_the_texts_serves_both_joins(spark, whole, out, broadcast_keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(doc_id, prose(0, 300)) for doc_id in (1, 1, 2, None)] + [(None, prose(1, 300))] * 2
+    documents(session, rows).write.parquet(out)
+    docs, vocabulary = session.read.parquet(out), load_vocabulary(session)
+    encoded = encode_documents(docs, vocabulary, broadcast_keys=broadcast_keys)
+    result = encoded.collect()
+    assert sorted(row.token_ids for row in result) == sorted(whole(text) for _, text in rows)
+    assert all(row.n_reused_chunks == row.n_chunks for row in result)
+    assert re.search(r"ReusedExchange \[[^]]*text#", physical_plan(encoded))
+
+
 def test_broken_sequences_decode_as_the_tokenizer_decodes_them(spark, definition):
     sequences = [[47249], [101, 47249, 50256, 222], [60_000, 13], []]
     rows = spark.createDataFrame([(ids,) for ids in [*sequences, None, [None]]], "ids array<int>")
