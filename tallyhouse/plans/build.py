@@ -100,6 +100,6 @@ def _totals(groups: GroupedData, model: str) -> DataFrame:
 def _write_models(source: Warehouse, names: Collection[str], folder: str) -> dict[str, DataFrame]:
     spark = source.spark
     writes = [
-        partial(publish_once, spark, folder, name, partial(source.relation, name)) for name in names
+        partial(publish_once, spark, folder, name, partial(source.to_store, name)) for name in names
     ]
     return dict(zip(names, side_by_side(spark, *writes)))

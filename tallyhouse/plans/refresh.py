@@ -14,14 +14,26 @@ from tallyhouse.functions.numbers import total
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.ingest.loading import load
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sieve import sift
 from tallyhouse.params import Params
 from tallyhouse.plans.build import build, release_if_sound
+from tallyhouse.plans.comparison import without_common_rows
 from tallyhouse.plans.repair_cycle import repair_into, repaired_build_id, stored_checks
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import content_digest, fingerprint
-from tallyhouse.sources.schemas import ACQUISITIONS, EVENTS, RATES, RECONCILIATIONS, SMBS, TableSpec
+from tallyhouse.sources.schemas import (
+    ACQUISITIONS,
+    EVENTS,
+    INVOICES,
+    RATES,
+    RECONCILIATIONS,
+    SMBS,
+    TableSpec,
+)
 from tallyhouse.sources.tables import publish_once
-from tallyhouse.warehouse.models import Warehouse
+from tallyhouse.warehouse.card_fact import CARD
+from tallyhouse.warehouse.invoice_fact import INVOICE
+from tallyhouse.warehouse.models import MODELS, Warehouse
 from tallyhouse.warehouse.releases import build_folder, latest_release, stored_models
 
 
@@ -48,7 +60,7 @@ def refresh(ledger: DeliveryLedger, params: Params) -> DataFrame:
     before, (build_id, after) = side_by_side(spark, start, grow)
     after = release_if_sound(after, output_dir, build_id, params)
     folders = build_folder(output_dir, start_id), build_folder(output_dir, build_id)
-    changes = publish_once(spark, folders[1], "changes", partial(_changed_rows, spark, *folders))
+    changes = publish_once(spark, folders[1], "changes", partial(_changed_rows, ledger, *folders))
     return (
         before.selectExpr("model", "row_count AS rows_before", "control_total AS total_before")
         .join(after, "model")
@@ -88,9 +100,17 @@ def _repaired_build(spark: SparkSession, input_dir: str, folder: str, params: Pa
     return publish_once(spark, folder, "finished", run)
 
 
-def _changed_rows(spark: SparkSession, before_dir: str, after_dir: str) -> DataFrame:
+def _changed_rows(ledger: DeliveryLedger, before_dir: str, after_dir: str) -> DataFrame:
     """Per model, the rows that only one build has. Equal rows cancel out one to one."""
+    spark = ledger.spark
     before, after = stored_models(spark, before_dir), stored_models(spark, after_dir)
+    suspects = _affected_keys(ledger)
+    narrowings = [
+        partial(without_common_rows, before[name], after[name], keys, MODELS[name])
+        for name, keys in suspects.items()
+    ]
+    for name, versions in zip(suspects, side_by_side(spark, *narrowings)):
+        before[name], after[name] = versions
     surplus = F.col("surplus")
     return stack(
         stack([before[name].withColumn("sign", F.lit(-1)), rows.withColumn("sign", F.lit(1))])
@@ -103,3 +123,17 @@ def _changed_rows(spark: SparkSession, before_dir: str, after_dir: str) -> DataF
         )
         for name, rows in after.items()
     )
+
+
+def _affected_keys(ledger: DeliveryLedger) -> dict[str, DataFrame]:
+    """Per fact, rows with the keys that deliveries can have changed.
+
+    An event concerns every card of its invoice, which it may reissue, and every invoice of its
+    card, whose substitute issuance it may displace.
+    """
+    events, news = ledger.raw[EVENTS], ledger.loaded(EVENTS)
+    others = map(ledger.loaded, (INVOICES, RECONCILIATIONS))
+    return {
+        "fct_invoices": stack([news, sift(events, news, CARD), *others]),
+        "fct_payment_lifecycle": stack([news, sift(events, news, INVOICE)]),
+    }

@@ -32,6 +32,9 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# Tables take about a third less space than with Snappy, Spark's default.
+PARQUET_CODEC = "zstd"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -87,7 +90,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     then look too many to broadcast, and in a loop the estimate grows without bound.
     """
     path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import differences, having_keys, stack
-from tallyhouse.session import output_folder, scratch_table
+from tallyhouse.session import PARQUET_CODEC, output_folder, scratch_table
 from tallyhouse.sources.folders import absolute, names_in
 from tallyhouse.sources.journal import Journal
 
@@ -189,7 +189,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, label: str) -> str:
         folder = f"data/{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._resolved(folder))
+        rows.write.parquet(self._resolved(folder), compression=PARQUET_CODEC)
         return folder
 
     def _write_parts(self, rows: DataFrame, regroup: bool = True) -> dict[str, str]:
@@ -197,7 +197,7 @@ class StoredTable:
         folder = f"data/parts-{uuid.uuid4().hex}"
         if regroup:
             rows = rows.hint("rebalance", PART).sortWithinPartitions(PART, rows.columns[0])
-        rows.write.partitionBy(PART).parquet(self._resolved(folder))
+        rows.write.partitionBy(PART).parquet(self._resolved(folder), compression=PARQUET_CODEC)
         written = [name.partition("=") for name in names_in(self.spark, self._resolved(folder))]
         return {name: f"{folder}/{PART}={name}" for column, _, name in written if column == PART}
 

@@ -1,6 +1,6 @@
 """The card fact: one row per virtual card, from staged events. Null ids count as one card."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +60,15 @@ def reissued_invoices(events: DataFrame) -> DataFrame:
     return events.where(is_type("reissued")).select("invoice_id").dropna().distinct()
 
 
-def fct_payment_lifecycle(events: DataFrame) -> DataFrame:
-    """Every card with its milestones, durations and final status."""
+def fct_payment_lifecycle(
+    events: DataFrame, flag: Callable[[DataFrame, DataFrame, str, str], DataFrame] = flag_listed
+) -> DataFrame:
+    """Every card with its milestones, durations and final status.
+
+    ``flag`` is the join that marks the cards of reissued invoices.
+    """
     return with_lifecycle(
-        flag_listed(card_milestones(events), reissued_invoices(events), "invoice_id", "replaced"),
+        flag(card_milestones(events), reissued_invoices(events), "invoice_id", "replaced"),
         invoice_had_reissue=F.col("replaced"),
     ).drop("replaced")
 

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.cards import is_type
+from tallyhouse.operators.sieve import flag_few
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import schemas
@@ -89,6 +90,12 @@ class Warehouse:
             raise KeyError(name)
         return getattr(self, name)
 
+    def to_store(self, name: str) -> DataFrame:
+        """The rows of ``relation``, planned for being written now and in all their columns."""
+        if name == "fct_payment_lifecycle" and name not in self.stored:
+            return card_fact.fct_payment_lifecycle(self.stg_payment_events, flag_few)
+        return self.relation(name)
+
     @cached_property
     def stg_smbs(self) -> DataFrame:
         return staging.stg_smbs(self.raw[schemas.SMBS])

@@ -49,3 +49,19 @@ def table_traffic(table: str) -> Iterator[Counter]:
         yield counted
     written = set(Path(table).rglob("*.parquet")) - before
     counted["rows_written"] = sum(pq.read_metadata(file).num_rows for file in written)
+
+
+@contextmanager
+def rows_given_to(spark: SparkSession, method: str, *columns: str) -> Iterator[list[int]]:
+    """Counts the rows of each frame with these columns on which the block calls a method."""
+    counts, owner = [], type(spark.range(0))
+    original = getattr(owner, method)
+
+    def watched(self, *arguments, **options):
+        if set(columns) <= set(self.columns):
+            counts.append(self.count())
+        return original(self, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, watched)
+        yield counts

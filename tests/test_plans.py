@@ -16,6 +16,7 @@ from tallyhouse.sources.schemas import EVENTS, RAW_TABLES, SMBS
 from tallyhouse.warehouse.models import MODELS, STAGING_VIEWS
 from tallyhouse.warehouse.releases import published_models, published_warehouse
 from tests.support.faults import stopped_at
+from tests.support.plans import rows_given_to
 from tests.support.results import assert_as_defined, shown
 from tests.support.rows import (
     acquisition,
@@ -192,3 +193,19 @@ def test_exported_text_reads_back_unchanged_and_outlasts_a_stopped_export(spark,
 
     exported = read_export(spark, out)["names"].orderBy("file", "line")
     assert [row.text for row in exported.collect()] == texts
+
+
+def test_the_daily_run_pairs_off_only_the_fact_rows_that_deliveries_concern(spark, tmp_path):
+    ids = [{"invoice_id": f"i{n}", "virtual_card_id": f"c{n}"} for n in range(50)]
+    tables = {
+        "raw_smbs": [smb()],
+        "raw_invoices": [invoice(each["invoice_id"]) for each in ids],
+        EVENTS.name: [event("vc_issued", **each) for each in ids],
+        EVENTS.inbound_name: [delivery(event("captured"), EVENTS)],
+    }
+    folder = write_tables(tmp_path, tables)
+    with rows_given_to(spark, "groupBy", "sign", "invoice_id") as compared:
+        report = jobs.refresh_warehouse(spark, folder)
+
+    assert max(compared) == 2
+    assert_as_defined(report, "refresh_warehouse", folder)
