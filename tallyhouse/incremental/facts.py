@@ -3,7 +3,8 @@
 What each day changes is worked out for all pending days together, so catching up on ten days reads
 the history once rather than ten times. The history of a touched key is first summed up per day of
 arrival, and each version is combined from those few sums. The days are then upserted and recorded
-one by one. A fact has one part for each month, and a day rewrites only the months that it touches.
+one by one. A fact has one part for each month. A run rewrites the months that it touches once, and
+keeps the rows with news in small annexes, which are all that its further days rewrite.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,10 +18,11 @@ from tallyhouse.functions.numbers import or_false
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.ingest.ledger import DeliveryLedger
 from tallyhouse.operators.joins import join_null_safe, lookup, stack
+from tallyhouse.operators.sieve import flag_possible, sift
 from tallyhouse.params import DEFAULTS, Params
 from tallyhouse.session import checkpoint, scratch_table, side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, TableSpec
-from tallyhouse.sources.tables import PART, StoredTable, placed, removals
+from tallyhouse.sources.tables import StoredTable, placed, removals
 from tallyhouse.warehouse import staging
 from tallyhouse.warehouse.card_fact import CARD, card_milestones, condensed_events, with_lifecycle
 from tallyhouse.warehouse.card_mart import issue_month
@@ -61,11 +63,11 @@ def merge_card_fact(ledger: DeliveryLedger, fact: StoredTable) -> None:
 
 def start_card_fact(ledger: DeliveryLedger, fact: StoredTable) -> None:
     """Take in the delivered events, and store the fact over the raw ones unless it exists."""
-    start = Warehouse(ledger.spark, ledger.raw)
+    cards = partial(Warehouse(ledger.spark, ledger.raw).to_store, "fct_payment_lifecycle")
     side_by_side(
         ledger.spark,
         partial(ledger.take_in, EVENTS),
-        partial(fact.start_with, lambda: placed(start.fct_payment_lifecycle, issue_month())),
+        partial(fact.start_with, lambda: placed(cards(), issue_month())),
     )
 
 
@@ -141,10 +143,20 @@ def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
     return stack([placed(versions, issue_month()), leaving])
 
 
-def changed_rows(fact: StoredTable, key: Sequence[str]) -> DataFrame:
+def cards_with_news(ledger: DeliveryLedger, cards: DataFrame) -> DataFrame:
+    """At least those cards that have a loaded event, or whose invoice has a loaded reissue."""
+    news = staging.stg_payment_events(ledger.loaded(EVENTS))
+    marked = flag_possible(cards, news, CARD, "has_news")
+    marked = flag_possible(marked, news.where(is_type("reissued")), INVOICE, "is_sibling")
+    return marked.where("has_news OR is_sibling").select(cards.columns)
+
+
+def changed_rows(
+    fact: StoredTable, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The rows that differ from the starting fact, each marked 'inserted' or 'updated'."""
     change = F.when(F.isnull("before"), "inserted").otherwise("updated")
-    return fact.net_changes(key).select("after.*", change.alias("change"))
+    return fact.net_changes(key, narrow).select("after.*", change.alias("change"))
 
 
 def _sent_month() -> Column:
@@ -152,8 +164,8 @@ def _sent_month() -> Column:
 
 
 def _leaving(rows: DataFrame, key: Sequence[str], month: Column) -> DataFrame:
-    """Removals of touched keys from a month, on the first day on which each is written anew."""
-    dated = rows.withColumn(VERSION_DAY, F.array_min(DAYS))
+    """Removals of touched keys from a month, on every day on which each is written anew."""
+    dated = rows.withColumn(VERSION_DAY, F.explode(DAYS))
     return removals(dated, [*key, VERSION_DAY], F.array(month))
 
 
@@ -169,7 +181,7 @@ def _days_with_news(news: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _touched(history: DataFrame, days: DataFrame, key: Sequence[str]) -> DataFrame:
     """The history of the keys that have news, with their pending days."""
-    return join_null_safe(history, days, key)
+    return join_null_safe(sift(history, days, key), days, key)
 
 
 def _in_each_version(sums: DataFrame) -> DataFrame:
@@ -197,8 +209,8 @@ def _apply_days(
     if not pending:
         return
     changes = scratch_table(versions_for(news.where(F.col(ARRIVED_ON) >= pending[0])))
-    months = dict(changes.groupBy(VERSION_DAY).agg(F.collect_set(PART)).collect())
+    notes = {}
     for day in (day for day in revisions if day >= pending[0]):
         progress = {str(done): revision for done, revision in revisions.items() if done <= day}
-        of_day = changes.where(F.col(VERSION_DAY) == day).drop(VERSION_DAY)
-        fact.upsert(of_day, key, months.get(day, []), applied_days=progress)
+        notes[day] = {"applied_days": progress}
+    fact.upsert_in_turns(changes, key, VERSION_DAY, notes)

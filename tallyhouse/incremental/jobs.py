@@ -3,6 +3,8 @@
 Each returns what has changed since the model was first stored there.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental import facts, history, marts
@@ -30,7 +32,7 @@ def merge_fct_payment_lifecycle(
     ledger = DeliveryLedger(spark, input_dir, output_dir)
     fact = ledger.output("current/fct_payment_lifecycle")
     facts.merge_card_fact(ledger, fact)
-    return facts.changed_rows(fact, CARD)
+    return facts.changed_rows(fact, CARD, partial(facts.cards_with_news, ledger))
 
 
 def sync_exception_queue(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import differences, having_keys, stack
-from tallyhouse.session import PARQUET_CODEC, output_folder, scratch_table
+from tallyhouse.operators.sieve import split
+from tallyhouse.session import PARQUET_CODEC, output_folder, scratch_table, side_by_side
 from tallyhouse.sources.folders import absolute, names_in
 from tallyhouse.sources.journal import Journal
 
@@ -23,6 +24,8 @@ from tallyhouse.sources.journal import Journal
 BASE, UNDATED = "base", "undated"
 # The columns that tell a write where a row belongs, and whether its key is only to leave there.
 PART, REMOVED = "part", "removed"
+# Ends the name of a part's annex, which holds the rows that ``upsert_in_turns`` last worked on.
+ANNEX = "-annex"
 
 _NO_TABLE = {"schema": None, "parts": {}, "notes": {}}
 
@@ -52,6 +55,15 @@ def part_names(rows: DataFrame) -> list[str]:
     return [name for (name,) in rows.select(PART).distinct().collect()]
 
 
+def _in_annex(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PART, F.concat(PART, F.lit(ANNEX)))
+
+
+def _new_rows(changes: DataFrame) -> DataFrame:
+    rows = changes.where(F.isnull(REMOVED)) if REMOVED in changes.columns else changes
+    return rows.drop(REMOVED)
+
+
 class StoredTable:
     """A table of named parts, usually days or months. A change writes only the parts it touches.
 
@@ -95,10 +107,16 @@ class StoredTable:
         since = self._journal.entry(1)["parts"] if since is None else since
         return sorted({name for name, _ in since.items() ^ self.parts.items()})
 
-    def net_changes(self, key: Sequence[str]) -> DataFrame:
-        """The ``differences`` from the first version. Untouched parts are not read."""
+    def net_changes(
+        self, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The ``differences`` from the first version. Untouched parts are not read.
+
+        ``narrow`` may take keys that cannot have changed out of both versions.
+        """
         names = self.changed_parts()
-        return differences(self.read_first(names), self.read(names), key)
+        versions = self.read_first(names), self.read(names)
+        return differences(*(map(narrow, versions) if narrow else versions), key)
 
     def replace(self, rows: DataFrame, unique: Sequence[str] = (), **notes: Any) -> None:
         """Replace all rows and notes, unless the rows repeat the key ``unique``."""
@@ -153,13 +171,39 @@ class StoredTable:
         elif names is None:
             changes = scratch_table(changes)
             names = part_names(changes)
-        rows = changes.where(F.isnull(REMOVED)) if REMOVED in changes.columns else changes
-        rows = rows.drop(REMOVED)
+        rows = _new_rows(changes)
         if stored := [name for name in names if name in self.parts]:
             untouched = having_keys(self.read_placed(stored), changes, *key, how="anti")
             rows = untouched.unionByName(rows)
         self.put_parts(rows, drop=names, **notes)
 
+    def upsert_in_turns(
+        self, changes: DataFrame, key: Sequence[str], turn: str, notes: Mapping[Any, dict[str, Any]]
+    ) -> None:
+        """One ``upsert`` for each value of the stored changes' column ``turn``, with its ``notes``.
+
+        The first turn moves the rows that any turn concerns into the annexes of their parts, and
+        later turns rewrite only annexes. All other rows are thus written once and never shuffled.
+        Those that an earlier call left in an annex go back to their part then.
+        """
+        changes = _in_annex(changes)
+        annexes = dict(changes.groupBy(turn).agg(F.collect_set(PART)).collect())
+        homes = {name.removesuffix(ANNEX) for names in annexes.values() for name in names}
+        unsplit = [name for name in self.parts if name.removesuffix(ANNEX) in homes]
+        for value, noted in notes.items():
+            due = changes.where(F.col(turn) == value).drop(turn)
+            if not unsplit:
+                self.upsert(due, key, annexes.get(value, []), **noted)
+                continue
+            stored = self.read_placed(unsplit).withColumn(PART, F.replace(PART, F.lit(ANNEX)))
+            busy, idle = split(stored, changes, key)
+            busy = having_keys(_in_annex(busy), due, *key, how="anti").unionByName(_new_rows(due))
+            writes = partial(self._write_parts, busy), partial(self._write_parts, idle, False)
+            moved, stayed = side_by_side(self.spark, *writes)
+            kept = {name: folder for name, folder in self.parts.items() if name not in unsplit}
+            self._commit(busy, kept | moved | stayed, noted)
+            unsplit = []
+
     def exchange(
         self, old: DataFrame, new: DataFrame, key: Sequence[str], date: Column, **notes: Any
     ) -> None:

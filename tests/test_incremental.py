@@ -10,7 +10,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import EVENTS, INVOICES, RECONCILIATIONS, SMBS
 from tallyhouse.sources.tables import open_table
 from tests.support.faults import stopped_at
-from tests.support.plans import table_traffic
+from tests.support.plans import rows_given_to, table_traffic
 from tests.support.results import assert_as_defined, shown
 from tests.support.rows import add_file, delivery, entry, event, invoice, smb, write_tables
 
@@ -190,3 +190,33 @@ def test_a_merge_reads_and_writes_no_more_of_a_fact_with_ten_times_the_history(s
 
     short = traffic(3)
     assert short == traffic(30) and short["rows_written"] == 20
+
+
+def test_cards_without_news_are_rewritten_once_however_many_days_are_merged(spark, tmp_path, out):
+    issued = [event("vc_issued", virtual_card_id=f"c{n}") for n in range(50)]
+    tables = {"raw_invoices": [invoice()], EVENTS.name: issued}
+    folder = write_tables(tmp_path / "in", tables)
+    jobs.merge_fct_payment_lifecycle(spark, folder, out)
+    news = [delivery(event("declined"), EVENTS, f"2026-04-0{day}") for day in (3, 4, 5)]
+    add_file(folder, EVENTS.inbound_name, news)
+
+    with (
+        table_traffic(f"{out}/current/fct_payment_lifecycle") as counted,
+        rows_given_to(spark, "groupBy", "before", "after") as compared,
+    ):
+        changes = jobs.merge_fct_payment_lifecycle(spark, folder, out)
+
+    assert shown(changes, "virtual_card_id", "event_count", "change") == ["c1 4 updated"]
+    assert (counted["rows_written"], compared) == (49 + len(news), [2])
+
+
+def test_a_card_that_moves_on_a_later_day_of_one_run_is_stored_once(spark, tmp_path, out):
+    news = [
+        delivery(event("vc_issued", "2025-03-05"), EVENTS, "2026-04-03"),
+        delivery(event("vc_issued", "2025-02-05"), EVENTS, "2026-04-04"),
+    ]
+    folder = write_tables(tmp_path / "in", {"raw_invoices": [invoice()], EVENTS.inbound_name: news})
+    jobs.merge_fct_payment_lifecycle(spark, folder, out)
+
+    stored = open_table(spark, out, "current/fct_payment_lifecycle").read()
+    assert shown(stored, "issued_at", "event_count") == ["2025-02-05 00:00:00 2"]
