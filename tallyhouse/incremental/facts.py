@@ -143,6 +143,12 @@ def card_versions(events: DataFrame, news: DataFrame) -> DataFrame:
     return stack([placed(versions, issue_month()), leaving])
 
 
+def invoices_with_news(ledger: DeliveryLedger, invoices: DataFrame) -> DataFrame:
+    """At least those invoices that a loaded delivery names."""
+    named = [ledger.loaded(table).select(*INVOICE) for table in (INVOICES, EVENTS, RECONCILIATIONS)]
+    return sift(invoices, stack(named), INVOICE)
+
+
 def cards_with_news(ledger: DeliveryLedger, cards: DataFrame) -> DataFrame:
     """At least those cards that have a loaded event, or whose invoice has a loaded reissue."""
     news = staging.stg_payment_events(ledger.loaded(EVENTS))
@@ -152,7 +158,7 @@ def cards_with_news(ledger: DeliveryLedger, cards: DataFrame) -> DataFrame:
 
 
 def changed_rows(
-    fact: StoredTable, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame] | None = None
+    fact: StoredTable, key: Sequence[str], narrow: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The rows that differ from the starting fact, each marked 'inserted' or 'updated'."""
     change = F.when(F.isnull("before"), "inserted").otherwise("updated")

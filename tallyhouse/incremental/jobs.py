@@ -22,7 +22,7 @@ def merge_fct_invoices(
     ledger = DeliveryLedger(spark, input_dir, output_dir)
     fact = ledger.output("current/fct_invoices")
     facts.merge_invoice_fact(ledger, fact, params)
-    return facts.changed_rows(fact, INVOICE)
+    return facts.changed_rows(fact, INVOICE, partial(facts.invoices_with_news, ledger))
 
 
 def merge_fct_payment_lifecycle(

@@ -220,3 +220,19 @@ def test_a_card_that_moves_on_a_later_day_of_one_run_is_stored_once(spark, tmp_p
 
     stored = open_table(spark, out, "current/fct_payment_lifecycle").read()
     assert shown(stored, "issued_at", "event_count") == ["2025-02-05 00:00:00 2"]
+
+
+def test_invoices_without_news_are_rewritten_once_and_never_compared(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", {"raw_invoices": [invoice(f"i{n}") for n in range(50)]})
+    jobs.merge_fct_invoices(spark, folder, out)
+    news = [delivery(event("captured"), EVENTS, f"2026-04-0{day}") for day in (3, 4, 5)]
+    add_file(folder, EVENTS.inbound_name, news)
+
+    with (
+        table_traffic(f"{out}/current/fct_invoices") as counted,
+        rows_given_to(spark, "groupBy", "before", "after") as compared,
+    ):
+        changes = jobs.merge_fct_invoices(spark, folder, out)
+
+    assert shown(changes, "invoice_id", "invoice_outcome", "change") == ["i1 captured updated"]
+    assert (counted["rows_written"], compared) == (49 + len(news), [2])
