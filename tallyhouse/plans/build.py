@@ -9,14 +9,14 @@ import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import one_row, stack
 from tallyhouse.params import Params
 from tallyhouse.session import scratch_table, side_by_side
-from tallyhouse.sources.tables import publish_once
+from tallyhouse.sources.tables import publish_once, repeated_keys
 from tallyhouse.warehouse.models import DIMENSIONS_AND_FACTS, MARTS, MODELS, Warehouse
 from tallyhouse.warehouse.releases import release
 
@@ -36,6 +36,28 @@ CONTROL_COLUMNS = {
     "mart_reconciliation_exceptions": "invoice_amount",
 }
 
+# The facts' columns that decide the number of rows or the control total of any model.
+TOTALS_DEPEND_ON = {
+    "fct_invoices": {
+        "smb_id",
+        "invoice_amount",
+        "invoice_sent_at",
+        "was_captured",
+        "first_captured_at",
+        "total_interchange_fee",
+        "reconciliation_status",
+        "reconciled_at",
+    },
+    "fct_payment_lifecycle": {
+        "virtual_card_id",
+        "smb_id",
+        "issued_at",
+        "reissued_at",
+        "amount",
+        "final_status",
+    },
+}
+
 
 def build(spark: SparkSession, folder: str, params: Params) -> DataFrame:
     """Write every model beside the raw tables of a build's folder, and return the manifest."""
@@ -58,12 +80,10 @@ def release_if_sound(audit: DataFrame, output_dir: str, build_id: str, params: P
 def manifest(models: Mapping[str, DataFrame]) -> DataFrame:
     """Per model: its rows, its control total and the number of key values that repeat."""
     return stack(
-        _totals(rows.groupBy(*MODELS[name]), name).agg(
-            F.lit(name).alias("model"),
-            total("row_count").alias("row_count"),
-            total("control_total").cast(CONTROL_TOTAL).alias("control_total"),
-            F.count_if(F.col("row_count") > 1).alias("repeated_keys"),
-        )
+        one_row(
+            _totals(rows, name),
+            repeated_keys(rows, *MODELS[name]).agg(F.count("*").alias("repeated_keys")),
+        ).select(F.lit(name).alias("model"), "*")
         for name, rows in models.items()
     )
 
@@ -73,28 +93,24 @@ def control_totals(source: Warehouse) -> DataFrame:
 
     Each fact is derived once, in only the columns that the totals need, and the marts from those.
     """
-    narrow = [source.relation(name).withColumns(blanks) for name, blanks in _unneeded().items()]
+    narrow = [_blank_but(source.relation(name), kept) for name, kept in TOTALS_DEPEND_ON.items()]
     facts = side_by_side(source.spark, *[partial(scratch_table, fact) for fact in narrow])
-    source = Warehouse(source.spark, source.raw, source.params, **dict(zip(_unneeded(), facts)))
+    stored = dict(zip(TOTALS_DEPEND_ON, facts))
+    source = Warehouse(source.spark, source.raw, source.params, **stored)
     return stack(
-        _totals(source.relation(name).groupBy(), name).withColumn("model", F.lit(name))
-        for name in MODELS
+        _totals(source.relation(name), name).withColumn("model", F.lit(name)) for name in MODELS
     )
 
 
-def _unneeded() -> dict[str, dict[str, Column]]:
-    """The facts' costly columns that no total depends on. Without them, a scan and shuffles go."""
-    no_text = F.lit(None).cast("string")
-    return {
-        "fct_invoices": {"vc_count": F.lit(0)},
-        "fct_payment_lifecycle": {"invoice_had_reissue": F.lit(False)}
-        | dict.fromkeys(("invoice_id", "decline_reason", "chargeback_reason"), no_text),
-    }
+def _blank_but(rows: DataFrame, kept: Collection[str]) -> DataFrame:
+    """With null in all other columns, which Spark then neither reads nor shuffles."""
+    blanks = {name: F.lit(None).cast(kind) for name, kind in rows.dtypes if name not in kept}
+    return rows.withColumns(blanks)
 
 
-def _totals(groups: GroupedData, model: str) -> DataFrame:
+def _totals(rows: DataFrame, model: str) -> DataFrame:
     control_total = total(CONTROL_COLUMNS[model]).cast(CONTROL_TOTAL)
-    return groups.agg(F.count("*").alias("row_count"), control_total.alias("control_total"))
+    return rows.agg(F.count("*").alias("row_count"), control_total.alias("control_total"))
 
 
 def _write_models(source: Warehouse, names: Collection[str], folder: str) -> dict[str, DataFrame]:

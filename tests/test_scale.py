@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import all_jobs
 from tallyhouse.operators import percentiles
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.build import control_totals
+from tallyhouse.plans.build import control_totals, manifest
 from tallyhouse.plans.jobs import query_views
 from tallyhouse.quality.jobs import worst_fee_ratios
 from tallyhouse.reports.jobs import exception_worklist, point_in_time_retention
-from tallyhouse.warehouse.models import Warehouse
+from tallyhouse.warehouse.models import MODELS, Warehouse
 from tests.support.plans import stored_plans
-from tests.support.results import physical_plan
+from tests.support.results import physical_plan, shown
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +113,15 @@ def test_only_the_events_of_orphan_cards_are_sorted(large, sample_dir):
         all_jobs()["repair_orphan_cards"](large, sample_dir)
     sorting = [plan for plan in plans if "SortAggregate" in plan]
     assert sorting and all("LeftSemi" in plan for plan in sorting)
+
+
+def test_control_totals_equal_the_manifest_and_read_no_column_in_vain(spark, odd_dir):
+    source = Warehouse.at(spark, odd_dir)
+    with stored_plans(spark) as plans:
+        totals = control_totals(source)
+    read = "".join(re.findall(r"ReadSchema: struct<(.*)>", "".join(plans)))
+    assert "invoice_amount" in read
+    assert not re.search("payer_id|due_date|source_system|payment_amount_received", read)
+
+    whole = manifest({name: source.relation(name) for name in MODELS})
+    assert shown(totals) == shown(whole, *totals.columns)
