@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from tallyhouse.session import checkpoint, shuffle_partitions
 
 SLICES_PER_PARTITION = 2
 
+# Spark sizes partitions by their compressed bytes, and rows take many times that while sorted.
+ROWS_PER_TASK = 200_000
+
 # A key is hot if it would fill a quarter of an average partition.
 SAMPLED_PER_PARTITION = 64
 HOT_FROM_SAMPLED = 16
@@ -119,18 +123,27 @@ def in_order(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) ->
     if not keys:
         return OrderedRows(_in_slices(rows, order), keys, order, has_slices=True)
     key_hash, whole_keys = F.xxhash64(*keys), rows.withColumn(_SLICE, F.lit(_UNSLICED))
-    hot_hashes = _hot_values(rows, key_hash)
+    count = rows.count()
+    hot_hashes = _hot_values(rows, count, key_hash)
     if not hot_hashes:
-        return OrderedRows(whole_keys, keys, order, has_slices=False)
+        return OrderedRows(_spread(whole_keys, count, keys), keys, order, has_slices=False)
     is_hot = key_hash.isin(hot_hashes)
     sliced = stack([whole_keys.where(~is_hot), _in_slices(rows.where(is_hot), [*keys, *order])])
-    return OrderedRows(sliced, keys, order, has_slices=True)
+    return OrderedRows(_spread(sliced, count, [*keys, _SLICE]), keys, order, has_slices=True)
+
+
+def _spread(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """The windows' own shuffle, into more tasks the more rows there are."""
+    if count <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(count / ROWS_PER_TASK), cores), *keys)
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+def _hot_values(rows: DataFrame, count: int, value: Column) -> list[int]:
     """The values that a fixed-size sample shows to be hot: about four per partition at most."""
     size = SAMPLED_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(value.alias("value")).sample(size / max(rows.count(), size), seed=0)
+    sample = rows.select(value.alias("value")).sample(size / max(count, size), seed=0)
     hot = sample.groupBy("value").count().where(F.col("count") >= HOT_FROM_SAMPLED)
     return [row.value for row in hot.collect()]
 

@@ -138,3 +138,16 @@ def test_differences_treat_null_as_a_value(spark):
     changes = differences(before, after, ["key"])
     expected = ["gone 1 None", "new None 2", "None 1 None"]
     assert shown(changes, "key", "before.v", "after.v") == expected
+
+
+@pytest.mark.parametrize("hot_rows", [0, 2_000])
+def test_more_rows_are_ordered_in_more_tasks_instead_of_larger_ones(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 200, raising=False)
+    key = F.when(F.col("id") >= hot_rows, F.floor(F.col("id") / 4))
+    ordered = ordering.in_order(spark.range(10_000).withColumn("key", key), ["id"], ["key"])
+    numbered = ordered.with_running(number=ordering.row_number()).rows()
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+
+    expected = [(n, n + 1 if n < hot_rows else n % 4 + 1) for n in range(10_000)]
+    assert sorted((row.id, row.number) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 1_000
