@@ -14,7 +14,9 @@ from tallyhouse.functions.cards import on_type
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import one_row, stack
 from tallyhouse.params import Params
+from tallyhouse.plans.comparison import without_common_rows
 from tallyhouse.plans.repair_cycle import stored_checks
+from tallyhouse.quality.stored_repairs import repaired_keys
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import link_raw_tables, read_raw, table_folders
 from tallyhouse.sources.journal import Journal
@@ -88,5 +90,7 @@ def _rows_changed(spark: SparkSession, folder: str, previous: str | None) -> int
         if old < new:
             changed += rows.count() - read_raw(spark, previous, table).count()
         elif old != new:
-            changed += rows.exceptAll(read_raw(spark, previous, table)).count()
+            earlier, flagged = read_raw(spark, previous, table), repaired_keys(spark, folder, table)
+            earlier, rows = without_common_rows(earlier, rows, flagged, [table.key])
+            changed += rows.exceptAll(earlier).count()
     return changed

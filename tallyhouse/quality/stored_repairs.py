@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.cards import has_mis_scaled_fee
 from tallyhouse.params import Params
 from tallyhouse.quality import repairs
-from tallyhouse.sources.files import RawFolder
-from tallyhouse.sources.schemas import EVENTS, SMBS
+from tallyhouse.sources.files import RawFolder, table_folders
+from tallyhouse.sources.schemas import EVENTS, SMBS, TableSpec
 from tallyhouse.sources.tables import PART, StoredTable, open_table
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,13 @@ def repair_orphan_cards(spark: SparkSession, folder: str, params: Params) -> Sto
     return events
 
 
+def repaired_keys(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    """The keys of the rows that a repair has flagged in the table's files."""
+    flags = spark.read.schema(f"{table.key} string, was_repaired boolean, was_marked boolean")
+    rows = flags.parquet(*table_folders(spark, folder, table.name))
+    return rows.where("was_repaired OR was_marked").select(table.key)
+
+
 def _rescale(
     events: StoredTable,
     names: list[str],

@@ -209,3 +209,13 @@ def test_the_daily_run_pairs_off_only_the_fact_rows_that_deliveries_concern(spar
 
     assert max(compared) == 2
     assert_as_defined(report, "refresh_warehouse", folder)
+
+
+def test_a_step_pairs_off_only_the_events_that_it_repaired(spark, tmp_path):
+    events = [event("captured", interchange_fee=fee) for fee in [200] + [2] * 50]
+    folder = write_tables(tmp_path, DEFECTIVE | {EVENTS.name: events})
+    with rows_given_to(spark, "exceptAll", "event_id") as compared:
+        steps = jobs.repair_step_by_step(spark, folder)
+
+    assert compared == [1]
+    assert_as_defined(steps, "repair_step_by_step", folder)
